@@ -9,6 +9,7 @@ from wardlake.functions import strict_json
 from wardlake.functions.basics import is_blank
 from wardlake.functions.privacy import pseudonym
 from wardlake.functions.times import day_columns, iso_date, iso_time, utc_date
+from wardlake.operators.joins import labelled
 from wardlake.schemas import DAY, EVENT, SUBJECT, TEXT, VITALS, record
 
 NOT_JSON_OBJECT, WRONG_TYPE = ERROR_TYPES = ("not_json_object", "wrong_type")
@@ -67,11 +68,22 @@ def to_readings(events: DataFrame, salt: str) -> DataFrame:
     return with_pseudonym(flatten(events), salt)
 
 
+def delivered_readings(events: DataFrame, salt: str) -> DataFrame:
+    """The readings of events that were delivered decoded, each under its arrival day."""
+    return to_readings(with_arrival_day(events), salt)
+
+
 def line_patient_id(line: str = "line") -> Column:
     """The top-level patient id of a line that is a JSON object, whatever its other fields hold."""
     return strict_json.json_object(line, record(patient_id=TEXT))["patient_id"]
 
 
+def landed_volume(**zones: DataFrame) -> DataFrame:
+    """The lines and their UTF-8 bytes, line ends not counted, per landing zone and day."""
+    by_day = labelled("zone", zones, *DAY, "line").groupBy("zone", *DAY)
+    return by_day.agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("line")).alias("n_bytes"))
+
+
 def daily_line_counts(landed: DataFrame, first: date, last: date) -> DataFrame:
     """Non-blank and blank lines for every calendar day of a range, also for days without any."""
     counts = landed.groupBy(*DAY).agg(F.count("*").alias("n"), F.count_if(is_blank("line")).alias("n_blank"))

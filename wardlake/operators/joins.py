@@ -1,6 +1,6 @@
 """Many-to-one joins that stay balanced when one key owns a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def labelled(label: str, frames: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    """The given columns of several frames, after a ``label`` column that names each row's frame."""
+    return union_all(rows.select(F.lit(name).alias(label), *columns) for name, rows in frames.items())
+
+
 def salted_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table of comparable size that has one row per key, without running anything first.
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from wardlake.functions.basics import is_blank, non_empty
 from wardlake.functions.vitals import MAX_HEART_RATE, MIN_HEART_RATE
-from wardlake.operators.joins import Lookup, union_all
+from wardlake.operators.joins import Lookup, labelled, union_all
 from wardlake.schemas import DAY, SUBJECT, VITALS
 from wardlake.sources.scratch import materialize
 
@@ -32,10 +32,6 @@ def row_rules() -> dict[str, Column]:
     }
 
 
-def _labelled(stores: Mapping[str, DataFrame], *columns: str) -> DataFrame:
-    return union_all(rows.select(F.lit(name).alias("store"), *columns) for name, rows in stores.items())
-
-
 def _repeated_record_ids(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("record_id").isNotNull()).groupBy("record_id").count().where("count > 1").drop("count")
 
@@ -43,7 +39,7 @@ def _repeated_record_ids(rows: DataFrame) -> DataFrame:
 def count_by(keys: tuple[str, ...], **sources: DataFrame) -> DataFrame:
     """One row per key that any source has, with one row count per source. One shuffle, and null keys match."""
     counts = (F.count_if(F.col("store") == name).alias(name) for name in sources)
-    return _labelled(sources, *keys).groupBy(*keys).agg(*counts)
+    return labelled("store", sources, *keys).groupBy(*keys).agg(*counts)
 
 
 def rule_violations(stores: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,7 +81,7 @@ def column_contract(spark: SparkSession, stores: Mapping[str, DataFrame | None])
 
 def duplicate_records(stores: Mapping[str, DataFrame]) -> DataFrame:
     """The record ids that a store holds more than once, and over how many days, subjects and runs they spread."""
-    rows = _labelled(stores, "record_id", SUBJECT, "processed_at", *DAY).where(F.col("record_id").isNotNull())
+    rows = labelled("store", stores, "record_id", SUBJECT, "processed_at", *DAY).where(F.col("record_id").isNotNull())
     # Nearly all ids are unique. An 8-byte hash finds the candidates, so only those are shuffled in full.
     rows = rows.withColumn("hashed_id", F.xxhash64("store", "record_id"))
     repeated = materialize(rows.groupBy("hashed_id").count().where("count > 1").drop("count"))
@@ -141,7 +137,7 @@ def known_patient_ids(*sources: DataFrame) -> DataFrame:
 
 def leaked_ids(stores: Mapping[str, DataFrame], patient_ids: DataFrame) -> DataFrame:
     """Where raw ids appear in pseudonymised stores, whole or between ':' and '/'. The ids are not shown."""
-    values = _labelled(stores, *DAY, *LEAK_PRONE_COLUMNS).unpivot(["store", *DAY], None, "column_name", "value")
+    values = labelled("store", stores, *DAY, *LEAK_PRONE_COLUMNS).unpivot(["store", *DAY], None, "column_name", "value")
     pieces = values.withColumn("patient_id", F.explode(F.array_distinct(F.split("value", "[:/]"))))
     hits = Lookup(patient_ids.where(non_empty("patient_id")), "patient_id").join(pieces, "left_semi")
 
@@ -164,3 +160,17 @@ def partition_profile(rows: DataFrame, *also_by: str, **measures: Column) -> Dat
         F.count_distinct(SUBJECT).alias("n_subjects"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
+
+
+def column_coverage(rows: DataFrame, *columns: str) -> DataFrame:
+    """Per day partition, how many rows have a value in each of the columns. One that the table lacks has none."""
+    filled = {f"n_with_{name}": F.count(name if name in rows.columns else F.lit(None)) for name in columns}
+    return partition_profile(rows, **filled).select(*DAY, "n_rows", *filled, "n_subjects")
+
+
+def erasure_effect(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What an erasure did to each day partition: left it 'untouched', had it 'rewritten', or 'dropped' it."""
+    counts = count_by(DAY, rows_before=before, rows_after=after)
+    erased = F.col("rows_before") - F.col("rows_after")
+    action = F.when(erased == 0, "untouched").when(F.col("rows_after") == 0, "dropped").otherwise("rewritten")
+    return counts.select(*DAY, "rows_before", erased.alias("rows_erased"), "rows_after", action.alias("action"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.privacy import require_strong_salt
-from wardlake.functions.times import partition_of, time_literal, utc_now
+from wardlake.functions.times import date_of, partition_of, time_literal, utc_now
 from wardlake.operators import curation, events
 from wardlake.operators.joins import Lookup
 from wardlake.operators.quality import count_by
@@ -63,7 +63,8 @@ def backfill(
     A restart skips those, unless their files have changed since.
     """
     require_strong_salt(salt)
-    landed = stores.raw.file_stats(days_between(first, last))
+    in_range = [day for day in stores.raw.partitions() if date_of(day) and first <= date_of(day) <= last]
+    landed = stores.raw.file_stats(in_range)
     noted = stores.curation_runs.read(landed).select(*DAY, "landed_files", "landed_bytes").collect()
     done = {row[: len(DAY)]: row[len(DAY) :] for row in noted}
     due = sorted(day for day in landed if done.get(day) != landed[day])

@@ -33,7 +33,7 @@ from wardlake.plans.requests import set_aside_incomplete
 from wardlake.schemas import DAY, DAY_PARTITION, JOURNAL_ENTRY, REQUEST, REWRITE_DETAIL, SUBJECT, TEXT
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import Scratch, materialize
-from wardlake.sources.store import FileStats, Partition, Store
+from wardlake.sources.store import FileStats, Partition, StagingError, Store
 
 log = logging.getLogger(__name__)
 
@@ -223,17 +223,17 @@ def _remove(store: Store, days: DataFrame, subjects: Lookup, count_files: bool)
 
 
 def _rewrite_isolating_failures(store: Store, partitions: Sequence[Partition], subjects: Lookup) -> dict[Partition, str]:
-    """Rewrite all partitions in one job. If that fails, halve them until the faulty ones stand alone."""
+    """Rewrite all partitions in one job. If some cannot be read, halve them until the faulty ones stand alone."""
     try:
         store.recover()
         edits.rewrite_without(store, partitions, subjects)
     except Exception as error:
-        if len(partitions) <= 1:
-            log.error("Could not rewrite %s of %s: %s", partitions, store.path, _describe(error))
-            return {partition: f"{_path(partition)}: {_describe(error)}" for partition in partitions}
-        middle = len(partitions) // 2
-        earlier = _rewrite_isolating_failures(store, partitions[:middle], subjects)
-        return earlier | _rewrite_isolating_failures(store, partitions[middle:], subjects)
+        if len(partitions) > 1 and isinstance(error, StagingError):
+            middle = len(partitions) // 2
+            earlier = _rewrite_isolating_failures(store, partitions[:middle], subjects)
+            return earlier | _rewrite_isolating_failures(store, partitions[middle:], subjects)
+        log.error("Could not rewrite %d partitions of %s: %s", len(partitions), store.path, _describe(error))
+        return {partition: f"{_path(partition)}: {_describe(error)}" for partition in partitions}
     return {}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.privacy import pseudonym, require_strong_salt
-from wardlake.functions.times import date_of, iso_text, utc_now
+from wardlake.functions.times import iso_text, utc_now
 from wardlake.operators import footprint, load_tests
 from wardlake.operators.joins import Lookup, union_all
 from wardlake.operators.quality import count_by
@@ -29,7 +29,7 @@ def land_curate_erase(
     """
     require_strong_salt(salt)
     start_landing(lines, stores, checkpoint, interval_seconds=None).awaitTermination()
-    runs = curation.backfill(stores, *_landed_range(stores.raw), salt)
+    runs = curation.backfill(stores, date.min, date.max, salt)
     stores = replace(stores, lake=stores.lake.with_stored_columns())
     catalog.register(stores.lake, lake_table)
     erasure.erase_from_feed(stores, changes)
@@ -71,7 +71,7 @@ def run_load_test(stores: Stores, manifests: DataFrame, salt: str) -> DataFrame:
     """
     require_strong_salt(salt)
     land_declared_events(stores.raw, manifests)
-    curation.backfill(stores, *_landed_range(stores.raw), salt, days_per_run=366)
+    curation.backfill(stores, date.min, date.max, salt, days_per_run=366)
 
     patients = manifests.select("scenario_id", F.explode("patients.patient_id").alias("patient_id")).dropna()
     subjects = patients.select("scenario_id", pseudonym("patient_id", salt).alias(SUBJECT)).distinct()
@@ -93,8 +93,3 @@ def run_load_test(stores: Stores, manifests: DataFrame, salt: str) -> DataFrame:
         F.sum("warehouse_rows_deleted").alias("warehouse_rows_deleted"),
         F.expr("sum(in_lake + in_warehouse)").alias("residual_rows"),
     )
-
-
-def _landed_range(raw: Store) -> tuple[date, date]:
-    days = [day for day in map(date_of, raw.partitions()) if day] or [utc_now().date()]
-    return min(days), max(days)

@@ -15,10 +15,11 @@ from wardlake.functions.times import date_of
 from wardlake.operators import curation, subject_index
 from wardlake.operators.joins import Lookup
 from wardlake.operators.objects import RETENTION_DAYS
+from wardlake.operators.quality import partition_profile
 from wardlake.plans import edits
-from wardlake.schemas import BOOLEAN, INT, SUBJECT, TEXT, record
+from wardlake.schemas import BOOLEAN, DAY, INT, LONG, SUBJECT, TEXT, record
 from wardlake.sources.scratch import Scratch, materialize
-from wardlake.sources.store import Partition, Store, literal_rows
+from wardlake.sources.store import FileStats, Partition, Store, literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -71,21 +72,28 @@ def drop_copies(lake: Store) -> list[Partition]:
     return repeated
 
 
-def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> set[Partition]:
-    """Merge the files of partitions that have more than their size calls for, and return those partitions.
+def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the files of partitions that have more than their size calls for. Returns the counts before and after.
 
     Small files shrink when merged, so this repeats until the result is stable and a second call has no work.
     """
     store.recover()
-    compacted, stats = set(), store.file_stats()
+    before = after = store.file_stats()
     while True:
-        wanted = {partition: math.ceil(found.n_bytes / target_bytes) for partition, found in stats.items()}
-        due = {partition: n_files for partition, n_files in wanted.items() if n_files < stats[partition].n_files}
+        wanted = {partition: max(1, math.ceil(found.n_bytes / target_bytes)) for partition, found in after.items()}
+        due = {partition: n_files for partition, n_files in wanted.items() if n_files < after[partition].n_files}
         if not due:
-            return compacted
+            break
         store.rewrite(due, store.read(due), arrange=partial(_deal_to_files, store, due))
-        compacted |= set(due)
-        stats = store.file_stats(due)
+        after = after | dict.fromkeys(due, FileStats(0, 0)) | store.file_stats(due)
+    shape = record(**dict.fromkeys(store.partition_by, TEXT), files_before=LONG, files_after=LONG)
+    return literal_rows(store.spark, [(*p, before[p].n_files, after[p].n_files) for p in before], shape)
+
+
+def compaction_report(lake: Store, file_counts: DataFrame) -> DataFrame:
+    """What each day holds after ``compact``, beside the file counts that it returned."""
+    held = partition_profile(lake.read(), first_timestamp=F.min("timestamp"), last_timestamp=F.max("timestamp"))
+    return held.join(file_counts, list(DAY))
 
 
 def _deal_to_files(store: Store, files_wanted: Mapping[Partition, int], rows: DataFrame) -> DataFrame:

@@ -38,18 +38,11 @@ def merge_readings(warehouse: Store, lake_rows: DataFrame, loaded_at: datetime)
     edits.upsert(warehouse, curation.latest_deliveries(curation.warehouse_rows(lake_rows, loaded_at)), ["record_id"])
 
 
-def reload_missing_days(stores: Stores, loaded_at: datetime) -> set[Partition]:
+def reload_missing_days(stores: Stores, lake: DataFrame, loaded_at: datetime) -> set[Partition]:
     """Load the days that the lake has and the warehouse lacks, and return them."""
-
-    def days_with_rows(store: Store) -> set[Partition]:
-        store.recover()
-        return set(store.partitions_of(store.read()))
-
-    in_lake, loaded = run_together(
-        stores.spark, lambda: days_with_rows(stores.lake), lambda: days_with_rows(stores.warehouse)
-    )
-    missing = in_lake - loaded
-    rows = stores.lake.read(missing)
+    stores.warehouse.recover()
+    missing = set(stores.lake.partitions_of(lake)) - set(stores.warehouse.partitions_of(stores.warehouse.read()))
+    rows = lake.where(stores.lake.is_in(missing))
     edits.replace_partitions(stores.rejects, missing, curation.rejected_rows(rows))
     # A half-written day would no longer count as missing, so this load is staged and can be finished.
     stores.warehouse.rewrite(missing, curation.warehouse_rows(rows, loaded_at))

@@ -4,7 +4,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Self
+from typing import ClassVar, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+NAME_PREFIX = "wardlake_"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,15 +28,18 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch:
     """A new folder with a random name, which is removed when its ``with`` block ends.
 
-    This is the only place where the library deletes anything, and it deletes only the folder that it made.
+    ``remove`` is the library's only delete call, and it can only reach a folder that this process has made.
     """
 
+    _open: ClassVar[dict[str, "Scratch"]] = {}
+
     def __init__(self, spark: SparkSession, parent: str | None = None):
         self.spark = spark
-        self.name = f"wardlake_{uuid4().hex}"
+        self.name = NAME_PREFIX + uuid4().hex
         self.path = f"{parent or shared_folder(spark)}/{self.name}"
         self._system, self._location = files.resolve(spark, self.path)
         self._system.mkdirs(self._location)
+        self._open[self.name] = self
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> Self:
@@ -44,6 +48,11 @@ class Scratch:
         scratch._system.deleteOnExit(scratch._location)
         return scratch
 
+    @classmethod
+    def named(cls, name: str) -> "Scratch | None":
+        """The folder of that name, if this process made it and has not removed it yet."""
+        return cls._open.get(name)
+
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them back. This cuts their lineage and tells the planner their size."""
         path = f"{self.path}/{uuid4().hex}"
@@ -52,6 +61,7 @@ class Scratch:
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
+        self._open.pop(self.name, None)
 
     def __enter__(self) -> Self:
         return self

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StructType
 
 from wardlake.schemas import DAY, LONG, TEXT, TIME, record
 from wardlake.sources import files
-from wardlake.sources.scratch import Scratch
+from wardlake.sources.scratch import NAME_PREFIX, Scratch
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,10 @@ _FORMAT_OPTIONS = {
 _FILE_LISTING = record(path=TEXT, modificationTime=TIME, length=LONG, content=BinaryType())
 
 
+class StagingError(Exception):
+    """The rows for a rewrite could not be computed. The store is as it was."""
+
+
 class Batch(NamedTuple):
     """One micro-batch of one streaming query."""
 
@@ -169,7 +173,7 @@ class Store:
             for prefix in prefixes:
                 values = dict(zip(self.partition_by, prefix))
                 spec = ", ".join(f"{name} = :{name}" for name in values)
-                no_rows = f"SELECT * EXCEPT ({', '.join(values)}) FROM {view} WHERE false"
+                no_rows = f"SELECT {', '.join(['NULL'] * (len(self.schema) - len(values)))} WHERE false"
                 self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({spec}) {no_rows}", args=values)
         finally:
             self.spark.catalog.dropTempView(view)
@@ -180,7 +184,7 @@ class Store:
         return ordered.write.format(self.format).options(**_FORMAT_OPTIONS[self.format]).partitionBy(*self.partition_by)
 
     # Changes that cannot simply be repeated. Their rows are staged in full, then a plan is noted beside them,
-    # and only then does the store change. Whoever writes next finishes a noted plan and discards the rest.
+    # and only then does the store change. Whoever writes next finishes a noted plan and ignores the rest.
 
     def rewrite(self, partitions: Collection[Partition], rows: DataFrame, arrange: Arrangement = _as_staged) -> None:
         """Make ``rows``, which may be computed from this very store, the whole content of ``partitions``.
@@ -197,9 +201,9 @@ class Store:
             written = {row[:-1] for row in counts}
             if not written <= set(partitions):
                 raise ValueError(f"rows for partitions that are not being rewritten: {written - set(partitions)}")
-        except Exception:
+        except Exception as error:
             folder.remove()
-            raise
+            raise StagingError(f"{type(error).__name__}: {error}") from error
         plan = {"rows": sum(row[-1] for row in counts), "emptied": list(set(partitions) - written)}
         self._note(folder.path, plan)
         self._publish_rewrite(folder.path, plan, arrange)
@@ -222,9 +226,12 @@ class Store:
         folder.remove()
 
     def recover(self) -> bool:
-        """Finish a change that was interrupted, and tell whether there was one. Call it before reading to rewrite."""
-        names = files.matching(self.spark, self._staging, "wardlake_*")
-        for folder in (f"{self._staging}/{name}" for name in names):
+        """Finish a change that was interrupted, and tell whether there was one. Call it before reading to rewrite.
+
+        A staging folder of an earlier process is never deleted from here. It is marked as settled and reported.
+        """
+        interrupted = [folder for folder in self.leftovers() if not files.exists(self.spark, f"{folder}/settled")]
+        for folder in interrupted:
             plan = json.loads(files.read_note(self.spark, f"{folder}/plan.json") or "{}")
             if "batch" in plan:
                 log.warning("Finishing an interrupted append to %s", self.path)
@@ -233,10 +240,16 @@ class Store:
             elif plan and self._staged(folder).count() == plan["rows"]:
                 log.warning("Finishing an interrupted rewrite of %s", self.path)
                 self._publish_rewrite(folder, plan)
-        if names:
-            no_rows = self._writer(literal_rows(self.spark, [], self.schema))
-            no_rows.mode("overwrite").option("partitionOverwriteMode", "static").save(self._staging)
-        return bool(names)
+            if own := Scratch.named(folder.rpartition("/")[2]):
+                own.remove()
+            else:
+                files.write_note(self.spark, f"{folder}/settled", "")
+                log.warning("%s is no longer needed and may hold copies of rows; please delete it", folder)
+        return bool(interrupted)
+
+    def leftovers(self) -> list[str]:
+        """The staging folders that stopped jobs have left in the store."""
+        return [f"{self._staging}/{name}" for name in files.matching(self.spark, self._staging, f"{NAME_PREFIX}*")]
 
     @property
     def _staging(self) -> str:
