@@ -1,8 +1,6 @@
-"""Comparing Spark results with DuckDB results as multisets of rows."""
+"""Comparing results as multisets of rows."""
 
 import math
-from collections import Counter
-from datetime import datetime
 
 import duckdb
 import pyarrow as pa
@@ -19,32 +17,18 @@ def connect(snapshot: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _plain(value: object) -> object:
-    """A hashable form in which NaN equals NaN and times compare as instants."""
-    if isinstance(value, dict):
-        return tuple(_plain(member) for member in value.values())
-    if isinstance(value, list):
-        return tuple(_plain(member) for member in value)
-    if isinstance(value, datetime):
-        return f"{value.timestamp():.6f}"
-    if isinstance(value, float) and math.isnan(value):
-        return "NaN"
-    return value
+def _surplus(rows: pa.Table, others: pa.Table, order: list[str]) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.register("these", rows)
+        connection.register("those", others)
+        ordering = ", ".join(f'"{name}"' for name in order)
+        return connection.sql(f"FROM these EXCEPT ALL FROM those ORDER BY {ordering}").fetchall()
 
 
-def _bag(table: pa.Table) -> Counter:
-    return Counter(_plain(row) for row in table.to_pylist())
-
-
-def _is_close(left: tuple, right: tuple) -> bool:
-    return all(
-        math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
-        for a, b in zip(left, right, strict=True)
-    )
-
-
-def _coarsely(row: tuple) -> tuple[str, list[float]]:
-    return repr([cell for cell in row if not isinstance(cell, float)]), [cell for cell in row if isinstance(cell, float)]
+def _is_close(left: object, right: object) -> bool:
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(left) and math.isnan(right)
+    return left == right
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | duckdb.DuckDBPyRelation) -> None:
@@ -52,9 +36,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | duckdb.DuckDBPyRel
     found = actual.toArrow()
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected.to_arrow_table()
     assert found.column_names == wanted.column_names
-    found_rows, wanted_rows = _bag(found), _bag(wanted)
-    extra = sorted((found_rows - wanted_rows).elements(), key=_coarsely)
-    missing = sorted((wanted_rows - found_rows).elements(), key=_coarsely)
-    unequal = [(a, b) for a, b in zip(extra, missing) if not _is_close(a, b)]
+    doubles_last = sorted(found.column_names, key=lambda name: pa.types.is_floating(found[name].type))
+    extra, missing = _surplus(found, wanted, doubles_last), _surplus(wanted, found, doubles_last)
     assert len(extra) == len(missing), f"{len(extra)} extra {extra[:2]}, {len(missing)} missing {missing[:2]}"
-    assert not unequal, f"{len(unequal)} rows differ, (found, wanted): {unequal[:2]}"
+    unequal = [(a, b) for a, b in zip(extra, missing, strict=True) if not all(map(_is_close, a, b))]
+    assert not unequal, f"{len(unequal)} rows differ, as (found, wanted): {unequal[:2]}"

@@ -1,0 +1,357 @@
+"""The command line: one subcommand per job. The exit code is 1 if a check or an erasure failed."""
+
+import argparse
+import importlib
+import inspect
+import logging
+import pkgutil
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wardlake import queries, schemas
+from wardlake.functions.privacy import masked, require_strong_salt
+from wardlake.functions.times import utc_now
+from wardlake.operators import load_tests, quality
+from wardlake.operators.curation import lake_rows
+from wardlake.operators.events import delivered_readings, line_patient_id
+from wardlake.operators.objects import RETENTION_DAYS
+from wardlake.operators.requests import COMPLETED
+from wardlake.plans import curation, erasure, flows, maintenance, requests, sweep, warehouse
+from wardlake.session import build_session
+from wardlake.sources import catalog
+from wardlake.sources.layout import Stores
+from wardlake.sources.scratch import cached
+from wardlake.streaming.curation import start_curation
+from wardlake.streaming.erasure import start_erasure
+from wardlake.streaming.landing import FLUSH_SECONDS, start_landing
+from wardlake.streaming.runner import DEFAULT_INTERVAL_SECONDS
+
+log = logging.getLogger(__name__)
+
+Job = Callable[[Stores, Namespace], DataFrame | None]
+Option = tuple[str, dict]
+
+_JOBS: list[tuple[str, Job, tuple[Option, ...], str | None]] = []
+_ROWS_SHOWN = 50
+
+
+def _read_salt(path: str) -> str:
+    """Salts come from files, since a command line shows up in process lists and in Spark's logs."""
+    try:
+        salt = Path(path).read_text(encoding="utf-8").rstrip("\r\n")
+        require_strong_salt(salt)
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from None
+    return salt
+
+
+def _option(flag: str, description: str, **settings: object) -> Option:
+    required = not {"default", "action"} & set(settings)
+    return flag, {"help": description, "required": required, **settings}
+
+
+SALT = _option("--salt-file", "file that holds the salt", dest="salt", metavar="FILE", type=_read_salt)
+LINES = _option("--lines", "folder of delivered lines")
+EVENTS = _option("--events", "folder of delivered events")
+CHANGES = _option("--changes", "folder of the request table's change records")
+FORMAT = _option("--format", "file format of the feeds", choices=("parquet", "json"), default="parquet")
+CHECKPOINT = _option("--checkpoint", "shared folder in which the stream keeps its progress")
+ONCE = _option("--once", "handle what has arrived, then stop", action="store_true")
+ENVIRONMENT = _option("--environment", "label of the metric points", default=erasure.DEFAULT_ENVIRONMENT)
+LAKE_TABLE = _option("--lake-table", "catalog name of the lake", default="curated_health_records")
+DATE = _option("--date", "YYYY-MM-DD, by default today in UTC", type=date.fromisoformat, default=None)
+KEEP_DAYS = _option("--keep-days", "how many days before --date stay", type=int, default=RETENTION_DAYS)
+
+
+def job(name: str, *options: Option, fails_if: str | None = None) -> Callable[[Job], Job]:
+    """Make a function a subcommand, which fails if a row of its result meets the SQL condition ``fails_if``."""
+
+    def register(function: Job) -> Job:
+        _JOBS.append((name, function, options, fails_if))
+        return function
+
+    return register
+
+
+def _feed(stores: Stores, path: str, schema: StructType, given: Namespace, stream: bool = False) -> DataFrame:
+    reader = stores.spark.readStream if stream else stores.spark.read
+    return reader.format(given.format).schema(schema).option("mode", "FAILFAST").load(path)
+
+
+def _day(given: Namespace) -> date:
+    return given.date or utc_now().date()
+
+
+def _as_stored(stores: Stores) -> Stores:
+    """For jobs that rewrite: a column that someone has added to the files must survive."""
+    return replace(stores, **{name: getattr(stores, name).with_stored_columns() for name in Stores.OF_READINGS})
+
+
+@job("land", LINES, FORMAT, CHECKPOINT, ONCE)
+def _land(stores: Stores, given: Namespace) -> None:
+    """Land delivered lines as files by arrival day."""
+    lines = _feed(stores, given.lines, schemas.DELIVERED_LINE, given, stream=True)
+    start_landing(lines, stores, given.checkpoint, None if given.once else FLUSH_SECONDS).awaitTermination()
+
+
+@job("curate", DATE, SALT)
+def _curate(stores: Stores, given: Namespace) -> DataFrame:
+    """Curate one landed day into lake, warehouse and quarantine, keeping erased subjects out."""
+    return curation.curate_day(stores, _day(given), given.salt, blocked=erasure.erased_subjects(stores))
+
+
+@job(
+    "backfill",
+    _option("--first", "first day", type=date.fromisoformat, default=date.min),
+    _option("--last", "last day", type=date.fromisoformat, default=date.max),
+    SALT,
+)
+def _backfill(stores: Stores, given: Namespace) -> DataFrame:
+    """Curate every landed day of a range that is new or has changed."""
+    return curation.backfill(stores, given.first, given.last, given.salt, blocked=erasure.erased_subjects(stores))
+
+
+@job("curate-stream", EVENTS, FORMAT, SALT, CHECKPOINT, ONCE)
+def _curate_stream(stores: Stores, given: Namespace) -> None:
+    """Curate decoded events into lake and quarantine as they arrive."""
+    events = _feed(stores, given.events, schemas.DELIVERED_EVENT, given, stream=True)
+    interval = None if given.once else DEFAULT_INTERVAL_SECONDS
+    start_curation(events, stores, given.salt, given.checkpoint, interval).awaitTermination()
+
+
+@job("upsert", EVENTS, FORMAT, SALT)
+def _upsert(stores: Stores, given: Namespace) -> None:
+    """Merge new and corrected events into the warehouse by record id."""
+    readings = delivered_readings(_feed(stores, given.events, schemas.DELIVERED_EVENT, given), given.salt)
+    now = utc_now()
+    warehouse.merge_readings(stores.warehouse.with_stored_columns(), lake_rows(readings, now), now)
+
+
+@job("reload")
+def _reload(stores: Stores, _given: Namespace) -> None:
+    """Load the days that reached the lake but not the warehouse."""
+    stores.lake.recover()
+    warehouse.reload_missing_days(stores, stores.lake.read(), utc_now())
+
+
+@job(
+    "catalog",
+    LAKE_TABLE,
+    _option("--warehouse-table", "catalog name of the warehouse", default="patient_data.patient_vitals"),
+)
+def _catalog(stores: Stores, given: Namespace) -> None:
+    """Register lake and warehouse as catalog tables, or bring those up to date."""
+    catalog.crawl(stores.spark, stores.lake.path, given.lake_table)
+    catalog.register(stores.warehouse, given.warehouse_table)
+
+
+@job("merge-requests", CHANGES, FORMAT)
+def _merge_requests(stores: Stores, given: Namespace) -> None:
+    """Apply a change feed to the request table."""
+    requests.apply_changes(stores.requests, _feed(stores, given.changes, schemas.REQUEST_CHANGE, given))
+
+
+@job(
+    "erase",
+    CHANGES,
+    FORMAT,
+    ENVIRONMENT,
+    _option("--include-updates", "also take requests that were approved by an update", action="store_true"),
+    fails_if=f"status != '{COMPLETED}'",
+)
+def _erase(stores: Stores, given: Namespace) -> DataFrame:
+    """Erase the subjects of approved requests from lake and warehouse."""
+    changes = _feed(stores, given.changes, schemas.REQUEST_CHANGE, given)
+    return erasure.erase_from_feed(_as_stored(stores), changes, given.environment, given.include_updates)
+
+
+@job("erase-stream", CHANGES, FORMAT, ENVIRONMENT, CHECKPOINT, ONCE)
+def _erase_stream(stores: Stores, given: Namespace) -> None:
+    """Erase subjects as their requests arrive."""
+    changes = _feed(stores, given.changes, schemas.REQUEST_CHANGE, given, stream=True)
+    interval = None if given.once else DEFAULT_INTERVAL_SECONDS
+    start_erasure(changes, _as_stored(stores), given.checkpoint, interval, given.environment).awaitTermination()
+
+
+@job("retry", ENVIRONMENT, fails_if=f"status != '{COMPLETED}'")
+def _retry(stores: Stores, given: Namespace) -> DataFrame:
+    """Carry failed and stalled requests through."""
+    return erasure.retry_unfinished(_as_stored(stores), utc_now(), given.environment)
+
+
+@job("sweep", SALT)
+def _sweep(stores: Stores, given: Namespace) -> DataFrame:
+    """Remove all erased subjects from archive, quarantine, rejects and the landed files."""
+    deleted = sweep.sweep(_as_stored(stores), erasure.erased_subjects(stores), given.salt)
+    return deleted.groupBy("store").agg(F.count("*").alias("subjects"), F.sum("rows_deleted").alias("rows_deleted"))
+
+
+@job("verify", SALT, fails_if="NOT clean")
+def _verify(stores: Stores, given: Namespace) -> DataFrame:
+    """Prove per store that no erased subject is left in it, nor a staged copy from a stopped job."""
+    return sweep.verify(stores, erasure.erased_subjects(stores), given.salt)
+
+
+@job("check", fails_if="NOT passed")
+def _check(stores: Stores, _given: Namespace) -> DataFrame:
+    """Run the data-quality and privacy rules over the whole warehouse and lake."""
+    return quality.rule_violations({"warehouse": stores.warehouse.read(), "lake": stores.lake.read()})
+
+
+@job("check-columns", fails_if="NOT passed")
+def _check_columns(stores: Stores, _given: Namespace) -> DataFrame:
+    """Check that warehouse and lake exist, have the required columns and hold no raw id column."""
+    stored = {"warehouse": stores.warehouse, "lake": stores.lake}
+    found = {name: catalog.discover(s.spark, s.path).read() if s.partitions() else None for name, s in stored.items()}
+    return quality.column_contract(stores.spark, found)
+
+
+@job("flow", LINES, CHANGES, FORMAT, SALT, CHECKPOINT, LAKE_TABLE, fails_if="residual_rows > 0")
+def _flow(stores: Stores, given: Namespace) -> DataFrame:
+    """Land, curate, catalog, erase and verify in one go."""
+    lines = _feed(stores, given.lines, schemas.DELIVERED_LINE, given, stream=True)
+    changes = _feed(stores, given.changes, schemas.REQUEST_CHANGE, given)
+    return flows.land_curate_erase(stores, lines, changes, given.salt, given.checkpoint, given.lake_table)
+
+
+@job("expire", DATE, KEEP_DAYS)
+def _expire(stores: Stores, given: Namespace) -> None:
+    """Drop the quarantine days that are past their retention."""
+    maintenance.expire(stores.quarantine, _day(given), given.keep_days)
+
+
+@job("archive", DATE, KEEP_DAYS)
+def _archive(stores: Stores, given: Namespace) -> None:
+    """Move old lake days to the archive."""
+    maintenance.move_to_archive(stores.lake.with_stored_columns(), stores.archive, _day(given), given.keep_days)
+
+
+@job("dedupe")
+def _dedupe(stores: Stores, _given: Namespace) -> None:
+    """Remove the copies of readings that reruns appended to the lake."""
+    maintenance.drop_copies(stores.lake.with_stored_columns())
+
+
+@job("compact", _option("--name", "the store to compact", choices=Stores.names(), default="lake"))
+def _compact(stores: Stores, given: Namespace) -> DataFrame:
+    """Merge a store's small files into files of about 128 MB."""
+    return maintenance.compact(getattr(stores, given.name).with_stored_columns())
+
+
+@job(
+    "rotate",
+    SALT,
+    _option("--new-salt-file", "file that holds the new salt", dest="new_salt", metavar="FILE", type=_read_salt),
+    _option("--into", "empty folder for the re-keyed lake"),
+)
+def _rotate(stores: Stores, given: Namespace) -> DataFrame:
+    """Write the lake under a new salt, using the raw ids in the landed files and the quarantine."""
+    landed = stores.raw.read().select(line_patient_id().alias("patient_id"))
+    known, lake = quality.known_patient_ids(landed, stores.quarantine.read()), stores.lake.with_stored_columns()
+    target = replace(lake, path=given.into)
+    rotated = maintenance.rotate_pseudonyms(lake.read(), target, known, given.salt, given.new_salt)
+    return rotated.read().groupBy("rotated").count()
+
+
+@job("index", _option("--into", "folder of the index"))
+def _index(stores: Stores, given: Namespace) -> None:
+    """Summarise which subjects each lake partition holds."""
+    maintenance.index_subjects(stores.lake.read(), given.into)
+
+
+@job(
+    "load-test",
+    DATE,
+    SALT,
+    _option("--scenarios", "letters of the standard scenarios to run", default="ABCDE"),
+    fails_if="residual_rows > 0 OR n_completed < n_requests",
+)
+def _load_test(stores: Stores, given: Namespace) -> DataFrame:
+    """Generate, curate and erase the standard scenarios. Use a root that is set apart for testing."""
+    chosen = [scenario for scenario in load_tests.STANDARD_SCENARIOS if scenario.scenario_id in given.scenarios]
+    manifests = load_tests.declare_manifests(stores.spark, chosen, _day(given), given.salt)
+    return flows.run_load_test(stores, manifests, given.salt)
+
+
+def available_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every function of (spark, snapshot) in ``wardlake.queries``, by name."""
+    return {
+        name: function
+        for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        if not name.startswith("_") and inspect.getfullargspec(function).args == ["spark", "snapshot"]
+    }
+
+
+def _location(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if name not in Stores.names() or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH with one of {', '.join(Stores.names())}")
+    return name, path
+
+
+def build_parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+    common.add_argument("--output", help="new folder for the whole result as Parquet")
+
+    parser = argparse.ArgumentParser(prog="wardlake", description=__doc__)
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    for name, function, options, fails_if in _JOBS:
+        command = commands.add_parser(name, parents=[common], help=function.__doc__, description=function.__doc__)
+        command.set_defaults(job=function, fails_if=fails_if)
+        command.add_argument("--root", required=True, help="folder that holds the stores")
+        command.add_argument(
+            "--store", type=_location, action="append", default=[], metavar="NAME=PATH", help="a store kept elsewhere"
+        )
+        for flag, settings in options:
+            command.add_argument(flag, **settings)
+
+    query = commands.add_parser("query", parents=[common], help="Run a ready-made query on a snapshot.")
+    query.set_defaults(fails_if=None)
+    query.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--snapshot", required=True, help="folder with one exported table per NAME.parquet")
+    query.add_argument(SALT[0], **SALT[1] | {"required": False})
+    return parser
+
+
+def _run_query(spark: SparkSession, given: Namespace) -> DataFrame:
+    query = available_queries()[given.name]
+    if "salt" not in inspect.signature(query).parameters:
+        return query(spark, given.snapshot)
+    if given.salt is None:
+        log.warning("No --salt-file given; using the public example salt")
+        return query(spark, given.snapshot)
+    return query(spark, given.snapshot, salt=given.salt)
+
+
+def _report(result: DataFrame, given: Namespace) -> int:
+    """Write the result, show it or its failing rows with pseudonyms masked, and return the exit code."""
+    with cached(result):
+        if given.output:
+            result.write.parquet(given.output)
+        failed = given.fails_if is not None and not result.where(given.fails_if).isEmpty()
+        shown = result.where(given.fails_if) if failed else result
+        if schemas.SUBJECT in shown.columns:
+            shown = shown.withColumn(schemas.SUBJECT, masked(schemas.SUBJECT))
+        shown.show(_ROWS_SHOWN, truncate=40)
+    return int(failed)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    given = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("wardlake").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(given.local)
+    if given.command == "query":
+        result = _run_query(spark, given)
+    else:
+        result = given.job(Stores.under(spark, given.root, **dict(given.store)), given)
+    return 0 if result is None else _report(result, given)

@@ -5,6 +5,8 @@ Here each text is parsed as the first element of a list whose second element is
 in second place only if the text was exactly one value.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -17,17 +19,20 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt",
 }
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+# Random, so that no sender can forge it.
+_END_MARK = uuid4().hex[:12]
+
+STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def _parse_enclosed(text: ColumnOrName, schema: StructType) -> Column:
-    enclosed = F.concat(F.lit('{"_enclosed":['), text, F.lit(',{"_end":""}]}'))
+    enclosed = F.concat(F.lit('{"_enclosed":['), text, F.lit(',{"_end":"' + _END_MARK + '"}]}'))
     return F.from_json(enclosed, record(_enclosed=ArrayType(record(schema, _end=TEXT)), _corrupt=TEXT), _STRICT)
 
 
 def _sole_object(parsed: Column) -> Column:
     values = parsed["_enclosed"]
-    whole = parsed["_corrupt"].isNull() & (F.array_size(values) == 2) & F.get(values, 1)["_end"].isNotNull()
+    whole = parsed["_corrupt"].isNull() & (F.array_size(values) == 2) & (F.get(values, 1)["_end"] == _END_MARK)
     return F.when(whole, F.get(values, 0))
 
 
@@ -55,7 +60,7 @@ def tag_strings(text: ColumnOrName) -> Column:
 
     Read as text, "72" and 72 look alike. Once strings are tagged, a value's first character tells its type.
     """
-    return F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
+    return F.regexp_replace(text, STRING_TOKEN, '"s$1"')
 
 
 def tagged_members(tagged_object: ColumnOrName) -> Column:

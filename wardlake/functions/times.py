@@ -1,6 +1,6 @@
 """Times and day partitions. Everything is computed in UTC, whatever the session's time zone is."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -91,6 +91,11 @@ def partition_of(day: date) -> tuple[str, ...]:
     return tuple(day.isoformat().split("-"))
 
 
+def days_between(first: date, last: date) -> list[tuple[str, ...]]:
+    """The day partitions of a date range, both ends included."""
+    return [partition_of(first + timedelta(days=offset)) for offset in range((last - first).days + 1)]
+
+
 def date_of(partition: tuple[str | None, ...]) -> date | None:
     """The date that a (year, month, day) partition spells in zero-padded digits, if it spells one."""
     try:

@@ -94,17 +94,6 @@ def latest_deliveries(rows: DataFrame) -> DataFrame:
     return rows.where(non_empty("record_id")).groupBy("record_id").agg(latest).select("latest.*")
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Per record id, the row that was delivered first. Rows without an id are merged only with their own copies.
-
-    Works on streams too, as an aggregation in update mode.
-    """
-    has_id = non_empty("record_id")
-    identity = [F.when(has_id, F.col("record_id")).alias("_record"), F.when(~has_id, F.col("delivery_id")).alias("_own")]
-    first = F.min_by(F.struct(*rows.columns), "delivery_id").alias("first")
-    return rows.groupBy(*identity).agg(first).select("first.*")
-
-
 def without_copies(lake: DataFrame) -> DataFrame:
     """One row per reading, with the latest processing time of the rows that are equal in all else."""
     reading = [name for name in lake.columns if name != "processed_at"]

@@ -78,6 +78,13 @@ def line_patient_id(line: str = "line") -> Column:
     return strict_json.json_object(line, record(patient_id=TEXT))["patient_id"]
 
 
+def ids_in_unreadable_lines(lines: DataFrame) -> DataFrame:
+    """One row per line that is no JSON object and ``patient_id`` that can still be made out in its text."""
+    quoted = F.regexp_extract_all("line", F.lit(rf'"patient_id"\s*:\s*({strict_json.STRING_TOKEN})'))
+    ids = F.from_json(F.concat(F.lit("["), F.array_join(quoted, ","), F.lit("]")), "array<string>")
+    return lines.where(~strict_json.is_json_object("line")).withColumn("patient_id", F.explode(F.array_distinct(ids)))
+
+
 def landed_volume(**zones: DataFrame) -> DataFrame:
     """The lines and their UTF-8 bytes, line ends not counted, per landing zone and day."""
     by_day = labelled("zone", zones, *DAY, "line").groupBy("zone", *DAY)

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.basics import or_zero
-from wardlake.functions.times import utc_month, window_start
+from wardlake.functions.times import iso_time, utc_month, window_start
 from wardlake.operators import audit
-from wardlake.operators.requests import COMPLETED, FAILED, is_status_change, new
+from wardlake.operators.joins import union_all
+from wardlake.operators.requests import COMPLETED, FAILED, completed, is_status_change, new
+from wardlake.operators.running import with_running_totals
 
 WINDOW_SECONDS = 300
 
@@ -110,6 +112,26 @@ def service_figures(points: DataFrame) -> DataFrame:
     )
 
 
+def load_during_requests(requests: DataFrame, points: DataFrame) -> DataFrame:
+    """Per completed request, the invocations and errors in the windows from its filing to its completion.
+
+    Each total is the difference between two running totals, so requests and windows are never paired up.
+    """
+    filed, done = iso_time("requested_at"), iso_time("completed_at")
+    first, last = (F.unix_seconds(window_start(moment, WINDOW_SECONDS)) for moment in (filed, done))
+    ends = F.stack(F.lit(2), first, F.lit(-1), last + WINDOW_SECONDS, F.lit(1)).alias("at", "sign")
+    marks = completed(requests).where(filed <= done).select("request_id", ends)
+
+    # Decimals add up exactly, so a small difference between two large totals keeps its digits.
+    figures = {name: F.col(name).try_cast("decimal(24,6)") for name in ("invocations", "errors")}
+    windows = service_figures(points).select(F.unix_seconds("window_start").alias("at"), *figures)
+    order = ["at", F.asc_nulls_last("request_id")]
+    totals = {f"{name}_before": value for name, value in figures.items()}
+    timeline = with_running_totals(union_all([marks, windows]), [], order, sums=totals)
+    during = (F.sum(F.col("sign") * F.col(f"{name}_before")).cast("double").alias(name) for name in figures)
+    return timeline.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(*during)
+
+
 def breaches(statistics: DataFrame, alarms: Sequence[Alarm] = ALL_ALARMS) -> DataFrame:
     """The windows in which each alarm breaches. A window without points does not."""
     verdicts = (

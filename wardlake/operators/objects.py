@@ -94,7 +94,10 @@ def curation_batches(objects: DataFrame, batch_bytes: int = BATCH_BYTES, chunk_f
     chunks = (
         with_position(landed, DAY, ["last_modified", "object_key", "version_id"])
         .groupBy(*DAY, F.ceil(F.col("position") / chunk_files).alias("chunk"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", "size_bytes", "last_modified"))).alias("files"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("position", "size_bytes", "last_modified"))).alias("files"),
+            F.avg("size_bytes").alias("mean_bytes"),
+        )
     )
     chunks = _with_open_bytes(materialize(chunks), batch_bytes).withColumn("ends", _batch_ends(batch_bytes))
 
@@ -125,11 +128,14 @@ def _still_open(open_bytes: Column, size: Column, batch_bytes: int) -> Column:
 def _with_open_bytes(chunks: DataFrame, batch_bytes: int) -> DataFrame:
     """Add ``open_bytes``, the size of the batch that is still open when each chunk begins.
 
-    All chunks start from zero and pass on what they leave open, until nothing changes. After n passes the first
-    n + 1 chunks of every day are right; with files of mixed sizes, all are after two or three.
+    Each chunk starts from a guess and passes on what it leaves open, until nothing changes. After n passes the
+    first n + 1 chunks of every day are right. Usually all are after two or three: the guess is right for files
+    of equal size, and with mixed sizes a wrong start soon closes a batch on the same file as the right one.
     """
     left_open = F.aggregate("files.size_bytes", "open_bytes", lambda held, size: _still_open(held, size, batch_bytes))
-    current, handed_on = chunks.withColumn("open_bytes", F.lit(0).cast("long")), None
+    typical = F.greatest(F.floor("mean_bytes"), F.lit(1))
+    guess = (F.col("files")[0]["position"] - 1) % F.ceil(batch_bytes / typical) * typical
+    current, handed_on = chunks.withColumn("open_bytes", guess), None
     for _ in range(1, chunks.agg(F.max("chunk")).first()[0] or 0):
         before = handed_on
         handed_on = materialize(current.select(*DAY, F.expr("chunk + 1 AS chunk"), left_open.alias("open_bytes")))

@@ -1,14 +1,14 @@
 """The curation job: from landed JSON lines to lake, warehouse and quarantine."""
 
 import logging
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from itertools import batched, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.privacy import require_strong_salt
-from wardlake.functions.times import date_of, partition_of, time_literal, utc_now
+from wardlake.functions.times import date_of, days_between, partition_of, time_literal, utc_now
 from wardlake.operators import curation, events
 from wardlake.operators.joins import Lookup
 from wardlake.operators.quality import count_by
@@ -22,11 +22,6 @@ from wardlake.sources.store import FileStats, Partition, Store, literal_rows
 log = logging.getLogger(__name__)
 
 
-def days_between(first: date, last: date) -> list[Partition]:
-    """The day partitions of a date range, both ends included."""
-    return [partition_of(first + timedelta(days=offset)) for offset in range((last - first).days + 1)]
-
-
 def curate_day(
     stores: Stores,
     run_date: date,
@@ -36,7 +31,7 @@ def curate_day(
 ) -> DataFrame:
     """Curate the lines that landed on one day, replacing the output of any earlier run, and return its summary.
 
-    A day without files changes nothing. Readings of the distinct ``blocked`` subjects are neither stored nor
+    A day without lines changes nothing. Readings of the distinct ``blocked`` subjects are neither stored nor
     counted.
     """
     require_strong_salt(salt)
@@ -98,6 +93,9 @@ def _curate(
         readings, malformed = lines.where("error_type IS NULL"), lines.where("error_type IS NOT NULL")
         valid, invalid = curation.lake_rows(readings, processed_at), curation.quarantine_rows(readings, processed_at)
         valid_days = stores.lake.partitions_of(valid)
+        if not valid_days and lines.isEmpty():
+            log.info("Nothing to curate in %d landed days", len(landed))
+            return
         error_folders = [(kind, *day) for kind, day in product(events.ERROR_TYPES, landed)]
         run_together(
             stores.spark,

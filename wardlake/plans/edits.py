@@ -8,25 +8,27 @@ from pyspark.sql import functions as F
 from wardlake.functions.basics import ColumnOrName, evaluated_once
 from wardlake.operators.joins import Lookup, union_all
 from wardlake.sources.scratch import Scratch
-from wardlake.sources.store import Partition, Store
+from wardlake.sources.store import FileSwap, Partition, Store
 
 
 def replace_partitions(store: Store, partitions: Collection[Partition], rows: DataFrame) -> None:
     """Make rows from another source the whole content of ``partitions``. After a stop, call it again."""
     store.recover()
-    filled = store.partitions_of(rows)
-    if filled:
-        store.overwrite(rows)
-    store.clear(set(partitions) - set(filled))
+    occupied = set(partitions) & set(store.partitions())
+    store.overwrite(rows)
+    if occupied:
+        store.clear(occupied - set(store.partitions_of(rows)))
 
 
-def rewrite_without(store: Store, partitions: Collection[Partition], keys: Lookup, *on: ColumnOrName) -> None:
+def rewrite_without(
+    store: Store, partitions: Collection[Partition], keys: Lookup, *on: ColumnOrName, count_files: bool = False
+) -> dict[Partition, FileSwap]:
     """Rewrite partitions without the rows in which any of ``on`` is one of the keys. Null is never a key."""
     kept = store.read(partitions)
     for key in on or [keys.key]:
         kept = keys.others(kept, key)
     # After a broadcast join the rows are still grouped as they were stored, so nothing needs shuffling.
-    store.rewrite(partitions, kept if keys.is_broadcast else store.clustered(kept))
+    return store.rewrite(partitions, kept if keys.is_broadcast else store.clustered(kept), count_files=count_files)
 
 
 def count_matches(store: Store, keys: Lookup, *on: ColumnOrName) -> DataFrame:
@@ -49,23 +51,36 @@ def _once(key: ColumnOrName) -> Column:
     return F.col(key) if isinstance(key, str) else evaluated_once(key)
 
 
-def upsert(store: Store, changes: DataFrame, key: Sequence[str], deleted: str | None = None) -> None:
-    """Replace all stored rows of each changed key, in whatever partition, by its one row in ``changes``.
+def upsert(
+    store: Store,
+    changes: DataFrame,
+    key: Sequence[str],
+    deleted: str | None = None,
+    among: Collection[Partition] | None = None,
+    repack: bool = True,
+) -> None:
+    """Replace all stored rows of each changed key by its one row in ``changes``. Doing so again has no effect.
 
-    A change whose ``deleted`` column is true only removes. Applying the same changes again has no effect.
+    A change whose ``deleted`` column is true only removes. Stored rows are looked for in all partitions, or
+    ``among`` the given ones. Without ``repack``, the rows that stay are not shuffled, at the price of more files.
     """
     store.recover()
+    if not store.exists():
+        store.overwrite(changes.where(~F.col(deleted)) if deleted else changes)
+        return
     identity = F.struct(*key)
     with Scratch(store.spark) as scratch:
         changes = scratch.table(changes)
         incoming = (changes.where(~F.col(deleted)) if deleted else changes).select(*store.schema.names)
-        if not store.exists():
-            store.overwrite(incoming)
-            return
         changed = Lookup(changes.select(identity.alias("identity")), "identity")
-        touched = store.partitions_of(incoming.unionByName(changed.matching(store.read(), identity)))
-        merged = incoming.unionByName(changed.others(store.read(touched), identity))
-        store.rewrite(touched, store.clustered(merged))
+        if not changed.n_keys:
+            return
+        touched = store.partitions_of(incoming.unionByName(changed.matching(store.read(among), identity)))
+        kept = changed.others(store.read(touched), identity)
+        if changed.is_broadcast and not repack:
+            store.rewrite(touched, kept.unionByName(store.clustered(incoming)))
+        else:
+            store.rewrite(touched, store.clustered(kept.unionByName(incoming)))
 
 
 def insert_missing(store: Store, rows: DataFrame, key: Sequence[str]) -> None:

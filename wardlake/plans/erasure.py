@@ -6,7 +6,7 @@ recorded. A run that follows a stop can therefore finish the work and still repo
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
-from wardlake.functions.basics import length_or_zero, or_zero
+from wardlake.functions.basics import length_or_zero, non_empty, or_zero
 from wardlake.functions.privacy import mask_pseudonyms
 from wardlake.functions.times import iso_text, partition_path, time_literal, utc_month, utc_now
 from wardlake.operators import audit, metrics
@@ -24,16 +24,18 @@ from wardlake.operators.requests import (
     FAILED,
     PROCESSING,
     accepted_requests,
+    approved_by_update,
+    completed,
     unfinished_requests,
     with_filed_month,
 )
 from wardlake.plans import edits
 from wardlake.plans.parallel import run_together
 from wardlake.plans.requests import set_aside_incomplete
-from wardlake.schemas import DAY, DAY_PARTITION, JOURNAL_ENTRY, REQUEST, REWRITE_DETAIL, SUBJECT, TEXT
+from wardlake.schemas import DAY, DAY_PARTITION, REQUEST, REWRITE_DETAIL, SUBJECT, TEXT
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import Scratch, materialize
-from wardlake.sources.store import FileStats, Partition, StagingError, Store
+from wardlake.sources.store import Partition, StagingError, Store
 
 log = logging.getLogger(__name__)
 
@@ -42,12 +44,20 @@ _REQUEST_KEY = ["request_id", SUBJECT]
 _MAX_ERROR_LENGTH = 1_000
 
 
-def erase_from_feed(stores: Stores, changes: DataFrame, environment: str = DEFAULT_ENVIRONMENT) -> DataFrame:
-    """Erase the subjects of all accepted requests in a change feed. Incomplete requests are logged and set aside."""
+def erase_from_feed(
+    stores: Stores, changes: DataFrame, environment: str = DEFAULT_ENVIRONMENT, include_updates: bool = False
+) -> DataFrame:
+    """Erase the subjects of all accepted requests in a change feed. Incomplete requests are logged and set aside.
+
+    Only a request that is inserted as approved is accepted. ``include_updates`` adds those approved afterwards.
+    """
+    requests = accepted_requests(changes)
+    if include_updates:
+        requests = union_all([requests, approved_by_update(changes).where(non_empty(SUBJECT))])
     _, results = run_together(
         stores.spark,
         lambda: set_aside_incomplete(stores.rejected_requests, changes),
-        lambda: erase(stores, accepted_requests(changes), environment),
+        lambda: erase(stores, requests, environment),
     )
     return results
 
@@ -59,7 +69,9 @@ def retry_unfinished(stores: Stores, as_of: datetime, environment: str = DEFAULT
     return erase(stores, due, environment, reopen=True).join(due.select("request_id", "previous_status"), "request_id")
 
 
-def erase(stores: Stores, requests: DataFrame, environment: str = DEFAULT_ENVIRONMENT, reopen: bool = False) -> DataFrame:
+def erase(
+    stores: Stores, requests: DataFrame, environment: str = DEFAULT_ENVIRONMENT, reopen: bool = False
+) -> DataFrame:
     """Erase subjects, record status, audit log and metrics, and return each request's outcome.
 
     ``requests`` has one row per request_id and patient_id_hash, with precedence, requested_at and requester.
@@ -85,7 +97,7 @@ def erase(stores: Stores, requests: DataFrame, environment: str = DEFAULT_ENVIRO
 def outcomes(journal: Store) -> DataFrame:
     """The latest outcome of every request that the job has seen. Only completed ones have counts."""
     done = F.col("status") == COMPLETED
-    return _latest_entries(journal).select(
+    return _latest_entries(journal, "error_message", "audit_log").select(
         *_REQUEST_KEY,
         "status",
         F.when(done, length_or_zero("partitions")).alias("partitions_affected"),
@@ -97,14 +109,16 @@ def outcomes(journal: Store) -> DataFrame:
     )
 
 
-def erased_subjects(journal: Store) -> DataFrame:
-    """Every subject whose erasure has begun, which curation must keep out from then on."""
-    return journal.read().select(SUBJECT).distinct()
+def erased_subjects(stores: Stores) -> DataFrame:
+    """Every subject whose erasure has begun or is on record as completed. Curation must keep them out."""
+    on_record = completed(stores.requests.read()).select(SUBJECT)
+    return stores.journal.read().select(SUBJECT).union(on_record).dropna().distinct()
 
 
-def _latest_entries(journal: Store) -> DataFrame:
-    latest = F.max_by(F.struct(*JOURNAL_ENTRY.names), "recorded_at").alias("latest")
-    return journal.read().groupBy(*_REQUEST_KEY).agg(latest).select("latest.*")
+def _latest_entries(journal: Store, *further: str) -> DataFrame:
+    entry = F.struct("status", "partitions", "lake_rows", "warehouse_rows", *further)
+    latest = journal.read().groupBy(*_REQUEST_KEY).agg(F.max_by(entry, "recorded_at").alias("latest"))
+    return latest.select(*_REQUEST_KEY, "latest.*")
 
 
 def _with_earlier_attempt(requests: DataFrame, journal: Store, reopen: bool) -> DataFrame:
@@ -208,33 +222,26 @@ class _Removal:
 
 
 def _remove(store: Store, days: DataFrame, subjects: Lookup, count_files: bool) -> _Removal:
-    partitions = sorted(store.partitions_of(days), key=str)
-    before = store.file_stats(partitions) if count_files else {}
-    errors = _rewrite_isolating_failures(store, partitions, subjects)
-    after = store.file_stats(partitions) if count_files else {}
-
-    def detail(partition: Partition) -> dict:
-        if partition in errors:
-            return {"status": audit.REWRITE_FAILED, "error": errors[partition]}
-        deleted, created = (stats.get(partition, FileStats(0, 0)).n_files for stats in (before, after))
-        return {"status": audit.REWRITE_SUCCEEDED, "original_files_deleted": deleted, "new_files_created": created}
-
-    return _Removal({_path(partition): detail(partition) for partition in partitions}, utc_now())
+    details = _rewrite(store, sorted(store.partitions_of(days), key=str), subjects, count_files)
+    return _Removal({_path(partition): detail for partition, detail in details.items()}, utc_now())
 
 
-def _rewrite_isolating_failures(store: Store, partitions: Sequence[Partition], subjects: Lookup) -> dict[Partition, str]:
+def _rewrite(store: Store, partitions: list[Partition], subjects: Lookup, count_files: bool) -> dict[Partition, dict]:
     """Rewrite all partitions in one job. If some cannot be read, halve them until the faulty ones stand alone."""
     try:
         store.recover()
-        edits.rewrite_without(store, partitions, subjects)
+        swaps = edits.rewrite_without(store, partitions, subjects, count_files=count_files)
     except Exception as error:
         if len(partitions) > 1 and isinstance(error, StagingError):
-            middle = len(partitions) // 2
-            earlier = _rewrite_isolating_failures(store, partitions[:middle], subjects)
-            return earlier | _rewrite_isolating_failures(store, partitions[middle:], subjects)
-        log.error("Could not rewrite %d partitions of %s: %s", len(partitions), store.path, _describe(error))
-        return {partition: f"{_path(partition)}: {_describe(error)}" for partition in partitions}
-    return {}
+            earlier, later = partitions[: len(partitions) // 2], partitions[len(partitions) // 2 :]
+            return _rewrite(store, earlier, subjects, count_files) | _rewrite(store, later, subjects, count_files)
+        reason = _describe(error)
+        log.error("Could not rewrite %d partitions of %s: %s", len(partitions), store.path, reason)
+        return {day: {"status": audit.REWRITE_FAILED, "error": f"{_path(day)}: {reason}"} for day in partitions}
+    details = {day: {"status": audit.REWRITE_SUCCEEDED} for day in partitions}
+    for day, swap in swaps.items():
+        details[day] |= {"original_files_deleted": swap.deleted, "new_files_created": swap.created}
+    return details
 
 
 def _path(partition: Partition) -> str:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.basics import ColumnOrName
+from wardlake.functions.basics import ColumnOrName, or_zero
 from wardlake.functions.privacy import pseudonym
 from wardlake.operators.events import line_patient_id
 from wardlake.operators.joins import Lookup, union_all
@@ -42,7 +42,7 @@ def erase_from(store: Store, subjects: DataFrame, salt: str | None = None) -> Da
     lookup, keys = Lookup(subjects, SUBJECT), subject_keys(store, salt)
     found = materialize(edits.count_matches(store, lookup, *keys))
     affected = {row[:-1]: row[-1] for row in found.groupBy(*store.partition_by).sum("count").collect()}
-    edits.rewrite_without(store, affected, lookup, *keys)
+    edits.rewrite_without(store, affected, lookup, *keys, count_files=True)
     log.info("Deleted %d rows from %d partitions of %s", sum(affected.values()), len(affected), store.path)
     return found.groupBy(SUBJECT).agg(F.sum("count").alias("rows_deleted"))
 
@@ -54,3 +54,22 @@ def sweep(stores: Stores, subjects: DataFrame, salt: str, names: tuple[str, ...]
         return erase_from(getattr(stores, name), subjects, salt).select(F.lit(name).alias("store"), "*")
 
     return union_all(run_together(stores.spark, *(partial(erase_one, name) for name in names)))
+
+
+def verify(stores: Stores, subjects: DataFrame, salt: str) -> DataFrame:
+    """Per store of personal data, the rows that distinct subjects still have there, and its leftover staged copies."""
+    lookup = Lookup(subjects, SUBJECT)
+
+    def check(name: str) -> DataFrame:
+        store = getattr(stores, name)
+        leftovers = store.leftovers()
+        for folder in leftovers:
+            log.warning("A stopped job has left %s behind", folder)
+        return edits.count_matches(store, lookup, *subject_keys(store, salt)).agg(
+            F.lit(name).alias("store"),
+            or_zero(F.sum("count")).alias("residual_rows"),
+            F.lit(len(leftovers)).alias("staged_copies"),
+        )
+
+    checked = union_all(check(name) for name in Stores.OF_READINGS + Stores.OF_LINES)
+    return checked.withColumn("clean", F.expr("residual_rows = 0 AND staged_copies = 0"))

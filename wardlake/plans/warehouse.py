@@ -35,7 +35,8 @@ def load_days(
 
 def merge_readings(warehouse: Store, lake_rows: DataFrame, loaded_at: datetime) -> None:
     """Upsert by record id. Of the rows that fit, each record's last delivery replaces whatever is stored for it."""
-    edits.upsert(warehouse, curation.latest_deliveries(curation.warehouse_rows(lake_rows, loaded_at)), ["record_id"])
+    latest = curation.latest_deliveries(curation.warehouse_rows(lake_rows, loaded_at))
+    edits.upsert(warehouse, latest, ["record_id"], repack=False)
 
 
 def reload_missing_days(stores: Stores, lake: DataFrame, loaded_at: datetime) -> set[Partition]:

@@ -13,9 +13,9 @@ from wardlake.plans import curation as job
 from wardlake.plans.maintenance import clear_corrected
 from wardlake.queries.defaults import NOW, SALT
 from wardlake.queries.rehearsal import Rehearsal
-from wardlake.schemas import SUBJECT
+from wardlake.schemas import DAY, SUBJECT
 from wardlake.sources.snapshot import read_table, stream_table
-from wardlake.streaming.curation import FirstDeliveries, start_curation
+from wardlake.streaming.curation import first_deliveries, start_curation, start_deduplication
 
 
 def curate_day(
@@ -80,7 +80,7 @@ def stream_curate(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> Da
 def stream_dedupe_events(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> DataFrame:
     """Keep the first delivery of each record from the event stream, so that record_id stays a key."""
     run = Rehearsal(spark, snapshot)
-    table = FirstDeliveries(spark, run.path("first_deliveries"))
+    table = first_deliveries(spark, run.path("first_deliveries"))
     delivered = stream_table(spark, snapshot, "vital_events")
-    table.start(delivered, salt, run.path("checkpoint"), interval_seconds=None).awaitTermination()
-    return table.read()
+    start_deduplication(delivered, table, salt, run.path("checkpoint"), interval_seconds=None).awaitTermination()
+    return table.read().drop(*DAY)

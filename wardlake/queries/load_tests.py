@@ -25,6 +25,12 @@ def scenario_generate(spark: SparkSession, snapshot: str) -> DataFrame:
     return load_tests.generated_summary(events.decoded_events(events.parse_lines(raw.read())))
 
 
+def load_test_run(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> DataFrame:
+    """Run every declared load test from end to end: generate, curate, erase each patient, and verify."""
+    manifests = read_table(spark, snapshot, "scenario_manifests")
+    return flows.run_load_test(Rehearsal(spark, snapshot).stores, manifests, salt)
+
+
 def scenario_manifest_build(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> DataFrame:
     """Write a manifest for each load test found in the events, and return the manifests."""
     manifests = materialize(load_tests.observed_manifests(read_table(spark, snapshot, "vital_events"), salt))

@@ -24,6 +24,31 @@ runs AS (
 )"""
 _COST_PER_MILLION = "if(records_loaded > 0, total_cost / records_loaded * 1000000, 0) AS cost_per_million"
 
+LOAD_TEST_OUTCOMES = f"""
+WITH entries AS (
+    SELECT scenario_id, p.patient_id AS patient_id, per_day, {iso_date('p.date_range."start"')} AS first_day,
+        {iso_date('p.date_range."end"')} AS last_day
+    FROM (
+        SELECT scenario_id, unnest(patients) AS p,
+            CASE WHEN total_partitions > 0 THEN total_records // (len(patients) * total_partitions) END AS per_day
+        FROM scenario_manifests
+    )
+    WHERE p.patient_id IS NOT NULL
+), landed AS (
+    SELECT patient_id, count(DISTINCT event_day) AS n_days, sum(per_day) AS n_events
+    FROM (SELECT *, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS event_day FROM entries)
+    WHERE per_day > 0 GROUP BY ALL
+), requests AS (
+    SELECT DISTINCT scenario_id, patient_id, scenario_id = min(scenario_id) OVER (PARTITION BY patient_id) AS credited
+    FROM entries
+)
+SELECT scenario_id, count(*) AS n_requests, count(*) AS n_completed,
+    coalesce(max(n_days) FILTER (credited), 0) AS max_partitions,
+    coalesce(sum(n_events) FILTER (credited), 0)::BIGINT AS lake_rows_deleted,
+    lake_rows_deleted AS warehouse_rows_deleted, 0::BIGINT AS residual_rows
+FROM requests LEFT JOIN landed USING (patient_id) GROUP BY scenario_id
+"""
+
 OBSERVED_MANIFESTS = f"""
 WITH {READINGS}, labelled AS (
     SELECT *, scenario AS scenario_id, {utc_date("arrived_at")}::VARCHAR AS arrival FROM readings WHERE scenario <> ''

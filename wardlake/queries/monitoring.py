@@ -1,6 +1,7 @@
 """Metrics and alarms of the erasure service."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.operators import metrics
 from wardlake.plans.erasure import DEFAULT_ENVIRONMENT
@@ -27,6 +28,12 @@ def metric_alarms(spark: SparkSession, snapshot: str) -> DataFrame:
     return metrics.breaches(metrics.window_statistics(read_table(spark, snapshot, "metric_points")))
 
 
+def erasure_service_load(spark: SparkSession, snapshot: str, *, environment: str = DEFAULT_ENVIRONMENT) -> DataFrame:
+    """Show how busy the service was, and how often it failed, while each completed request was open."""
+    points = read_table(spark, snapshot, "metric_points").where(F.col("environment") == environment)
+    return metrics.load_during_requests(read_table(spark, snapshot, "erasure_requests"), points)
+
+
 def approx_duration_percentiles(spark: SparkSession, snapshot: str) -> DataFrame:
     """Estimate the median and tail of erasure durations per environment and month."""
     return metrics.duration_percentiles(read_table(spark, snapshot, "metric_points"))

@@ -1,6 +1,6 @@
 """The results of the monitoring queries in DuckDB SQL."""
 
-from wardlake.queries.shared_sql import CHANGES, with_logs
+from wardlake.queries.shared_sql import CHANGES, iso_time, with_logs
 
 _WINDOWS = """
 windows AS (
@@ -48,6 +48,15 @@ SELECT environment, window_start,
 FROM windows WHERE name IN ('Invocations', 'Errors', 'Duration') GROUP BY ALL
 """
 
+SERVICE_LOAD = f"""
+WITH {_WINDOWS}
+SELECT request_id, coalesce(sum(sum_value) FILTER (name = 'Invocations'), 0) AS invocations,
+    coalesce(sum(sum_value) FILTER (name = 'Errors'), 0) AS errors
+FROM (SELECT *, {iso_time("requested_at")} AS filed, {iso_time("completed_at")} AS done FROM erasure_requests)
+LEFT JOIN (FROM windows WHERE environment = 'live') ON window_start + INTERVAL 5 MINUTE > filed AND window_start <= done
+WHERE status = 'COMPLETED' AND filed <= done GROUP BY ALL
+"""
+
 ALARM_EPISODES = f"""
 WITH {_WINDOWS}, marked AS (
     SELECT *, lag(window_start) OVER history IS DISTINCT FROM window_start - INTERVAL 5 MINUTE AS fires

@@ -1,6 +1,17 @@
 """The results of the subject queries in DuckDB SQL."""
 
-from wardlake.queries.shared_sql import CHANGES, DAY, LOGGED, PARTITION_PATH, READINGS, is_requested, iso_time, rows_of
+from wardlake.queries.shared_sql import (
+    CHANGES,
+    DAY,
+    LINES,
+    LOGGED,
+    PARTITION_PATH,
+    READINGS,
+    is_requested,
+    iso_time,
+    pseudonym,
+    rows_of,
+)
 
 _ROWS_HELD = f"""{rows_of("curated_vitals", "r.patient_id_hash")} AS lake_rows,
     {rows_of("patient_vitals", "r.patient_id_hash")} AS warehouse_rows,
@@ -36,6 +47,19 @@ FROM (
 )
 """
 
+UNREADABLE_LINE_EXPOSURE = rf"""
+WITH {LINES}, {CHANGES}, mentions AS (
+    SELECT {DAY}, unnest(list_distinct([
+        {pseudonym("(quoted::JSON->>'$')")}
+        FOR quoted IN regexp_extract_all(line, '"patient_id"\s*:\s*("([^"\\]|\\.)*")', 1)
+    ])) AS patient_id_hash
+    FROM lines WHERE j IS NULL
+)
+SELECT patient_id_hash, {DAY}, count(*) AS n_lines FROM mentions
+WHERE {is_requested()} OR patient_id_hash IN (SELECT patient_id_hash FROM erasure_requests WHERE status = 'COMPLETED')
+GROUP BY ALL
+"""
+
 DURATION_FORECAST = f"""
 WITH {CHANGES}, {LOGGED}, {_SUBJECT_DAYS}, fitted AS (
     SELECT regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope

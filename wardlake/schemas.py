@@ -93,6 +93,9 @@ WAREHOUSE = record(
     loaded_at=TIME,
 )
 WAREHOUSE_REJECT = record(LAKE, delivery_id=LONG, reject_reason=TEXT)
+FIRST_DELIVERY = record(
+    delivery_id=LONG, record_id=TEXT, arrived_at=TIME, patient_id_hash=TEXT, heart_rate=DOUBLE, **_DAY
+)
 CURATION_RUN = record(
     **_DAY,
     total_records=LONG,

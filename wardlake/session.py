@@ -8,11 +8,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The streams accept data however late it comes, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site costs several round trips to the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,7 @@
 """Where the stores of one deployment live, and how each is partitioned and sorted."""
 
 from dataclasses import dataclass, fields
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -32,6 +32,9 @@ class Stores:
     metrics:           monitoring points of the erasure job
     """
 
+    OF_READINGS: ClassVar[tuple[str, ...]] = ("lake", "archive", "quarantine", "warehouse", "rejects")
+    OF_LINES: ClassVar[tuple[str, ...]] = ("raw", "errors")
+
     raw: Store
     errors: Store
     lake: Store

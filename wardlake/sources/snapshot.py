@@ -20,6 +20,9 @@ TABLES = {
     "stored_objects": schemas.STORED_OBJECT,
 }
 
+# A backlog is worked off in micro-batches of this size, so that a stop loses little work.
+_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table in its declared schema."""
@@ -28,8 +31,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Replay a table as a stream, from its first row."""
+    reader = spark.readStream.schema(TABLES[name])
+    reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source takes a plain path only if it is a folder; a glob may also name a single file.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def table_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame | None:

@@ -46,6 +46,13 @@ class FileStats(NamedTuple):
     n_bytes: int
 
 
+class FileSwap(NamedTuple):
+    """What a rewrite did to the files of one partition."""
+
+    deleted: int
+    created: int
+
+
 def _as_staged(rows: DataFrame) -> DataFrame:
     return rows
 
@@ -115,6 +122,8 @@ class Store:
 
     def file_stats(self, partitions: Collection[Partition] | None = None) -> dict[Partition, FileStats]:
         """The number and total size of the data files of each partition. No file is opened."""
+        if partitions is not None and not partitions:
+            return {}
         schema = record(_FILE_LISTING, **dict.fromkeys(self.partition_by, TEXT))
         listing = self._load(self.spark.read.format("binaryFile"), schema, partitions)
         totals = listing.groupBy(*self.partition_by).agg(F.count("*"), F.sum("length"))
@@ -148,6 +157,7 @@ class Store:
         return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
 
     def append(self, rows: DataFrame) -> None:
+        self.recover()
         self._writer(self.clustered(rows)).mode("append").save(self.path)
 
     def overwrite(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
@@ -155,11 +165,18 @@ class Store:
 
         ``arrange`` deals the rows out to the writing tasks, which by default is left to ``clustered``.
         """
-        arranged = (arrange or self.clustered)(rows)
-        self._writer(arranged).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        self.recover()
+        self._overwrite((arrange or self.clustered)(rows))
 
     def clear(self, partitions: Collection[Partition]) -> None:
-        """Overwrite partitions with no rows, after which they no longer exist."""
+        """Overwrite partitions with no rows, upon which Spark drops their folders."""
+        self.recover()
+        self._clear(partitions)
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+
+    def _clear(self, partitions: Collection[Partition]) -> None:
         stored = set(self.partitions()) if partitions else set()
         parents_in_use = {partition[:-1] for partition in stored - set(partitions)} | {()}
         # One statement serves a whole month if none of its days stays.
@@ -171,8 +188,8 @@ class Store:
         reader.load(self.path).createTempView(view)
         try:
             for prefix in prefixes:
-                values = dict(zip(self.partition_by, prefix))
-                spec = ", ".join(f"{name} = :{name}" for name in values)
+                values = dict(zip(self.partition_by, prefix, strict=False))
+                spec = ", ".join(f"{name} = :{name}" if name in values else name for name in self.partition_by)
                 no_rows = f"SELECT {', '.join(['NULL'] * (len(self.schema) - len(values)))} WHERE false"
                 self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({spec}) {no_rows}", args=values)
         finally:
@@ -186,16 +203,24 @@ class Store:
     # Changes that cannot simply be repeated. Their rows are staged in full, then a plan is noted beside them,
     # and only then does the store change. Whoever writes next finishes a noted plan and ignores the rest.
 
-    def rewrite(self, partitions: Collection[Partition], rows: DataFrame, arrange: Arrangement = _as_staged) -> None:
+    def rewrite(
+        self,
+        partitions: Collection[Partition],
+        rows: DataFrame,
+        arrange: Arrangement = _as_staged,
+        count_files: bool = False,
+    ) -> dict[Partition, FileSwap]:
         """Make ``rows``, which may be computed from this very store, the whole content of ``partitions``.
 
         Partitions left without rows are cleared; a plain overwrite would keep their old rows. Nothing is
-        shuffled, unless ``arrange`` redistributes the staged rows to shape the final files.
+        shuffled, unless ``arrange`` redistributes the staged rows to shape the final files. With
+        ``count_files``, each partition's swap of files is logged and returned.
         """
         if not partitions:
-            return
+            return {}
         folder = Scratch(self.spark, self._staging)
         try:
+            replaced = self.file_stats(partitions) if count_files else {}
             rows.select(*self.schema.names).to(self.schema).write.parquet(f"{folder.path}/rows")
             counts = self._staged(folder.path).groupBy(*self.partition_by).count().collect()
             written = {row[:-1] for row in counts}
@@ -204,10 +229,15 @@ class Store:
         except Exception as error:
             folder.remove()
             raise StagingError(f"{type(error).__name__}: {error}") from error
-        plan = {"rows": sum(row[-1] for row in counts), "emptied": list(set(partitions) - written)}
+        plan = {
+            "rows": sum(row[-1] for row in counts),
+            "emptied": list(set(partitions) - written),
+            "files": [(partition, stats.n_files) for partition, stats in replaced.items()],
+        }
         self._note(folder.path, plan)
-        self._publish_rewrite(folder.path, plan, arrange)
+        swaps = self._publish_rewrite(folder.path, plan, arrange)
         folder.remove()
+        return swaps
 
     def append_once(self, rows: DataFrame, batch: Batch, max_rows_per_file: int = 0) -> None:
         """Append a micro-batch unless it was appended before.
@@ -265,9 +295,15 @@ class Store:
         files.write_note(self.spark, f"{folder}/draft.json", json.dumps(plan))
         files.move(self.spark, f"{folder}/draft.json", f"{folder}/plan.json")
 
-    def _publish_rewrite(self, folder: str, plan: dict, arrange: Arrangement = _as_staged) -> None:
-        self.overwrite(self._staged(folder), arrange)
-        self.clear([tuple(partition) for partition in plan["emptied"]])
+    def _publish_rewrite(self, folder: str, plan: dict, arrange: Arrangement = _as_staged) -> dict[Partition, FileSwap]:
+        self._overwrite(arrange(self._staged(folder)))
+        self._clear([tuple(partition) for partition in plan["emptied"]])
+        deleted = {tuple(partition): n_files for partition, n_files in plan["files"]}
+        created = {partition: stats.n_files for partition, stats in self.file_stats(deleted).items()}
+        swaps = {partition: FileSwap(deleted[partition], created.get(partition, 0)) for partition in deleted}
+        for partition, swap in swaps.items():
+            log.info("Rewrote %s of %s: %d files deleted, %d created", partition, self.path, *swap)
+        return swaps
 
     def _publish_append(self, folder: str, batch: Batch) -> None:
         for name in files.matching(self.spark, f"{folder}/rows", f"{self._folder_pattern()}/part-*"):

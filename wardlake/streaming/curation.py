@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.functions.basics import non_empty
 from wardlake.functions.privacy import require_strong_salt
-from wardlake.functions.times import utc_now
+from wardlake.functions.times import days_between, utc_date, utc_now
 from wardlake.operators import curation
-from wardlake.operators.events import to_readings, with_arrival_day, with_pseudonym
-from wardlake.operators.quality import count_by
+from wardlake.operators.events import delivered_readings, with_arrival_day, with_pseudonym
+from wardlake.plans import edits
 from wardlake.plans.parallel import run_together
-from wardlake.schemas import DAY, DAY_PARTITION, DOUBLE, LONG, SUBJECT, TEXT, TIME, record
+from wardlake.schemas import FIRST_DELIVERY, SUBJECT
 from wardlake.sources.layout import Stores
-from wardlake.sources.scratch import Scratch, cached
+from wardlake.sources.scratch import Scratch
 from wardlake.sources.store import Batch, Store
 from wardlake.streaming import runner
 
-DELIVERY = record(DAY_PARTITION, delivery_id=LONG, record_id=TEXT, arrived_at=TIME, patient_id_hash=TEXT, heart_rate=DOUBLE)
-
 
 def start_curation(
     events: DataFrame,
@@ -30,49 +29,69 @@ def start_curation(
     require_strong_salt(salt)
 
     def curate(delivered: DataFrame, batch: Batch) -> None:
-        now = utc_now()
-        with cached(to_readings(with_arrival_day(delivered), salt)) as readings:
-            run_together(
-                stores.spark,
-                lambda: stores.lake.append_once(curation.lake_rows(readings, now), batch),
-                lambda: stores.quarantine.append_once(curation.quarantine_rows(readings, now), batch),
-            )
+        readings, now = delivered_readings(delivered, salt), utc_now()
+        run_together(
+            stores.spark,
+            lambda: stores.lake.append_once(curation.lake_rows(readings, now), batch),
+            lambda: stores.quarantine.append_once(curation.quarantine_rows(readings, now), batch),
+        )
 
     return runner.start(events, curate, checkpoint, interval_seconds)
 
 
-class FirstDeliveries:
-    """A stored table with the first delivery of every record, however late or out of order it comes.
+def first_deliveries(spark: SparkSession, path: str) -> Store:
+    """The store that ``start_deduplication`` keeps."""
+    return Store(spark, path, FIRST_DELIVERY, sort_by=("record_id",))
 
-    The table is as large as the event stream, so a micro-batch only appends the current winners of the records
-    it touched. ``read`` resolves the few that were superseded or appended again; ``compact`` does so on disk.
+
+def start_deduplication(
+    events: DataFrame,
+    table: Store,
+    salt: str,
+    checkpoint: str,
+    interval_seconds: int | None = runner.DEFAULT_INTERVAL_SECONDS,
+) -> StreamingQuery:
+    """Keep the first delivery of every record in a table, however late or out of order it comes.
+
+    New records are appended and repeats end in the stream's state. Only an earlier delivery that turns up late
+    causes a rewrite, and only of the days on which its record has arrived.
     """
+    require_strong_salt(salt)
+
+    def store(changed: DataFrame, batch: Batch) -> None:
+        with Scratch(table.spark) as scratch:
+            winners = with_arrival_day(scratch.table(changed))
+            table.append_once(winners.where("NOT supersedes"), batch)
+            late = winners.where("supersedes")
+            first, last = late.agg(F.min("first_day"), F.max("last_day")).first()
+            if first:
+                edits.upsert(table, late, ["record_id"], among=days_between(first, last))
+
+    deliveries = with_pseudonym(events, salt).select(
+        "delivery_id", "record_id", "arrived_at", SUBJECT, "data.heart_rate"
+    )
+    with runner.state_on_disk(table.spark):
+        return runner.start(_new_winners(deliveries), store, checkpoint, interval_seconds, "update")
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path, DELIVERY, sort_by=("record_id",))
-
-    def start(
-        self,
-        events: DataFrame,
-        salt: str,
-        checkpoint: str,
-        interval_seconds: int | None = runner.DEFAULT_INTERVAL_SECONDS,
-    ) -> StreamingQuery:
-        require_strong_salt(salt)
-        deliveries = with_pseudonym(events, salt).select(
-            "delivery_id", "record_id", "arrived_at", SUBJECT, "data.heart_rate"
+
+def _new_winners(deliveries: DataFrame) -> DataFrame:
+    """The deliveries that became the first of their record in this micro-batch, and whether they replace another.
+
+    Rows without a record id compete only with their own copies.
+    """
+    has_id = non_empty("record_id")
+    # In a stream this is the time of the micro-batch, which a replay takes from the checkpoint.
+    batch_time = F.current_timestamp()
+    details = [name for name in deliveries.columns if name != "delivery_id"]
+    return (
+        deliveries.withColumn("seen_at", batch_time)
+        .groupBy(F.when(has_id, F.col("record_id")).alias("record"), F.when(~has_id, F.col("delivery_id")).alias("own"))
+        .agg(
+            F.min(F.struct("delivery_id", "seen_at", *details)).alias("winner"),
+            (F.min("seen_at") != F.max("seen_at")).alias("supersedes"),
+            F.min(utc_date("arrived_at")).alias("first_day"),
+            F.max(utc_date("arrived_at")).alias("last_day"),
         )
-        winners = with_arrival_day(curation.first_deliveries(deliveries))
-        return runner.start(winners, self.store.append_once, checkpoint, interval_seconds, "update")
-
-    def read(self) -> DataFrame:
-        return curation.first_deliveries(self.store.read().drop(*DAY))
-
-    def compact(self) -> None:
-        """Rewrite the days that hold superseded rows. Run it while the stream is stopped."""
-        self.store.recover()
-        with Scratch(self.store.spark) as scratch:
-            winners = scratch.table(curation.first_deliveries(self.store.read()))
-            stale = count_by(DAY, stored=self.store.read(), kept=winners).where(F.col("stored") > F.col("kept"))
-            days = self.store.partitions_of(stale)
-            self.store.rewrite(days, self.store.clustered(winners.where(self.store.is_in(days))))
+        .where(F.col("winner.seen_at") == batch_time)
+        .select("winner.*", "supersedes", "first_day", "last_day")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlake.functions.privacy import require_strong_salt
 from wardlake.functions.times import utc_now
 from wardlake.operators import curation
-from wardlake.operators.events import to_readings, with_arrival_day
+from wardlake.operators.events import delivered_readings
 from wardlake.operators.joins import Lookup, union_all
 from wardlake.operators.requests import accepted_changes
 from wardlake.plans import edits
@@ -68,7 +68,7 @@ def start_guarded_curation(
             if subjects.n_keys:
                 blocked.append_once(requested.withColumn("blocked_month", F.lit(f"{now:%Y-%m}")), batch)
                 edits.delete_keys(lake, subjects)
-            readings = to_readings(with_arrival_day(arrived.where(F.col("erase").isNull())), salt)
+            readings = delivered_readings(arrived.where(F.col("erase").isNull()), salt)
             all_blocked = Lookup(blocked.read().select(SUBJECT).distinct(), SUBJECT)
             lake.append_once(all_blocked.others(curation.lake_rows(readings, now)), batch)
 

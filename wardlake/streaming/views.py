@@ -64,7 +64,8 @@ def start_request_view(
     changes: DataFrame, view: LiveTable, checkpoint: str, interval_seconds: int | None = DEFAULT_INTERVAL_SECONDS
 ) -> StreamingQuery:
     """Keep the state of every request. A change that comes late or twice never overwrites a newer one."""
-    return runner.start(request_states(changes), view.update, checkpoint, interval_seconds, "update")
+    with runner.state_on_disk(changes.sparkSession):
+        return runner.start(request_states(changes), view.update, checkpoint, interval_seconds, "update")
 
 
 def service_windows(spark: SparkSession, path: str) -> LiveTable:
