@@ -22,7 +22,8 @@ _STRICT = {
 # Random, so that no sender can forge it.
 _END_MARK = uuid4().hex[:12]
 
-STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+STRING_TOKEN = f'"{_REST_OF_STRING}'
 
 
 def _parse_enclosed(text: ColumnOrName, schema: StructType) -> Column:
@@ -55,38 +56,32 @@ def is_json_object(text: ColumnOrName) -> Column:
     return json_object(text, record()).isNotNull()
 
 
-def tag_strings(text: ColumnOrName) -> Column:
-    """Put an 's' at the start of every string of a JSON text, keys included.
+def skeleton(valid_json: ColumnOrName) -> Column:
+    """The JSON text with its keys as they are, every other string emptied and every number set to 0."""
+    without_strings = F.regexp_replace(valid_json, rf'({STRING_TOKEN}\s*+:)|("){_REST_OF_STRING}', "$1$2$2")
+    return F.regexp_replace(without_strings, rf'\G((?:{STRING_TOKEN}|[^"\d-]++)*+)[-\d][-+.\deE]*+', r"$1\0")
 
-    Read as text, "72" and 72 look alike. Once strings are tagged, a value's first character tells its type.
-    """
-    return F.regexp_replace(text, STRING_TOKEN, '"s$1"')
-
-
-def tagged_members(tagged_object: ColumnOrName) -> Column:
-    """The (key, value) members of a tagged object, values as text. Of a repeated key the last one counts."""
-
-    def without_overridden(members: Column) -> Column:
-        keys = members["key"]
-        last_only = F.filter(members, lambda one, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), one.key))
-        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(last_only)
 
-    members = F.map_entries(F.from_json(tagged_object, "map<string,string>"))
-    return F.transform(F.array(members), without_overridden)[0]
+def members(object_text: ColumnOrName) -> Column:
+    """The (key, value) members of a JSON object, values as text. Of a repeated key the last one counts."""
 
+    def without_overridden(found: Column) -> Column:
+        keys = found["key"]
+        last_only = F.filter(found, lambda one, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), one.key))
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), found).otherwise(last_only)
 
-def untagged(tagged_text: ColumnOrName) -> Column:
-    return F.substr(tagged_text, F.lit(2))
+    entries = F.map_entries(F.from_json(object_text, "map<string,string>"))
+    return F.transform(F.array(entries), without_overridden)[0]
 
 
-def tagged_type(tagged_value: ColumnOrName) -> Column:
-    """The JSON type of a value from ``tagged_members``."""
-    first = F.substring(tagged_value, 1, 1)
+def type_of(skeleton_value: Column) -> Column:
+    """The JSON type of a member of a ``skeleton``, in which no string can be mistaken for anything else."""
+    first = F.substring(skeleton_value, 1, 1)
     return (
         F.when(first.isNull(), "null")
-        .when(first == "s", "string")
+        .when(first == "", "string")
+        .when(first == "0", "number")
         .when(first == "{", "object")
         .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
+        .otherwise("boolean")
     )

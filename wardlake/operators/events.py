@@ -105,28 +105,35 @@ def daily_line_counts(landed: DataFrame, first: date, last: date) -> DataFrame:
 def field_census(lines: DataFrame) -> DataFrame:
     """Which paths senders deliver with which JSON types, how often, and from when to when.
 
-    Top-level keys and the keys directly inside data and metadata are listed.
+    Top-level keys and the keys directly inside data and metadata are listed. Most lines differ only in their
+    values, so they are counted by skeleton first and each skeleton is taken apart once.
     """
-    objects = lines.where(strict_json.is_json_object("line"))
-    top = objects.select(
-        utc_date("arrived_at").alias("arrival_date"),
-        F.inline(strict_json.tagged_members(strict_json.tag_strings("line"))),
-    ).withColumns({"key": strict_json.untagged("key"), "json_type": strict_json.tagged_type("value")})
-
-    def nested_field(member: Column) -> Column:
-        path = F.concat("key", F.lit("."), strict_json.untagged(member.key))
-        return F.struct(path.alias("path"), strict_json.tagged_type(member.value).alias("json_type"))
-
-    itself = F.array(F.struct(F.col("key").alias("path"), "json_type"))
-    with_nested = F.concat(itself, F.transform(strict_json.tagged_members("value"), nested_field))
-    fields = F.when(F.col("key").isin(*_NESTED) & (F.col("json_type") == "object"), with_nested).otherwise(itself)
+    day = utc_date("arrived_at")
+    skeletons = (
+        lines.where(strict_json.is_json_object("line"))
+        .groupBy(strict_json.skeleton("line").alias("skeleton"))
+        .agg(F.count("*").alias("n_lines"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    )
+
+    def field(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), strict_json.type_of(value).alias("json_type"))
+
+    def with_children(parent: Column) -> Column:
+        itself = F.array(field(parent.key, parent.value))
+        children = F.transform(
+            strict_json.members(parent.value), lambda child: field(F.concat_ws(".", parent.key, child.key), child.value)
+        )
+        has_children = parent.key.isin(*_NESTED) & parent.value.startswith("{")
+        return F.when(has_children, F.concat(itself, children)).otherwise(itself)
+
+    fields = F.array_distinct(F.flatten(F.transform(strict_json.members("skeleton"), with_children)))
     return (
-        top.select("arrival_date", F.inline(fields))
+        skeletons.select("*", F.inline(fields))
         .groupBy("path", "json_type")
         .agg(
-            F.count("*").alias("n_lines"),
-            F.min("arrival_date").alias("first_day"),
-            F.max("arrival_date").alias("last_day"),
+            F.sum("n_lines").alias("n_lines"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
         )
         .withColumn("known", F.col("path").isin(KNOWN_PATHS))
     )

@@ -8,12 +8,16 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The jobs run many similar plans. These two let them, and streams too, share the code generated for those.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site costs several round trips to the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 SINGLE_MACHINE_SETTINGS = {
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
     # Small inputs that fan out into many day folders should still be written by all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

@@ -25,6 +25,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
 
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """True if the folder has an entry that Spark's readers do not skip as hidden."""
+    system, visible = resolve(spark, f"{folder}/[!_.]*")
+    return bool(system.globStatus(visible))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, origin = resolve(spark, source)
     _, parent = resolve(spark, posixpath.dirname(target))

@@ -137,18 +137,18 @@ class Store:
         return "/".join(f"{name}=*" for name in self.partition_by)
 
     def _load(self, reader: DataFrameReader, schema: StructType, partitions: Collection[Partition] | None) -> DataFrame:
-        reader = reader.schema(schema).option("basePath", self.path)
-        if partitions is None:
-            rows = reader.load(self.path) if self.exists() else literal_rows(self.spark, [], schema)
-            return rows.select(*schema.names)
         folders = self._folders()
-        wanted = [folders[partition] for partition in set(partitions) & set(folders)]
-        if not wanted:
+        chosen = set(folders if partitions is None else partitions)
+        wanted = [folder for partition, folder in folders.items() if partition in chosen]
+        # Without a single file, Spark could not tell the partition columns from the others.
+        if not any(files.holds_data(self.spark, folder) for folder in wanted):
             return literal_rows(self.spark, [], schema)
+        reader = reader.schema(schema).option("basePath", self.path)
         # Listing a store from its root is quicker than naming most of its folders one by one.
-        if 2 * len(wanted) > len(folders):
-            return reader.load(self.path).where(self.is_in(partitions)).select(*schema.names)
-        return reader.load(sorted(wanted)).select(*schema.names)
+        if 2 * len(wanted) <= len(folders):
+            return reader.load(wanted).select(*schema.names)
+        rows = reader.load(self.path).select(*schema.names)
+        return rows if len(wanted) == len(folders) else rows.where(self.is_in(chosen))
 
     # Writing rows that come from elsewhere. After a stop, the caller simply writes them again.
 
