@@ -73,6 +73,13 @@ def test_a_rewrite_that_cannot_be_staged_changes_nothing(lake):
     assert (data_files(lake), lake.leftovers()) == (before, [])
 
 
+def test_no_partition_is_cleared_because_staged_files_went_missing(lake):
+    before = data_files(lake)
+    with mock.patch.object(Store, "_staged", return_value=lake.read([])), pytest.raises(StagingError, match="missing"):
+        remove_ann(lake)
+    assert data_files(lake) == before
+
+
 @pytest.mark.parametrize(("step", "expected"), [("_note", "abcd"), ("_overwrite", "bd"), ("_clear", "bd")])
 def test_an_interrupted_rewrite_happens_wholly_or_not_at_all(lake, step, expected):
     with failing(Store, step, Stop()), pytest.raises(Stop):

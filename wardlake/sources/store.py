@@ -220,20 +220,10 @@ class Store:
             return {}
         folder = Scratch(self.spark, self._staging)
         try:
-            replaced = self.file_stats(partitions) if count_files else {}
-            rows.select(*self.schema.names).to(self.schema).write.parquet(f"{folder.path}/rows")
-            counts = self._staged(folder.path).groupBy(*self.partition_by).count().collect()
-            written = {row[:-1] for row in counts}
-            if not written <= set(partitions):
-                raise ValueError(f"rows for partitions that are not being rewritten: {written - set(partitions)}")
+            plan = self._stage(folder.path, set(partitions), rows, count_files)
         except Exception as error:
             folder.remove()
             raise StagingError(f"{type(error).__name__}: {error}") from error
-        plan = {
-            "rows": sum(row[-1] for row in counts),
-            "emptied": list(set(partitions) - written),
-            "files": [(partition, stats.n_files) for partition, stats in replaced.items()],
-        }
         self._note(folder.path, plan)
         swaps = self._publish_rewrite(folder.path, plan, arrange)
         folder.remove()
@@ -266,8 +256,7 @@ class Store:
             if "batch" in plan:
                 log.warning("Finishing an interrupted append to %s", self.path)
                 self._publish_append(folder, Batch(*plan["batch"]))
-            # Staged rows go missing only after they were published, when the stop hit the clean-up.
-            elif plan and self._staged(folder).count() == plan["rows"]:
+            elif plan and self._is_intact(folder, plan):
                 log.warning("Finishing an interrupted rewrite of %s", self.path)
                 self._publish_rewrite(folder, plan)
             if own := Scratch.named(folder.rpartition("/")[2]):
@@ -285,8 +274,28 @@ class Store:
     def _staging(self) -> str:
         return f"{self.path}/_staged"
 
+    def _stage(self, folder: str, partitions: set[Partition], rows: DataFrame, count_files: bool) -> dict:
+        replaced = self.file_stats(partitions) if count_files else {}
+        rows.select(*self.schema.names).to(self.schema).write.parquet(f"{folder}/rows")
+        counts = {row[:-1]: row[-1] for row in self._staged(folder).groupBy(*self.partition_by).count().collect()}
+        if stray := set(counts) - partitions:
+            raise ValueError(f"rows for partitions that are not being rewritten: {stray}")
+        emptied = partitions - set(counts)
+        # Clearing cannot be undone, so it does not rest on the staged files alone.
+        if emptied and not rows.where(self.is_in(emptied)).isEmpty():
+            raise OSError(f"rows are missing from {folder}")
+        return {
+            "rows": sum(counts.values()),
+            "emptied": list(emptied),
+            "files": [(partition, stats.n_files) for partition, stats in replaced.items()],
+        }
+
+    def _is_intact(self, folder: str, plan: dict) -> bool:
+        """Staged rows go missing only after they were published, when the stop hit the clean-up."""
+        return files.exists(self.spark, f"{folder}/rows") and self._staged(folder).count() == plan["rows"]
+
     def _staged(self, folder: str) -> DataFrame:
-        return Store(self.spark, f"{folder}/rows", self.schema, partition_by=()).read()
+        return self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
 
     def _receipt(self, batch: Batch) -> str:
         return f"{self.path}/_last_batch_{batch.writer}"
