@@ -67,7 +67,7 @@ def test_a_backfill_resumes_with_the_days_that_are_unfinished_or_changed(stores)
     fill(stores.raw, [landed(day, event(str(day), "ann")) for day in (1, 2, 9)])
 
     def backfill():
-        return curation.backfill(stores, date(2025, 5, 1), date(2025, 5, 3), SALT, days_per_run=1)
+        return curation.backfill(stores, date(2025, 5, 1), date(2025, 5, 3), SALT, bytes_per_run=1)
 
     with failing(warehouse, "load_days", Stop(), after_calls=1), pytest.raises(Stop):
         backfill()

@@ -97,14 +97,13 @@ def test_erasure_records_each_request_once_across_restarts(changes, stores, chec
     assert bag(stores.requests.read(), "request_id", "audit_log") == bag(finished, "request_id", "audit_log")
 
 
-def test_no_erased_subject_survives_or_returns_whichever_comes_first(tmp_path, events, changes, stores, checkpoint):
-    blocked = erasure.block_list(stores.spark, str(tmp_path / "blocked"))
+def test_no_erased_subject_survives_or_returns_whichever_comes_first(events, changes, stores, checkpoint):
     for number, requested in enumerate(["before", "after"]):
         arriving = ["after", "stays", None] if number == 0 else ["before", "after", "stays"]
         events.deliver(*(delivered(number, 1, event(str(name), name)) for name in arriving))
         changes.deliver(change(number, requested, subject(requested)))
         streams = events.stream(), changes.stream()
-        erasure.start_guarded_curation(*streams, stores.lake, blocked, SALT, checkpoint, None).awaitTermination()
+        erasure.start_guarded_curation(*streams, stores, SALT, checkpoint, None).awaitTermination()
     assert bag(stores.lake.read(), "record_id") == {"stays": 2, "None": 1}
 
 

@@ -56,6 +56,13 @@ def is_json_object(text: ColumnOrName) -> Column:
     return json_object(text, record()).isNotNull()
 
 
+def without_plain_values(text: ColumnOrName) -> Column:
+    """A quick step towards the ``skeleton`` that is safe on any text: keys, types and validity stay as they are."""
+    after_key = r'"(?<=\w"): ?'
+    without_strings = F.regexp_replace(text, after_key + r'"[^"\\\x00-\x1f]*+"', '":""')
+    return F.regexp_replace(without_strings, after_key + r"[1-9]\d*+(?:\.\d++)?+(?=[,}])", '":0')
+
+
 def skeleton(valid_json: ColumnOrName) -> Column:
     """The JSON text with its keys as they are, every other string emptied and every number set to 0."""
     without_strings = F.regexp_replace(valid_json, rf'({STRING_TOKEN}\s*+:)|("){_REST_OF_STRING}', "$1$2$2")

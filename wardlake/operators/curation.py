@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions import vitals
-from wardlake.functions.basics import non_empty
+from wardlake.functions.basics import evaluated_once, non_empty
 from wardlake.functions.times import iso_text, iso_time, time_literal, utc_date
 from wardlake.schemas import SUBJECT
 
@@ -23,9 +23,16 @@ def quarantine_rows(readings: DataFrame, quarantined_at: datetime) -> DataFrame:
     )
 
 
+def _with_reject_reason(lake: DataFrame) -> DataFrame:
+    # Filters on the reason would otherwise hash the id and parse the time again for every rule that names them.
+    for costly in (SUBJECT, "timestamp"):
+        lake = lake.withColumn(costly, evaluated_once(costly))
+    return lake.withColumn("reject_reason", vitals.reject_reason())
+
+
 def warehouse_rows(lake: DataFrame, loaded_at: datetime) -> DataFrame:
     """The lake rows that fit the warehouse, in its types."""
-    fitting = lake.where(vitals.reject_reason().isNull())
+    fitting = _with_reject_reason(lake).where("reject_reason IS NULL").drop("reject_reason")
     return fitting.withColumns({**vitals.warehouse_vitals(), "loaded_at": time_literal(loaded_at)})
 
 
@@ -33,7 +40,7 @@ def rejected_rows(lake: DataFrame) -> DataFrame:
     """The lake rows that do not fit the warehouse, with the reason and, where it is known, the delivery."""
     if "delivery_id" not in lake.columns:
         lake = lake.withColumn("delivery_id", F.lit(None).cast("long"))
-    return lake.withColumn("reject_reason", vitals.reject_reason()).where(F.col("reject_reason").isNotNull())
+    return _with_reject_reason(lake).where("reject_reason IS NOT NULL")
 
 
 def validation_rate(valid: str, total: str) -> Column:

@@ -106,14 +106,14 @@ def field_census(lines: DataFrame) -> DataFrame:
     """Which paths senders deliver with which JSON types, how often, and from when to when.
 
     Top-level keys and the keys directly inside data and metadata are listed. Most lines differ only in their
-    values, so they are counted by skeleton first and each skeleton is taken apart once.
+    values, so they are first counted by what is left without those, and each such shape is parsed once.
     """
     day = utc_date("arrived_at")
-    skeletons = (
-        lines.where(strict_json.is_json_object("line"))
-        .groupBy(strict_json.skeleton("line").alias("skeleton"))
-        .agg(F.count("*").alias("n_lines"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    shapes = lines.groupBy(strict_json.without_plain_values("line").alias("shape")).agg(
+        F.count("*").alias("n_lines"), F.min(day).alias("first_day"), F.max(day).alias("last_day")
     )
+    skeleton = F.when(strict_json.is_json_object("shape"), strict_json.skeleton("shape"))
+    skeletons = shapes.withColumn("skeleton", skeleton)
 
     def field(path: Column, value: Column) -> Column:
         return F.struct(path.alias("path"), strict_json.type_of(value).alias("json_type"))

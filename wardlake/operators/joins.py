@@ -70,7 +70,14 @@ class Lookup:
 
     def others(self, rows: DataFrame, on: ColumnOrName | None = None) -> DataFrame:
         """The rows whose key is null or not in the table."""
-        return self.join(rows, "left_anti", on)
+        return self.join(rows, "left_anti", on) if self.n_keys else rows
+
+    def count_matching(self, rows: DataFrame, *by: str) -> DataFrame:
+        """The ``count`` of rows per key of the table and further columns."""
+        if self.is_broadcast:
+            return self.matching(rows).groupBy(self.key, *by).count()
+        # Counted first, a hot key takes no more of the shuffle than any other.
+        return rows.groupBy(self.key, *by).count().join(self._table, F.col(self.key) == F.col("_key"), "left_semi")
 
     def _salted(self, keyed: DataFrame, how: str) -> DataFrame:
         # The sketch holds at most 1 / share entries and misses no key above that share.

@@ -110,10 +110,11 @@ def declared_events(manifests: DataFrame) -> DataFrame:
         .where("per_day > 0 AND patient_id IS NOT NULL AND first_day <= last_day")
     )
     # A manifest is tiny but may declare any number of events, so it is cut into blocks and spread out first.
+    n_tasks = manifests.sparkSession.sparkContext.defaultParallelism
     blocks = (
         entries.withColumn("event_date", F.explode(F.sequence("first_day", "last_day")))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("per_day") - 1, F.lit(_EVENTS_PER_BLOCK))))
-        .repartition(manifests.sparkSession.sparkContext.defaultParallelism)
+        .repartitionByRange(n_tasks, "event_date", F.xxhash64("scenario_id", "entry", "block"))
     )
     block_end = F.least(F.col("block") + _EVENTS_PER_BLOCK, F.col("per_day")) - 1
     numbered = blocks.withColumn("number", F.explode(F.sequence("block", block_end)))
@@ -241,13 +242,13 @@ def erasure_documents(
 def target_summary(documents: DataFrame, target_seconds: float = audit.TARGET_SECONDS) -> DataFrame:
     """Per scenario, whether all completed erasures in the result documents met the time target."""
     results = (
-        documents.select("file_name", F.inline("scenarios"))
+        documents.select("document_no", F.inline("scenarios"))
         .where(F.col("scenario_id").isNotNull())
-        .select("file_name", "scenario_id", F.explode("results").alias("result"))
+        .select("document_no", "scenario_id", F.explode("results").alias("result"))
     )
     seconds = F.when(F.col("result.status") == COMPLETED, or_zero("result.total_duration_seconds"))
     return results.groupBy("scenario_id").agg(
-        F.count_distinct("file_name").alias("n_files"),
+        F.count_distinct("document_no").alias("n_files"),
         F.count("*").alias("n_results"),
         F.count(seconds).alias("n_completed"),
         F.count_if(seconds <= target_seconds).alias("n_passing"),

@@ -2,7 +2,7 @@
 
 import logging
 from datetime import date, datetime
-from itertools import batched, product
+from itertools import accumulate, groupby, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from wardlake.sources.store import FileStats, Partition, Store, literal_rows
 
 log = logging.getLogger(__name__)
 
+# A run keeps its parsed lines on the executors, so its default size follows that of the cluster.
+_RUN_BYTES_PER_CORE = 1024 * 1024 * 1024
+
 
 def curate_day(
     stores: Stores,
@@ -50,12 +53,12 @@ def backfill(
     salt: str,
     processed_at: datetime | None = None,
     blocked: DataFrame | None = None,
-    days_per_run: int = 31,
+    bytes_per_run: int | None = None,
 ) -> DataFrame:
     """Curate every landed day of a range, and return the summary of each.
 
-    Days are curated ``days_per_run`` at a time and noted as done together with the files they were made from.
-    A restart skips those, unless their files have changed since.
+    Whole days are curated together, about ``bytes_per_run`` at a time, and then noted as done with the files that
+    they were made from. A restart skips those, unless their files have changed since.
     """
     require_strong_salt(salt)
     in_range = [day for day in stores.raw.partitions() if date_of(day) and first <= date_of(day) <= last]
@@ -64,7 +67,9 @@ def backfill(
     done = {row[: len(DAY)]: row[len(DAY) :] for row in noted}
     due = sorted(day for day in landed if done.get(day) != landed[day])
     log.info("%d of %d landed days need curating", len(due), len(landed))
-    for days in batched(due, days_per_run):
+    bytes_per_run = bytes_per_run or _RUN_BYTES_PER_CORE * stores.spark.sparkContext.defaultParallelism
+    bytes_until = dict(zip(due, accumulate(landed[day].n_bytes for day in due), strict=True))
+    for _, days in groupby(due, key=lambda day: bytes_until[day] // bytes_per_run):
         _curate(stores, {day: landed[day] for day in days}, salt, processed_at or utc_now(), blocked)
     return run_summaries(stores, list(landed))
 

@@ -33,12 +33,12 @@ def rewrite_without(
 
 def count_matches(store: Store, keys: Lookup, *on: ColumnOrName) -> DataFrame:
     """Per key and partition, the ``count`` of rows in which any of ``on`` is that key. Each row counts once."""
-    rows, found = store.read(), []
+    rows, candidates = store.read(), []
     for number, key in enumerate(on):
         if number:
             rows = keys.others(rows, on[number - 1])
-        found.append(keys.matching(rows.select(*store.partition_by, _once(key).alias(keys.key))))
-    return union_all(found).groupBy(keys.key, *store.partition_by).count()
+        candidates.append(rows.select(*store.partition_by, _once(key).alias(keys.key)))
+    return keys.count_matching(union_all(candidates), *store.partition_by)
 
 
 def delete_keys(store: Store, keys: Lookup) -> None:
@@ -71,7 +71,9 @@ def upsert(
     identity = F.struct(*key)
     with Scratch(store.spark) as scratch:
         changes = scratch.table(changes)
-        incoming = (changes.where(~F.col(deleted)) if deleted else changes).select(*store.schema.names)
+        incoming = changes.where(~F.col(deleted)) if deleted else changes
+        # Stored files may have further columns, in which the new rows are null.
+        incoming = union_all([store.read([]), incoming]).select(*store.schema.names)
         changed = Lookup(changes.select(identity.alias("identity")), "identity")
         if not changed.n_keys:
             return

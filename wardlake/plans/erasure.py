@@ -111,8 +111,13 @@ def outcomes(journal: Store) -> DataFrame:
 
 def erased_subjects(stores: Stores) -> DataFrame:
     """Every subject whose erasure has begun or is on record as completed. Curation must keep them out."""
-    on_record = completed(stores.requests.read()).select(SUBJECT)
-    return stores.journal.read().select(SUBJECT).union(on_record).dropna().distinct()
+    records = (stores.journal.read(), stores.blocked.read(), completed(stores.requests.read()))
+    return union_all(rows.select(SUBJECT) for rows in records).dropna().distinct()
+
+
+def without_erased(stores: Stores, rows: DataFrame) -> DataFrame:
+    """The rows that belong to no erased subject."""
+    return Lookup(erased_subjects(stores), SUBJECT).others(rows)
 
 
 def _latest_entries(journal: Store, *further: str) -> DataFrame:
@@ -176,7 +181,7 @@ def _with_findings(stores: Stores, batch: DataFrame, subjects: Lookup) -> DataFr
 
     def held(name: str, store: Store) -> DataFrame:
         store.recover()
-        counted = subjects.matching(store.read()).groupBy(SUBJECT, *DAY).count()
+        counted = subjects.count_matching(store.read(), *DAY)
         return counted.select(SUBJECT, F.struct(*DAY).alias(f"{name}_day"), F.col("count").alias(f"in_{name}"))
 
     claims = batch.select(SUBJECT, F.struct("settled", "precedence", "request_id").alias("claim"))

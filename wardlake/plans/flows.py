@@ -16,7 +16,7 @@ from wardlake.plans import curation, erasure
 from wardlake.schemas import DAY, SUBJECT
 from wardlake.sources import catalog
 from wardlake.sources.layout import Stores
-from wardlake.sources.store import Batch, Store
+from wardlake.sources.store import Batch, Store, as_given
 from wardlake.streaming.landing import start_landing
 
 
@@ -61,7 +61,7 @@ def verify_days(runs: DataFrame, lake: DataFrame, warehouse: DataFrame, subjects
 
 def land_declared_events(raw: Store, manifests: DataFrame, run_name: str = "default") -> None:
     """Add the events of load-test manifests to the landing zone, once per ``run_name``."""
-    raw.append_once(load_tests.declared_events(manifests), Batch(f"load_test_{run_name}", 0))
+    raw.append_once(load_tests.declared_events(manifests), Batch(f"load_test_{run_name}", 0), arrange=as_given)
 
 
 def run_load_test(stores: Stores, manifests: DataFrame, salt: str) -> DataFrame:
@@ -71,7 +71,7 @@ def run_load_test(stores: Stores, manifests: DataFrame, salt: str) -> DataFrame:
     """
     require_strong_salt(salt)
     land_declared_events(stores.raw, manifests)
-    curation.backfill(stores, date.min, date.max, salt, days_per_run=366)
+    curation.backfill(stores, date.min, date.max, salt)
 
     patients = manifests.select("scenario_id", F.explode("patients.patient_id").alias("patient_id")).dropna()
     subjects = patients.select("scenario_id", pseudonym("patient_id", salt).alias(SUBJECT)).distinct()

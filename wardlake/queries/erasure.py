@@ -1,5 +1,6 @@
 """Erasing the subjects of accepted requests."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from wardlake.queries.defaults import REQUESTS_AS_OF, SALT
 from wardlake.queries.rehearsal import Rehearsal
 from wardlake.schemas import DAY, LONG, SUBJECT
 from wardlake.sources.snapshot import read_table, stream_table
-from wardlake.streaming.erasure import block_list, start_erasure, start_guarded_curation
+from wardlake.streaming.erasure import start_erasure, start_guarded_curation
 
 _OUTCOME = ("status", "partitions_affected", "lake_rows_deleted", "warehouse_rows_deleted")
 
@@ -59,11 +60,11 @@ def stream_erasure(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_suppress_erased(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> DataFrame:
     """Curate and erase side by side, and return a lake in which no erased subject survived or came back."""
     run = Rehearsal(spark, snapshot)
-    lake = run.stores.lake.with_columns(delivery_id=LONG)
+    stores = replace(run.stores, lake=run.stores.lake.with_columns(delivery_id=LONG))
     delivered, changes = (stream_table(spark, snapshot, name) for name in ("vital_events", "request_changes"))
-    blocked = block_list(spark, run.path("blocked"))
-    start_guarded_curation(delivered, changes, lake, blocked, salt, run.path("checkpoint"), None).awaitTermination()
-    return lake.read().select("delivery_id", "record_id", SUBJECT, "heart_rate", *DAY)
+    stream = start_guarded_curation(delivered, changes, stores, salt, run.path("checkpoint"), interval_seconds=None)
+    stream.awaitTermination()
+    return stores.lake.read().select("delivery_id", "record_id", SUBJECT, "heart_rate", *DAY)
 
 
 def land_curate_erase_verify(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> DataFrame:

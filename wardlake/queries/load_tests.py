@@ -34,7 +34,7 @@ def load_test_run(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> Da
 def scenario_manifest_build(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> DataFrame:
     """Write a manifest for each load test found in the events, and return the manifests."""
     manifests = materialize(load_tests.observed_manifests(read_table(spark, snapshot, "vital_events"), salt))
-    documents.write_json_lines(manifests, Rehearsal(spark, snapshot).path("manifests"))
+    documents.write_documents(manifests, Rehearsal(spark, snapshot).path("manifests"))
     return manifests
 
 
@@ -63,7 +63,7 @@ def erasure_benchmark_report(
 def result_file_sla_summary(spark: SparkSession, snapshot: str) -> DataFrame:
     """Scan the folder of result documents, and tell per scenario whether the two-minute target was met."""
     folder = Rehearsal(spark, snapshot).path("results")
-    documents.write_texts(read_table(spark, snapshot, "result_files").select("body"), folder)
+    documents.write_texts(read_table(spark, snapshot, "result_files"), "body", folder)
     summary = materialize(load_tests.target_summary(documents.read_documents(spark, folder, RESULT_DOCUMENT)))
     log.info("%d of %d scenarios met the time target", *load_tests.passing_scenarios(summary))
     return summary

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from wardlake.schemas import DAY, TEXT, record
+from wardlake.schemas import DAY_PARTITION, LAKE
 from wardlake.sources import files
 from wardlake.sources.store import Partition, Store, parse_partition
 
@@ -21,17 +21,15 @@ class CatalogChanges:
     vanished_partitions: set[Partition]
 
 
-def discover(spark: SparkSession, path: str, partition_by: tuple[str, ...] = DAY) -> Store:
-    """Describe Parquet folders from their files alone: the union of their columns, partition values as text."""
-    found = Store(spark, path, record(**dict.fromkeys(partition_by, TEXT)), partition_by).with_stored_columns()
-    if len(found.schema) == len(partition_by):
-        raise FileNotFoundError(f"no partition folders under {path}")
-    return found
+def discover(spark: SparkSession, path: str) -> Store | None:
+    """Describe Parquet day folders from their files alone, with the union of their columns. None if there are none."""
+    found = Store(spark, path, DAY_PARTITION).with_stored_columns()
+    return None if found.schema == DAY_PARTITION else found
 
 
 def crawl(spark: SparkSession, path: str, table: str) -> CatalogChanges:
-    """Bring a catalog table up to date with the day folders under ``path``."""
-    return register(discover(spark, path), table)
+    """Bring a catalog table up to date with the lake under ``path``. An empty lake gets the declared columns."""
+    return register(discover(spark, path) or Store(spark, path, LAKE), table)
 
 
 def create_schema(spark: SparkSession, name: str, location: str | None = None) -> None:

@@ -1,4 +1,8 @@
-"""Folders of JSON documents: load-test manifests and result files."""
+"""Folders of JSON documents: load-test manifests and result files.
+
+A file holds one document on any number of lines, or several with the ASCII record separator between them, as in
+the JSON text sequences of RFC 7464. Bundling spares the file system millions of tiny files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,30 +10,37 @@ from pyspark.sql.types import StructType
 
 from wardlake.functions.strict_json import with_json_object
 
+# Valid JSON cannot contain this character.
+_SEPARATOR = "\x1e"
+
+
+def write_texts(rows: DataFrame, column: str, path: str) -> None:
+    """Add a column's texts to a folder, bundled. One that holds the separator is no JSON and is left out."""
+    texts = rows.select(column).where(~F.col(column).contains(_SEPARATOR))
+    texts.write.mode("append").text(path, lineSep=_SEPARATOR)
+
 
-def write_texts(texts: DataFrame, path: str) -> None:
-    """Add one file per row of a one-column DataFrame to a folder."""
-    # The cost lies in opening files, not in bytes, so every core takes a share however small the input is.
-    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism)
-    spread.write.mode("append").option("maxRecordsPerFile", 1).text(path)
+def write_documents(documents: DataFrame, path: str) -> None:
+    """Add each row to a folder as a JSON file of its own."""
+    documents.write.mode("append").option("maxRecordsPerFile", 1).json(path, ignoreNullFields=False)
 
 
 def write_json_lines(documents: DataFrame, path: str) -> None:
-    """Add one JSON document per row to a folder, as JSON lines."""
-    documents.write.mode("append").option("ignoreNullFields", "false").json(path)
+    """Add each row to a folder as one line of JSON."""
+    documents.write.mode("append").json(path, ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The documents that ``write_json_lines`` wrote."""
+    """Like ``read_documents``, for files with one document on each line."""
     return _parsed(spark.read.text(path), schema)
 
 
 def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """One row per file that is a JSON object of the given shape, on any number of lines, with its ``file_name``."""
-    return _parsed(spark.read.text(path, wholetext=True), schema)
+    """One row per document that is a JSON object of the given shape, with a ``document_no`` to tell them apart."""
+    return _parsed(spark.read.text(path, lineSep=_SEPARATOR), schema)
 
 
 def _parsed(texts: DataFrame, schema: StructType) -> DataFrame:
-    named = texts.select(F.col("_metadata.file_path").alias("file_name"), "value")
-    readable = with_json_object(named, "document", "value", schema).where(F.col("document").isNotNull())
-    return readable.select("file_name", *(f"document.{name}" for name in schema.names))
+    numbered = texts.select(F.monotonically_increasing_id().alias("document_no"), "value")
+    readable = with_json_object(numbered, "document", "value", schema).where(F.col("document").isNotNull())
+    return readable.select("document_no", *(f"document.{name}" for name in schema.names))

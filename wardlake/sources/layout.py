@@ -29,6 +29,7 @@ class Stores:
     requests:          the latest state of each erasure request
     rejected_requests: approved requests that lack an id or a subject
     journal:           every erasure attempt with its findings; only ever appended to
+    blocked:           subjects erased by the stream that curates and erases at once
     metrics:           monitoring points of the erasure job
     """
 
@@ -46,6 +47,7 @@ class Stores:
     requests: Store
     rejected_requests: Store
     journal: Store
+    blocked: Store
     metrics: Store
 
     @property
@@ -82,6 +84,7 @@ class Stores:
             monthly("requests", schemas.REQUEST, "filed_month", "request_id"),
             monthly("rejected_requests", rejected, "changed_month", "sequence_number"),
             monthly("journal", schemas.JOURNAL_ENTRY, "recorded_month", "request_id"),
+            monthly("blocked", record(patient_id_hash=TEXT), "blocked_month", SUBJECT),
             monthly("metrics", record(schemas.METRIC_POINT, sequence_number=LONG), "metric_month", "ts"),
         ]
         return cls(**dict(stores))

@@ -1,6 +1,7 @@
 """Snapshots: folders that hold one exported table per ``NAME.parquet``, be it a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from wardlake import schemas
 from wardlake.sources import files
@@ -20,7 +21,6 @@ TABLES = {
     "stored_objects": schemas.STORED_OBJECT,
 }
 
-# A backlog is worked off in micro-batches of this size, so that a stop loses little work.
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
@@ -29,12 +29,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that works a backlog off in micro-batches sized to the cluster, so that a stop loses little work."""
+    return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Replay a table as a stream, from its first row."""
-    reader = spark.readStream.schema(TABLES[name])
-    reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source takes a plain path only if it is a folder; a glob may also name a single file.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return stream_reader(spark).schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def table_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame | None:

@@ -53,7 +53,8 @@ class FileSwap(NamedTuple):
     created: int
 
 
-def _as_staged(rows: DataFrame) -> DataFrame:
+def as_given(rows: DataFrame) -> DataFrame:
+    """The arrangement for rows that are grouped by partition already."""
     return rows
 
 
@@ -92,7 +93,7 @@ class Store:
 
     def with_stored_columns(self) -> Self:
         """The same store with every column that any of its files has, so that a rewrite drops none."""
-        if self.format != "parquet" or not self.partitions():
+        if self.format != "parquet" or not self._any_files(self._folders().values()):
             return self
         stored = self.spark.read.option("mergeSchema", "true").parquet(self.path).schema
         return self.with_columns(**{field.name: field.dataType for field in stored})
@@ -133,6 +134,9 @@ class Store:
         folders = files.matching(self.spark, self.path, self._folder_pattern())
         return {parse_partition(folder): f"{self.path}/{folder}" for folder in folders}
 
+    def _any_files(self, folders: Iterable[str]) -> bool:
+        return any(files.holds_data(self.spark, folder) for folder in folders)
+
     def _folder_pattern(self) -> str:
         return "/".join(f"{name}=*" for name in self.partition_by)
 
@@ -141,7 +145,7 @@ class Store:
         chosen = set(folders if partitions is None else partitions)
         wanted = [folder for partition, folder in folders.items() if partition in chosen]
         # Without a single file, Spark could not tell the partition columns from the others.
-        if not any(files.holds_data(self.spark, folder) for folder in wanted):
+        if not self._any_files(wanted):
             return literal_rows(self.spark, [], schema)
         reader = reader.schema(schema).option("basePath", self.path)
         # Listing a store from its root is quicker than naming most of its folders one by one.
@@ -207,7 +211,7 @@ class Store:
         self,
         partitions: Collection[Partition],
         rows: DataFrame,
-        arrange: Arrangement = _as_staged,
+        arrange: Arrangement = as_given,
         count_files: bool = False,
     ) -> dict[Partition, FileSwap]:
         """Make ``rows``, which may be computed from this very store, the whole content of ``partitions``.
@@ -229,7 +233,9 @@ class Store:
         folder.remove()
         return swaps
 
-    def append_once(self, rows: DataFrame, batch: Batch, max_rows_per_file: int = 0) -> None:
+    def append_once(
+        self, rows: DataFrame, batch: Batch, max_rows_per_file: int = 0, arrange: Arrangement | None = None
+    ) -> None:
         """Append a micro-batch unless it was appended before.
 
         Spark's file sink gives the same guarantee through a log of its files, which a later erasure or
@@ -240,7 +246,8 @@ class Store:
         if last is not None and int(last) >= batch.number:
             return
         folder = Scratch(self.spark, self._staging)
-        self._writer(self.clustered(rows)).option("maxRecordsPerFile", max_rows_per_file).save(f"{folder.path}/rows")
+        writer = self._writer((arrange or self.clustered)(rows))
+        writer.option("maxRecordsPerFile", max_rows_per_file).save(f"{folder.path}/rows")
         self._note(folder.path, {"batch": batch})
         self._publish_append(folder.path, batch)
         folder.remove()
@@ -304,7 +311,7 @@ class Store:
         files.write_note(self.spark, f"{folder}/draft.json", json.dumps(plan))
         files.move(self.spark, f"{folder}/draft.json", f"{folder}/plan.json")
 
-    def _publish_rewrite(self, folder: str, plan: dict, arrange: Arrangement = _as_staged) -> dict[Partition, FileSwap]:
+    def _publish_rewrite(self, folder: str, plan: dict, arrange: Arrangement = as_given) -> dict[Partition, FileSwap]:
         self._overwrite(arrange(self._staged(folder)))
         self._clear([tuple(partition) for partition in plan["emptied"]])
         deleted = {tuple(partition): n_files for partition, n_files in plan["files"]}

@@ -10,6 +10,7 @@ from wardlake.functions.times import days_between, utc_date, utc_now
 from wardlake.operators import curation
 from wardlake.operators.events import delivered_readings, with_arrival_day, with_pseudonym
 from wardlake.plans import edits
+from wardlake.plans.erasure import without_erased
 from wardlake.plans.parallel import run_together
 from wardlake.schemas import FIRST_DELIVERY, SUBJECT
 from wardlake.sources.layout import Stores
@@ -25,11 +26,14 @@ def start_curation(
     checkpoint: str,
     interval_seconds: int | None = runner.DEFAULT_INTERVAL_SECONDS,
 ) -> StreamingQuery:
-    """Append each event exactly once under its arrival day: to the lake if it is valid, else to the quarantine."""
+    """Append each event exactly once under its arrival day: to the lake if it is valid, else to the quarantine.
+
+    Events of subjects who were erased from these stores are left out.
+    """
     require_strong_salt(salt)
 
     def curate(delivered: DataFrame, batch: Batch) -> None:
-        readings, now = delivered_readings(delivered, salt), utc_now()
+        readings, now = without_erased(stores, delivered_readings(delivered, salt)), utc_now()
         run_together(
             stores.spark,
             lambda: stores.lake.append_once(curation.lake_rows(readings, now), batch),

@@ -11,11 +11,11 @@ from wardlake.operators.events import delivered_readings
 from wardlake.operators.joins import Lookup, union_all
 from wardlake.operators.requests import accepted_changes
 from wardlake.plans import edits
-from wardlake.plans.erasure import DEFAULT_ENVIRONMENT, erase_from_feed
-from wardlake.schemas import SUBJECT, TEXT, record
+from wardlake.plans.erasure import DEFAULT_ENVIRONMENT, erase_from_feed, without_erased
+from wardlake.schemas import SUBJECT
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import cached
-from wardlake.sources.store import Batch, Store
+from wardlake.sources.store import Batch
 from wardlake.streaming import runner
 
 
@@ -39,16 +39,10 @@ def start_erasure(
     return runner.start(changes, erase, checkpoint, interval_seconds)
 
 
-def block_list(spark: SparkSession, path: str) -> Store:
-    """The store in which ``start_guarded_curation`` remembers erased subjects."""
-    return Store(spark, path, record(patient_id_hash=TEXT, blocked_month=TEXT), partition_by=("blocked_month",))
-
-
 def start_guarded_curation(
     events: DataFrame,
     changes: DataFrame,
-    lake: Store,
-    blocked: Store,
+    stores: Stores,
     salt: str,
     checkpoint: str,
     interval_seconds: int | None = runner.DEFAULT_INTERVAL_SECONDS,
@@ -66,11 +60,10 @@ def start_guarded_curation(
             requested = arrived.select(F.col("erase").alias(SUBJECT)).dropna().distinct()
             subjects = Lookup(requested, SUBJECT)
             if subjects.n_keys:
-                blocked.append_once(requested.withColumn("blocked_month", F.lit(f"{now:%Y-%m}")), batch)
-                edits.delete_keys(lake, subjects)
+                stores.blocked.append_once(requested.withColumn("blocked_month", F.lit(f"{now:%Y-%m}")), batch)
+                edits.delete_keys(stores.lake.with_stored_columns(), subjects)
             readings = delivered_readings(arrived.where(F.col("erase").isNull()), salt)
-            all_blocked = Lookup(blocked.read().select(SUBJECT).distinct(), SUBJECT)
-            lake.append_once(all_blocked.others(curation.lake_rows(readings, now)), batch)
+            stores.lake.append_once(without_erased(stores, curation.lake_rows(readings, now)), batch)
 
     both = union_all([events, accepted_changes(changes).select(F.col(SUBJECT).alias("erase"))])
     return runner.start(both, apply, checkpoint, interval_seconds)
