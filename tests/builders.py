@@ -68,8 +68,8 @@ def change(
 ) -> dict:
     attributes = {"request_id": request_id, "patient_id_hash": subject_hash, "status": status}
     image = {name: {"s": value} for name, value in attributes.items()}
-    side = "oldimage" if kind == "REMOVE" else "newimage"
-    return {"sequence_number": number, "eventname": kind, "changed_at": may(20, 0, number % 60), "dynamodb": {side: image}}
+    images = {"oldimage" if kind == "REMOVE" else "newimage": image}
+    return {"sequence_number": number, "eventname": kind, "changed_at": may(20, 0, number % 60), "dynamodb": images}
 
 
 def _arrow(schema: StructType, rows: Iterable[dict]) -> pa.Table:

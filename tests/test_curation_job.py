@@ -30,9 +30,9 @@ def test_a_day_is_routed_to_every_store_and_a_rerun_doubles_nothing(stores, capl
         summary = curation.curate_day(stores, date(2025, 5, 1), SALT)
 
     assert bag(summary) == Counter([("2025", "05", "01", 4, 2, 3, 1, 2, 75.0)])
-    ann = ("good", subject("ann"), "01")
-    assert bag(stores.lake.read(), "record_id", "patient_id_hash", "day") == Counter([ann, ann, ("anonymous", None, "01")])
-    assert bag(stores.warehouse.read(), "record_id", "patient_id_hash", "day") == Counter([ann, ann])
+    columns, ann = ("record_id", "patient_id_hash", "day"), ("good", subject("ann"), "01")
+    assert bag(stores.lake.read(), *columns) == Counter([ann, ann, ("anonymous", None, "01")])
+    assert bag(stores.warehouse.read(), *columns) == Counter([ann, ann])
     assert bag(stores.rejects.read(), "reject_reason") == Counter(["missing_patient_id"])
     assert bag(stores.quarantine.read(), "patient_id", "quarantine_reason") == {("bob", "heart_rate_above_maximum"): 1}
     assert bag(stores.errors.read(), "error_type") == Counter(["wrong_type", "not_json_object"])

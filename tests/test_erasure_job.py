@@ -128,8 +128,8 @@ def test_no_request_is_certified_if_a_store_cannot_be_searched(filled):
 def test_a_sweep_clears_the_other_stores_and_verification_proves_it(stores):
     fill(stores.archive, [reading("a", ANN, 1), reading("b", BOB, 1)])
     fill(stores.rejects, [reading("a", ANN, 1)])
-    by_either = [reading("hash", ANN, 1), reading("id", None, 1, patient_id="ann"), reading("both", ANN, 2, patient_id="ann")]
-    fill(stores.quarantine, [*by_either, reading("neither", None, 1)])
+    with_raw_id = [reading("id", None, 1, patient_id="ann"), reading("both", ANN, 2, patient_id="ann")]
+    fill(stores.quarantine, [*with_raw_id, reading("hash", ANN, 1), reading("neither", None, 1)])
     # The cut line is made up for this test.
     kept_lines = ['{"patient_id": "ann", "cut', '{ "patient_id":"bob" }\r', '{"note": "ann"}']
     fill(stores.raw, [landed(1, line) for line in [event("a", "ann"), r'{"patient_id": "ann"}', *kept_lines]])

@@ -75,7 +75,8 @@ def test_compaction_aims_at_the_target_size_and_then_has_no_more_work(stores):
 
 def test_corrected_records_leave_the_quarantine(stores):
     fill(stores.quarantine, [reading(record_id, "s", 1) for record_id in ("fixed", "fixed", "bad", "open", "", None)])
-    resent = [event("fixed", "p", 80), event("fixed", "p", -1), event("bad", "p", None), event("", "p"), event(None, "p")]
+    resent = [event("fixed", "p", 80), event("fixed", "p", -1), event("bad", "p", None)]
+    resent += [event("", "p"), event(None, "p")]
     events = frame(stores.spark, DELIVERED_EVENT, [delivered(number, 2, one) for number, one in enumerate(resent)])
 
     states = maintenance.clear_corrected(stores.quarantine, events)
@@ -107,7 +108,8 @@ def test_a_later_crawl_picks_up_new_columns_and_partitions_and_logs_vanished_one
 
     fill(lake.with_columns(ward=TEXT), [reading("c", "s", 3, ward="north")])
     lake.clear([partition(1)])
-    assert catalog.crawl(spark, lake.path, table) == catalog.CatalogChanges(False, ["ward"], {partition(3)}, {partition(1)})
+    changes = catalog.crawl(spark, lake.path, table)
+    assert changes == catalog.CatalogChanges(False, ["ward"], {partition(3)}, {partition(1)})
     assert bag(spark.table(table), "record_id", "ward", "day") == Counter([("b", None, "02"), ("c", "north", "03")])
     assert "has no folder any more" in caplog.text
     with pytest.raises(ValueError, match="another location"):

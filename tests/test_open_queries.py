@@ -94,10 +94,10 @@ def test_generated_events_read_back_as_declared(spark, tmp_path):
     def entry(patient_id: str | None, start: str = "2025-02-27", end: str = "2025-03-01") -> dict:
         return {"patient_id": patient_id, "date_range": {"start": start, "end": end}}
 
-    def manifest(scenario_id: str, records: int, partitions: int, patients: list | None) -> dict:
-        return {"scenario_id": scenario_id, "total_records": records, "total_partitions": partitions, "patients": patients}
+    def manifest(name: str, records: int, partitions: int, patients: list | None) -> dict:
+        return {"scenario_id": name, "total_records": records, "total_partitions": partitions, "patients": patients}
 
-    unusable = [entry(None), entry("reversed", start="2025-03-02"), entry("junk", end="soon"), {"patient_id": "undated"}]
+    unusable = [entry(None), entry("reversed", start="2025-03-02"), entry("junk", end="soon"), {"patient_id": "bare"}]
     manifests = [
         manifest("mixed", 7 * 3 * 4 + 5, 3, [entry('quo"te'), entry("twice"), entry("twice"), *unusable]),
         manifest("large", 10_001, 1, [entry("one", end="2025-02-27")]),

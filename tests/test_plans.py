@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from tests.builders import fill, frame, partition, reading
 from wardlake.operators.joins import Lookup
+from wardlake.operators.requests import accepted_subjects
 from wardlake.queries import audit, curation, ingestion, quality, subjects, warehouse
+from wardlake.sources.snapshot import read_table
 
 
 @pytest.fixture
@@ -34,7 +36,12 @@ def test_json_is_parsed_once_and_nothing_is_shuffled(plan_of, query):
 
 @pytest.mark.parametrize(
     "query",
-    [quality.warehouse_quality_suite, warehouse.warehouse_sample, subjects.erasure_duration_forecast, subjects.erasure_dry_run],
+    [
+        quality.warehouse_quality_suite,
+        warehouse.warehouse_sample,
+        subjects.erasure_duration_forecast,
+        subjects.erasure_dry_run,
+    ],
 )
 def test_no_rows_pass_through_python_or_a_cross_join(plan_of, query):
     assert not re.search("Python|InPandas|CartesianProduct|NestedLoop", plan_of(query))
@@ -42,7 +49,7 @@ def test_no_rows_pass_through_python_or_a_cross_join(plan_of, query):
 
 def test_scans_read_only_the_nested_fields_that_they_need(plan_of):
     assert "data:struct<heart_rate:double>,metadata:struct<source:string>" in plan_of(curation.validation_by_source)
-    text = plan_of(subjects.find_subject_partitions)
+    text = plan_of(lambda spark, snapshot: accepted_subjects(read_table(spark, snapshot, "request_changes")))
     assert "EqualTo(dynamodb.newimage.status.s,APPROVED)" in text
     assert "audit_log" not in text
 

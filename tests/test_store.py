@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import Stop, bag, data_files, failing, fill, frame, landed, partition, reading
 from wardlake import Store, Stores
+from wardlake.operators.joins import Lookup
 from wardlake.plans import edits
 from wardlake.schemas import LAKE, TEXT
 from wardlake.sources import files, scratch
-from wardlake.sources.store import Batch, FileSwap, StagingError
+from wardlake.sources.store import Batch, FileSwap
 
 ROWS = [reading("a", "ann", 1), reading("b", "bob", 1), reading("c", "ann", 2), reading("d", "bob", 3)]
 ANNS_DAYS = [partition(1), partition(2)]
@@ -68,14 +69,14 @@ def test_a_rewrite_drops_emptied_partitions_and_leaves_others_untouched(lake):
 
 def test_a_rewrite_that_cannot_be_staged_changes_nothing(lake):
     before = data_files(lake)
-    with pytest.raises(StagingError, match="not being rewritten"):
+    with pytest.raises(ValueError, match="not being rewritten"):
         lake.rewrite([partition(1)], lake.read())
     assert (data_files(lake), lake.leftovers()) == (before, [])
 
 
 def test_no_partition_is_cleared_because_staged_files_went_missing(lake):
     before = data_files(lake)
-    with mock.patch.object(Store, "_staged", return_value=lake.read([])), pytest.raises(StagingError, match="missing"):
+    with mock.patch.object(Store, "_staged", return_value=lake.read([])), pytest.raises(OSError, match="missing"):
         remove_ann(lake)
     assert data_files(lake) == before
 
@@ -122,9 +123,12 @@ def test_a_batch_is_appended_once_even_if_it_stopped_half_way(stores):
     assert bag(stores.lake.read(), "record_id") == Counter("abcd" * 2)
 
 
-def test_a_column_that_only_some_files_have_survives_a_rewrite(lake):
+def test_a_column_that_only_some_files_have_survives_an_interrupted_rewrite(lake):
     fill(lake.with_columns(ward=TEXT), [reading("e", "eve", 1, ward="north")])
-    remove_ann(lake.with_stored_columns())
+    ann = Lookup(frame(lake.spark, "patient_id_hash string", [("ann",)]), "patient_id_hash")
+    with failing(Store, "_overwrite", Stop()), pytest.raises(Stop):
+        edits.delete_keys(lake, ann)
+    edits.upsert(lake, frame(lake.spark, LAKE, [reading("b", "bob", 1)]), ["record_id"])
     expected = Counter([("b", None), ("d", None), ("e", "north")])
     assert bag(lake.with_stored_columns().read(), "record_id", "ward") == expected
 

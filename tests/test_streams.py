@@ -39,7 +39,8 @@ def test_landing_survives_a_failure_between_its_two_zones(spark, tmp_path, store
     good = json.dumps(event("r", "ann"))
 
     def run() -> None:
-        landing.start_landing(lines.stream(), stores, checkpoint, None, flush_bytes=2 * len(good) + 2).awaitTermination()
+        two_lines = 2 * len(good + "\n")
+        landing.start_landing(lines.stream(), stores, checkpoint, None, flush_bytes=two_lines).awaitTermination()
 
     lines.deliver(delivered(1, 1, good), delivered(1, 1, good), delivered(2, 1, "plain text"), delivered(3, 1, " "))
     with failing(Store, "_publish_append", OUTAGE, after_calls=1), pytest.raises(StreamingQueryException):
@@ -110,7 +111,8 @@ def test_no_erased_subject_survives_or_returns_whichever_comes_first(events, cha
 def test_a_late_change_never_overwrites_a_newer_one(spark, tmp_path, changes, checkpoint):
     view = views.request_view(spark, str(tmp_path / "view"))
     newest = change(9, "kept", "s", "COMPLETED", "MODIFY")
-    for arrived in ([newest, change(2, "gone", "s")], [change(1, "kept", "s"), newest, change(3, "gone", "s", kind="REMOVE")]):
+    removal = change(3, "gone", "s", kind="REMOVE")
+    for arrived in ([newest, change(2, "gone", "s")], [change(1, "kept", "s"), newest, removal]):
         changes.deliver(*arrived, change(4, "", "s"))
         views.start_request_view(changes.stream(), view, checkpoint, None).awaitTermination()
     found = bag(view.read(), "request_id", "status", "removed", "last_sequence_number", "n_changes")

@@ -84,11 +84,6 @@ def _day(given: Namespace) -> date:
     return given.date or utc_now().date()
 
 
-def _as_stored(stores: Stores) -> Stores:
-    """For jobs that rewrite: a column that someone has added to the files must survive."""
-    return replace(stores, **{name: getattr(stores, name).with_stored_columns() for name in Stores.OF_READINGS})
-
-
 @job("land", LINES, *STREAMING)
 def _land(stores: Stores, given: Namespace) -> None:
     """Land delivered lines as files by arrival day."""
@@ -140,7 +135,7 @@ def _upsert(stores: Stores, given: Namespace) -> None:
     readings = delivered_readings(_feed(stores, given, "events"), given.salt)
     now = utc_now()
     allowed = erasure.without_erased(stores, lake_rows(readings, now))
-    warehouse.merge_readings(stores.warehouse.with_stored_columns(), allowed, now)
+    warehouse.merge_readings(stores.warehouse, allowed, now)
 
 
 @job("reload")
@@ -178,26 +173,26 @@ def _merge_requests(stores: Stores, given: Namespace) -> None:
 def _erase(stores: Stores, given: Namespace) -> DataFrame:
     """Erase the subjects of approved requests from lake and warehouse."""
     changes = _feed(stores, given, "changes")
-    return erasure.erase_from_feed(_as_stored(stores), changes, given.environment, given.include_updates)
+    return erasure.erase_from_feed(stores, changes, given.environment, given.include_updates)
 
 
 @job("erase-stream", CHANGES, ENVIRONMENT, *STREAMING)
 def _erase_stream(stores: Stores, given: Namespace) -> None:
     """Erase subjects as their requests arrive."""
     changes = _feed(stores, given, "changes", stream=True)
-    start_erasure(changes, _as_stored(stores), given.checkpoint, _interval(given), given.environment).awaitTermination()
+    start_erasure(changes, stores, given.checkpoint, _interval(given), given.environment).awaitTermination()
 
 
 @job("retry", ENVIRONMENT, fails_if=f"status != '{COMPLETED}'")
 def _retry(stores: Stores, given: Namespace) -> DataFrame:
     """Carry failed and stalled requests through."""
-    return erasure.retry_unfinished(_as_stored(stores), utc_now(), given.environment)
+    return erasure.retry_unfinished(stores, utc_now(), given.environment)
 
 
 @job("sweep", SALT)
 def _sweep(stores: Stores, given: Namespace) -> DataFrame:
     """Remove all erased subjects from archive, quarantine, rejects and the landed files."""
-    deleted = sweep.sweep(_as_stored(stores), erasure.erased_subjects(stores), given.salt)
+    deleted = sweep.sweep(stores, erasure.erased_subjects(stores), given.salt)
     return deleted.groupBy("store").agg(F.count("*").alias("subjects"), F.sum("rows_deleted").alias("rows_deleted"))
 
 
@@ -258,27 +253,22 @@ def _expire(stores: Stores, given: Namespace) -> None:
 @job("archive", DATE, KEEP_DAYS)
 def _archive(stores: Stores, given: Namespace) -> None:
     """Move old lake days to the archive."""
-    maintenance.move_to_archive(stores.lake.with_stored_columns(), stores.archive, _day(given), given.keep_days)
+    maintenance.move_to_archive(stores.lake, stores.archive, _day(given), given.keep_days)
 
 
 @job("dedupe")
 def _dedupe(stores: Stores, _given: Namespace) -> None:
     """Remove the copies of readings that reruns appended to the lake."""
-    maintenance.drop_copies(stores.lake.with_stored_columns())
+    maintenance.drop_copies(stores.lake)
 
 
 @job("compact", Option("--name", "the store to compact", choices=Stores.names(), default="lake"))
 def _compact(stores: Stores, given: Namespace) -> DataFrame:
     """Merge a store's small files into files of about 128 MB."""
-    return maintenance.compact(getattr(stores, given.name).with_stored_columns())
+    return maintenance.compact(getattr(stores, given.name))
 
 
-@job(
-    "rotate",
-    SALT,
-    Option("--new-salt-file", "file that holds the new salt", dest="new_salt", metavar="FILE", type=_read_salt),
-    Option("--into", "empty folder for the re-keyed lake"),
-)
+@job("rotate", SALT, NEW_SALT, INTO)
 def _rotate(stores: Stores, given: Namespace) -> DataFrame:
     """Write the lake under a new salt, using the raw ids in the landed files and the quarantine."""
     landed = stores.raw.read().select(line_patient_id().alias("patient_id"))
@@ -288,7 +278,7 @@ def _rotate(stores: Stores, given: Namespace) -> DataFrame:
     return rotated.read().groupBy("rotated").count()
 
 
-@job("index", Option("--into", "folder of the index"))
+@job("index", INTO)
 def _index(stores: Stores, given: Namespace) -> None:
     """Summarise which subjects each lake partition holds."""
     maintenance.index_subjects(stores.lake.read(), given.into)
@@ -312,7 +302,13 @@ def _load_test(stores: Stores, given: Namespace) -> DataFrame:
     return flows.run_load_test(stores, manifests, given.salt)
 
 
-@job("load-test-summary", Option("--results", "folder of result documents"), fails_if="NOT meets_sla")
+@job(
+    "load-test-summary",
+    Option("--results", "folder of result documents"),
+    Option("--json-lines", "the files hold one document per line", action="store_true"),
+    fails_if="NOT meets_sla",
+)
 def _load_test_summary(stores: Stores, given: Namespace) -> DataFrame:
     """Tell per scenario whether the erasures in a folder of result documents met the two-minute target."""
-    return load_tests.target_summary(documents.read_documents(stores.spark, given.results, schemas.RESULT_DOCUMENT))
+    results = documents.read_documents(stores.spark, given.results, schemas.RESULT_DOCUMENT, given.json_lines)
+    return load_tests.target_summary(results)

@@ -41,7 +41,7 @@ def _location(text: str) -> tuple[str, str]:
 LOCAL = Option("--local", "run on this machine instead of a cluster", type=int, metavar="CORES", default=None)
 OUTPUT = Option("--output", "new folder for the whole result as Parquet", default=None)
 ROOT = Option("--root", "folder that holds the stores")
-STORE = Option("--store", "a store that lies elsewhere", type=_location, metavar="NAME=PATH", action="append", default=[])
+STORE = Option("--store", "a store kept elsewhere", type=_location, metavar="NAME=PATH", action="append", default=[])
 SNAPSHOT = Option("--snapshot", "folder with one exported table per NAME.parquet")
 INTO = Option("--into", "folder of the table to write")
 

@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.basics import is_blank, non_empty, or_zero
-from wardlake.functions.times import SECONDS_PER_DAY, day_columns, iso_date, iso_text, iso_time, seconds_between, utc_date
+from wardlake.functions.times import (
+    SECONDS_PER_DAY,
+    day_columns,
+    iso_date,
+    iso_text,
+    iso_time,
+    seconds_between,
+    utc_date,
+)
 from wardlake.operators import audit, costs
 from wardlake.operators.events import with_pseudonym
 from wardlake.operators.requests import COMPLETED
@@ -145,9 +153,8 @@ def declared_events(manifests: DataFrame) -> DataFrame:
 
 def generated_summary(events: DataFrame) -> DataFrame:
     """What each load test has landed per patient and day."""
-    return events.groupBy(
-        F.col("metadata.scenario").alias("scenario_id"), "patient_id", utc_date(iso_time("timestamp")).alias("event_date")
-    ).agg(
+    event_date = utc_date(iso_time("timestamp")).alias("event_date")
+    return events.groupBy(F.col("metadata.scenario").alias("scenario_id"), "patient_id", event_date).agg(
         F.count("*").alias("n_records"),
         F.count_distinct("record_id").alias("n_record_ids"),
         F.min("data.heart_rate").alias("min_heart_rate"),

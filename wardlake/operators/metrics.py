@@ -134,11 +134,12 @@ def load_during_requests(requests: DataFrame, points: DataFrame) -> DataFrame:
 
 def breaches(statistics: DataFrame, alarms: Sequence[Alarm] = ALL_ALARMS) -> DataFrame:
     """The windows in which each alarm breaches. A window without points does not."""
-    verdicts = (
-        F.when(alarm.is_breached(), F.struct(F.lit(alarm.name).alias("alarm"), F.col(alarm.statistic).alias("observed")))
-        for alarm in alarms
-    )
-    breached = statistics.select("*", F.inline(F.array_compact(F.array(*verdicts))))
+
+    def verdict(alarm: Alarm) -> Column:
+        finding = F.struct(F.lit(alarm.name).alias("alarm"), F.col(alarm.statistic).alias("observed"))
+        return F.when(alarm.is_breached(), finding)
+
+    breached = statistics.select("*", F.inline(F.array_compact(F.array(*map(verdict, alarms)))))
     return breached.select("environment", "alarm", "window_start", "observed", "n_points")
 
 

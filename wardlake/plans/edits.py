@@ -24,6 +24,7 @@ def rewrite_without(
     store: Store, partitions: Collection[Partition], keys: Lookup, *on: ColumnOrName, count_files: bool = False
 ) -> dict[Partition, FileSwap]:
     """Rewrite partitions without the rows in which any of ``on`` is one of the keys. Null is never a key."""
+    store = store.with_stored_columns(partitions)
     kept = store.read(partitions)
     for key in on or [keys.key]:
         kept = keys.others(kept, key)
@@ -71,18 +72,17 @@ def upsert(
     identity = F.struct(*key)
     with Scratch(store.spark) as scratch:
         changes = scratch.table(changes)
-        incoming = changes.where(~F.col(deleted)) if deleted else changes
-        # Stored files may have further columns, in which the new rows are null.
-        incoming = union_all([store.read([]), incoming]).select(*store.schema.names)
+        incoming = (changes.where(~F.col(deleted)) if deleted else changes).select(*store.schema.names)
         changed = Lookup(changes.select(identity.alias("identity")), "identity")
         if not changed.n_keys:
             return
         touched = store.partitions_of(incoming.unionByName(changed.matching(store.read(among), identity)))
-        kept = changed.others(store.read(touched), identity)
+        stored = store.with_stored_columns(touched)
+        kept = changed.others(stored.read(touched), identity)
         if changed.is_broadcast and not repack:
-            store.rewrite(touched, kept.unionByName(store.clustered(incoming)))
+            stored.rewrite(touched, union_all([kept, store.clustered(incoming)]))
         else:
-            store.rewrite(touched, store.clustered(kept.unionByName(incoming)))
+            stored.rewrite(touched, stored.clustered(union_all([kept, incoming])))
 
 
 def insert_missing(store: Store, rows: DataFrame, key: Sequence[str]) -> None:

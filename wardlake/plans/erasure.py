@@ -35,7 +35,7 @@ from wardlake.plans.requests import set_aside_incomplete
 from wardlake.schemas import DAY, DAY_PARTITION, REQUEST, REWRITE_DETAIL, SUBJECT, TEXT
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import Scratch, materialize
-from wardlake.sources.store import Partition, StagingError, Store
+from wardlake.sources.store import Partition, Store, SwapError
 
 log = logging.getLogger(__name__)
 
@@ -237,7 +237,7 @@ def _rewrite(store: Store, partitions: list[Partition], subjects: Lookup, count_
         store.recover()
         swaps = edits.rewrite_without(store, partitions, subjects, count_files=count_files)
     except Exception as error:
-        if len(partitions) > 1 and isinstance(error, StagingError):
+        if len(partitions) > 1 and not isinstance(error, SwapError):
             earlier, later = partitions[: len(partitions) // 2], partitions[len(partitions) // 2 :]
             return _rewrite(store, earlier, subjects, count_files) | _rewrite(store, later, subjects, count_files)
         reason = _describe(error)

@@ -1,6 +1,5 @@
 """Several jobs from one entry point: the daily flow, and a load test of it."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -30,8 +29,7 @@ def land_curate_erase(
     require_strong_salt(salt)
     start_landing(lines, stores, checkpoint, interval_seconds=None).awaitTermination()
     runs = curation.backfill(stores, date.min, date.max, salt)
-    stores = replace(stores, lake=stores.lake.with_stored_columns())
-    catalog.register(stores.lake, lake_table)
+    catalog.crawl(stores.spark, stores.lake.path, lake_table)
     erasure.erase_from_feed(stores, changes)
     stores.spark.catalog.refreshTable(lake_table)
     return verify_days(runs, stores.spark.table(lake_table), stores.warehouse.read(), accepted_subjects(changes))

@@ -54,6 +54,7 @@ def move_to_archive(lake: Store, archive: Store, as_of: date, hot_days: int = RE
     lake.recover()
     old = partitions_older_than(lake, as_of, hot_days)
     if old:
+        lake = lake.with_stored_columns(old)
         all_columns = {field.name: field.dataType for field in lake.schema}
         edits.add_missing_rows(archive.with_columns(**all_columns), old, lake.read(old))
         lake.clear(old)
@@ -68,6 +69,7 @@ def drop_copies(lake: Store) -> list[Partition]:
     # The search shuffles 8 bytes per row. A chance collision only makes the exact pass look at one more day.
     digest = F.xxhash64(*reading, *(F.isnull(name) for name in reading))
     repeated = lake.partitions_of(lake.read().groupBy(*lake.partition_by, digest).count().where("count > 1"))
+    lake = lake.with_stored_columns(repeated)
     lake.rewrite(repeated, lake.clustered(curation.without_copies(lake.read(repeated))))
     return repeated
 
@@ -84,6 +86,7 @@ def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         due = {partition: n_files for partition, n_files in wanted.items() if n_files < after[partition].n_files}
         if not due:
             break
+        store = store.with_stored_columns(due)
         store.rewrite(due, store.read(due), arrange=partial(_deal_to_files, store, due))
         after = after | dict.fromkeys(due, FileStats(0, 0)) | store.file_stats(due)
     shape = record(**dict.fromkeys(store.partition_by, TEXT), files_before=LONG, files_after=LONG)
@@ -98,9 +101,9 @@ def compaction_report(lake: Store, file_counts: DataFrame) -> DataFrame:
 
 def _deal_to_files(store: Store, files_wanted: Mapping[Partition, int], rows: DataFrame) -> DataFrame:
     """Deal each partition's rows evenly to as many tasks as it shall have files."""
-    first_slots = accumulate(files_wanted.values(), initial=0)
+    ends = dict(zip(files_wanted, accumulate(files_wanted.values()), strict=True))
     shape = record(**dict.fromkeys(store.partition_by, TEXT), _files=INT, _first_slot=INT)
-    plan = literal_rows(store.spark, [(*p, n, first) for (p, n), first in zip(files_wanted.items(), first_slots)], shape)
+    plan = literal_rows(store.spark, [(*day, n, ends[day] - n) for day, n in files_wanted.items()], shape)
     partition = F.struct(*store.partition_by)
     by_partition = Lookup(plan.select(partition.alias("partition"), "_files", "_first_slot"), "partition")
     slot = F.col("_first_slot") + F.monotonically_increasing_id() % F.col("_files")
@@ -132,7 +135,8 @@ def rotate_pseudonyms(lake: DataFrame, target: Store, patient_ids: DataFrame, ol
     )
     with Scratch(target.spark) as scratch:
         joined = Lookup(scratch.table(pairs), SUBJECT).join(lake, "left")
-        target.overwrite(joined.withColumns({SUBJECT: F.coalesce("new_hash", SUBJECT), "rotated": F.isnotnull("new_hash")}))
+        rekeyed = {SUBJECT: F.coalesce("new_hash", SUBJECT), "rotated": F.isnotnull("new_hash")}
+        target.overwrite(joined.withColumns(rekeyed))
     return target
 
 

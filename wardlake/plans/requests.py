@@ -19,7 +19,8 @@ def set_aside_incomplete(rejected: Store, changes: DataFrame) -> int:
     incomplete = intake_decisions(changes).where(F.col("decision") == "missing_field")
     if count := incomplete.count():
         log.warning("Skipping %d approved requests without an id or a subject; see %s", count, rejected.path)
-        edits.insert_missing(rejected, incomplete.withColumn("changed_month", utc_month("changed_at")), ["sequence_number"])
+        dated = incomplete.withColumn("changed_month", utc_month("changed_at"))
+        edits.insert_missing(rejected, dated, ["sequence_number"])
     return count
 
 

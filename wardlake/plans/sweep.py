@@ -71,5 +71,5 @@ def verify(stores: Stores, subjects: DataFrame, salt: str) -> DataFrame:
             F.lit(len(leftovers)).alias("staged_copies"),
         )
 
-    checked = union_all(check(name) for name in Stores.OF_READINGS + Stores.OF_LINES)
+    checked = union_all(check(name) for name in ("lake", "warehouse", *COLD_STORES))
     return checked.withColumn("clean", F.expr("residual_rows = 0 AND staged_copies = 0"))

@@ -18,7 +18,8 @@ from wardlake.queries.shared_sql import (
 # For requests r with a precedence: only the first request for a subject is credited with its rows.
 _CREDITED = "r.precedence = min(r.precedence) OVER (PARTITION BY r.patient_id_hash)"
 _OUTCOME = f"""'COMPLETED' AS status,
-    if({_CREDITED}, (SELECT count(DISTINCT ({DAY})) FROM curated_vitals c WHERE c.patient_id_hash = r.patient_id_hash), 0)
+    if({_CREDITED},
+        (SELECT count(DISTINCT ({DAY})) FROM curated_vitals c WHERE c.patient_id_hash = r.patient_id_hash), 0)
         AS partitions_affected,
     if({_CREDITED}, {rows_of("curated_vitals", "r.patient_id_hash")}, 0) AS lake_rows_deleted,
     if({_CREDITED}, {rows_of("patient_vitals", "r.patient_id_hash")}, 0) AS warehouse_rows_deleted"""

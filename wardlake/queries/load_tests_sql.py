@@ -90,7 +90,8 @@ SELECT scenario_id, p.patient_id_hash AS patient_id_hash, p.partition_count AS e
     CASE WHEN status = 'COMPLETED' THEN {seconds_between(iso_time("requested_at"), iso_time("completed_at"))} END
         AS total_seconds,
     total_seconds <= 120 AS meets_sla,
-    CASE WHEN status = 'COMPLETED' AND trail IS NOT NULL THEN coalesce(len(find_step.partitions), 0) END AS n_partitions,
+    CASE WHEN status = 'COMPLETED' AND trail IS NOT NULL THEN coalesce(len(find_step.partitions), 0) END
+        AS n_partitions,
     n_partitions * 0.1 / 1024 + coalesce(trail.duration_seconds, 0) * 0.5 * 0.0000166667 + n_partitions * 0.000025
         + 0.0000027 AS total_cost
 FROM (SELECT scenario_id, unnest(patients) AS p FROM scenario_manifests)
@@ -113,7 +114,8 @@ WITH scenarios AS (
     SELECT file_name, unnest(j->'$.scenarios[*]') AS s
     FROM (SELECT file_name, {json_object("body")} AS j FROM result_files) WHERE {has_shape("j", _RESULT_SHAPE)}
 ), results AS (
-    SELECT *, CASE WHEN (r->>'status') = 'COMPLETED' THEN coalesce((r->>'total_duration_seconds')::DOUBLE, 0) END AS took
+    SELECT *,
+        CASE WHEN (r->>'status') = 'COMPLETED' THEN coalesce((r->>'total_duration_seconds')::DOUBLE, 0) END AS took
     FROM (SELECT file_name, s->>'scenario_id' AS scenario_id, unnest(s->'$.results[*]') AS r FROM scenarios)
 )
 SELECT scenario_id, count(DISTINCT file_name) AS n_files, count(*) AS n_results, count(took) AS n_completed,

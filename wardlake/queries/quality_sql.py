@@ -5,7 +5,8 @@ from wardlake.schemas import VITALS
 
 _STORED = f"""
 stored AS (
-    SELECT 'warehouse' AS store, record_id, patient_id_hash, heart_rate::DOUBLE AS heart_rate, source, processed_at, {DAY}
+    SELECT 'warehouse' AS store, record_id, patient_id_hash, heart_rate::DOUBLE AS heart_rate, source, processed_at,
+        {DAY}
     FROM patient_vitals
     UNION ALL SELECT 'lake', record_id, patient_id_hash, heart_rate, source, processed_at, {DAY} FROM curated_vitals
 )"""
@@ -20,7 +21,8 @@ WITH {_STORED}, counted AS (
         count(*) FILTER (patient_id_hash LIKE 'patient%' OR patient_id_hash LIKE 'P-%') AS raw_id_in_hash,
         count(DISTINCT record_id) FILTER (copies > 1) AS duplicate_record_id
     FROM (SELECT *, count(*) OVER (PARTITION BY store, record_id) AS copies FROM stored) GROUP BY ALL
-    UNION ALL SELECT store, 0, 0, 0, 0, 0, 0, 0 FROM unnest(['warehouse', 'lake']) t(store) ANTI JOIN stored USING (store)
+    UNION ALL SELECT store, 0, 0, 0, 0, 0, 0, 0
+    FROM unnest(['warehouse', 'lake']) t(store) ANTI JOIN stored USING (store)
 )
 SELECT store, "rule", violations, rows_checked, violations = 0 AS passed
 FROM (UNPIVOT counted ON COLUMNS(* EXCLUDE (store, rows_checked)) INTO NAME "rule" VALUE violations)

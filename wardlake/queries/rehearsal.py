@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wardlake.operators.events import with_arrival_day
 from wardlake.operators.requests import with_filed_month
@@ -10,22 +10,15 @@ from wardlake.plans.parallel import run_together
 from wardlake.sources import catalog
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import Scratch
-from wardlake.sources.snapshot import read_table
+from wardlake.sources.snapshot import STORE_OF, read_table
 
-_EXPORTED_AS = {"lake": "curated_vitals", "warehouse": "patient_vitals", "quarantine": "quarantined_vitals"}
+_TABLE_OF = {store: table for table, store in STORE_OF.items()} | {"raw": "raw_lines"}
+_ADD_PARTITION = {"raw": with_arrival_day, "requests": with_filed_month}
 
 
-def restore(stores: Stores, snapshot: str, *names: str) -> None:
-    """Fill the named stores with the rows that a snapshot holds for them."""
-
-    def exported(name: str) -> DataFrame:
-        if name == "raw":
-            return with_arrival_day(read_table(stores.spark, snapshot, "raw_lines"))
-        if name == "requests":
-            return with_filed_month(read_table(stores.spark, snapshot, "erasure_requests"))
-        return read_table(stores.spark, snapshot, _EXPORTED_AS[name])
-
-    run_together(stores.spark, *(partial(getattr(stores, name).append, exported(name)) for name in names))
+def _restore(stores: Stores, snapshot: str, name: str) -> None:
+    rows = read_table(stores.spark, snapshot, _TABLE_OF[name])
+    getattr(stores, name).append(_ADD_PARTITION[name](rows) if name in _ADD_PARTITION else rows)
 
 
 class Rehearsal:
@@ -34,7 +27,7 @@ class Rehearsal:
     def __init__(self, spark: SparkSession, snapshot: str, *restored: str):
         self._folder = Scratch.for_session(spark)
         self.stores = Stores.under(spark, self._folder.path)
-        restore(self.stores, snapshot, *restored)
+        run_together(spark, *(partial(_restore, self.stores, snapshot, name) for name in restored))
 
     def path(self, name: str) -> str:
         """A place for a checkpoint or an output that is none of the stores."""

@@ -11,7 +11,7 @@ SETTINGS = {
     # The jobs run many similar plans. These two let them, and streams too, share the code generated for those.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site costs several round trips to the JVM for every column expression.
+    # Recording the Python call site costs several calls to the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

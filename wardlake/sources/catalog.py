@@ -23,7 +23,7 @@ class CatalogChanges:
 
 def discover(spark: SparkSession, path: str) -> Store | None:
     """Describe Parquet day folders from their files alone, with the union of their columns. None if there are none."""
-    found = Store(spark, path, DAY_PARTITION).with_stored_columns()
+    found = Store(spark, path, DAY_PARTITION, evolves=True).with_stored_columns()
     return None if found.schema == DAY_PARTITION else found
 
 

@@ -30,17 +30,9 @@ def write_json_lines(documents: DataFrame, path: str) -> None:
     documents.write.mode("append").json(path, ignoreNullFields=False)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like ``read_documents``, for files with one document on each line."""
-    return _parsed(spark.read.text(path), schema)
-
-
-def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, schema: StructType, json_lines: bool = False) -> DataFrame:
     """One row per document that is a JSON object of the given shape, with a ``document_no`` to tell them apart."""
-    return _parsed(spark.read.text(path, lineSep=_SEPARATOR), schema)
-
-
-def _parsed(texts: DataFrame, schema: StructType) -> DataFrame:
+    texts = spark.read.text(path, lineSep="\n" if json_lines else _SEPARATOR)
     numbered = texts.select(F.monotonically_increasing_id().alias("document_no"), "value")
     readable = with_json_object(numbered, "document", "value", schema).where(F.col("document").isNotNull())
     return readable.select("document_no", *(f"document.{name}" for name in schema.names))

@@ -1,7 +1,7 @@
 """Where the stores of one deployment live, and how each is partitioned and sorted."""
 
 from dataclasses import dataclass, fields
-from typing import ClassVar, Self
+from typing import Self
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -33,9 +33,6 @@ class Stores:
     metrics:           monitoring points of the erasure job
     """
 
-    OF_READINGS: ClassVar[tuple[str, ...]] = ("lake", "archive", "quarantine", "warehouse", "rejects")
-    OF_LINES: ClassVar[tuple[str, ...]] = ("raw", "errors")
-
     raw: Store
     errors: Store
     lake: Store
@@ -75,10 +72,10 @@ class Stores:
         stores = [
             store("raw", schemas.LANDED_LINE, format="text"),
             store("errors", schemas.DEAD_LETTER, format="text", partition_by=("error_type", *DAY)),
-            store("lake", schemas.LAKE, sort_by=BY_SUBJECT),
-            store("archive", schemas.LAKE, sort_by=BY_SUBJECT),
-            store("quarantine", schemas.QUARANTINE, sort_by=BY_SUBJECT),
-            store("warehouse", schemas.WAREHOUSE, sort_by=BY_SUBJECT),
+            store("lake", schemas.LAKE, sort_by=BY_SUBJECT, evolves=True),
+            store("archive", schemas.LAKE, sort_by=BY_SUBJECT, evolves=True),
+            store("quarantine", schemas.QUARANTINE, sort_by=BY_SUBJECT, evolves=True),
+            store("warehouse", schemas.WAREHOUSE, sort_by=BY_SUBJECT, evolves=True),
             store("rejects", schemas.WAREHOUSE_REJECT),
             store("curation_runs", schemas.CURATION_RUN),
             monthly("requests", schemas.REQUEST, "filed_month", "request_id"),

@@ -1,10 +1,14 @@
-"""Snapshots: folders that hold one exported table per ``NAME.parquet``, be it a file or a folder of files."""
+"""Snapshots: folders that hold one exported table per ``NAME.parquet``, be it a file or a folder of files.
+
+The root of a deployment serves as a snapshot too, for the tables that are among its stores.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from wardlake import schemas
 from wardlake.sources import files
+from wardlake.sources.layout import Stores
 
 TABLES = {
     "vital_events": schemas.DELIVERED_EVENT,
@@ -21,12 +25,25 @@ TABLES = {
     "stored_objects": schemas.STORED_OBJECT,
 }
 
+STORE_OF = {
+    "curated_vitals": "lake",
+    "patient_vitals": "warehouse",
+    "quarantined_vitals": "quarantine",
+    "erasure_requests": "requests",
+    "metric_points": "metrics",
+}
+
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table in its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    if name in STORE_OF and not files.exists(spark, path):
+        store = getattr(Stores.under(spark, folder), STORE_OF[name])
+        if store.exists():
+            return store.read().select(*TABLES[name].names)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import posixpath
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -30,8 +31,8 @@ _FORMAT_OPTIONS = {
 _FILE_LISTING = record(path=TEXT, modificationTime=TIME, length=LONG, content=BinaryType())
 
 
-class StagingError(Exception):
-    """The rows for a rewrite could not be computed. The store is as it was."""
+class SwapError(Exception):
+    """A rewrite was staged but could not be put in place. The store's next writer will try again."""
 
 
 class Batch(NamedTuple):
@@ -77,6 +78,7 @@ class Store:
 
     Partitions follow the calendar, so lists of them are small and are handled in Python; rows never are.
     Stored rows are replaced only by Spark's own partition overwrite. A store takes one writer at a time.
+    If it ``evolves``, other writers may have given its files more columns than ``schema`` declares.
     """
 
     spark: SparkSession
@@ -85,17 +87,17 @@ class Store:
     partition_by: tuple[str, ...] = DAY
     sort_by: tuple[str, ...] = ()
     format: str = "parquet"
+    evolves: bool = False
 
     def with_columns(self, **columns: DataType) -> Self:
         """The same store with further columns. Files that lack them read as null."""
         added = {name: kind for name, kind in columns.items() if name not in self.schema.names}
         return replace(self, schema=record(self.schema, **added))
 
-    def with_stored_columns(self) -> Self:
-        """The same store with every column that any of its files has, so that a rewrite drops none."""
-        if self.format != "parquet" or not self._any_files(self._folders().values()):
-            return self
-        stored = self.spark.read.option("mergeSchema", "true").parquet(self.path).schema
+    def with_stored_columns(self, partitions: Collection[Partition] | None = None) -> Self:
+        """The same store with every column that the files of the partitions have, so that a rewrite drops none."""
+        paths = self._paths(partitions) if self.evolves else []
+        stored = self.spark.read.option("mergeSchema", "true").parquet(*paths).schema if paths else []
         return self.with_columns(**{field.name: field.dataType for field in stored})
 
     # Reading
@@ -134,25 +136,27 @@ class Store:
         folders = files.matching(self.spark, self.path, self._folder_pattern())
         return {parse_partition(folder): f"{self.path}/{folder}" for folder in folders}
 
-    def _any_files(self, folders: Iterable[str]) -> bool:
-        return any(files.holds_data(self.spark, folder) for folder in folders)
-
     def _folder_pattern(self) -> str:
         return "/".join(f"{name}=*" for name in self.partition_by)
 
-    def _load(self, reader: DataFrameReader, schema: StructType, partitions: Collection[Partition] | None) -> DataFrame:
+    def _paths(self, partitions: Collection[Partition] | None) -> list[str]:
+        """What a reader must load to see the partitions; nothing if they hold no file."""
+        if partitions is not None and not partitions:
+            return []
         folders = self._folders()
         chosen = set(folders if partitions is None else partitions)
         wanted = [folder for partition, folder in folders.items() if partition in chosen]
-        # Without a single file, Spark could not tell the partition columns from the others.
-        if not self._any_files(wanted):
-            return literal_rows(self.spark, [], schema)
-        reader = reader.schema(schema).option("basePath", self.path)
+        if not any(files.holds_data(self.spark, folder) for folder in wanted):
+            return []
         # Listing a store from its root is quicker than naming most of its folders one by one.
-        if 2 * len(wanted) <= len(folders):
-            return reader.load(wanted).select(*schema.names)
-        rows = reader.load(self.path).select(*schema.names)
-        return rows if len(wanted) == len(folders) else rows.where(self.is_in(chosen))
+        return [self.path] if 2 * len(wanted) > len(folders) else wanted
+
+    def _load(self, reader: DataFrameReader, schema: StructType, partitions: Collection[Partition] | None) -> DataFrame:
+        paths = self._paths(partitions)
+        if not paths:
+            return literal_rows(self.spark, [], schema)
+        rows = reader.schema(schema).option("basePath", self.path).load(paths).select(*schema.names)
+        return rows if partitions is None else rows.where(self.is_in(partitions))
 
     # Writing rows that come from elsewhere. After a stop, the caller simply writes them again.
 
@@ -181,12 +185,12 @@ class Store:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def _clear(self, partitions: Collection[Partition]) -> None:
-        stored = set(self.partitions()) if partitions else set()
+        if not self._paths(partitions):
+            return
+        stored = set(self.partitions())
         parents_in_use = {partition[:-1] for partition in stored - set(partitions)} | {()}
         # One statement serves a whole month if none of its days stays.
         prefixes = {p if p[:-1] in parents_in_use else p[:-1] for p in stored & set(partitions)}
-        if not prefixes:
-            return
         view = f"store_{uuid4().hex}"
         reader = self.spark.read.format(self.format).schema(self.schema).option("partitionOverwriteMode", "static")
         reader.load(self.path).createTempView(view)
@@ -200,8 +204,7 @@ class Store:
             self.spark.catalog.dropTempView(view)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        typed = rows.select(*self.schema.names).to(self.schema)
-        ordered = typed.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        ordered = rows.to(self.schema).sortWithinPartitions(*self.partition_by, *self.sort_by)
         return ordered.write.format(self.format).options(**_FORMAT_OPTIONS[self.format]).partitionBy(*self.partition_by)
 
     # Changes that cannot simply be repeated. Their rows are staged in full, then a plan is noted beside them,
@@ -225,9 +228,9 @@ class Store:
         folder = Scratch(self.spark, self._staging)
         try:
             plan = self._stage(folder.path, set(partitions), rows, count_files)
-        except Exception as error:
+        except Exception:
             folder.remove()
-            raise StagingError(f"{type(error).__name__}: {error}") from error
+            raise
         self._note(folder.path, plan)
         swaps = self._publish_rewrite(folder.path, plan, arrange)
         folder.remove()
@@ -265,8 +268,8 @@ class Store:
                 self._publish_append(folder, Batch(*plan["batch"]))
             elif plan and self._is_intact(folder, plan):
                 log.warning("Finishing an interrupted rewrite of %s", self.path)
-                self._publish_rewrite(folder, plan)
-            if own := Scratch.named(folder.rpartition("/")[2]):
+                replace(self, schema=StructType.fromJson(plan["schema"]))._publish_rewrite(folder, plan)
+            if own := Scratch.named(posixpath.basename(folder)):
                 own.remove()
             else:
                 files.write_note(self.spark, f"{folder}/settled", "")
@@ -283,7 +286,7 @@ class Store:
 
     def _stage(self, folder: str, partitions: set[Partition], rows: DataFrame, count_files: bool) -> dict:
         replaced = self.file_stats(partitions) if count_files else {}
-        rows.select(*self.schema.names).to(self.schema).write.parquet(f"{folder}/rows")
+        rows.to(self.schema).write.parquet(f"{folder}/rows")
         counts = {row[:-1]: row[-1] for row in self._staged(folder).groupBy(*self.partition_by).count().collect()}
         if stray := set(counts) - partitions:
             raise ValueError(f"rows for partitions that are not being rewritten: {stray}")
@@ -292,18 +295,19 @@ class Store:
         if emptied and not rows.where(self.is_in(emptied)).isEmpty():
             raise OSError(f"rows are missing from {folder}")
         return {
+            "schema": self.schema.jsonValue(),
             "rows": sum(counts.values()),
             "emptied": list(emptied),
             "files": [(partition, stats.n_files) for partition, stats in replaced.items()],
         }
 
+    def _staged(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
+
     def _is_intact(self, folder: str, plan: dict) -> bool:
         """Staged rows go missing only after they were published, when the stop hit the clean-up."""
         return files.exists(self.spark, f"{folder}/rows") and self._staged(folder).count() == plan["rows"]
 
-    def _staged(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
-
     def _receipt(self, batch: Batch) -> str:
         return f"{self.path}/_last_batch_{batch.writer}"
 
@@ -312,8 +316,11 @@ class Store:
         files.move(self.spark, f"{folder}/draft.json", f"{folder}/plan.json")
 
     def _publish_rewrite(self, folder: str, plan: dict, arrange: Arrangement = as_given) -> dict[Partition, FileSwap]:
-        self._overwrite(arrange(self._staged(folder)))
-        self._clear([tuple(partition) for partition in plan["emptied"]])
+        try:
+            self._overwrite(arrange(self._staged(folder)))
+            self._clear([tuple(partition) for partition in plan["emptied"]])
+        except Exception as error:
+            raise SwapError(f"could not swap in {folder}: {error}") from error
         deleted = {tuple(partition): n_files for partition, n_files in plan["files"]}
         created = {partition: stats.n_files for partition, stats in self.file_stats(deleted).items()}
         swaps = {partition: FileSwap(deleted[partition], created.get(partition, 0)) for partition in deleted}

@@ -1,6 +1,6 @@
 """Erasing subjects as their requests arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,7 +61,7 @@ def start_guarded_curation(
             subjects = Lookup(requested, SUBJECT)
             if subjects.n_keys:
                 stores.blocked.append_once(requested.withColumn("blocked_month", F.lit(f"{now:%Y-%m}")), batch)
-                edits.delete_keys(stores.lake.with_stored_columns(), subjects)
+                edits.delete_keys(stores.lake, subjects)
             readings = delivered_readings(arrived.where(F.col("erase").isNull()), salt)
             stores.lake.append_once(without_erased(stores, curation.lake_rows(readings, now)), batch)
 

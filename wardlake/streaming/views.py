@@ -47,7 +47,8 @@ class LiveTable:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, schema: StructType, key: tuple[str, ...], dated_by: str) -> Self:
-        return cls(Store(spark, path, record(schema, period=TEXT), partition_by=("period",), sort_by=key), key, dated_by)
+        store = Store(spark, path, record(schema, period=TEXT), partition_by=("period",), sort_by=key)
+        return cls(store, key, dated_by)
 
     def update(self, changed: DataFrame, _batch: Batch) -> None:
         edits.upsert(self.store, changed.withColumn("period", utc_month(self.dated_by)), self.key)
