@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from wardlake import Stores, build_session
 from wardlake.operators.joins import BROADCAST_LIMIT_SETTING
+from wardlake.sources.scratch import Scratch
 
 TEST_SETTINGS = {
     # Far from UTC, so that any dependence on the session's time zone shows.
@@ -35,6 +36,12 @@ def stores(spark: SparkSession, tmp_path: Path) -> Stores:
     return Stores.under(spark, str(tmp_path / "stores"))
 
 
+@pytest.fixture
+def working_stores(spark: SparkSession, tmp_path: Path) -> Stores:
+    """Stores in a scratch folder of this run, the only kind from which the library removes folders."""
+    return Stores.under(spark, Scratch(spark, str(tmp_path)).path)
+
+
 @pytest.fixture
 def checkpoint(tmp_path: Path) -> str:
     return str(tmp_path / "checkpoint")

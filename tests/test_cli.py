@@ -4,10 +4,12 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
-from tests.builders import SALT, Feed, Stop, bag, change, delivered, event, failing, fill, landed, reading, subject
+from tests.builders import SALT, Feed, Stop, bag, change, delivered, event, failing, fill, landed, may, reading, subject
 from wardlake import cli, schemas
 from wardlake.plans import erasure
+from wardlake.queries import subjects
 
 
 @pytest.fixture
@@ -56,16 +58,12 @@ def test_checks_fail_on_a_missing_store_and_on_a_broken_rule(stores, run, capsys
 
 def test_upkeep_commands_act_on_their_stores(spark, tmp_path, stores, run, salt):
     for _ in range(2):
-        fill(stores.lake, [reading("old", subject("ann"), 1), reading("new", subject("ann"), 20)])
-    fill(stores.quarantine, [reading("old", None, 1), reading("new", None, 20)])
-    fill(stores.raw, [landed(20, event("new", "ann"))])
+        fill(stores.lake, [reading("r", subject("ann"), 20)])
+    fill(stores.raw, [landed(20, event("r", "ann"))])
     (tmp_path / "new salt").write_text(SALT.upper())
-    cutoff = ("--date", "2025-05-25", "--keep-days", 10)
     commands = [
         ("compact",),
         ("dedupe",),
-        ("archive", *cutoff),
-        ("expire", *cutoff),
         ("index", "--into", tmp_path / "index"),
         ("rotate", *salt, "--new-salt-file", tmp_path / "new salt", "--into", tmp_path / "rotated"),
         ("catalog", "--lake-table", "upkeep.lake", "--warehouse-table", "upkeep.vitals"),
@@ -73,13 +71,55 @@ def test_upkeep_commands_act_on_their_stores(spark, tmp_path, stores, run, salt)
 
     assert [run(*command) for command in commands] == [0] * len(commands)
 
-    assert bag(spark.table("upkeep.lake"), "record_id") == bag(stores.quarantine.read(), "record_id") == {"new": 1}
-    assert bag(stores.archive.read(), "record_id") == {"old": 1}
+    assert bag(spark.table("upkeep.lake"), "record_id") == {"r": 1}
     assert spark.table("upkeep.vitals").isEmpty()
     assert spark.read.parquet(str(tmp_path / "index")).count() == 1
     assert bag(spark.read.parquet(str(tmp_path / "rotated")), "patient_id_hash") == {subject("ann", SALT.upper()): 1}
 
 
+@pytest.mark.parametrize(("command", "name"), [("expire", "quarantine"), ("archive", "lake")])
+def test_old_folders_are_listed_for_the_operator_to_delete(spark, tmp_path, stores, run, command, name):
+    store = getattr(stores, name)
+    fill(store, [reading("old", "s", 1), reading("new", "s", 20)])
+
+    assert run(command, "--date", "2025-05-25") == 0
+    assert run(command, "--date", "2025-05-25", "--keep-days", 10, "--output", tmp_path / "due") == 1
+
+    assert bag(spark.read.parquet(str(tmp_path / "due"))) == {(f"{store.path}/year=2025/month=05/day=01",): 1}
+    assert store.read().count() == 2
+    assert bag(stores.archive.read(), "record_id") == ({"old": 1} if command == "archive" else {})
+
+
+def test_the_streams_and_a_query_run_on_one_deployment(spark, tmp_path, stores, run, salt):
+    def feed(name: str, schema: StructType, *rows: dict) -> tuple[str, Path]:
+        Feed(spark, tmp_path / name, schema).deliver(*rows)
+        return f"--{name}", tmp_path / name
+
+    lines = feed("lines", schemas.DELIVERED_LINE, delivered(1, 1, "{}"))
+    events = feed("events", schemas.DELIVERED_EVENT, *(delivered(n, 1, event(who, who)) for n, who in enumerate("ab")))
+    changes = feed("changes", schemas.REQUEST_CHANGE, change(1, "a", subject("a")))
+    points = feed("points", schemas.METRIC_POINT, {"ts": may(1), "name": "Errors", "value": 1.0})
+    streams = {
+        "land": lines,
+        "erase-stream": changes,
+        "curate-stream": (*events, *salt),
+        "curate-and-erase-stream": (*events, *changes, *salt),
+        "dedupe-stream": (*events, *salt, "--into", tmp_path / "first"),
+        "watch-requests": (*changes, "--into", tmp_path / "states"),
+        "watch-metrics": (*points, "--into", tmp_path / "figures"),
+        "watch-alarms": (*points, "--into", tmp_path / "alarms"),
+    }
+
+    for command, arguments in streams.items():
+        assert run(command, *arguments, "--once", "--checkpoint", tmp_path / command) == 0
+
+    assert bag(stores.raw.read(), "line") == {"{}": 1}
+    tables = ("first", "states", "figures", "alarms/episodes")
+    assert [spark.read.parquet(str(tmp_path / table)).count() for table in tables] == [2, 1, 1, 1]
+    widest = subjects.widest_subjects(spark, str(Path(stores.lake.path).parent))
+    assert bag(widest, "patient_id_hash", "n_rows") == {(subject("b"), 2): 1}
+
+
 def test_events_in_json_are_merged_into_a_warehouse_kept_elsewhere(spark, tmp_path, run, salt):
     sent = [delivered(1, 1, event("r", "ann", 70)), delivered(2, 2, event("r", "ann", 80.9))]
     (tmp_path / "events.json").write_text("\n".join(json.dumps(one, default=str) for one in sent))

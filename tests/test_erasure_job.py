@@ -63,7 +63,7 @@ def test_accepted_requests_are_erased_and_recorded_once(filled, caplog):
 
     for store in (filled.lake, filled.warehouse):
         assert bag(store.read(), "record_id") == Counter(["null", "upper", "b", "e"])
-        assert partition(1) not in store.partitions()
+        assert partition(1) not in store.partitions_of(store.read())
         assert set(Path(store.path).rglob("*.parquet")) == data_files(store)
     assert data_files(filled.lake, 3) == untouched
     assert bag(audit.trail_findings(filled.requests.read()), "finding") == {"ok": 3}

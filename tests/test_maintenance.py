@@ -24,7 +24,8 @@ from wardlake.schemas import DELIVERED_EVENT, LAKE, TEXT
 from wardlake.sources import catalog
 
 
-def test_expiry_keeps_the_cutoff_day_and_partitions_that_are_no_date(stores):
+def test_expiry_keeps_the_cutoff_day_and_partitions_that_are_no_date(working_stores):
+    stores = working_stores
     rows = [reading("april", "s", 1, month="04"), reading("old", "s", 1), reading("cutoff", "s", 2)]
     fill(stores.quarantine, [*rows, reading("no date", "s", 1, month="2")])
     kept = data_files(stores.quarantine, 2)
@@ -37,10 +38,11 @@ def test_expiry_keeps_the_cutoff_day_and_partitions_that_are_no_date(stores):
         maintenance.expire(stores.quarantine, date(2025, 5, 12), -1)
 
 
-def test_a_stopped_archive_run_neither_loses_nor_doubles_rows(stores):
+def test_a_stopped_archive_run_neither_loses_nor_doubles_rows(working_stores):
+    stores = working_stores
     fill(stores.archive, [reading("archived before", "s", 1)])
     fill(stores.lake, [reading("old", "s", 1), reading("old", "s", 1), reading("hot", "s", 2)])
-    with failing(Store, "clear", Stop()), pytest.raises(Stop):
+    with failing(Store, "drop", Stop()), pytest.raises(Stop):
         maintenance.move_to_archive(stores.lake, stores.archive, date(2025, 5, 12), 10)
     maintenance.move_to_archive(stores.lake, stores.archive, date(2025, 5, 12), 10)
     assert bag(stores.archive.read(), "record_id") == Counter(["archived before", "old", "old"])
@@ -100,14 +102,15 @@ def test_rotation_rekeys_known_subjects_into_an_empty_store(stores, no_broadcast
         maintenance.rotate_pseudonyms(lake, stores.lake, known, SALT, new_salt)
 
 
-def test_a_later_crawl_picks_up_new_columns_and_partitions_and_logs_vanished_ones(stores, caplog):
+def test_a_later_crawl_picks_up_new_columns_and_partitions_and_logs_vanished_ones(working_stores, caplog):
+    stores = working_stores
     spark, lake, table = stores.spark, stores.lake, "crawled.records"
     fill(lake, [reading("a", "s", 1), reading("b", "s", 2)])
     assert catalog.crawl(spark, lake.path, table).created
     assert catalog.crawl(spark, lake.path, table) == catalog.CatalogChanges(False, [], set(), set())
 
     fill(lake.with_columns(ward=TEXT), [reading("c", "s", 3, ward="north")])
-    lake.clear([partition(1)])
+    lake.drop([partition(1)])
     changes = catalog.crawl(spark, lake.path, table)
     assert changes == catalog.CatalogChanges(False, ["ward"], {partition(3)}, {partition(1)})
     assert bag(spark.table(table), "record_id", "ward", "day") == Counter([("b", None, "02"), ("c", "north", "03")])

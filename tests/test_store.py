@@ -58,7 +58,22 @@ def test_odd_partition_values_are_only_ever_values(stores):
     assert bag(stores.lake.read(), "day") == Counter(["1"])
 
 
-def test_a_rewrite_drops_emptied_partitions_and_leaves_others_untouched(lake):
+def test_a_rewrite_leaves_an_empty_file_in_an_emptied_partition_of_a_given_store(lake):
+    assert remove_ann(lake) == {partition(1): FileSwap(1, 1), partition(2): FileSwap(1, 1)}
+    assert bag(lake.read(), "record_id") == Counter("bd")
+    assert [pq.read_metadata(file).num_rows for file in data_files(lake, 2)] == [0]
+
+
+def test_no_folder_of_a_given_store_is_dropped(lake, caplog):
+    before = data_files(lake)
+    lake.drop(ANNS_DAYS)
+    assert data_files(lake) == before
+    assert all(f"{folder} is due for removal" in caplog.text for folder in lake.folders(ANNS_DAYS))
+
+
+def test_a_rewrite_drops_emptied_partitions_of_a_working_store_and_leaves_others_untouched(working_stores):
+    lake = working_stores.lake
+    fill(lake, ROWS)
     untouched = data_files(lake, 3)
     assert remove_ann(lake) == {partition(1): FileSwap(1, 1), partition(2): FileSwap(1, 0)}
     assert bag(lake.read(), "record_id") == Counter("bd")
@@ -103,7 +118,7 @@ def test_a_partition_that_vanished_in_mid_swap_is_restored(lake):
 
 
 def test_the_staging_of_an_earlier_process_is_published_once_and_reported_but_not_deleted(lake, caplog):
-    with mock.patch.dict(scratch.Scratch._open), failing(Store, "_overwrite", Stop()), pytest.raises(Stop):
+    with mock.patch.dict(scratch._made_in_this_run), failing(Store, "_overwrite", Stop()), pytest.raises(Stop):
         remove_ann(lake)
     fill(lake, [reading("e", "eve", 1)])
     assert not lake.recover()
@@ -123,6 +138,15 @@ def test_a_batch_is_appended_once_even_if_it_stopped_half_way(stores):
     assert bag(stores.lake.read(), "record_id") == Counter("abcd" * 2)
 
 
+def test_an_append_does_not_commit_what_a_killed_job_left_behind(lake):
+    abandoned = Path(lake.path, "_temporary/0/task_1_0001_m_000000/year=2025/month=05/day=03")
+    abandoned.mkdir(parents=True)
+    (abandoned / "part-abandoned.parquet").write_bytes(data_files(lake, 3).pop().read_bytes())
+    fill(lake, [reading("e", "eve", 3)])
+    assert bag(lake.read(), "record_id") == Counter("abcde")
+    assert lake.leftovers() == [f"{lake.path}/_temporary"]
+
+
 def test_a_column_that_only_some_files_have_survives_an_interrupted_rewrite(lake):
     fill(lake.with_columns(ward=TEXT), [reading("e", "eve", 1, ward="north")])
     ann = Lookup(frame(lake.spark, "patient_id_hash string", [("ann",)]), "patient_id_hash")
@@ -155,6 +179,8 @@ def test_scratch_removes_its_own_folder_and_nothing_else(spark, tmp_path):
     (tmp_path / "neighbour").touch()
     with scratch.Scratch(spark, str(tmp_path)) as folder:
         assert folder.table(spark.range(3)).count() == 3
+        for foreign in (tmp_path, f"{folder.path}/../neighbour", tmp_path / "neighbour" / folder.name):
+            assert not scratch.remove_if_own(spark, str(foreign))
     assert [path.name for path in tmp_path.iterdir()] == ["neighbour"]
 
 

@@ -67,7 +67,7 @@ def _report(result: DataFrame, output: str | None, fails_if: str | None = None)
         shown = result.where(fails_if) if failed else result
         if SUBJECT in shown.columns:
             shown = shown.withColumn(SUBJECT, masked(SUBJECT))
-        shown.show(_ROWS_SHOWN, truncate=40)
+        shown.show(_ROWS_SHOWN, truncate=120)
     return int(failed)
 
 

@@ -35,6 +35,7 @@ from wardlake.plans import curation, erasure, flows, maintenance, requests, swee
 from wardlake.sources import catalog, documents
 from wardlake.sources.layout import Stores
 from wardlake.sources.snapshot import stream_reader
+from wardlake.sources.store import Partition, Store, literal_rows
 from wardlake.streaming import views
 from wardlake.streaming.curation import first_deliveries, start_curation, start_deduplication
 from wardlake.streaming.erasure import start_erasure, start_guarded_curation
@@ -244,16 +245,22 @@ def _flow(stores: Stores, given: Namespace) -> DataFrame:
     return flows.land_curate_erase(stores, lines, changes, given.salt, given.checkpoint, given.lake_table)
 
 
-@job("expire", DATE, KEEP_DAYS)
-def _expire(stores: Stores, given: Namespace) -> None:
-    """Drop the quarantine days that are past their retention."""
-    maintenance.expire(stores.quarantine, _day(given), given.keep_days)
+def _to_delete(store: Store, partitions: list[Partition]) -> DataFrame:
+    folders = [(folder,) for folder in store.folders(partitions)]
+    return literal_rows(store.spark, folders, schemas.record(folder_to_delete=schemas.TEXT))
 
 
-@job("archive", DATE, KEEP_DAYS)
-def _archive(stores: Stores, given: Namespace) -> None:
-    """Move old lake days to the archive."""
-    maintenance.move_to_archive(stores.lake, stores.archive, _day(given), given.keep_days)
+@job("expire", DATE, KEEP_DAYS, fails_if="true")
+def _expire(stores: Stores, given: Namespace) -> DataFrame:
+    """List the quarantine folders that are past their retention, and fail until they are deleted."""
+    return _to_delete(stores.quarantine, maintenance.expire(stores.quarantine, _day(given), given.keep_days))
+
+
+@job("archive", DATE, KEEP_DAYS, fails_if="true")
+def _archive(stores: Stores, given: Namespace) -> DataFrame:
+    """Archive old lake days, list their folders in the lake, and fail until those are deleted."""
+    archived = maintenance.move_to_archive(stores.lake, stores.archive, _day(given), given.keep_days)
+    return _to_delete(stores.lake, archived)
 
 
 @job("dedupe")

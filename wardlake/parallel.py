@@ -6,12 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_AT_ONCE = 8
+
 
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run actions on different stores at once, so that one's commit does not leave the executors idle.
+    """Run actions on different folders at once, so that one's commit does not leave the executors idle.
 
     Every action is waited for, even if another has failed. The first failure is then raised.
     """
-    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -12,8 +12,8 @@ from wardlake.functions.times import date_of, days_between, partition_of, time_l
 from wardlake.operators import curation, events
 from wardlake.operators.joins import Lookup
 from wardlake.operators.quality import count_by
+from wardlake.parallel import run_together
 from wardlake.plans import edits, warehouse
-from wardlake.plans.parallel import run_together
 from wardlake.schemas import DAY, DAY_PARTITION, EVENT, LONG, SUBJECT, record
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import cached

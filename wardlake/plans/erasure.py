@@ -29,8 +29,8 @@ from wardlake.operators.requests import (
     unfinished_requests,
     with_filed_month,
 )
+from wardlake.parallel import run_together
 from wardlake.plans import edits
-from wardlake.plans.parallel import run_together
 from wardlake.plans.requests import set_aside_incomplete
 from wardlake.schemas import DAY, DAY_PARTITION, REQUEST, REWRITE_DETAIL, SUBJECT, TEXT
 from wardlake.sources.layout import Stores

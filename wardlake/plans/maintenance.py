@@ -35,19 +35,19 @@ def partitions_older_than(store: Store, as_of: date, days: int) -> list[Partitio
 
 
 def expire(store: Store, as_of: date, retention_days: int = RETENTION_DAYS) -> list[Partition]:
-    """Drop the partitions that are past their retention, and return them. No row is read."""
+    """Drop the partitions that are past their retention, as far as ``Store.drop`` may, and return them."""
     store.recover()
     expired = partitions_older_than(store, as_of, retention_days)
-    store.clear(expired)
-    log.info("Expired %d partitions of %s", len(expired), store.path)
+    store.drop(expired)
+    log.info("%d partitions of %s are past their retention", len(expired), store.path)
     return expired
 
 
 def move_to_archive(lake: Store, archive: Store, as_of: date, hot_days: int = RETENTION_DAYS) -> list[Partition]:
     """Move old lake partitions to the archive, and return them.
 
-    They leave the lake only once archived. Rows are added to the archive and never replace any, so a restart
-    is safe whether the stop left the archive half filled or the lake half cleared.
+    They are dropped from the lake, as far as ``Store.drop`` may, only once archived. Rows are added to the archive
+    and never replace any, so a restart is safe wherever the stop came.
     """
     if lake.path == archive.path:
         raise ValueError("the archive needs a location of its own")
@@ -57,7 +57,7 @@ def move_to_archive(lake: Store, archive: Store, as_of: date, hot_days: int = RE
         lake = lake.with_stored_columns(old)
         all_columns = {field.name: field.dataType for field in lake.schema}
         edits.add_missing_rows(archive.with_columns(**all_columns), old, lake.read(old))
-        lake.clear(old)
+        lake.drop(old)
     log.info("Archived %d partitions of %s", len(old), lake.path)
     return old
 

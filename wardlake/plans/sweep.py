@@ -10,8 +10,8 @@ from wardlake.functions.basics import ColumnOrName, or_zero
 from wardlake.functions.privacy import pseudonym
 from wardlake.operators.events import line_patient_id
 from wardlake.operators.joins import Lookup, union_all
+from wardlake.parallel import run_together
 from wardlake.plans import edits
-from wardlake.plans.parallel import run_together
 from wardlake.schemas import SUBJECT
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import materialize
@@ -64,7 +64,7 @@ def verify(stores: Stores, subjects: DataFrame, salt: str) -> DataFrame:
         store = getattr(stores, name)
         leftovers = store.leftovers()
         for folder in leftovers:
-            log.warning("A stopped job has left %s behind", folder)
+            log.warning("A stopped job has left %s behind; run that job again, then delete the folder", folder)
         return edits.count_matches(store, lookup, *subject_keys(store, salt)).agg(
             F.lit(name).alias("store"),
             or_zero(F.sum("count")).alias("residual_rows"),

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators import curation
+from wardlake.parallel import run_together
 from wardlake.plans import edits
-from wardlake.plans.parallel import run_together
 from wardlake.schemas import SUBJECT, TEXT, WAREHOUSE, record
 from wardlake.sources import catalog
 from wardlake.sources.layout import Stores

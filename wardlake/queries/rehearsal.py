@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from wardlake.operators.events import with_arrival_day
 from wardlake.operators.requests import with_filed_month
-from wardlake.plans.parallel import run_together
+from wardlake.parallel import run_together
 from wardlake.sources import catalog
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import Scratch

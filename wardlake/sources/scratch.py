@@ -4,7 +4,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import ClassVar, Self
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from wardlake.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 NAME_PREFIX = "wardlake_"
 
+_made_in_this_run: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data. Only a single machine may go without one."""
@@ -25,13 +27,24 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
 
-class Scratch:
-    """A new folder with a random name, which is removed when its ``with`` block ends.
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a scratch folder that this process has made, or something inside one, and tell whether it was such.
 
-    ``remove`` is the library's only delete call, and it can only reach a folder that this process has made.
+    This is the library's only delete call, so no mistaken argument or setting can make it remove anything else.
     """
+    levels = path.split("/")
+    for depth, name in enumerate(levels, start=1):
+        if _made_in_this_run.get(name) == "/".join(levels[:depth]) and ".." not in levels[depth:]:
+            system, location = files.resolve(spark, path)
+            if not system.delete(location, True) and system.exists(location):
+                raise OSError(f"could not remove {path}")
+            _made_in_this_run.pop(levels[-1], None)
+            return True
+    return False
+
 
-    _open: ClassVar[dict[str, "Scratch"]] = {}
+class Scratch:
+    """A new folder with a random name, which is removed when its ``with`` block ends."""
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
         self.spark = spark
@@ -39,7 +52,7 @@ class Scratch:
         self.path = f"{parent or shared_folder(spark)}/{self.name}"
         self._system, self._location = files.resolve(spark, self.path)
         self._system.mkdirs(self._location)
-        self._open[self.name] = self
+        _made_in_this_run[self.name] = self.path
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> Self:
@@ -48,11 +61,6 @@ class Scratch:
         scratch._system.deleteOnExit(scratch._location)
         return scratch
 
-    @classmethod
-    def named(cls, name: str) -> "Scratch | None":
-        """The folder of that name, if this process made it and has not removed it yet."""
-        return cls._open.get(name)
-
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them back. This cuts their lineage and tells the planner their size."""
         path = f"{self.path}/{uuid4().hex}"
@@ -60,8 +68,7 @@ class Scratch:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:
-        self._system.delete(self._location, True)
-        self._open.pop(self.name, None)
+        remove_if_own(self.spark, self.path)
 
     def __enter__(self) -> Self:
         return self

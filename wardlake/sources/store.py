@@ -2,20 +2,20 @@
 
 import json
 import logging
-import posixpath
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple, Self
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StructType
 
+from wardlake.parallel import run_together
 from wardlake.schemas import DAY, LONG, TEXT, TIME, record
 from wardlake.sources import files
-from wardlake.sources.scratch import NAME_PREFIX, Scratch
+from wardlake.sources.scratch import NAME_PREFIX, Scratch, remove_if_own
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,8 @@ Partition = tuple[str | None, ...]
 Arrangement = Callable[[DataFrame], DataFrame]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_OWN_STAGING = f"_staged/{NAME_PREFIX}*"
+_SPARK_STAGING = (".spark-staging-*", "_temporary")
 _FORMAT_OPTIONS = {
     "parquet": {"compression": "snappy"},
     # Only a line feed ends a line, so that a carriage return inside one survives.
@@ -77,7 +79,7 @@ class Store:
     """A table kept as ``path/column=value/.../files``, with text partition values.
 
     Partitions follow the calendar, so lists of them are small and are handled in Python; rows never are.
-    Stored rows are replaced only by Spark's own partition overwrite. A store takes one writer at a time.
+    Stored rows are replaced by Spark's own partition overwrite. A store takes one writer at a time.
     If it ``evolves``, other writers may have given its files more columns than ``schema`` declares.
     """
 
@@ -109,6 +111,10 @@ class Store:
         """The partitions that have a folder."""
         return list(self._folders())
 
+    def folders(self, partitions: Collection[Partition]) -> list[str]:
+        """The folders of those partitions that have one."""
+        return [folder for partition, folder in self._folders().items() if partition in partitions]
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that the given rows belong to."""
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
@@ -165,8 +171,12 @@ class Store:
         return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
 
     def append(self, rows: DataFrame) -> None:
-        self.recover()
-        self._writer(self.clustered(rows)).mode("append").save(self.path)
+        """Add rows. Spark's own append is avoided, as it would also commit what a killed job had left behind."""
+        if self.exists():
+            self.recover()
+            self._append_staged(self._writer(self.clustered(rows)), None)
+        else:
+            self._writer(self.clustered(rows)).save(self.path)
 
     def overwrite(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave the files of all others alone.
@@ -176,32 +186,33 @@ class Store:
         self.recover()
         self._overwrite((arrange or self.clustered)(rows))
 
+    def drop(self, partitions: Collection[Partition]) -> None:
+        """Remove the folders of partitions if this run has made the store. Otherwise they are only reported."""
+        self.recover()
+        for folder in self._drop(partitions):
+            log.warning("%s is due for removal; please delete it", folder)
+
     def clear(self, partitions: Collection[Partition]) -> None:
-        """Overwrite partitions with no rows, upon which Spark drops their folders."""
+        """Complete an overwrite for the partitions that got no rows, which Spark leaves as they were.
+
+        They are dropped if this run has made the store, and are otherwise overwritten with an empty file.
+        """
         self.recover()
         self._clear(partitions)
 
     def _overwrite(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
+    def _drop(self, partitions: Collection[Partition]) -> list[str]:
+        return [folder for folder in self.folders(partitions) if not remove_if_own(self.spark, folder)]
+
     def _clear(self, partitions: Collection[Partition]) -> None:
-        if not self._paths(partitions):
-            return
-        stored = set(self.partitions())
-        parents_in_use = {partition[:-1] for partition in stored - set(partitions)} | {()}
-        # One statement serves a whole month if none of its days stays.
-        prefixes = {p if p[:-1] in parents_in_use else p[:-1] for p in stored & set(partitions)}
-        view = f"store_{uuid4().hex}"
-        reader = self.spark.read.format(self.format).schema(self.schema).option("partitionOverwriteMode", "static")
-        reader.load(self.path).createTempView(view)
-        try:
-            for prefix in prefixes:
-                values = dict(zip(self.partition_by, prefix, strict=False))
-                spec = ", ".join(f"{name} = :{name}" if name in values else name for name in self.partition_by)
-                no_rows = f"SELECT {', '.join(['NULL'] * (len(self.schema) - len(values)))} WHERE false"
-                self.spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({spec}) {no_rows}", args=values)
-        finally:
-            self.spark.catalog.dropTempView(view)
+        def write_empty(folder: str) -> None:
+            no_rows = self.read([]).drop(*self.partition_by)
+            no_rows.write.save(folder, self.format, "overwrite", **_FORMAT_OPTIONS[self.format])
+
+        if partitions:
+            run_together(self.spark, *(partial(write_empty, folder) for folder in self._drop(partitions)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         ordered = rows.to(self.schema).sortWithinPartitions(*self.partition_by, *self.sort_by)
@@ -248,42 +259,47 @@ class Store:
         last = files.read_note(self.spark, self._receipt(batch))
         if last is not None and int(last) >= batch.number:
             return
-        folder = Scratch(self.spark, self._staging)
         writer = self._writer((arrange or self.clustered)(rows))
-        writer.option("maxRecordsPerFile", max_rows_per_file).save(f"{folder.path}/rows")
-        self._note(folder.path, {"batch": batch})
-        self._publish_append(folder.path, batch)
-        folder.remove()
+        self._append_staged(writer.option("maxRecordsPerFile", max_rows_per_file), batch)
 
     def recover(self) -> bool:
         """Finish a change that was interrupted, and tell whether there was one. Call it before reading to rewrite.
 
         A staging folder of an earlier process is never deleted from here. It is marked as settled and reported.
         """
-        interrupted = [folder for folder in self.leftovers() if not files.exists(self.spark, f"{folder}/settled")]
+        staged = self._entries(_OWN_STAGING)
+        interrupted = [folder for folder in staged if not files.exists(self.spark, f"{folder}/settled")]
         for folder in interrupted:
             plan = json.loads(files.read_note(self.spark, f"{folder}/plan.json") or "{}")
             if "batch" in plan:
                 log.warning("Finishing an interrupted append to %s", self.path)
-                self._publish_append(folder, Batch(*plan["batch"]))
+                self._publish_append(folder, plan["batch"] and Batch(*plan["batch"]))
             elif plan and self._is_intact(folder, plan):
                 log.warning("Finishing an interrupted rewrite of %s", self.path)
                 replace(self, schema=StructType.fromJson(plan["schema"]))._publish_rewrite(folder, plan)
-            if own := Scratch.named(posixpath.basename(folder)):
-                own.remove()
-            else:
+            if not remove_if_own(self.spark, folder):
                 files.write_note(self.spark, f"{folder}/settled", "")
                 log.warning("%s is no longer needed and may hold copies of rows; please delete it", folder)
         return bool(interrupted)
 
     def leftovers(self) -> list[str]:
-        """The staging folders that stopped jobs have left in the store."""
-        return [f"{self._staging}/{name}" for name in files.matching(self.spark, self._staging, f"{NAME_PREFIX}*")]
+        """The staging folders, Spark's included, that stopped jobs have left in the store."""
+        return [folder for pattern in (_OWN_STAGING, *_SPARK_STAGING) for folder in self._entries(pattern)]
+
+    def _entries(self, pattern: str) -> list[str]:
+        return [f"{self.path}/{name}" for name in files.matching(self.spark, self.path, pattern)]
 
     @property
     def _staging(self) -> str:
         return f"{self.path}/_staged"
 
+    def _append_staged(self, writer: DataFrameWriter, batch: Batch | None) -> None:
+        folder = Scratch(self.spark, self._staging)
+        writer.save(f"{folder.path}/rows")
+        self._note(folder.path, {"batch": batch})
+        self._publish_append(folder.path, batch)
+        folder.remove()
+
     def _stage(self, folder: str, partitions: set[Partition], rows: DataFrame, count_files: bool) -> dict:
         replaced = self.file_stats(partitions) if count_files else {}
         rows.to(self.schema).write.parquet(f"{folder}/rows")
@@ -328,7 +344,8 @@ class Store:
             log.info("Rewrote %s of %s: %d files deleted, %d created", partition, self.path, *swap)
         return swaps
 
-    def _publish_append(self, folder: str, batch: Batch) -> None:
+    def _publish_append(self, folder: str, batch: Batch | None) -> None:
         for name in files.matching(self.spark, f"{folder}/rows", f"{self._folder_pattern()}/part-*"):
             files.move(self.spark, f"{folder}/rows/{name}", f"{self.path}/{name}")
-        files.write_note(self.spark, self._receipt(batch), str(batch.number))
+        if batch:
+            files.write_note(self.spark, self._receipt(batch), str(batch.number))

@@ -9,9 +9,9 @@ from wardlake.functions.privacy import require_strong_salt
 from wardlake.functions.times import days_between, utc_date, utc_now
 from wardlake.operators import curation
 from wardlake.operators.events import delivered_readings, with_arrival_day, with_pseudonym
+from wardlake.parallel import run_together
 from wardlake.plans import edits
 from wardlake.plans.erasure import without_erased
-from wardlake.plans.parallel import run_together
 from wardlake.schemas import FIRST_DELIVERY, SUBJECT
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import Scratch

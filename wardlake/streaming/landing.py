@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.operators import events
-from wardlake.plans.parallel import run_together
+from wardlake.parallel import run_together
 from wardlake.schemas import DAY
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import cached
