@@ -64,7 +64,7 @@ def test_upkeep_commands_act_on_their_stores(spark, tmp_path, stores, run, salt)
     commands = [
         ("compact",),
         ("dedupe",),
-        ("index", "--into", tmp_path / "index"),
+        ("index",),
         ("rotate", *salt, "--new-salt-file", tmp_path / "new salt", "--into", tmp_path / "rotated"),
         ("catalog", "--lake-table", "upkeep.lake", "--warehouse-table", "upkeep.vitals"),
     ]
@@ -73,7 +73,7 @@ def test_upkeep_commands_act_on_their_stores(spark, tmp_path, stores, run, salt)
 
     assert bag(spark.table("upkeep.lake"), "record_id") == {"r": 1}
     assert spark.table("upkeep.vitals").isEmpty()
-    assert spark.read.parquet(str(tmp_path / "index")).count() == 1
+    assert stores.index.read().count() == 1
     assert bag(spark.read.parquet(str(tmp_path / "rotated")), "patient_id_hash") == {subject("ann", SALT.upper()): 1}
 
 

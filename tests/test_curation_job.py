@@ -113,3 +113,7 @@ def test_slices_are_stored_in_time_order(spark, tmp_path):
         order = [(row["timestamp"], row["patient_id_hash"]) for row in stored]
         assert order == sorted(order)
     assert bag(spark.table("sliced.vitals"), *WAREHOUSE.names) == bag(frame(spark, WAREHOUSE, rows))
+    for slices in (2, 1):
+        warehouse.cluster_by_subject(frame(spark, WAREHOUSE, rows), str(tmp_path), "sliced.vitals", slices)
+        assert bag(warehouse.subject_readings(spark, "sliced.vitals", "s6"), "patient_id_hash") == {"s6": 28}
+        assert spark.table("sliced.vitals").count() == len(rows)

@@ -25,7 +25,7 @@ from tests.builders import (
 from wardlake import Store, Stores
 from wardlake.functions.times import utc_now
 from wardlake.operators import audit, metrics
-from wardlake.plans import erasure, sweep
+from wardlake.plans import erasure, indexing, sweep
 from wardlake.schemas import REQUEST_CHANGE
 
 ANN, BOB, EVE = subject("ann"), subject("bob"), subject("eve")
@@ -125,6 +125,19 @@ def test_no_request_is_certified_if_a_store_cannot_be_searched(filled):
     assert erase(filled, change(1, "bob", BOB)) == {("bob", "FAILED", None, None, None): 1}
 
 
+def test_the_index_narrows_the_search_but_hides_no_row_added_since(filled):
+    bob = frame(filled.spark, "patient_id_hash string", [(BOB,)])
+    assert indexing.partitions_to_search(filled, bob) is None
+    assert indexing.refresh(filled) == [partition(day) for day in (1, 2, 3, 4)]
+    assert indexing.partitions_to_search(filled, bob) == {partition(3)}
+
+    fill(filled.lake, [reading("unindexed", BOB, 4)])
+    assert erase(filled, change(1, "bob", BOB)) == {("bob", "COMPLETED", 2, 2, 1): 1}
+
+    assert indexing.refresh(filled) == [partition(3), partition(4)]
+    assert indexing.partitions_to_search(filled, bob) == set()
+
+
 def test_a_sweep_clears_the_other_stores_and_verification_proves_it(stores):
     fill(stores.archive, [reading("a", ANN, 1), reading("b", BOB, 1)])
     fill(stores.rejects, [reading("a", ANN, 1)])

@@ -31,7 +31,7 @@ from wardlake.operators import load_tests, quality
 from wardlake.operators.curation import lake_rows
 from wardlake.operators.events import delivered_readings, line_patient_id
 from wardlake.operators.requests import COMPLETED
-from wardlake.plans import curation, erasure, flows, maintenance, requests, sweep, warehouse
+from wardlake.plans import curation, erasure, flows, indexing, maintenance, requests, sweep, warehouse
 from wardlake.sources import catalog, documents
 from wardlake.sources.layout import Stores
 from wardlake.sources.snapshot import stream_reader
@@ -285,10 +285,10 @@ def _rotate(stores: Stores, given: Namespace) -> DataFrame:
     return rotated.read().groupBy("rotated").count()
 
 
-@job("index", INTO)
-def _index(stores: Stores, given: Namespace) -> None:
-    """Summarise which subjects each lake partition holds."""
-    maintenance.index_subjects(stores.lake.read(), given.into)
+@job("index")
+def _index(stores: Stores, _given: Namespace) -> None:
+    """Index the subjects of new and changed lake days, so that erasures need not search the whole lake."""
+    indexing.refresh(stores)
 
 
 @job(

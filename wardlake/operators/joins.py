@@ -29,10 +29,11 @@ def labelled(label: str, frames: Mapping[str, DataFrame], *columns: str) -> Data
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table of comparable size that has one row per key, without running anything first.
+    """Join rows with hot keys to a table of comparable size, without running anything first.
 
     Each key is spread over a few tasks. Both sides also get a shuffle of their own, which adaptive execution
     needs in order to split a partition further; it cannot when the table comes straight from an aggregation.
+    The table is copied for each task, so ``how`` must not keep its unmatched rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
     spread = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)

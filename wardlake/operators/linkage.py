@@ -85,8 +85,8 @@ def _link_counts(members: DataFrame, crowded_above: int) -> DataFrame:
 
     lesser_records = salted_join(crowds, profiles, "subject").where("record_id != anchor")
     lesser_records = lesser_records.select("profile", "anchor", "record_id").distinct()
-    their_members = lesser_records.join(_as_partners(crowds, "record_id"), "record_id").drop("record_id").distinct()
-    beyond_anchor = outside_anchor(their_members).drop("anchor")
+    their_members = salted_join(_as_partners(crowds, "record_id"), lesser_records, "record_id", "inner")
+    beyond_anchor = outside_anchor(their_members.drop("record_id").distinct()).drop("anchor")
 
     through_crowds = salted_join(profiles, beyond_anchor.groupBy("profile").count(), "profile")
     through_crowds = through_crowds.select("subject", (F.col("anchor_size") - 1 + or_zero("count")).alias("n"))

@@ -19,6 +19,7 @@ from wardlake.functions.times import (
 )
 from wardlake.operators import audit, costs
 from wardlake.operators.events import with_pseudonym
+from wardlake.operators.joins import salted_join, union_all
 from wardlake.operators.requests import COMPLETED
 from wardlake.operators.running import with_position
 from wardlake.schemas import DAY, EVENT, INT, LONG, SUBJECT, TEXT, record
@@ -215,7 +216,9 @@ def erasure_report(manifests: DataFrame, requests: DataFrame, prices: costs.Cost
         F.when(logged, audit.partitions_listed()).alias("n_partitions"),
         F.when(logged, costs.audited_erasure_cost(prices)["total_cost"]).alias("total_cost"),
     )
-    return patients.join(outcomes, SUBJECT, "left").select(*patients.columns, *outcomes.columns[1:])
+    # An outer join could not split the requests of a subject who has very many.
+    unmatched = salted_join(patients, requests.select(SUBJECT).distinct(), SUBJECT, "left_anti")
+    return union_all([unmatched.select(*patients.columns), salted_join(outcomes, patients, SUBJECT, "inner")])
 
 
 def _documents(scenarios: DataFrame, measured_at: datetime, environment: str) -> DataFrame:

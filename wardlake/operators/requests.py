@@ -15,6 +15,8 @@ PENDING, APPROVED, PROCESSING, COMPLETED, FAILED = "PENDING", "APPROVED", "PROCE
 ALLOWED_TRANSITIONS = ((PENDING, APPROVED), (APPROVED, PROCESSING), (PROCESSING, COMPLETED), (PROCESSING, FAILED))
 STALLED_AFTER_SECONDS = 900
 
+_LANES = 256
+
 
 def new(attribute: str) -> Column:
     """An attribute of the request after a change."""
@@ -134,8 +136,11 @@ def request_states(changes: DataFrame) -> DataFrame:
         F.when(~_is("REMOVE"), new("status")).alias("status"),
         _is("REMOVE").alias("removed"),
     )
+    # A stream does not combine copies before it shuffles them, so a flood of them is first thinned out in lanes.
     return (
-        unwrapped.dropDuplicates(["sequence_number"])
+        unwrapped.withColumn("lane", F.spark_partition_id() % _LANES)
+        .dropDuplicates(["sequence_number", "lane"])
+        .dropDuplicates(["sequence_number"])
         .groupBy("request_id")
         .agg(
             F.max_by("status", "sequence_number").alias("status"),

@@ -9,11 +9,9 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from wardlake.schemas import DAY, DAY_PARTITION, INT, LONG, SUBJECT, record
+from wardlake.schemas import DAY, SUBJECT
 
-INDEX_ENTRY = record(DAY_PARTITION, bits=INT, fingerprints=ArrayType(LONG))
 MAX_ENTRY_SIZE = 1_000_000
 
 # Bits beyond those needed to count the largest partition. Each one halves the rate of false matches.
@@ -33,7 +31,7 @@ def summarise(lake: DataFrame, max_entry_size: int = MAX_ENTRY_SIZE) -> DataFram
         lake.select(*DAY, _fingerprint(bits).alias("fingerprint"))
         .groupBy(*DAY, F.coalesce(F.col("fingerprint") % entries_per_partition, F.lit(0)))
         .agg(bits.alias("bits"), F.sort_array(F.collect_set("fingerprint")).alias("fingerprints"))
-        .select(*INDEX_ENTRY.names)
+        .select(*DAY, "bits", "fingerprints")
     )
 
 

@@ -63,9 +63,8 @@ def backfill(
     require_strong_salt(salt)
     in_range = [day for day in stores.raw.partitions() if date_of(day) and first <= date_of(day) <= last]
     landed = stores.raw.file_stats(in_range)
-    noted = stores.curation_runs.read(landed).select(*DAY, "landed_files", "landed_bytes").collect()
-    done = {row[: len(DAY)]: row[len(DAY) :] for row in noted}
-    due = sorted(day for day in landed if done.get(day) != landed[day])
+    done = {row[:-1]: row[-1] for row in stores.curation_runs.read(landed).select(*DAY, "files_digest").collect()}
+    due = sorted(day for day, stats in landed.items() if done.get(day) != stats.digest)
     log.info("%d of %d landed days need curating", len(due), len(landed))
     bytes_per_run = bytes_per_run or _RUN_BYTES_PER_CORE * stores.spark.sparkContext.defaultParallelism
     bytes_until = dict(zip(due, accumulate(landed[day].n_bytes for day in due), strict=True))
@@ -77,7 +76,7 @@ def backfill(
 def run_summaries(stores: Stores, days: list[Partition] | None = None) -> DataFrame:
     """The counts and validation rate of each curated day that had a non-blank line."""
     runs = stores.curation_runs.read(days).where("total_records + malformed_lines > 0")
-    return runs.drop("landed_files", "landed_bytes", "processed_at")
+    return runs.drop("files_digest", "processed_at")
 
 
 def _curate(
@@ -121,9 +120,9 @@ def _curate(
 
 
 def _note_runs(runs: Store, counts: DataFrame, landed: dict[Partition, FileStats], processed_at: datetime) -> None:
-    inputs = record(DAY_PARTITION, landed_files=LONG, landed_bytes=LONG)
+    inputs = record(DAY_PARTITION, files_digest=LONG)
     summaries = (
-        literal_rows(runs.spark, [(*day, *stats) for day, stats in landed.items()], inputs)
+        literal_rows(runs.spark, [(*day, stats.digest) for day, stats in landed.items()], inputs)
         .join(counts, list(DAY), "left")
         .fillna(0)
         .withColumn("validation_rate", curation.validation_rate("valid_records", "total_records"))

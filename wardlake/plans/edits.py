@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from wardlake.functions.basics import ColumnOrName, evaluated_once
 from wardlake.operators.joins import Lookup, union_all
 from wardlake.sources.scratch import Scratch
-from wardlake.sources.store import FileSwap, Partition, Store
+from wardlake.sources.store import Arrangement, FileSwap, Partition, Store
 
 
-def replace_partitions(store: Store, partitions: Collection[Partition], rows: DataFrame) -> None:
+def replace_partitions(
+    store: Store, partitions: Collection[Partition], rows: DataFrame, arrange: Arrangement | None = None
+) -> None:
     """Make rows from another source the whole content of ``partitions``. After a stop, call it again."""
     store.recover()
     occupied = set(partitions) & set(store.partitions())
-    store.overwrite(rows)
+    store.overwrite(rows, arrange)
     if occupied:
         store.clear(occupied - set(store.partitions_of(rows)))
 

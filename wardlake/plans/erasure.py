@@ -30,7 +30,7 @@ from wardlake.operators.requests import (
     with_filed_month,
 )
 from wardlake.parallel import run_together
-from wardlake.plans import edits
+from wardlake.plans import edits, indexing
 from wardlake.plans.requests import set_aside_incomplete
 from wardlake.schemas import DAY, DAY_PARTITION, REQUEST, REWRITE_DETAIL, SUBJECT, TEXT
 from wardlake.sources.layout import Stores
@@ -178,15 +178,17 @@ def _carry_out(stores: Stores, batch: DataFrame, subjects: Lookup, scratch: Scra
 
 def _with_findings(stores: Stores, batch: DataFrame, subjects: Lookup) -> DataFrame:
     """Add the days on which each store holds the subject, and credit its rows to one of its requests."""
+    stores.lake.recover()
+    stores.warehouse.recover()
+    lake = stores.lake.read(indexing.partitions_to_search(stores, batch.select(SUBJECT).distinct()))
 
-    def held(name: str, store: Store) -> DataFrame:
-        store.recover()
-        counted = subjects.count_matching(store.read(), *DAY)
+    def held(name: str, rows: DataFrame) -> DataFrame:
+        counted = subjects.count_matching(rows, *DAY)
         return counted.select(SUBJECT, F.struct(*DAY).alias(f"{name}_day"), F.col("count").alias(f"in_{name}"))
 
     claims = batch.select(SUBJECT, F.struct("settled", "precedence", "request_id").alias("claim"))
     per_subject = (
-        union_all([claims, held("lake", stores.lake), held("warehouse", stores.warehouse)])
+        union_all([claims, held("lake", lake), held("warehouse", stores.warehouse.read())])
         .groupBy(SUBJECT)
         .agg(
             F.min("claim")["request_id"].alias("credited"),

@@ -1,8 +1,8 @@
-"""Upkeep of the stores: retention, archiving, repair, compaction, re-keying and indexing."""
+"""Upkeep of the stores: retention, archiving, repair, compaction and re-keying."""
 
 import logging
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import partial
 from itertools import accumulate
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.privacy import pseudonym, require_strong_salt
 from wardlake.functions.times import date_of
-from wardlake.operators import curation, subject_index
+from wardlake.operators import curation
 from wardlake.operators.joins import Lookup
 from wardlake.operators.objects import RETENTION_DAYS
 from wardlake.operators.quality import partition_profile
@@ -88,7 +88,7 @@ def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
             break
         store = store.with_stored_columns(due)
         store.rewrite(due, store.read(due), arrange=partial(_deal_to_files, store, due))
-        after = after | dict.fromkeys(due, FileStats(0, 0)) | store.file_stats(due)
+        after = after | dict.fromkeys(due, FileStats()) | store.file_stats(due)
     shape = record(**dict.fromkeys(store.partition_by, TEXT), files_before=LONG, files_after=LONG)
     return literal_rows(store.spark, [(*p, before[p].n_files, after[p].n_files) for p in before], shape)
 
@@ -138,12 +138,3 @@ def rotate_pseudonyms(lake: DataFrame, target: Store, patient_ids: DataFrame, ol
         rekeyed = {SUBJECT: F.coalesce("new_hash", SUBJECT), "rotated": F.isnotnull("new_hash")}
         target.overwrite(joined.withColumns(rekeyed))
     return target
-
-
-def index_subjects(lake: DataFrame, path: str, refreshed: Collection[Partition] | None = None) -> Store:
-    """Write the subject index for the given lake rows: all of them, or those of the ``refreshed`` partitions."""
-    index = Store(lake.sparkSession, path, subject_index.INDEX_ENTRY)
-    with Scratch(index.spark) as scratch:
-        entries = scratch.table(subject_index.summarise(lake))
-        edits.replace_partitions(index, index.partitions() if refreshed is None else refreshed, entries)
-    return index

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators import curation
@@ -51,22 +51,31 @@ def reload_missing_days(stores: Stores, lake: DataFrame, loaded_at: datetime) ->
     return missing
 
 
-def cluster_by_subject(rows: DataFrame, path: str, table: str, slices: int = 16) -> None:
-    """Publish warehouse rows as a new catalog table in which each subject lies in one slice, in time order.
+def cluster_by_subject(rows: DataFrame, path: str, table: str, slices: int | None = None) -> None:
+    """Publish warehouse rows as a catalog table in which each subject lies in one slice, in time order.
 
     Unlike a bucket, a slice is written by as many tasks as its size calls for: each takes a range of time, and
-    the files are numbered in that order. A very busy subject therefore does not hold up the job.
+    the files are numbered in that order. A very busy subject therefore does not hold up the job. By default
+    there are two slices per core.
     """
-    order = ("timestamp", SUBJECT)
-    target = Store(rows.sparkSession, path, record(WAREHOUSE, slice=TEXT), partition_by=("slice",), sort_by=order)
-    sliced = rows.withColumn("slice", subject_slice(F.col(SUBJECT), slices))
-    # Slices of an earlier version of the table must not outlive it if they get no rows this time.
-    stale = set(target.partitions()) - set(target.partitions_of(sliced)) if target.exists() else set()
-    target.overwrite(sliced, arrange=lambda unordered: unordered.repartitionByRange("slice", *order))
-    target.clear(stale)
+    spark, order = rows.sparkSession, ("timestamp", SUBJECT)
+    slices = slices or 2 * spark.sparkContext.defaultParallelism
+    target = Store(spark, path, record(WAREHOUSE, slice=TEXT), partition_by=("slice",), sort_by=order)
+
+    def in_ranges(unordered: DataFrame) -> DataFrame:
+        return unordered.withColumn("tie", F.spark_partition_id()).repartitionByRange("slice", *order, "tie")
+
+    sliced = rows.withColumn("slice", _slice_of(F.col(SUBJECT), slices))
+    edits.replace_partitions(target, target.partitions(), sliced, in_ranges)
     catalog.register(target, table)
+    spark.sql(f"ALTER TABLE IDENTIFIER(?) SET TBLPROPERTIES ('slices' = '{slices:d}')", args=[table])
+
+
+def subject_readings(spark: SparkSession, table: str, subject: str) -> DataFrame:
+    """One subject's rows from a table that ``cluster_by_subject`` wrote. Only their slice is read."""
+    slices = int(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?) ('slices')", args=[table]).first().value)
+    return spark.table(table).where((F.col("slice") == _slice_of(F.lit(subject), slices)) & (F.col(SUBJECT) == subject))
 
 
-def subject_slice(subject: Column, slices: int) -> Column:
-    """The slice that holds a subject. Filter on it to read only that slice."""
+def _slice_of(subject: Column, slices: int) -> Column:
     return F.pmod(F.xxhash64(subject), F.lit(slices)).cast("string")

@@ -104,10 +104,10 @@ CURATION_RUN = record(
     quarantined_records=LONG,
     warehouse_rows=LONG,
     validation_rate=DOUBLE,
-    landed_files=LONG,
-    landed_bytes=LONG,
+    files_digest=LONG,
     processed_at=TIME,
 )
+INDEX_ENTRY = record(**_DAY, bits=INT, fingerprints=ArrayType(LONG), files_digest=LONG)
 
 # Erasure requests, their change feed and their audit trail.
 

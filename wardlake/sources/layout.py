@@ -21,6 +21,7 @@ class Stores:
     raw:               landed JSON lines, by arrival day
     errors:            lines that are not events, by kind of error and arrival day
     lake:              valid readings under their pseudonyms
+    index:             fingerprints of the subjects in each lake day; optional
     archive:           lake days past the hot period
     quarantine:        invalid readings, still with the raw patient id
     warehouse:         valid readings in the analytics types
@@ -36,6 +37,7 @@ class Stores:
     raw: Store
     errors: Store
     lake: Store
+    index: Store
     archive: Store
     quarantine: Store
     warehouse: Store
@@ -73,6 +75,7 @@ class Stores:
             store("raw", schemas.LANDED_LINE, format="text"),
             store("errors", schemas.DEAD_LETTER, format="text", partition_by=("error_type", *DAY)),
             store("lake", schemas.LAKE, sort_by=BY_SUBJECT, evolves=True),
+            store("index", schemas.INDEX_ENTRY),
             store("archive", schemas.LAKE, sort_by=BY_SUBJECT, evolves=True),
             store("quarantine", schemas.QUARANTINE, sort_by=BY_SUBJECT, evolves=True),
             store("warehouse", schemas.WAREHOUSE, sort_by=BY_SUBJECT, evolves=True),

@@ -45,8 +45,11 @@ class Batch(NamedTuple):
 
 
 class FileStats(NamedTuple):
-    n_files: int
-    n_bytes: int
+    """The files of one partition. The digest changes whenever one is added, removed or modified."""
+
+    n_files: int = 0
+    n_bytes: int = 0
+    digest: int = 0
 
 
 class FileSwap(NamedTuple):
@@ -130,13 +133,13 @@ class Store:
         return self._load(reader, self.schema, partitions)
 
     def file_stats(self, partitions: Collection[Partition] | None = None) -> dict[Partition, FileStats]:
-        """The number and total size of the data files of each partition. No file is opened."""
+        """Describe the data files of each partition. No file is opened."""
         if partitions is not None and not partitions:
             return {}
         schema = record(_FILE_LISTING, **dict.fromkeys(self.partition_by, TEXT))
         listing = self._load(self.spark.read.format("binaryFile"), schema, partitions)
-        totals = listing.groupBy(*self.partition_by).agg(F.count("*"), F.sum("length"))
-        return {row[:-2]: FileStats(*row[-2:]) for row in totals.collect()}
+        stats = F.struct(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        return {row[:-1]: FileStats(*row[-1]) for row in listing.groupBy(*self.partition_by).agg(stats).collect()}
 
     def _folders(self) -> dict[Partition, str]:
         folders = files.matching(self.spark, self.path, self._folder_pattern())
