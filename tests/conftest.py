@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from wardlake import Stores, build_session
-from wardlake.operators.joins import BROADCAST_LIMIT_SETTING
 from wardlake.sources.scratch import Scratch
 
 TEST_SETTINGS = {
@@ -50,9 +49,6 @@ def checkpoint(tmp_path: Path) -> str:
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make joins take the path that they take when no side is small."""
-    settings = (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for setting in settings:
-        spark.conf.set(setting, "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
-    for setting in settings:
-        spark.conf.unset(setting)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

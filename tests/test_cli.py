@@ -56,6 +56,11 @@ def test_checks_fail_on_a_missing_store_and_on_a_broken_rule(stores, run, capsys
     assert "null_hash" not in shown
 
 
+def test_nothing_is_certified_under_a_root_without_a_lake(tmp_path, stores, run, salt):
+    assert [run("erase", "--changes", tmp_path), run("verify", *salt), run("check")] == [1, 1, 1]
+    assert not stores.journal.exists()
+
+
 def test_upkeep_commands_act_on_their_stores(spark, tmp_path, stores, run, salt):
     for _ in range(2):
         fill(stores.lake, [reading("r", subject("ann"), 20)])
@@ -95,6 +100,7 @@ def test_the_streams_and_a_query_run_on_one_deployment(spark, tmp_path, stores,
         Feed(spark, tmp_path / name, schema).deliver(*rows)
         return f"--{name}", tmp_path / name
 
+    fill(stores.lake, [reading("a", subject("a"), 1)])
     lines = feed("lines", schemas.DELIVERED_LINE, delivered(1, 1, "{}"))
     events = feed("events", schemas.DELIVERED_EVENT, *(delivered(n, 1, event(who, who)) for n, who in enumerate("ab")))
     changes = feed("changes", schemas.REQUEST_CHANGE, change(1, "a", subject("a")))

@@ -1,3 +1,4 @@
+import json
 import logging
 from collections import Counter
 from datetime import date
@@ -8,8 +9,9 @@ import pytest
 
 from tests.builders import NOW, SALT, Stop, bag, data_files, event, failing, fill, frame, landed, may, reading, subject
 from wardlake import Store
-from wardlake.plans import curation, warehouse
-from wardlake.schemas import LAKE, WAREHOUSE
+from wardlake.operators import load_tests
+from wardlake.plans import curation, flows, warehouse
+from wardlake.schemas import LAKE, VITALS, WAREHOUSE
 
 # One line for each way out of the job. The broken ones are made up for the tests.
 FIRST_DAY = [
@@ -64,7 +66,8 @@ def test_blocked_subjects_reach_no_store(stores):
 
 
 def test_a_backfill_resumes_with_the_days_that_are_unfinished_or_changed(stores):
-    fill(stores.raw, [landed(day, event(str(day), "ann")) for day in (1, 2, 9)])
+    fill(stores.raw, [landed(day, event(str(day), "ann")) for day in (1, 2, 3, 9)])
+    fill(stores.archive, [reading("3", subject("ann"), 3)])
 
     def backfill():
         return curation.backfill(stores, date(2025, 5, 1), date(2025, 5, 3), SALT, bytes_per_run=1)
@@ -80,14 +83,35 @@ def test_a_backfill_resumes_with_the_days_that_are_unfinished_or_changed(stores)
     assert data_files(stores.lake, 1) == finished
 
 
-def test_line_counts_read_only_their_range_and_go_on_past_missing_days(stores, caplog):
-    fill(stores.raw, [landed(1, "x"), landed(1, "\t"), landed(8, "x"), landed(9, "x")])
-    counts = curation.count_landed_lines(stores.raw, date(2025, 5, 1), date(2025, 5, 2))
-    assert bag(counts) == Counter([(date(2025, 5, 1), 1, 1), (date(2025, 5, 2), 0, 0)])
-    assert all("day=01" in file for file in counts.inputFiles())
+def test_line_counts_read_only_their_range_and_go_on_past_missing_and_unreadable_days(stores, caplog):
+    fill(stores.raw, [landed(1, "x"), landed(1, "\t"), landed(8, "x")])
+    # A file that is not the archive that its name claims, made up for this test.
+    unreadable = Path(stores.raw.path, "year=2025/month=05/day=03/lines.gz")
+    unreadable.parent.mkdir()
+    unreadable.write_text("garbage in place of gzip")
+
+    counts = curation.count_landed_lines(stores.raw, date(2025, 5, 1), date(2025, 5, 3))
+
+    assert bag(counts) == Counter([(date(2025, 5, 1), 1, 1), (date(2025, 5, 2), 0, 0), (date(2025, 5, 3), 0, 0)])
+    assert not any("day=08" in file for file in counts.inputFiles())
     assert "2025-05-02" in caplog.text
 
 
+def test_generated_events_land_once_with_plausible_vitals_spread_over_their_day(stores):
+    for name in "AAB":
+        scenario = load_tests.Scenario(name, patients=2, days=2, records_per_day=240)
+        manifests = load_tests.declare_manifests(stores.spark, [scenario], date(2025, 5, 2), SALT)
+        flows.land_declared_events(stores.raw, manifests)
+
+    landed_events = [json.loads(line) for file in data_files(stores.raw, 1) for line in file.read_text().splitlines()]
+
+    assert Counter(one["metadata"]["scenario"] for one in landed_events) == {"A": 480, "B": 480}
+    assert all(one["metadata"]["is_test"] for one in landed_events)
+    assert {one["timestamp"][:13] for one in landed_events} == {f"2025-05-01T{hour:02d}" for hour in range(24)}
+    values = ([one["data"][name] for one in landed_events] for name in VITALS)
+    assert [(min(own), max(own)) for own in values] == [(60, 119), (100, 139), (60, 89), (36.0, 37.9), (95, 99)]
+
+
 def test_a_day_whose_rows_all_misfit_is_emptied_in_the_warehouse(stores):
     fill(stores.warehouse, [reading("old", "ann", 1), reading("kept", "ann", 2)])
     warehouse.load_days(stores, frame(stores.spark, LAKE, [reading(None, "ann", 1)]), NOW)

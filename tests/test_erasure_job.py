@@ -103,18 +103,22 @@ def test_an_unreadable_partition_fails_only_its_requests_until_they_are_retried(
     faulty = next(iter(data_files(filled.lake, 3))).with_name("part-faulty.parquet")
     pq.write_table(pa.table({"patient_id_hash": ["other"], "heart_rate": ["fast"]}), faulty)
 
-    outcomes = erase(filled, change(1, "bob", BOB), change(2, "eve", EVE))
+    outcomes = erase(filled, change(1, "bob", BOB), change(2, "eve", EVE), change(3, "bob too", BOB))
 
-    assert outcomes == Counter([("bob", "FAILED", None, None, None), ("eve", "COMPLETED", 1, 1, 1)])
-    failed = filled.requests.read().where("status = 'FAILED'").first()
+    for_bob = [(name, "FAILED", None, None, None) for name in ("bob", "bob too")]
+    assert outcomes == Counter([*for_bob, ("eve", "COMPLETED", 1, 1, 1)])
+    failed = filled.requests.read().where("request_id = 'bob' AND status = 'FAILED'").first()
     assert "day=03" in failed.error_message
     assert failed.completed_at is None
     assert json.loads(failed.audit_log)["steps"][1]["details"][0]["status"] == "failed"
-    assert bag(filled.metrics.read(), "name")["ErasureFailures"] == 1
+    assert bag(filled.metrics.read(), "name")["ErasureFailures"] == len(for_bob)
 
     pq.write_table(pa.table({"patient_id_hash": ["other"], "heart_rate": [70.0]}), faulty)
     retried = erasure.retry_unfinished(filled, utc_now())
-    assert bag(retried, "previous_status", *OUTCOME) == {("FAILED", "bob", "COMPLETED", 1, 1, 1): 1}
+    assert bag(retried, "previous_status", *OUTCOME) == {
+        ("FAILED", "bob", "COMPLETED", 1, 1, 1): 1,
+        ("FAILED", "bob too", "COMPLETED", 0, 0, 0): 1,
+    }
     assert bag(filled.lake.read([partition(3)]), "patient_id_hash") == {"other": 1}
     assert erasure.retry_unfinished(filled, utc_now()).isEmpty()
 

@@ -75,6 +75,14 @@ def test_compaction_aims_at_the_target_size_and_then_has_no_more_work(stores):
     assert data_files(stores.lake) == compacted
 
 
+def test_compaction_ends_if_the_session_forbids_larger_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    lake = Store(session, str(tmp_path), LAKE)
+    fill(lake, [reading("a", "s", 1), reading("b", "s", 1)])
+    assert bag(maintenance.compact(lake), "files_before", "files_after") == {(2, 2): 1}
+
+
 def test_corrected_records_leave_the_quarantine(stores):
     fill(stores.quarantine, [reading(record_id, "s", 1) for record_id in ("fixed", "fixed", "bad", "open", "", None)])
     resent = [event("fixed", "p", 80), event("fixed", "p", -1), event("bad", "p", None)]

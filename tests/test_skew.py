@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import bag, frame, may, on_day, reading, subject
 from wardlake import schemas
 from wardlake.operators import forecasts, linkage, load_tests, objects, subject_index
-from wardlake.operators.joins import Lookup, salted_join
+from wardlake.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, salted_join
 from wardlake.operators.running import with_running_totals
 
 KEYS = ["hot"] * 300 + [None] * 20 + [str(number) for number in range(200)]
@@ -31,14 +31,15 @@ def test_a_small_table_is_broadcast(spark, known):
     assert check_lookup(spark, known).is_broadcast
 
 
-def test_a_table_beyond_the_limit_gives_the_same_rows(spark, no_broadcast):
-    assert not check_lookup(spark, KNOWN).is_broadcast
+def test_a_table_beyond_the_limit_gives_the_same_rows(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "1000")
+    assert not check_lookup(session, KNOWN).is_broadcast
 
 
 def test_a_hot_key_is_joined_by_several_tasks(spark):
     session = spark.newSession()
-    for setting in ("spark.wardlake.broadcastLimitBytes", "spark.sql.autoBroadcastJoinThreshold"):
-        session.conf.set(setting, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "64")
     rows = session.range(1000, numPartitions=8).select(F.lit("hot").alias("key"))

@@ -78,6 +78,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(given.local)
     if given.command == "query":
         return _report(_run_query(spark, given), given.output)
-    job = JOBS[given.command]
-    result = job.run(Stores.under(spark, given.root, **dict(given.store)), given)
+    job, stores = JOBS[given.command], Stores.under(spark, given.root, **dict(given.store))
+    if job.certifies and not stores.lake.exists():
+        log.error("There is no lake at %s", stores.lake.path)
+        return 1
+    result = job.run(stores, given)
     return 0 if result is None else _report(result, given.output, job.fails_if)

@@ -54,19 +54,23 @@ _FEEDS = {
 
 @dataclass(frozen=True)
 class Job:
-    """A subcommand. It fails if a row of its result meets the SQL condition ``fails_if``."""
+    """A subcommand. It fails if a row of its result meets the SQL condition ``fails_if``.
+
+    One that ``certifies`` something is refused without a lake: under a mistyped root it would find nothing amiss.
+    """
 
     run: Run
     options: tuple[Option, ...]
     fails_if: str | None
+    certifies: bool
 
 
 JOBS: dict[str, Job] = {}
 
 
-def job(name: str, *options: Option, fails_if: str | None = None) -> Callable[[Run], Run]:
+def job(name: str, *options: Option, fails_if: str | None = None, certifies: bool = False) -> Callable[[Run], Run]:
     def register(run: Run) -> Run:
-        JOBS[name] = Job(run, options, fails_if)
+        JOBS[name] = Job(run, options, fails_if, certifies)
         return run
 
     return register
@@ -159,7 +163,7 @@ def _catalog(stores: Stores, given: Namespace) -> None:
 
 @job("merge-requests", CHANGES, FORMAT)
 def _merge_requests(stores: Stores, given: Namespace) -> None:
-    """Apply a change feed to the request table."""
+    """Apply new change records to the request table. Run it before erasing, which sets statuses itself."""
     requests.apply_changes(stores.requests, _feed(stores, given, "changes"))
 
 
@@ -170,6 +174,7 @@ def _merge_requests(stores: Stores, given: Namespace) -> None:
     ENVIRONMENT,
     Option("--include-updates", "also take requests that were approved by an update", action="store_true"),
     fails_if=f"status != '{COMPLETED}'",
+    certifies=True,
 )
 def _erase(stores: Stores, given: Namespace) -> DataFrame:
     """Erase the subjects of approved requests from lake and warehouse."""
@@ -177,27 +182,27 @@ def _erase(stores: Stores, given: Namespace) -> DataFrame:
     return erasure.erase_from_feed(stores, changes, given.environment, given.include_updates)
 
 
-@job("erase-stream", CHANGES, ENVIRONMENT, *STREAMING)
+@job("erase-stream", CHANGES, ENVIRONMENT, *STREAMING, certifies=True)
 def _erase_stream(stores: Stores, given: Namespace) -> None:
     """Erase subjects as their requests arrive."""
     changes = _feed(stores, given, "changes", stream=True)
     start_erasure(changes, stores, given.checkpoint, _interval(given), given.environment).awaitTermination()
 
 
-@job("retry", ENVIRONMENT, fails_if=f"status != '{COMPLETED}'")
+@job("retry", ENVIRONMENT, fails_if=f"status != '{COMPLETED}'", certifies=True)
 def _retry(stores: Stores, given: Namespace) -> DataFrame:
     """Carry failed and stalled requests through."""
     return erasure.retry_unfinished(stores, utc_now(), given.environment)
 
 
-@job("sweep", SALT)
+@job("sweep", SALT, certifies=True)
 def _sweep(stores: Stores, given: Namespace) -> DataFrame:
     """Remove all erased subjects from archive, quarantine, rejects and the landed files."""
     deleted = sweep.sweep(stores, erasure.erased_subjects(stores), given.salt)
     return deleted.groupBy("store").agg(F.count("*").alias("subjects"), F.sum("rows_deleted").alias("rows_deleted"))
 
 
-@job("verify", SALT, fails_if="NOT clean")
+@job("verify", SALT, fails_if="NOT clean", certifies=True)
 def _verify(stores: Stores, given: Namespace) -> DataFrame:
     """Prove per store that no erased subject is left in it, nor a staged copy from a stopped job."""
     return sweep.verify(stores, erasure.erased_subjects(stores), given.salt)
@@ -224,7 +229,7 @@ def _watch_alarms(stores: Stores, given: Namespace) -> None:
     history.start(points, given.checkpoint, _interval(given)).awaitTermination()
 
 
-@job("check", fails_if="NOT passed")
+@job("check", fails_if="NOT passed", certifies=True)
 def _check(stores: Stores, _given: Namespace) -> DataFrame:
     """Run the data-quality and privacy rules over the whole warehouse and lake."""
     return quality.rule_violations({"warehouse": stores.warehouse.read(), "lake": stores.lake.read()})

@@ -65,8 +65,8 @@ def day_columns(day: ColumnOrName) -> dict[str, Column]:
 
 def partition_path(partition: Column | None = None) -> Column:
     """'year=Y/month=M/day=D', from the row's own columns or from the fields of a struct."""
-    parts = [F.col(name) if partition is None else partition[name] for name in DAY]
-    return F.format_string("year=%s/month=%s/day=%s", *parts)
+    values = {name: F.col(name) if partition is None else partition[name] for name in DAY}
+    return F.concat_ws("/", *(F.concat_ws("", F.lit(f"{name}="), value) for name, value in values.items()))
 
 
 def time_literal(moment: datetime) -> Column:

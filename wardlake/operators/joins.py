@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.basics import ColumnOrName, as_column, or_zero
@@ -41,6 +41,11 @@ def salted_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return -1 if turned_off else int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 class Lookup:
     """A table with one row per key, to be joined to something as large as a whole store.
 
@@ -53,8 +58,7 @@ class Lookup:
         self._table = table.withColumnRenamed(key, "_key")
         size = or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))
         self.n_keys, n_bytes = table.agg(F.count("*"), size).first()
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.is_broadcast = n_bytes <= int(limit)
+        self.is_broadcast = n_bytes <= _broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str, on: ColumnOrName | None = None) -> DataFrame:
         """Join on ``on``, by default the column named like the key. The table's key is not added to the rows."""

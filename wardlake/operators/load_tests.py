@@ -242,7 +242,7 @@ def erasure_documents(
         {"expected_partitions": "partition_count", "total_seconds": "total_duration_seconds"}
     )
     result = F.struct(*(name for name in results.columns if name != "scenario_id"))
-    numbered = with_position(results.withColumn("row", F.monotonically_increasing_id()), ["scenario_id"], ["row"])
+    numbered = with_position(results, ["scenario_id"], [F.xxhash64(result)])
     pages = numbered.groupBy("scenario_id", F.ceil(F.col("position") / results_per_document).alias("page")).agg(
         F.size(F.collect_set(SUBJECT)).alias("tested_patients"), F.sort_array(F.collect_list(result)).alias("results")
     )

@@ -51,8 +51,7 @@ def interrupted_swaps(objects: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("staged_files"), F.sum("size_bytes").alias("staged_bytes"))
     )
     live = _under(current.where("size_bytes > 0"), f"curated/{_DAY_FOLDER}").groupBy(*DAY).count()
-    # The live side has one row per calendar day.
-    return staged.join(F.broadcast(live), list(DAY), "left").select(
+    return staged.join(live, list(DAY), "left").select(
         *staged.columns,
         or_zero("count").alias("live_files"),
         F.when(F.col("count").isNull(), "partition_empty").otherwise("leftover").alias("state"),

@@ -20,7 +20,7 @@ def with_running_totals(
 
     A plain window would sort a whole group in one task. Here the rows are cut into ordered slices, each slice is
     totalled on its own, and a group that continues from earlier slices starts from what they carry over.
-    ``order`` must be unique within a group.
+    Rows that tie in ``order`` share a slice and come in any order.
     """
     minimums = minimums or {}
     totals = {name: (F.sum, value) for name, value in sums.items()}

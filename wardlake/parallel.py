@@ -2,14 +2,17 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 _MAX_AT_ONCE = 8
 
 
-def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run actions on different folders at once, so that one's commit does not leave the executors idle.
 
     Every action is waited for, even if another has failed. The first failure is then raised.

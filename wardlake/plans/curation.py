@@ -4,6 +4,7 @@ import logging
 from datetime import date, datetime
 from itertools import accumulate, groupby, product
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from wardlake.operators.quality import count_by
 from wardlake.parallel import run_together
 from wardlake.plans import edits, warehouse
 from wardlake.schemas import DAY, DAY_PARTITION, EVENT, LONG, SUBJECT, record
+from wardlake.sources import files
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import cached
 from wardlake.sources.store import FileStats, Partition, Store, literal_rows
@@ -58,13 +60,15 @@ def backfill(
     """Curate every landed day of a range, and return the summary of each.
 
     Whole days are curated together, about ``bytes_per_run`` at a time, and then noted as done with the files that
-    they were made from. A restart skips those, unless their files have changed since.
+    they were made from. A restart skips those, unless their files have changed since. Archived days are never
+    brought back.
     """
     require_strong_salt(salt)
     in_range = [day for day in stores.raw.partitions() if date_of(day) and first <= date_of(day) <= last]
     landed = stores.raw.file_stats(in_range)
     done = {row[:-1]: row[-1] for row in stores.curation_runs.read(landed).select(*DAY, "files_digest").collect()}
-    due = sorted(day for day, stats in landed.items() if done.get(day) != stats.digest)
+    changed = {day for day, stats in landed.items() if done.get(day) != stats.digest}
+    due = sorted(changed - set(stores.archive.partitions()))
     log.info("%d of %d landed days need curating", len(due), len(landed))
     bytes_per_run = bytes_per_run or _RUN_BYTES_PER_CORE * stores.spark.sparkContext.defaultParallelism
     bytes_until = dict(zip(due, accumulate(landed[day].n_bytes for day in due), strict=True))
@@ -139,6 +143,15 @@ def count_landed_lines(raw: Store, first: date, last: date) -> DataFrame:
     days = days_between(first, last)
     if missing := sorted(set(days) - set(raw.partitions())):
         log.warning("No files landed on %s", ", ".join("-".join(day) for day in missing))
+
+    def has_files(folder: str) -> bool:
+        try:
+            return files.holds_data(raw.spark, folder)
+        except Py4JJavaError as error:
+            log.warning("Skipping %s, which cannot be listed: %s", folder, error.java_exception)
+            return False
+
+    folders = list(filter(has_files, raw.folders(days)))
     # Spark logs a warning for each file that these options make it skip.
-    lines = raw.read(days, ignoreCorruptFiles="true", ignoreMissingFiles="true")
+    lines = raw.read_folders(folders, ignoreCorruptFiles="true", ignoreMissingFiles="true")
     return events.daily_line_counts(lines, first, last)

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.basics import ColumnOrName, evaluated_once
@@ -40,7 +40,8 @@ def count_matches(store: Store, keys: Lookup, *on: ColumnOrName) -> DataFrame:
     for number, key in enumerate(on):
         if number:
             rows = keys.others(rows, on[number - 1])
-        candidates.append(rows.select(*store.partition_by, _once(key).alias(keys.key)))
+        value = F.col(key) if isinstance(key, str) else evaluated_once(key)
+        candidates.append(rows.select(*store.partition_by, value.alias(keys.key)))
     return keys.count_matching(union_all(candidates), *store.partition_by)
 
 
@@ -50,10 +51,6 @@ def delete_keys(store: Store, keys: Lookup) -> None:
     rewrite_without(store, store.partitions_of(keys.matching(store.read())), keys)
 
 
-def _once(key: ColumnOrName) -> Column:
-    return F.col(key) if isinstance(key, str) else evaluated_once(key)
-
-
 def upsert(
     store: Store,
     changes: DataFrame,

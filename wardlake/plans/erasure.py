@@ -79,6 +79,7 @@ def erase(
     that was completed before is recorded anew only if rows of its subject have come back, or with ``reopen``.
     A partition that cannot be rewritten fails the requests whose subjects it holds, and no others.
     """
+    stores.journal.recover()
     with Scratch(stores.spark) as scratch:
         batch = scratch.table(_with_earlier_attempt(requests, stores.journal, reopen))
         subjects = Lookup(batch.select(SUBJECT).distinct(), SUBJECT)
@@ -171,13 +172,13 @@ def _carry_out(stores: Stores, batch: DataFrame, subjects: Lookup, scratch: Scra
     )
     both_ended_at = max(lake.ended_at, warehouse.ended_at)
     delete = audit.new_step(audit.DELETE_STEP, both_ended_at, rows_deleted=F.col("warehouse_rows"))
-    lake_error, warehouse_error = lake.first_error("lake_days"), warehouse.first_error("warehouse_days")
-    steps = [find, F.when(n_partitions > 0, rewrite), F.when(warehouse_error.isNull(), delete)]
-    return _with_outcome(work, F.coalesce(lake_error, warehouse_error), steps, started_at)
+    steps = [find, F.when(n_partitions > 0, rewrite), F.when(F.isnull("warehouse_error"), delete)]
+    judged = warehouse.with_error(lake.with_error(work, "lake"), "warehouse")
+    return _with_outcome(judged, F.coalesce("lake_error", "warehouse_error"), steps, started_at)
 
 
 def _with_findings(stores: Stores, batch: DataFrame, subjects: Lookup) -> DataFrame:
-    """Add the days on which each store holds the subject, and credit its rows to one of its requests."""
+    """Credit each subject's rows, and the days on which each store holds them, to one of its requests."""
     stores.lake.recover()
     stores.warehouse.recover()
     lake = stores.lake.read(indexing.partitions_to_search(stores, batch.select(SUBJECT).distinct()))
@@ -202,6 +203,8 @@ def _with_findings(stores: Stores, batch: DataFrame, subjects: Lookup) -> DataFr
     # An earlier attempt may have removed part of the rows already, so its findings count as well.
     all_partitions = F.sort_array(F.array_union("partitions", "lake_days"))
     findings = {
+        "lake_days": F.when(finds, F.col("lake_days")),
+        "warehouse_days": F.when(finds, F.col("warehouse_days")),
         "partitions": F.when(finds, all_partitions).otherwise(F.col("partitions")),
         "lake_rows": F.greatest("lake_rows", F.when(finds, F.col("in_lake"))),
         "warehouse_rows": F.greatest("warehouse_rows", F.when(finds, F.col("in_warehouse"))),
@@ -222,10 +225,13 @@ class _Removal:
         paths = F.transform(days, lambda day: partition_path(day))
         return F.transform(paths, lambda path: F.coalesce(known[path], done_earlier).withField("partition", path))
 
-    def first_error(self, days: str) -> Column:
+    def with_error(self, work: DataFrame, store: str) -> DataFrame:
+        """Add the store's error to all requests whose subject lies in a partition that could not be rewritten."""
+        days, error = f"{store}_days", f"{store}_error"
         if not any("error" in detail for detail in self.by_partition.values()):
-            return F.lit(None).cast("string")
-        return F.get(F.array_compact(self.details(days)["error"]), 0)
+            return work.withColumn(error, F.lit(None).cast("string"))
+        first_error = F.get(F.array_compact(self.details(days)["error"]), 0)
+        return salted_join(work, work.where(F.isnotnull(days)).select(SUBJECT, first_error.alias(error)), SUBJECT)
 
 
 def _remove(store: Store, days: DataFrame, subjects: Lookup, count_files: bool) -> _Removal:
@@ -252,7 +258,7 @@ def _rewrite(store: Store, partitions: list[Partition], subjects: Lookup, count_
 
 
 def _path(partition: Partition) -> str:
-    return "/".join(f"{name}={'null' if value is None else value}" for name, value in zip(DAY, partition, strict=True))
+    return "/".join(f"{name}={value or ''}" for name, value in zip(DAY, partition, strict=True))
 
 
 def _describe(error: Exception) -> str:

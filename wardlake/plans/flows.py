@@ -57,9 +57,11 @@ def verify_days(runs: DataFrame, lake: DataFrame, warehouse: DataFrame, subjects
     )
 
 
-def land_declared_events(raw: Store, manifests: DataFrame, run_name: str = "default") -> None:
-    """Add the events of load-test manifests to the landing zone, once per ``run_name``."""
-    raw.append_once(load_tests.declared_events(manifests), Batch(f"load_test_{run_name}", 0), arrange=as_given)
+def land_declared_events(raw: Store, manifests: DataFrame) -> None:
+    """Add the events of load-test manifests to the landing zone, unless the same manifests were landed before."""
+    declared = F.xxhash64("scenario_id", "total_records", "total_partitions", "patients")
+    (digest,) = manifests.agg(F.hex(F.bit_xor(declared))).first()
+    raw.append_once(load_tests.declared_events(manifests), Batch(f"load_test_{digest}", 0), arrange=as_given)
 
 
 def run_load_test(stores: Stores, manifests: DataFrame, salt: str) -> DataFrame:

@@ -81,14 +81,13 @@ def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """
     store.recover()
     before = after = store.file_stats()
-    while True:
-        wanted = {partition: max(1, math.ceil(found.n_bytes / target_bytes)) for partition, found in after.items()}
-        due = {partition: n_files for partition, n_files in wanted.items() if n_files < after[partition].n_files}
-        if not due:
-            break
+    due = _fewer_files_wanted(before, target_bytes)
+    while due:
         store = store.with_stored_columns(due)
         store.rewrite(due, store.read(due), arrange=partial(_deal_to_files, store, due))
-        after = after | dict.fromkeys(due, FileStats()) | store.file_stats(due)
+        merged = dict.fromkeys(due, FileStats()) | store.file_stats(due)
+        improved = {partition: stats for partition, stats in merged.items() if stats.n_files < after[partition].n_files}
+        after, due = after | merged, _fewer_files_wanted(improved, target_bytes)
     shape = record(**dict.fromkeys(store.partition_by, TEXT), files_before=LONG, files_after=LONG)
     return literal_rows(store.spark, [(*p, before[p].n_files, after[p].n_files) for p in before], shape)
 
@@ -99,6 +98,11 @@ def compaction_report(lake: Store, file_counts: DataFrame) -> DataFrame:
     return held.join(file_counts, list(DAY))
 
 
+def _fewer_files_wanted(stats: Mapping[Partition, FileStats], target_bytes: int) -> dict[Partition, int]:
+    wanted = {partition: max(1, math.ceil(found.n_bytes / target_bytes)) for partition, found in stats.items()}
+    return {partition: n_files for partition, n_files in wanted.items() if n_files < stats[partition].n_files}
+
+
 def _deal_to_files(store: Store, files_wanted: Mapping[Partition, int], rows: DataFrame) -> DataFrame:
     """Deal each partition's rows evenly to as many tasks as it shall have files."""
     ends = dict(zip(files_wanted, accumulate(files_wanted.values()), strict=True))

@@ -33,6 +33,13 @@ def load_days(
     )
 
 
+def load_table(stores: Stores, lake_rows: DataFrame, loaded_at: datetime, table: str) -> DataFrame:
+    """Like ``load_days``, for a warehouse that SQL users know as a catalog table. That is created if absent."""
+    load_days(stores, lake_rows, loaded_at)
+    catalog.register(stores.warehouse, table)
+    return stores.spark.table(table).select(*stores.warehouse.schema.names)
+
+
 def merge_readings(warehouse: Store, lake_rows: DataFrame, loaded_at: datetime) -> None:
     """Upsert by record id. Of the rows that fit, each record's last delivery replaces whatever is stored for it."""
     latest = curation.latest_deliveries(curation.warehouse_rows(lake_rows, loaded_at))

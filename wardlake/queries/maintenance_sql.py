@@ -11,6 +11,9 @@ def _current_objects(prefix_pattern: str) -> str:
     FROM stored_objects WHERE is_latest AND regexp_matches(object_key, '^{prefix_pattern}')"""
 
 
+_STAGED_FILES = _current_objects(r"temp-erasure/temp_erasure_(\d{4})_(\d\d)_(\d\d)_\d+/")
+_LANDED_FILES = _current_objects(r"raw/year=(\d{4})/month=(\d\d)/day=(\d\d)/")
+
 EXPIRED_DAYS = f"""
 SELECT {DAY}, count(*) AS rows_before, {_IS_OLD} AS expired, if(expired, 0, rows_before) AS rows_after
 FROM quarantined_vitals GROUP BY {DAY}
@@ -43,7 +46,7 @@ INTERRUPTED_SWAPS = f"""
 WITH staged AS (
     SELECT split_part(object_key, '/', 2) AS staging_folder, {DAY}, count(*) AS staged_files,
         sum(size_bytes)::BIGINT AS staged_bytes
-    FROM ({_current_objects(r"temp-erasure/temp_erasure_(\d{4})_(\d\d)_(\d\d)_\d+/")}) GROUP BY ALL
+    FROM ({_STAGED_FILES}) GROUP BY ALL
 )
 SELECT *, if(live_files = 0, 'partition_empty', 'leftover') AS state
 FROM (
@@ -70,7 +73,7 @@ CURATION_BATCHES = f"""
 WITH RECURSIVE files AS (
     SELECT {DAY}, size_bytes, last_modified,
         row_number() OVER (PARTITION BY {DAY} ORDER BY last_modified, object_key, version_id) AS n
-    FROM ({_current_objects(r"raw/year=(\d{4})/month=(\d\d)/day=(\d\d)/")})
+    FROM ({_LANDED_FILES})
 ), filled AS (
     SELECT {DAY}, n, last_modified, 1 AS batch_no, size_bytes AS so_far FROM files WHERE n = 1
     UNION ALL

@@ -10,7 +10,6 @@ from wardlake.plans import warehouse
 from wardlake.queries.defaults import NOW, SALT
 from wardlake.queries.rehearsal import Rehearsal
 from wardlake.schemas import DAY, SUBJECT
-from wardlake.sources import catalog
 from wardlake.sources.snapshot import read_table
 
 
@@ -21,10 +20,8 @@ def _curated_events(spark: SparkSession, snapshot: str, salt: str, now: datetime
 def warehouse_replace_days(spark: SparkSession, snapshot: str, *, salt: str = SALT, now: datetime = NOW) -> DataFrame:
     """Replace the warehouse days for which valid events arrived, and return the warehouse table."""
     run = Rehearsal(spark, snapshot, "warehouse")
-    table = run.table_name("patient_vitals")
-    warehouse.load_days(run.stores, _curated_events(spark, snapshot, salt, now), now)
-    catalog.register(run.stores.warehouse, table)
-    return spark.table(table).select(*run.stores.warehouse.schema.names)
+    curated = _curated_events(spark, snapshot, salt, now)
+    return warehouse.load_table(run.stores, curated, now, run.table_name("patient_vitals"))
 
 
 def warehouse_rejects(spark: SparkSession, snapshot: str, *, salt: str = SALT, now: datetime = NOW) -> DataFrame:

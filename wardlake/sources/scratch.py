@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 def remove_if_own(spark: SparkSession, path: str) -> bool:
     """Remove a scratch folder that this process has made, or something inside one, and tell whether it was such.
 
-    This is the library's only delete call, so no mistaken argument or setting can make it remove anything else.
+    Jobs have no other way to delete, so no mistaken argument or setting can make them remove anything else.
     """
     levels = path.split("/")
     for depth, name in enumerate(levels, start=1):

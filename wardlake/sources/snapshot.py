@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from wardlake import schemas
 from wardlake.sources import files
 from wardlake.sources.layout import Stores
+from wardlake.sources.store import Store
 
 TABLES = {
     "vital_events": schemas.DELIVERED_EVENT,
@@ -36,14 +37,19 @@ STORE_OF = {
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
+def _live_store(spark: SparkSession, folder: str, name: str) -> Store | None:
+    """The store that stands in for a table if the folder is the root of a deployment."""
+    if name not in STORE_OF or files.exists(spark, f"{folder}/{name}.parquet"):
+        return None
+    store = getattr(Stores.under(spark, folder), STORE_OF[name])
+    return store if store.exists() else None
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table in its declared schema."""
-    path = f"{folder}/{name}.parquet"
-    if name in STORE_OF and not files.exists(spark, path):
-        store = getattr(Stores.under(spark, folder), STORE_OF[name])
-        if store.exists():
-            return store.read().select(*TABLES[name].names)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    if store := _live_store(spark, folder, name):
+        return store.read().select(*TABLES[name].names)
+    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
@@ -59,5 +65,6 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def table_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """A table with the columns that its files really have, or None if it is missing."""
-    path = f"{folder}/{name}.parquet"
+    store = _live_store(spark, folder, name)
+    path = store.path if store and store.partitions() else f"{folder}/{name}.parquet"
     return spark.read.option("mergeSchema", "true").parquet(path) if files.exists(spark, path) else None

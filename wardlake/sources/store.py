@@ -127,19 +127,24 @@ class Store:
         listed = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
         return F.array_contains(listed, F.array(*self.partition_by))
 
-    def read(self, partitions: Collection[Partition] | None = None, **options: str) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A store that does not exist yet is empty."""
+        return self._only(partitions, self.read_folders(self._paths(partitions)))
+
+    def read_folders(self, folders: list[str], **options: str) -> DataFrame:
+        """The rows in some of the store's folders. No other folder is even listed."""
         reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format], **options)
-        return self._load(reader, self.schema, partitions)
+        return self._load(reader, self.schema, folders)
 
     def file_stats(self, partitions: Collection[Partition] | None = None) -> dict[Partition, FileStats]:
         """Describe the data files of each partition. No file is opened."""
         if partitions is not None and not partitions:
             return {}
         schema = record(_FILE_LISTING, **dict.fromkeys(self.partition_by, TEXT))
-        listing = self._load(self.spark.read.format("binaryFile"), schema, partitions)
+        listing = self._load(self.spark.read.format("binaryFile"), schema, self._paths(partitions))
         stats = F.struct(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-        return {row[:-1]: FileStats(*row[-1]) for row in listing.groupBy(*self.partition_by).agg(stats).collect()}
+        per_partition = self._only(partitions, listing).groupBy(*self.partition_by).agg(stats)
+        return {row[:-1]: FileStats(*row[-1]) for row in per_partition.collect()}
 
     def _folders(self) -> dict[Partition, str]:
         folders = files.matching(self.spark, self.path, self._folder_pattern())
@@ -160,11 +165,12 @@ class Store:
         # Listing a store from its root is quicker than naming most of its folders one by one.
         return [self.path] if 2 * len(wanted) > len(folders) else wanted
 
-    def _load(self, reader: DataFrameReader, schema: StructType, partitions: Collection[Partition] | None) -> DataFrame:
-        paths = self._paths(partitions)
+    def _load(self, reader: DataFrameReader, schema: StructType, paths: list[str]) -> DataFrame:
         if not paths:
             return literal_rows(self.spark, [], schema)
-        rows = reader.schema(schema).option("basePath", self.path).load(paths).select(*schema.names)
+        return reader.schema(schema).option("basePath", self.path).load(paths).select(*schema.names)
+
+    def _only(self, partitions: Collection[Partition] | None, rows: DataFrame) -> DataFrame:
         return rows if partitions is None else rows.where(self.is_in(partitions))
 
     # Writing rows that come from elsewhere. After a stop, the caller simply writes them again.
