@@ -10,15 +10,18 @@ from wardlake.parallel import run_together
 from wardlake.sources import catalog
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import Scratch
-from wardlake.sources.snapshot import STORE_OF, read_table
+from wardlake.sources.snapshot import STORE_OF, read_table, table_bytes
 
 _TABLE_OF = {store: table for table, store in STORE_OF.items()} | {"raw": "raw_lines"}
 _ADD_PARTITION = {"raw": with_arrival_day, "requests": with_filed_month}
+_SMALL_TABLE_BYTES = 4 * 1024 * 1024
 
 
 def _restore(stores: Stores, snapshot: str, name: str) -> None:
-    rows = read_table(stores.spark, snapshot, _TABLE_OF[name])
-    getattr(stores, name).append(_ADD_PARTITION[name](rows) if name in _ADD_PARTITION else rows)
+    store, table = getattr(stores, name), _TABLE_OF[name]
+    rows = read_table(stores.spark, snapshot, table)
+    arrange = store.across_cores if table_bytes(stores.spark, snapshot, table) < _SMALL_TABLE_BYTES else store.clustered
+    store.append(_ADD_PARTITION[name](rows) if name in _ADD_PARTITION else rows, arrange)
 
 
 class Rehearsal:

@@ -31,6 +31,11 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     return bool(system.globStatus(visible))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, origin = resolve(spark, source)
     _, parent = resolve(spark, posixpath.dirname(target))

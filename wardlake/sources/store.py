@@ -179,13 +179,18 @@ class Store:
         """Bring each partition's rows together. Spark splits large partitions and merges small ones by size."""
         return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
 
-    def append(self, rows: DataFrame) -> None:
+    def across_cores(self, rows: DataFrame) -> DataFrame:
+        """The arrangement for rows known to be few, whose cost lies in creating the files of many partitions."""
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+
+    def append(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         """Add rows. Spark's own append is avoided, as it would also commit what a killed job had left behind."""
+        writer = self._writer((arrange or self.clustered)(rows))
         if self.exists():
             self.recover()
-            self._append_staged(self._writer(self.clustered(rows)), None)
+            self._append_staged(writer, None)
         else:
-            self._writer(self.clustered(rows)).save(self.path)
+            writer.save(self.path)
 
     def overwrite(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave the files of all others alone.
