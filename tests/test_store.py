@@ -50,6 +50,7 @@ def test_lines_come_back_byte_for_byte(stores):
 
 
 def test_odd_partition_values_are_only_ever_values(stores):
+    # The value with quotes is made up for this test.
     odd = [("2025", "05", value) for value in ("1", "01", "a/b", "*", "x' OR '1'='1", None)]
     fill(stores.lake, [reading(str(day), "ann", 1) | {"day": day} for _, _, day in odd])
     assert set(stores.lake.partitions()) == set(odd)

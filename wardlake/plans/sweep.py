@@ -20,6 +20,7 @@ from wardlake.sources.store import Store
 log = logging.getLogger(__name__)
 
 COLD_STORES = ("archive", "quarantine", "rejects", "raw", "errors")
+ALL_STORES = ("lake", "warehouse", *COLD_STORES)
 
 
 def subject_keys(store: Store, salt: str | None) -> list[ColumnOrName]:
@@ -71,5 +72,12 @@ def verify(stores: Stores, subjects: DataFrame, salt: str) -> DataFrame:
             F.lit(len(leftovers)).alias("staged_copies"),
         )
 
-    checked = union_all(check(name) for name in ("lake", "warehouse", *COLD_STORES))
+    checked = union_all(check(name) for name in ALL_STORES)
     return checked.withColumn("clean", F.expr("residual_rows = 0 AND staged_copies = 0"))
+
+
+def erase_everywhere(stores: Stores, subjects: DataFrame, salt: str) -> DataFrame:
+    """Remove distinct subjects from every store of personal data, and return per store what went and what is left."""
+    deleted = sweep(stores, subjects, salt, ALL_STORES)
+    totals = (or_zero(F.sum(name)).alias(name) for name in ("rows_deleted", "residual_rows"))
+    return union_all([deleted, verify(stores, subjects, salt)]).groupBy("store").agg(*totals)

@@ -6,15 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.basics import is_blank
+from wardlake.functions.basics import is_blank, non_empty
 from wardlake.operators import audit
 from wardlake.operators.joins import labelled
 from wardlake.operators.quality import partition_profile
-from wardlake.operators.requests import accepted_subjects
+from wardlake.operators.requests import accepted_subjects, approved_by_update, blocked_subjects
 from wardlake.plans import erasure, flows, sweep
 from wardlake.queries.defaults import REQUESTS_AS_OF, SALT
 from wardlake.queries.rehearsal import Rehearsal
 from wardlake.schemas import DAY, LONG, SUBJECT
+from wardlake.sources.scratch import materialize
 from wardlake.sources.snapshot import read_table, stream_table
 from wardlake.streaming.erasure import start_erasure, start_guarded_curation
 
@@ -48,6 +49,20 @@ def erasure_retry_unfinished(spark: SparkSession, snapshot: str, *, now: datetim
     return erasure.retry_unfinished(stores, now).select("request_id", "previous_status", *_OUTCOME)
 
 
+def erase_missed_approvals(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Carry out the requests that were approved by an update, which never start an erasure by themselves."""
+    stores = Rehearsal(spark, snapshot, "lake", "warehouse").stores
+    missed = approved_by_update(read_table(spark, snapshot, "request_changes")).where(non_empty(SUBJECT))
+    return erasure.erase(stores, missed).select("request_id", SUBJECT, *_OUTCOME)
+
+
+def erase_from_all_stores(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> DataFrame:
+    """Remove every subject who was or is to be erased from all stores at once, and prove that none is left."""
+    stores = Rehearsal(spark, snapshot, "lake", "warehouse", "quarantine", "raw").stores
+    requests, changes = (read_table(spark, snapshot, name) for name in ("erasure_requests", "request_changes"))
+    return sweep.erase_everywhere(stores, materialize(blocked_subjects(requests, changes)), salt)
+
+
 def stream_erasure(spark: SparkSession, snapshot: str) -> DataFrame:
     """Erase subjects as their requests arrive, and count what each store still holds per day."""
     run = Rehearsal(spark, snapshot, "lake", "warehouse")

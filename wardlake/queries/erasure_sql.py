@@ -35,6 +35,32 @@ FROM (
 ) r
 """
 
+MISSED_APPROVAL_OUTCOMES = f"""
+WITH {CHANGES}, last_changes AS (
+    SELECT *, max(sequence_number) OVER (PARTITION BY request_id) AS precedence FROM changes
+    WHERE request_id <> '' QUALIFY sequence_number = precedence
+)
+SELECT request_id, patient_id_hash, {_OUTCOME}
+FROM last_changes r ANTI JOIN accepted USING (request_id)
+WHERE eventname = 'MODIFY' AND new_status = 'APPROVED' AND patient_id_hash <> ''
+"""
+
+DELETIONS_PER_STORE = f"""
+WITH {LINES}, {CHANGES}, blocked AS (
+    SELECT patient_id_hash FROM accepted UNION SELECT patient_id_hash FROM erasure_requests WHERE status = 'COMPLETED'
+), held AS (
+    SELECT 'lake' AS store, patient_id_hash AS stored_hash, NULL AS patient_id FROM curated_vitals
+    UNION ALL SELECT 'warehouse', patient_id_hash, NULL FROM patient_vitals
+    UNION ALL SELECT 'quarantine', patient_id_hash, patient_id FROM quarantined_vitals
+    UNION ALL SELECT 'raw', NULL, j->>'patient_id' FROM lines
+    UNION ALL SELECT unnest(['lake', 'warehouse', 'archive', 'quarantine', 'rejects', 'raw', 'errors']), NULL, NULL
+)
+SELECT store,
+    count(*) FILTER (stored_hash IN (FROM blocked) OR {pseudonym("patient_id")} IN (FROM blocked)) AS rows_deleted,
+    0::BIGINT AS residual_rows
+FROM held GROUP BY store
+"""
+
 REMAINING_PER_DAY = f"""
 WITH {CHANGES}
 SELECT store, {DAY}, count(*) AS n_rows, count(DISTINCT patient_id_hash) AS n_subjects

@@ -5,12 +5,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.operators import costs, events, forecasts, load_tests
+from wardlake.operators import costs, forecasts, load_tests
 from wardlake.plans import flows
 from wardlake.plans.erasure import DEFAULT_ENVIRONMENT
 from wardlake.queries.defaults import NOW, SALT
 from wardlake.queries.rehearsal import Rehearsal
-from wardlake.schemas import RESULT_DOCUMENT
+from wardlake.schemas import EVENT, RESULT_DOCUMENT
 from wardlake.sources import documents
 from wardlake.sources.scratch import materialize
 from wardlake.sources.snapshot import read_table
@@ -22,7 +22,7 @@ def scenario_generate(spark: SparkSession, snapshot: str) -> DataFrame:
     """Land the events that the manifests declare, and count them back per scenario, patient and day."""
     raw = Rehearsal(spark, snapshot).stores.raw
     flows.land_declared_events(raw, read_table(spark, snapshot, "scenario_manifests"))
-    return load_tests.generated_summary(events.decoded_events(events.parse_lines(raw.read())))
+    return load_tests.generated_summary(spark.read.json(raw.path, EVENT, mode="FAILFAST"))
 
 
 def load_test_run(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> DataFrame:
