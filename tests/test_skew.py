@@ -99,7 +99,9 @@ def test_linked_groups_follow_long_chains_and_count_crowds_exactly(spark):
     assert bag(found) == Counter(groups_by_search(filings))
 
 
-def test_batches_are_the_same_however_a_day_is_cut_into_chunks(spark):
+@pytest.mark.parametrize("batches_per_chunk", [100, 2], ids=["by count", "by count and size"])
+def test_batches_are_the_same_however_a_day_is_cut_into_chunks(spark, monkeypatch, batches_per_chunk):
+    monkeypatch.setattr(objects, "_BATCHES_PER_CHUNK", batches_per_chunk)
     draw = random.Random(5)
     sizes = {1: [draw.choice([0, 1, 30, 60, 100, 250]) for _ in range(50)], 2: [15] * 50, 3: [1] * 30, 4: [100, 0]}
     listing, expected = [], set()

@@ -10,13 +10,14 @@ from wardlake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, iso_tim
 from wardlake.operators import audit
 from wardlake.operators.joins import union_all
 from wardlake.operators.requests import completed
-from wardlake.operators.running import with_position, with_running_totals
+from wardlake.operators.running import with_running_totals
 from wardlake.schemas import DAY
 from wardlake.sources.scratch import materialize
 
 RETENTION_DAYS = 90
 BATCH_BYTES = 128 * 1024 * 1024
 
+_BATCHES_PER_CHUNK = 2_000
 _DAY_FOLDER = r"year=(\d{4})/month=(\d\d)/day=(\d\d)/"
 _STAGING_FOLDER = r"temp-erasure/temp_erasure_(\d{4})_(\d\d)_(\d\d)_\d+/"
 
@@ -83,16 +84,20 @@ def exposed_versions(objects: DataFrame, requests: DataFrame) -> DataFrame:
     return exposed.select("object_key", "version_id", "size_bytes", "n_requests", "first_erased_at")
 
 
-def curation_batches(objects: DataFrame, batch_bytes: int = BATCH_BYTES, chunk_files: int = 10_000) -> DataFrame:
+def curation_batches(objects: DataFrame, batch_bytes: int = BATCH_BYTES, chunk_files: int = 100_000) -> DataFrame:
     """Group each day's landed files, in order of arrival, into batches that close on reaching ``batch_bytes``.
 
-    Where a batch ends depends on where the one before it ended. A day is therefore cut into chunks of
+    Where a batch ends depends on where the one before it ended. A day is therefore cut into chunks of at most
     ``chunk_files``, which are filled in parallel once each knows how many bytes the chunk before it leaves open.
     """
     landed = _under(objects.where("is_latest"), f"raw/{_DAY_FOLDER}")
+    # Large files take up more of a chunk, which bounds the number of its batches as well.
+    share_of_batch = F.greatest(F.lit(0), F.least(F.col("size_bytes") / batch_bytes, F.lit(1)))
+    room = 1 + F.floor(share_of_batch * (chunk_files // _BATCHES_PER_CHUNK))
+    order = ["last_modified", "object_key", "version_id"]
     chunks = (
-        with_position(landed, DAY, ["last_modified", "object_key", "version_id"])
-        .groupBy(*DAY, F.ceil(F.col("position") / chunk_files).alias("chunk"))
+        with_running_totals(landed, DAY, order, sums={"position": F.lit(1), "room": room})
+        .groupBy(*DAY, F.ceil(F.col("room") / chunk_files).alias("chunk"))
         .agg(
             F.sort_array(F.collect_list(F.struct("position", "size_bytes", "last_modified"))).alias("files"),
             F.avg("size_bytes").alias("mean_bytes"),
@@ -128,8 +133,8 @@ def _with_open_bytes(chunks: DataFrame, batch_bytes: int) -> DataFrame:
     """Add ``open_bytes``, the size of the batch that is still open when each chunk begins.
 
     Each chunk starts from a guess and passes on what it leaves open, until nothing changes. After n passes the
-    first n + 1 chunks of every day are right. Usually all are after two or three: the guess is right for files
-    of equal size, and with mixed sizes a wrong start soon closes a batch on the same file as the right one.
+    first n + 1 chunks of every day are right. Often all are much sooner: the guess is right for files of equal
+    size, and the more the sizes vary, the sooner a wrong start closes a batch on the same file as the right one.
     """
     left_open = F.aggregate("files.size_bytes", "open_bytes", lambda held, size: _still_open(held, size, batch_bytes))
     typical = F.greatest(F.floor("mean_bytes"), F.lit(1))
