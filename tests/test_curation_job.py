@@ -83,6 +83,13 @@ def test_a_backfill_resumes_with_the_days_that_are_unfinished_or_changed(stores)
     assert data_files(stores.lake, 1) == finished
 
 
+def test_small_files_of_several_days_are_curated_into_one_file_a_day(stores):
+    for number in range(3):
+        fill(stores.raw, [landed(day, event(f"{day}/{number}", "ann")) for day in (1, 2)])
+    curation.backfill(stores, date.min, date.max, SALT)
+    assert [len(data_files(store)) for store in (stores.raw, stores.lake, stores.warehouse)] == [6, 2, 2]
+
+
 def test_line_counts_read_only_their_range_and_go_on_past_missing_and_unreadable_days(stores, caplog):
     fill(stores.raw, [landed(1, "x"), landed(1, "\t"), landed(8, "x")])
     # A file that is not the archive that its name claims, made up for this test.

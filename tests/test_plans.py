@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tests.builders import fill, frame, partition, reading
 from wardlake.operators.joins import Lookup
 from wardlake.operators.requests import accepted_subjects
-from wardlake.queries import audit, curation, ingestion, quality, subjects, warehouse
+from wardlake.queries import audit, curation, ingestion, monitoring, quality, subjects, warehouse
 from wardlake.sources.snapshot import read_table
 
 
@@ -54,6 +54,10 @@ def test_scans_read_only_the_nested_fields_that_they_need(plan_of):
     assert "audit_log" not in text
 
 
+def test_alarms_read_only_the_metrics_that_they_watch(plan_of):
+    assert "In(name, [Duration,ErasureFailures,Errors])" in plan_of(monitoring.metric_alarms)
+
+
 def test_a_few_subjects_and_the_chosen_days_reach_the_file_scan(stores, plan):
     fill(stores.lake, [reading("r", "ann", day) for day in (1, 2, 3)])
     few = Lookup(frame(stores.spark, "patient_id_hash string", [("ann",)]), "patient_id_hash")

@@ -139,7 +139,8 @@ def breaches(statistics: DataFrame, alarms: Sequence[Alarm] = ALL_ALARMS) -> Dat
         finding = F.struct(F.lit(alarm.name).alias("alarm"), F.col(alarm.statistic).alias("observed"))
         return F.when(alarm.is_breached(), finding)
 
-    breached = statistics.select("*", F.inline(F.array_compact(F.array(*map(verdict, alarms)))))
+    watched = statistics.where(F.col("name").isin([alarm.metric for alarm in alarms]))
+    breached = watched.select("*", F.inline(F.array_compact(F.array(*map(verdict, alarms)))))
     return breached.select("environment", "alarm", "window_start", "observed", "n_points")
 
 

@@ -19,12 +19,13 @@ from wardlake.schemas import DAY, DAY_PARTITION, EVENT, LONG, SUBJECT, record
 from wardlake.sources import files
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import cached
-from wardlake.sources.store import FileStats, Partition, Store, literal_rows
+from wardlake.sources.store import FileStats, Partition, Store, as_given, literal_rows
 
 log = logging.getLogger(__name__)
 
 # A run keeps its parsed lines on the executors, so its default size follows that of the cluster.
 _RUN_BYTES_PER_CORE = 1024 * 1024 * 1024
+_LARGE_FILE_BYTES = 32 * 1024 * 1024
 
 
 def curate_day(
@@ -92,9 +93,11 @@ def _curate(
         F.when(F.col("event").isNull(), F.col("line")).alias("line"),
         *(f"event.{name}" for name in EVENT.names),
     )
-    lines = events.to_readings(parsed, salt)
+    lines, grouped_by_day = events.to_readings(parsed, salt), _is_read_in_long_runs(landed)
     if blocked is not None:
-        lines = Lookup(blocked, SUBJECT).others(lines)
+        subjects = Lookup(blocked, SUBJECT)
+        lines, grouped_by_day = subjects.others(lines), grouped_by_day and subjects.is_broadcast
+    arrange = as_given if grouped_by_day else None
 
     # Five stores and the summary are fed from one pass of parsing and hashing.
     with cached(lines):
@@ -107,8 +110,8 @@ def _curate(
         error_folders = [(kind, *day) for kind, day in product(events.ERROR_TYPES, landed)]
         run_together(
             stores.spark,
-            lambda: edits.replace_partitions(stores.lake, valid_days, valid),
-            lambda: warehouse.load_days(stores, valid, processed_at, valid_days),
+            lambda: edits.replace_partitions(stores.lake, valid_days, valid, arrange),
+            lambda: warehouse.load_days(stores, valid, processed_at, valid_days, arrange),
             lambda: edits.replace_partitions(stores.quarantine, landed, invalid),
             lambda: edits.add_missing_rows(stores.errors, error_folders, malformed),
         )
@@ -123,6 +126,12 @@ def _curate(
         _note_runs(stores.curation_runs, counts, landed, processed_at)
 
 
+def _is_read_in_long_runs(landed: dict[Partition, FileStats]) -> bool:
+    """Whether tasks can write their rows without a shuffle. Small files of many days would give as many again."""
+    n_files, n_bytes = sum(day.n_files for day in landed.values()), sum(day.n_bytes for day in landed.values())
+    return len(landed) == 1 or n_files <= len(landed) + n_bytes // _LARGE_FILE_BYTES
+
+
 def _note_runs(runs: Store, counts: DataFrame, landed: dict[Partition, FileStats], processed_at: datetime) -> None:
     inputs = record(DAY_PARTITION, files_digest=LONG)
     summaries = (
@@ -135,7 +144,7 @@ def _note_runs(runs: Store, counts: DataFrame, landed: dict[Partition, FileStats
     noted = literal_rows(runs.spark, per_day, summaries.schema)
     runs.overwrite(noted.withColumn("processed_at", time_literal(processed_at)))
     for summary in per_day:
-        log.info("Curated %s", summary.asDict())
+        log.info("Curated %s", {name: value for name, value in summary.asDict().items() if name != "files_digest"})
 
 
 def count_landed_lines(raw: Store, first: date, last: date) -> DataFrame:

@@ -92,7 +92,9 @@ def insert_missing(store: Store, rows: DataFrame, key: Sequence[str]) -> None:
     store.append(rows)
 
 
-def add_missing_rows(store: Store, partitions: Collection[Partition], rows: DataFrame) -> None:
+def add_missing_rows(
+    store: Store, partitions: Collection[Partition], rows: DataFrame, arrange: Arrangement | None = None
+) -> None:
     """Append rows that have no key, as far as their ``partitions`` do not hold that many copies already.
 
     This never removes a stored row, and it completes an append that was interrupted.
@@ -100,5 +102,6 @@ def add_missing_rows(store: Store, partitions: Collection[Partition], rows: Data
     store.recover()
     rows = rows.select(*store.schema.names)
     if set(partitions) & set(store.partitions()):
-        rows = rows.exceptAll(store.read(partitions))
-    store.append(rows)
+        store.append(rows.exceptAll(store.read(partitions)))
+    else:
+        store.append(rows, arrange)

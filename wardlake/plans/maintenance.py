@@ -19,7 +19,7 @@ from wardlake.operators.quality import partition_profile
 from wardlake.plans import edits
 from wardlake.schemas import BOOLEAN, DAY, INT, LONG, SUBJECT, TEXT, record
 from wardlake.sources.scratch import Scratch, materialize
-from wardlake.sources.store import FileStats, Partition, Store, literal_rows
+from wardlake.sources.store import FileStats, Partition, Store, as_given, literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def move_to_archive(lake: Store, archive: Store, as_of: date, hot_days: int = RE
     if old:
         lake = lake.with_stored_columns(old)
         all_columns = {field.name: field.dataType for field in lake.schema}
-        edits.add_missing_rows(archive.with_columns(**all_columns), old, lake.read(old))
+        edits.add_missing_rows(archive.with_columns(**all_columns), old, lake.read(old), as_given)
         lake.drop(old)
     log.info("Archived %d partitions of %s", len(old), lake.path)
     return old

@@ -13,22 +13,27 @@ from wardlake.plans import edits
 from wardlake.schemas import SUBJECT, TEXT, WAREHOUSE, record
 from wardlake.sources import catalog
 from wardlake.sources.layout import Stores
-from wardlake.sources.store import Partition, Store
+from wardlake.sources.store import Arrangement, Partition, Store
 
 log = logging.getLogger(__name__)
 
 
 def load_days(
-    stores: Stores, lake_rows: DataFrame, loaded_at: datetime, days: Collection[Partition] | None = None
+    stores: Stores,
+    lake_rows: DataFrame,
+    loaded_at: datetime,
+    days: Collection[Partition] | None = None,
+    arrange: Arrangement | None = None,
 ) -> None:
     """Replace each day that has lake rows by those that fit, and set the others aside with their reason.
 
-    Pass ``days`` if the days of the rows are known already.
+    Pass ``days`` if the days of the rows are known already. ``arrange`` is as for ``Store.overwrite``.
     """
     days = stores.lake.partitions_of(lake_rows) if days is None else days
+    fitting = curation.warehouse_rows(lake_rows, loaded_at)
     run_together(
         stores.spark,
-        lambda: edits.replace_partitions(stores.warehouse, days, curation.warehouse_rows(lake_rows, loaded_at)),
+        lambda: edits.replace_partitions(stores.warehouse, days, fitting, arrange),
         lambda: edits.replace_partitions(stores.rejects, days, curation.rejected_rows(lake_rows)),
     )
 
