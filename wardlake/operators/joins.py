@@ -1,13 +1,14 @@
 """Many-to-one joins that stay balanced when one key owns a large share of the rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.basics import ColumnOrName, as_column, or_zero
 from wardlake.schemas import TEXT
+from wardlake.sources.scratch import Scratch
 
 BROADCAST_LIMIT_SETTING = "spark.wardlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
@@ -16,6 +17,8 @@ _SALTS = 8
 _HOT_KEY_SHARE = 0.002
 _HOT_KEY_SALTS = 512
 _MAX_PUSHED_KEYS = 32
+_MAX_SPLIT_GROUPS = 10_000
+_ROWS_PER_SALT = 256
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -41,6 +44,21 @@ def salted_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Inner-join rows to a written table that has one row per key, with the number of its rows in ``size``.
+
+    The table is taken to grow with the rows, so it is always shuffled. The largest groups are salted in
+    proportion to their size. Only their bounded list is broadcast, and no other group is larger than any of them.
+    """
+    largest = groups.where(F.col(size) > _ROWS_PER_SALT).orderBy(F.desc(size), key).limit(_MAX_SPLIT_GROUPS)
+    wanted = F.least(F.ceil(F.col(size) / _ROWS_PER_SALT), F.lit(_MAX_SPLIT_GROUPS))
+    split = F.broadcast(largest.select(key, wanted.alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1)).cast("int")
+    spread = rows.join(split, key, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = groups.join(split, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("_salts").join(copies.drop("_salts").hint("shuffle_hash"), [key, "_salt"]).drop("_salt")
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return -1 if turned_off else int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -50,29 +68,42 @@ class Lookup:
     """A table with one row per key, to be joined to something as large as a whole store.
 
     The table is measured once. Within the broadcast limit, the large side is not shuffled at all. Beyond it,
-    the join shuffles, and the keys that are frequent on the large side are salted.
+    the join shuffles, and the keys that are frequent on the large side are salted. Finding those takes a pass
+    over that side, which ``hot_keys=False`` saves where the key is a row's own id.
+
+    With a ``scratch`` folder, the table is computed only once: it is written there and measured on the way.
     """
 
-    def __init__(self, table: DataFrame, key: str):
-        self.key = key
-        self._table = table.withColumnRenamed(key, "_key")
-        size = or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))
-        self.n_keys, n_bytes = table.agg(F.count("*"), size).first()
-        self.is_broadcast = n_bytes <= _broadcast_limit(table.sparkSession)
+    def __init__(self, table: DataFrame, key: str, scratch: Scratch | None = None, hot_keys: bool = True):
+        size = or_zero(F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+        measures = F.count("*").alias("n_keys"), size.alias("n_bytes")
+        if scratch:
+            seen = Observation()
+            table = scratch.table(table.observe(seen, *measures))
+            measured = seen.get
+        else:
+            measured = table.agg(*measures).first()
+        self.table, self.key, self.n_keys = table, key, measured["n_keys"]
+        self.is_broadcast = measured["n_bytes"] <= _broadcast_limit(table.sparkSession)
+        self._table, self._hot_keys = table.withColumnRenamed(key, "_key"), hot_keys
 
     def join(self, rows: DataFrame, how: str, on: ColumnOrName | None = None) -> DataFrame:
         """Join on ``on``, by default the column named like the key. The table's key is not added to the rows."""
         keyed = rows.withColumn("_key", as_column(self.key if on is None else on))
-        joined = keyed.join(F.broadcast(self._table), "_key", how) if self.is_broadcast else self._salted(keyed, how)
-        return joined.drop("_key")
+        if self.is_broadcast:
+            return keyed.join(F.broadcast(self._table), "_key", how).drop("_key")
+        return (self._salted(keyed, how) if self._hot_keys else keyed.join(self._table, "_key", how)).drop("_key")
 
     def matching(self, rows: DataFrame, on: ColumnOrName | None = None) -> DataFrame:
         """The rows whose key is in the table. A handful of keys becomes a filter that reaches the file scan."""
         if self.is_broadcast and self.n_keys <= _MAX_PUSHED_KEYS and self._table.schema["_key"].dataType == TEXT:
-            keys = [key for (key,) in self._table.select("_key").collect()]
-            return rows.where(as_column(self.key if on is None else on).isin(keys))
+            return rows.where(as_column(self.key if on is None else on).isin(self._few_keys))
         return self.join(rows, "left_semi", on)
 
+    @cached_property
+    def _few_keys(self) -> list[str]:
+        return [key for (key,) in self._table.select("_key").collect()]
+
     def others(self, rows: DataFrame, on: ColumnOrName | None = None) -> DataFrame:
         """The rows whose key is null or not in the table."""
         return self.join(rows, "left_anti", on) if self.n_keys else rows

@@ -1,6 +1,7 @@
 """The few file-system calls that DataFrame readers and writers do not offer, on any Hadoop file system."""
 
 import posixpath
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -44,23 +45,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    system, location = resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small bookkeeping file."""
-    system, location = resolve(spark, path)
-    stream = system.create(location)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_bytes(spark, path, text.encode())
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small bookkeeping file, or None if there is none."""
-    system, location = resolve(spark, path)
-    if not system.exists(location):
-        return None
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    return read_bytes(spark, path).decode() if exists(spark, path) else None

@@ -61,10 +61,10 @@ class Scratch:
         scratch._system.deleteOnExit(scratch._location)
         return scratch
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute the rows once and read them back. This cuts their lineage and tells the planner their size."""
         path = f"{self.path}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:
@@ -77,9 +77,9 @@ class Scratch:
         self.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """The rows as a written table that lasts until the application ends."""
-    return Scratch.for_session(rows.sparkSession).table(rows)
+    return Scratch.for_session(rows.sparkSession).table(rows, compression)
 
 
 @contextmanager
