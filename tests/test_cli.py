@@ -82,7 +82,7 @@ def test_upkeep_commands_act_on_their_stores(spark, tmp_path, stores, run, salt)
     assert bag(spark.read.parquet(str(tmp_path / "rotated")), "patient_id_hash") == {subject("ann", SALT.upper()): 1}
 
 
-@pytest.mark.parametrize(("command", "name"), [("expire", "quarantine"), ("archive", "lake")])
+@pytest.mark.parametrize(("command", "name"), [("expire", "quarantine"), ("archive", "lake"), ("retain", "lake")])
 def test_old_folders_are_listed_for_the_operator_to_delete(spark, tmp_path, stores, run, command, name):
     store = getattr(stores, name)
     fill(store, [reading("old", "s", 1), reading("new", "s", 20)])
@@ -91,8 +91,9 @@ def test_old_folders_are_listed_for_the_operator_to_delete(spark, tmp_path, stor
     assert run(command, "--date", "2025-05-25", "--keep-days", 10, "--output", tmp_path / "due") == 1
 
     assert bag(spark.read.parquet(str(tmp_path / "due"))) == {(f"{store.path}/year=2025/month=05/day=01",): 1}
-    assert store.read().count() == 2
-    assert bag(stores.archive.read(), "record_id") == ({"old": 1} if command == "archive" else {})
+    assert bag(store.read(), "record_id") == {"new": 1}
+    assert store.with_retired().read().count() == 2
+    assert bag(stores.archive.read(), "record_id") == ({"old": 1} if name == "lake" else {})
 
 
 def test_the_streams_and_a_query_run_on_one_deployment(spark, tmp_path, stores, run, salt):
@@ -110,7 +111,7 @@ def test_the_streams_and_a_query_run_on_one_deployment(spark, tmp_path, stores,
         "erase-stream": changes,
         "curate-stream": (*events, *salt),
         "curate-and-erase-stream": (*events, *changes, *salt),
-        "dedupe-stream": (*events, *salt, "--into", tmp_path / "first"),
+        "dedupe-stream": (*events, *salt),
         "watch-requests": (*changes, "--into", tmp_path / "states"),
         "watch-metrics": (*points, "--into", tmp_path / "figures"),
         "watch-alarms": (*points, "--into", tmp_path / "alarms"),
@@ -120,7 +121,7 @@ def test_the_streams_and_a_query_run_on_one_deployment(spark, tmp_path, stores,
         assert run(command, *arguments, "--once", "--checkpoint", tmp_path / command) == 0
 
     assert bag(stores.raw.read(), "line") == {"{}": 1}
-    tables = ("first", "states", "figures", "alarms/episodes")
+    tables = ("stores/first_deliveries", "states", "figures", "alarms/episodes")
     assert [spark.read.parquet(str(tmp_path / table)).count() for table in tables] == [2, 1, 1, 1]
     widest = subjects.widest_subjects(spark, str(Path(stores.lake.path).parent))
     assert bag(widest, "patient_id_hash", "n_rows") == {(subject("b"), 2): 1}
@@ -140,6 +141,9 @@ def test_the_standard_load_tests_leave_nothing_behind(spark, tmp_path, run, salt
     assert run("load-test", "--scenarios", "AB", "--output", tmp_path / "result", *salt) == 0
     result = spark.read.parquet(str(tmp_path / "result"))
     assert bag(result, "scenario_id", "max_partitions", "lake_rows_deleted") == Counter([("A", 1, 100), ("B", 7, 1001)])
+    for row in result.collect():
+        assert row.records_per_second == pytest.approx(1101 / row.curation_seconds)
+        assert row.erasure_seconds > 0 and row.meets_sla == (row.erasure_seconds <= 120)
 
 
 def test_a_query_runs_by_name_and_shows_no_full_pseudonym(spark, data_folder, salt, capsys):
@@ -150,6 +154,13 @@ def test_a_query_runs_by_name_and_shows_no_full_pseudonym(spark, data_folder, sa
     assert all(cell == "NULL" or len(cell) == len("0123456789abcdef...") for cell in cells)
 
 
+def test_a_query_that_needs_a_salt_does_not_fall_back_to_the_public_one(spark, data_folder):
+    arguments = ["query", "pseudonymize_events", "--snapshot", str(data_folder / "sf0.001")]
+    with pytest.raises(SystemExit, match="needs its salt"):
+        cli.main(arguments)
+    assert cli.main([*arguments, "--example-salt"]) == 0
+
+
 def test_a_short_salt_is_refused_before_anything_runs(tmp_path, capsys):
     (tmp_path / "salt").write_text("tiny")
     with pytest.raises(SystemExit):

@@ -1,3 +1,4 @@
+import gzip
 import json
 import logging
 from collections import Counter
@@ -6,11 +7,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import NOW, SALT, Stop, bag, data_files, event, failing, fill, frame, landed, may, reading, subject
 from wardlake import Store
-from wardlake.operators import load_tests
-from wardlake.plans import curation, flows, warehouse
+from wardlake.operators import costs, load_tests
+from wardlake.plans import curation, flows, run_log, warehouse
 from wardlake.schemas import LAKE, VITALS, WAREHOUSE
 
 # One line for each way out of the job. The broken ones are made up for the tests.
@@ -48,7 +50,9 @@ def test_a_day_is_routed_to_every_store_and_a_rerun_doubles_nothing(stores, capl
 def test_a_day_without_lines_writes_nothing(stores, day):
     fill(stores.raw, [landed(1, " ")])
     assert curation.curate_day(stores, date(2025, 5, day), SALT).isEmpty()
-    assert [path.name for path in Path(stores.raw.path).parent.iterdir()] == ["raw"]
+    root = Path(stores.raw.path).parent
+    assert {file.relative_to(root).parts[0] for file in root.rglob("*") if file.is_file()} == {"raw"}
+    assert [name for name in stores.names() if getattr(stores, name).exists()] == ["raw"]
 
 
 def test_a_short_salt_is_refused(stores):
@@ -83,6 +87,40 @@ def test_a_backfill_resumes_with_the_days_that_are_unfinished_or_changed(stores)
     assert data_files(stores.lake, 1) == finished
 
 
+def test_every_run_is_logged_for_the_cost_reports_and_a_failure_stops_no_later_day(stores):
+    fill(stores.warehouse, [reading("old", "s", 2)] * 3)
+    fill(stores.raw, [landed(2, event("new", "ann"))])
+    # A file that is not the archive that its name claims, made up for this test.
+    unreadable = Path(stores.raw.path, "year=2025/month=05/day=01/lines.gz")
+    unreadable.parent.mkdir()
+    unreadable.write_text("garbage in place of gzip")
+
+    run_log.curate_days(stores, [date(2025, 5, 1), date(2025, 5, 2)], SALT, capacity=4)
+    assert run_log.curate_days(stores, [date(2025, 5, 2)], SALT, capacity=4).count() == 1
+
+    failed, first, again = costs.run_costs(stores.job_runs.read()).sort("started_on").collect()
+    assert (failed.job_run_state, failed.rows_after) == ("FAILED", None) and "lines.gz" in failed.error_message
+    assert [(run.rows_before, run.rows_after, run.records_loaded) for run in (first, again)] == [(3, 1, -2), (1, 1, 0)]
+    assert 0 <= first.execution_time - (first.completed_on - first.started_on).total_seconds() < 1
+    assert first.total_cost == pytest.approx(first.execution_time * 4 / 3600 * 0.44 - 2 / 1000 * 0.005)
+    assert bag(costs.monthly_projection(stores.job_runs.read()), "capacity", "n_runs") == {(4, 2): 1}
+
+
+def test_a_load_computes_its_input_once(stores):
+    fill(stores.warehouse, [reading("old", "ann", 1)])
+    fill(stores.rejects, [reading(None, "ann", 1)])
+    n_computed = stores.spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(day: str) -> str:
+        n_computed.add(1)
+        return day
+
+    rows = frame(stores.spark, LAKE, [reading("a", "ann", 1), reading(None, "ann", 2)])
+    warehouse.load_days(stores, rows.withColumn("day", counted("day")), NOW)
+    assert n_computed.value == 2
+
+
 def test_small_files_of_several_days_are_curated_into_one_file_a_day(stores):
     for number in range(3):
         fill(stores.raw, [landed(day, event(f"{day}/{number}", "ann")) for day in (1, 2)])
@@ -92,16 +130,19 @@ def test_small_files_of_several_days_are_curated_into_one_file_a_day(stores):
 
 def test_line_counts_read_only_their_range_and_go_on_past_missing_and_unreadable_days(stores, caplog):
     fill(stores.raw, [landed(1, "x"), landed(1, "\t"), landed(8, "x")])
-    # A file that is not the archive that its name claims, made up for this test.
-    unreadable = Path(stores.raw.path, "year=2025/month=05/day=03/lines.gz")
-    unreadable.parent.mkdir()
-    unreadable.write_text("garbage in place of gzip")
+    # Archives that are cut off half way, made up for this test.
+    archive = gzip.compress("\n".join(subject(str(number)) for number in range(20_000)).encode())
+    for day in (3, 9):
+        unreadable = Path(stores.raw.path, f"year=2025/month=05/day=0{day}/lines.gz")
+        unreadable.parent.mkdir()
+        unreadable.write_bytes(archive[: len(archive) // 2])
 
     counts = curation.count_landed_lines(stores.raw, date(2025, 5, 1), date(2025, 5, 3))
 
     assert bag(counts) == Counter([(date(2025, 5, 1), 1, 1), (date(2025, 5, 2), 0, 0), (date(2025, 5, 3), 0, 0)])
-    assert not any("day=08" in file for file in counts.inputFiles())
-    assert "2025-05-02" in caplog.text
+    assert "No files landed on 2025-05-02" in caplog.text
+    assert "The files of 2025-05-03 cannot be read" in caplog.text
+    assert caplog.text.count("cannot be read") == 1
 
 
 def test_generated_events_land_once_with_plausible_vitals_spread_over_their_day(stores):
@@ -136,15 +177,15 @@ def test_a_stopped_reload_is_finished_and_a_second_one_loads_nothing(stores):
     assert bag(stores.rejects.read(), "record_id") == Counter("b")
 
 
-def test_slices_are_stored_in_time_order(spark, tmp_path):
+def test_slices_are_stored_in_time_order(spark, stores):
     rows = [reading("r", f"s{n % 7}", 1, timestamp=may(1, 0, n * 37 % 60)) for n in range(200)]
-    warehouse.cluster_by_subject(frame(spark, WAREHOUSE, rows), str(tmp_path), "sliced.vitals", slices=2)
-    for folder in tmp_path.glob("slice=*"):
+    warehouse.cluster_by_subject(frame(spark, WAREHOUSE, rows), stores.subject_slices, "sliced.vitals", slices=2)
+    for folder in Path(stores.subject_slices.path).glob("slice=*"):
         stored = [row for file in sorted(folder.glob("part-*")) for row in pq.read_table(file).to_pylist()]
         order = [(row["timestamp"], row["patient_id_hash"]) for row in stored]
         assert order == sorted(order)
     assert bag(spark.table("sliced.vitals"), *WAREHOUSE.names) == bag(frame(spark, WAREHOUSE, rows))
     for slices in (2, 1):
-        warehouse.cluster_by_subject(frame(spark, WAREHOUSE, rows), str(tmp_path), "sliced.vitals", slices)
+        warehouse.cluster_by_subject(frame(spark, WAREHOUSE, rows), stores.subject_slices, "sliced.vitals", slices)
         assert bag(warehouse.subject_readings(spark, "sliced.vitals", "s6"), "patient_id_hash") == {"s6": 28}
         assert spark.table("sliced.vitals").count() == len(rows)

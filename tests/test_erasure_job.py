@@ -152,14 +152,17 @@ def test_a_sweep_clears_the_other_stores_and_verification_proves_it(stores):
     fill(stores.raw, [landed(1, line) for line in [event("a", "ann"), r'{"patient_id": "ann"}', *kept_lines]])
     fill(stores.errors, [landed(1, event("a", "ann", heart_rate="72")) | {"error_type": "wrong_type"}])
     subjects = frame(stores.spark, "patient_id_hash string", [(ANN,)])
-    held = {"archive": 1, "rejects": 1, "quarantine": 3, "raw": 2, "errors": 1}
+    fill(stores.subject_slices, [reading("a", ANN, 1, slice="0")])
+    fill(stores.first_deliveries, [reading("a", ANN, 1)])
+    held = dict.fromkeys(sweep.COLD_STORES, 1) | {"quarantine": 3, "raw": 2}
 
-    def residue() -> dict[str, int]:
-        return dict(sweep.verify(stores, subjects, SALT).where("NOT clean").select("store", "residual_rows").collect())
+    def residue() -> dict[str, tuple[int, int]]:
+        unclean = sweep.verify(stores, subjects, SALT).where("NOT clean").collect()
+        return {row.store: (row.residual_rows, row.unreadable_mentions) for row in unclean}
 
-    assert residue() == held
+    assert residue() == {name: (n_rows, int(name == "raw")) for name, n_rows in held.items()}
     assert dict(sweep.sweep(stores, subjects, SALT).select("store", "rows_deleted").collect()) == held
-    assert residue() == {}
+    assert residue() == {"raw": (0, 1)}
     assert bag(stores.raw.read(), "line") == Counter(kept_lines)
     assert bag(stores.quarantine.read(), "record_id") == {"neither": 1}
 

@@ -155,14 +155,17 @@ def test_wide_requests_are_scheduled_into_the_quiet_hours(spark, tmp_path):
         days = (date(2025, 1, 1) + timedelta(days=offset) for offset in range(n_days))
         return [reading("r", name, day.day, month=f"{day.month:02d}") for day in days]
 
-    lake = [*spanning("wide", 40), *spanning("just over", 31), *spanning("narrow", 30), *spanning(None, 50)]
+    lake = [*spanning("wide", 40), *spanning("just over", 18), *spanning("narrow", 17), *spanning(None, 50)]
     changes = [change(1, "a", "wide"), change(2, "b", "narrow"), change(3, "c", "just over"), change(4, "d", "wide")]
     # Curation runs from 05:00 to 01:00 of the next day, which leaves the four hours from 01:00 free.
-    runs = [{"started_on": may(1, 5), "execution_time": 20 * 3600}, {"started_on": may(2, 2)}]
+    at_two_rows_a_second = {"job_run_state": "SUCCEEDED", "rows_before": 0, "rows_after": 2 * 20 * 3600}
+    runs = [{"started_on": may(1, 5), "execution_time": 20 * 3600} | at_two_rows_a_second, {"started_on": may(2, 2)}]
     snapshot = write_snapshot(tmp_path, curated_vitals=lake, request_changes=changes * 2, job_runs=runs)
 
     found = subjects.offpeak_erasure_schedule(spark, snapshot, now=may(20, 9))
 
-    assert bag(found, "request_id", "n_partitions") == Counter([("a", 40), ("c", 31), ("d", 40)])
-    batch = found.withColumn("scheduled_at", F.unix_seconds("scheduled_at")).drop(*found.columns[:3])
-    assert set(bag(batch)) == {(1, may(21, 1).timestamp(), 2, 40, 40 + 31 + 30 + 40)}
+    wide = 40 * 5 + (40 + 18 + 17 + 40) / 2
+    estimates = bag(found, "request_id", "n_partitions", "estimated_seconds")
+    assert estimates == Counter([("a", 40, wide), ("c", 18, 18 * (5 + 4 / 2)), ("d", 40, wide)])
+    batch = found.withColumn("scheduled_at", F.unix_seconds("scheduled_at")).drop(*found.columns[:4])
+    assert set(bag(batch)) == {(1, may(21, 1).timestamp(), wide, False)}

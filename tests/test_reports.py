@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import NOW, SALT, bag, change, delivered, event, frame, may, reading, subject
 from wardlake import schemas
 from wardlake.operators import audit, footprint, forecasts, load_tests, metrics, objects, quality, requests
-from wardlake.plans.requests import apply_changes, emit_outcome_metrics
+from wardlake.plans.requests import apply_changes, emit_outcome_metrics, restore, write_history
 from wardlake.sources import documents
 
 DAY_ONE = "year=2025/month=05/day=01"
@@ -108,19 +108,39 @@ def test_applying_a_feed_and_emitting_its_metrics_twice_equals_once(stores):
     assert bag(requests.status_transitions(changes)) == {(5, "back", None, "FAILED", False, 60.0): 1}
 
 
-def test_result_documents_are_read_from_single_and_bundled_files(spark, tmp_path):
+def test_the_history_numbers_versions_across_a_removal_and_restores_any_moment(stores, tmp_path):
+    exported = frame(stores.spark, schemas.REQUEST, [{"request_id": name, "status": "PENDING"} for name in "ab"])
+    feed = [change(1, "a", "s", kind="MODIFY"), change(2, "a", "s", kind="REMOVE"), change(3, "a", "s", kind="REMOVE")]
+    changes = frame(stores.spark, schemas.REQUEST_CHANGE, [change(4, "a", "s", "FAILED"), *feed, *feed])
+    for _ in range(2):
+        write_history(stores.request_history, exported, may(1), changes)
+
+    expected = [("a", 1, None, "MODIFY"), ("a", 2, 1, "REMOVE"), ("a", 3, 4, None), ("b", 1, None, None)]
+    history = stores.request_history.read()
+    assert bag(history, "request_id", "version_no", "sequence_number", "ended_by") == Counter(expected)
+    for minute, statuses in {0: ["PENDING"], 1: ["APPROVED"], 2: [], 4: ["FAILED"]}.items():
+        assert bag(requests.requests_as_of(history, may(20, 0, minute)), "status") == Counter([*statuses, "PENDING"])
+    restore(stores.request_history, may(20, 0, 3), stores.requests)
+    assert bag(stores.requests.read(), "request_id") == {"b": 1}
+    with pytest.raises(ValueError, match="in use"):
+        restore(stores.request_history, may(21), stores.requests)
+
+
+def test_result_documents_are_read_from_whole_files_and_from_lines(spark, tmp_path, caplog):
     def document(*seconds: float | None) -> str:
         results = [{"status": "COMPLETED", "total_duration_seconds": took} for took in seconds]
         return json.dumps({"scenarios": [{"scenario_id": "A", "results": [*results, {"status": "FAILED"}]}]}, indent=2)
 
     (tmp_path / "whole.json").write_text(document(120, None))
     (tmp_path / "cut.json").write_text(document(999)[:-1])
-    bodies = [document(121), document(121), document(999) + "\x1e"]
+    (tmp_path / "lines.json").write_text("".join(document(1).replace("\n", "") + "\n" for _ in range(2)))
+    bodies = [document(121), document(121), document(999) + "junk"]
     documents.write_texts(frame(spark, "body string", [(body,) for body in bodies]).coalesce(1), "body", str(tmp_path))
 
     summary = load_tests.target_summary(documents.read_documents(spark, str(tmp_path), schemas.RESULT_DOCUMENT))
 
-    assert bag(summary) == {("A", 3, 7, 4, 2, 121.0, False): 1}
+    assert bag(summary) == {("A", 4, 11, 6, 4, 121.0, False): 1}
+    assert "Skipping 2 unreadable documents" in caplog.text and "cut.json" in caplog.text
     assert load_tests.passing_scenarios(summary) == (0, 1)
 
 

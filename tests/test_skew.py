@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import bag, frame, may, on_day, reading, subject
 from wardlake import schemas
 from wardlake.operators import forecasts, linkage, load_tests, objects, subject_index
-from wardlake.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, salted_join
+from wardlake.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, join_groups, salted_join
 from wardlake.operators.running import with_running_totals
 
 KEYS = ["hot"] * 300 + [None] * 20 + [str(number) for number in range(200)]
@@ -120,26 +120,48 @@ def test_batches_are_the_same_however_a_day_is_cut_into_chunks(spark, monkeypatc
     assert bag(found, "day", "batch_no", "n_files", "n_bytes", "is_full") == Counter(expected)
 
 
-def test_a_large_partition_is_indexed_in_several_entries(spark):
-    lake = frame(spark, schemas.LAKE, [reading("r", subject(str(number)), 1) for number in range(200)])
-    index = subject_index.summarise(lake, max_entry_size=50)
-    asked = frame(spark, "patient_id_hash string", [(subject(str(number)),) for number in range(190, 210)])
-    assert index.count() == 4
-    found = bag(subject_index.candidate_partitions(index, asked), "patient_id_hash")
-    assert found == Counter(subject(str(number)) for number in range(190, 200))
+def test_each_partition_has_one_index_entry_sized_by_its_own_subjects(spark):
+    rows = [reading("r", subject(str(number)), 1) for number in range(1500)]
+    rows += [reading("r", subject("0"), 2)] * 1500 + [reading("r", None, 3)]
+    index = subject_index.summarise(frame(spark, schemas.LAKE, rows))
+    assert bag(index, "day", "n_words") == Counter([("01", 1024), ("02", 1), ("03", 1)])
 
+    asked = frame(spark, "patient_id_hash string", [(subject(str(number)),) for number in range(6500)])
+    found = set(bag(subject_index.candidate_partitions(index, asked), "patient_id_hash", "day"))
+    true_pairs = {(row["patient_id_hash"], row["day"]) for row in rows[:-1]}
+    assert true_pairs <= found and len(found - true_pairs) <= 10
 
-def test_batches_grow_when_the_slots_would_run_out(spark):
-    names = "edcba"
-    lake = frame(spark, schemas.LAKE, [reading("r", name, day) for name in names for day in (1, 2)])
-    asked = [(name, name, precedence) for precedence, name in enumerate(names)]
+
+def test_slots_are_filled_by_estimated_time_and_overflow_is_flagged(spark):
+    days = {"a": (1, 2), "b": (2, 3), "c": (1, 3), "quick": (9,), "d": (4, 5), "huge": (1, 2, 3, 4), "last": (6, 7)}
+    lake = frame(spark, schemas.LAKE, [reading("r", name, day) for name, own in days.items() for day in own])
+    asked = [(name, name, precedence) for precedence, name in enumerate(days)]
     requests = frame(spark, "request_id string, patient_id_hash string, precedence long", asked)
-    found = forecasts.background_batches(requests, lake, [may(1), may(2)], max_partitions=1, subjects_per_batch=2)
-    assert dict(found.select("request_id", "batch_no").collect()) == {"e": 1, "d": 1, "c": 1, "b": 2, "a": 2}
+    speed = forecasts.RewriteSpeed(rows_per_second=1, seconds_per_partition=100)
+
+    found = forecasts.background_batches(requests, lake, [may(1), may(2), may(3)], speed, slot_seconds=309)
+
+    assert {row[0]: row[1:] for row in bag(found, "request_id", "batch_no", "batch_seconds", "overflow")} == {
+        **dict.fromkeys("abc", (1, 309, False)),
+        "d": (2, 203, False),
+        "huge": (3, 411, True),
+        "last": (None, None, True),
+    }
+
 
+def test_a_scenario_of_any_size_has_the_same_shape_and_whole_totals(spark):
+    rows = [("big", str(number)) for number in range(10_001)] + [("big", "0"), ("small", None)]
+    report = frame(spark, "scenario_id string, patient_id_hash string", rows[::-1])
+    scenarios = load_tests.erasure_documents(report, may(1), "test").select(F.inline("scenarios"))
+    found = scenarios.select("scenario_id", "tested_patients", "total_results", F.size("results")).collect()
+    assert found == [("big", 10_001, 10_002, 1)] * 10_002 + [("small", 0, 1, 1)]
 
-def test_a_large_scenario_continues_in_further_documents(spark):
-    report = frame(spark, "scenario_id string, patient_id_hash string", [("big", "same")] * 7 + [("small", None)])
-    documents = load_tests.erasure_documents(report, may(1), "test", results_per_document=3)
-    pages = documents.select(F.inline("scenarios")).select("scenario_id", F.size("results").alias("n"))
-    assert bag(pages) == Counter([("big", 3), ("big", 3), ("big", 1), ("small", 1)])
+
+def test_a_group_is_spread_in_proportion_to_its_size(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    rows = session.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(-1))
+    joined = join_groups(rows, rows.groupBy("key").count(), "key", "count").withColumn("task", F.spark_partition_id())
+    assert bag(joined, "count") == {1: 20_000, 10_000: 10_000}
+    assert max(bag(joined, "task").values()) < 2 * 30_000 / 16

@@ -159,7 +159,7 @@ def test_a_column_that_only_some_files_have_survives_an_interrupted_rewrite(lake
 
 
 def test_replacing_partitions_also_empties_those_without_new_rows(lake):
-    edits.replace_partitions(lake, ANNS_DAYS, frame(lake.spark, LAKE, [reading("e", "eve", 1)]))
+    lake.replace_partitions(ANNS_DAYS, frame(lake.spark, LAKE, [reading("e", "eve", 1)]))
     assert bag(lake.read(), "record_id") == Counter("de")
 
 

@@ -7,7 +7,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import SALT, Feed, bag, change, data_files, delivered, event, failing, fill, may, reading, subject
+from tests.builders import (
+    SALT,
+    Feed,
+    bag,
+    change,
+    data_files,
+    delivered,
+    event,
+    failing,
+    fill,
+    frame,
+    may,
+    reading,
+    subject,
+)
 from wardlake import Store, schemas
 from wardlake.plans import edits
 from wardlake.streaming import curation, erasure, landing, views
@@ -67,12 +81,12 @@ def test_curation_appends_exactly_once_to_both_stores(events, stores, checkpoint
     assert bag(stores.quarantine.read(), "record_id", "quarantine_reason") == {("b", "heart_rate_above_maximum"): 1}
 
 
-def test_the_first_delivery_wins_however_late_it_comes(spark, tmp_path, events, checkpoint):
-    table = curation.first_deliveries(spark, str(tmp_path / "first"))
+def test_the_first_delivery_wins_however_late_it_comes(stores, events, checkpoint):
+    table = stores.first_deliveries
 
     def run(*deliveries: tuple[int, int, str | None]) -> None:
         events.deliver(*(delivered(number, day, event(record_id, "ann")) for number, day, record_id in deliveries))
-        curation.start_deduplication(events.stream(), table, SALT, checkpoint, None).awaitTermination()
+        curation.start_deduplication(events.stream(), stores, SALT, checkpoint, None).awaitTermination()
 
     run((5, 5, "late"), (6, 9, "retried"), (7, 9, None), (7, 9, None), (8, 9, ""))
     untouched = data_files(table, 9)
@@ -136,6 +150,16 @@ def test_late_points_count_once_in_their_own_window(spark, tmp_path, points, che
     assert found == Counter([(None, 0, 3.0, 0.0, 200.0, 300.0), (None, 55, 0.0, 1.0, 0.0, 0.0)])
 
 
+def test_an_update_of_a_live_table_reads_no_unchanged_month(spark, tmp_path):
+    view = views.service_windows(spark, str(tmp_path))
+    # Not a Parquet file; made up for this test, so that reading its month would fail.
+    (tmp_path / "period=2025-04").mkdir()
+    (tmp_path / "period=2025-04" / "part-unreadable.parquet").write_text("garbage")
+    for errors in (1.0, 2.0):
+        view.update(frame(spark, views.SERVICE_WINDOW, [{"window_start": may(9), "errors": errors}]), None)
+    assert bag(view.store.read([("2025-05",)]), "errors") == {2.0: 1}
+
+
 def test_late_points_join_split_and_cancel_alarm_episodes(spark, tmp_path, points, checkpoint):
     history = views.AlarmHistory(spark, str(tmp_path / "alarms"))
 

@@ -6,6 +6,7 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,14 +48,16 @@ def build_parser() -> ArgumentParser:
         option.add_to(query)
     for option in (options.SALT, options.NEW_SALT):
         option.add_to(query, required=False)
+    query.add_argument("--example-salt", action="store_true", help="use the public salts of the sample snapshots")
     return parser
 
 
 def _run_query(spark: SparkSession, given: Namespace) -> DataFrame:
     query = available_queries()[given.name]
     salts = {name: getattr(given, name) for name in ("salt", "new_salt") if name in inspect.signature(query).parameters}
-    if None in salts.values():
-        log.warning("No salt file given; using a public example salt")
+    if None in salts.values() and not given.example_salt:
+        # Under the wrong salt no pseudonym matches, and a check would find nothing amiss.
+        raise SystemExit(f"{given.name} needs its salt files, or --example-salt for sample data")
     return query(spark, given.snapshot, **{name: salt for name, salt in salts.items() if salt})
 
 
@@ -82,5 +85,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if job.certifies and not stores.lake.exists():
         log.error("There is no lake at %s", stores.lake.path)
         return 1
-    result = job.run(stores, given)
+    with stores.writing() if job.exclusive else nullcontext():
+        result = job.run(stores, given)
     return 0 if result is None else _report(result, given.output, job.fails_if)

@@ -2,11 +2,10 @@
 
 from argparse import Namespace
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardlake import schemas
 from wardlake.cli.options import (
@@ -27,18 +26,20 @@ from wardlake.cli.options import (
     Option,
 )
 from wardlake.functions.times import utc_now
-from wardlake.operators import load_tests, quality
+from wardlake.operators import costs, load_tests, quality
 from wardlake.operators.curation import lake_rows
 from wardlake.operators.events import delivered_readings, line_patient_id
-from wardlake.operators.requests import COMPLETED
-from wardlake.plans import curation, erasure, flows, indexing, maintenance, requests, sweep, warehouse
-from wardlake.sources import catalog, documents
-from wardlake.sources.layout import Stores
+from wardlake.operators.requests import COMPLETED, FAILED, FEED_FAULTS, deadlines
+from wardlake.plans import curation, erasure, flows, indexing, maintenance, requests, run_log, sweep, warehouse
+from wardlake.plans.change_feed import erase_from_documents
+from wardlake.sources import buckets, catalog, documents
+from wardlake.sources.change_feed import read_changes
+from wardlake.sources.layout import DIVISIBLE, Stores
+from wardlake.sources.scratch import Scratch
 from wardlake.sources.snapshot import stream_reader
-from wardlake.sources.store import Partition, Store, literal_rows
 from wardlake.streaming import views
-from wardlake.streaming.curation import first_deliveries, start_curation, start_deduplication
-from wardlake.streaming.erasure import start_erasure, start_guarded_curation
+from wardlake.streaming.curation import start_curation, start_deduplication
+from wardlake.streaming.erasure import start_erasure, start_erasure_from_documents, start_guarded_curation
 from wardlake.streaming.landing import FLUSH_SECONDS, start_landing
 from wardlake.streaming.runner import DEFAULT_INTERVAL_SECONDS
 
@@ -57,20 +58,22 @@ class Job:
     """A subcommand. It fails if a row of its result meets the SQL condition ``fails_if``.
 
     One that ``certifies`` something is refused without a lake: under a mistyped root it would find nothing amiss.
+    One that is ``exclusive`` runs while no other job writes; the others that write wait for their turn themselves.
     """
 
     run: Run
     options: tuple[Option, ...]
-    fails_if: str | None
-    certifies: bool
+    fails_if: str | None = None
+    certifies: bool = False
+    exclusive: bool = False
 
 
 JOBS: dict[str, Job] = {}
 
 
-def job(name: str, *options: Option, fails_if: str | None = None, certifies: bool = False) -> Callable[[Run], Run]:
+def job(name: str, *options: Option, **traits: str | bool) -> Callable[[Run], Run]:
     def register(run: Run) -> Run:
-        JOBS[name] = Job(run, options, fails_if, certifies)
+        JOBS[name] = Job(run, options, **traits)
         return run
 
     return register
@@ -78,6 +81,8 @@ def job(name: str, *options: Option, fails_if: str | None = None, certifies: boo
 
 def _feed(stores: Stores, given: Namespace, name: str, stream: bool = False) -> DataFrame:
     reader = stream_reader(stores.spark) if stream else stores.spark.read
+    if (name, given.format) == ("changes", "json"):
+        return read_changes(reader, given.changes)
     return reader.format(given.format).schema(_FEEDS[name]).option("mode", "FAILFAST").load(getattr(given, name))
 
 
@@ -89,6 +94,13 @@ def _day(given: Namespace) -> date:
     return given.date or utc_now().date()
 
 
+@job("divide", Option("--buckets", "the number of parts per day", type=int), exclusive=True)
+def _divide(stores: Stores, given: Namespace) -> None:
+    """Lay out a new lake, archive and warehouse in buckets of subjects, so that an erasure rewrites only its own."""
+    for name in DIVISIBLE:
+        buckets.divide(getattr(stores, name), given.buckets)
+
+
 @job("land", LINES, *STREAMING)
 def _land(stores: Stores, given: Namespace) -> None:
     """Land delivered lines as files by arrival day."""
@@ -96,10 +108,16 @@ def _land(stores: Stores, given: Namespace) -> None:
     start_landing(lines, stores, given.checkpoint, _interval(given, FLUSH_SECONDS)).awaitTermination()
 
 
-@job("curate", DATE, SALT)
+@job(
+    "curate",
+    DATE,
+    SALT,
+    Option("--capacity", "processing units to log for the run", type=int, default=costs.DEFAULT_CAPACITY),
+    fails_if=f"job_run_state != '{costs.RUN_SUCCEEDED}'",
+)
 def _curate(stores: Stores, given: Namespace) -> DataFrame:
-    """Curate one landed day into lake, warehouse and quarantine, keeping erased subjects out."""
-    return curation.curate_day(stores, _day(given), given.salt, blocked=erasure.erased_subjects(stores))
+    """Curate one landed day into lake, warehouse and quarantine, keeping erased subjects out, and log the run."""
+    return costs.run_costs(run_log.curate_days(stores, [_day(given)], given.salt, given.capacity))
 
 
 @job(
@@ -110,7 +128,7 @@ def _curate(stores: Stores, given: Namespace) -> DataFrame:
 )
 def _backfill(stores: Stores, given: Namespace) -> DataFrame:
     """Curate every landed day of a range that is new or has changed."""
-    return curation.backfill(stores, given.first, given.last, given.salt, blocked=erasure.erased_subjects(stores))
+    return curation.backfill(stores, given.first, given.last, given.salt)
 
 
 @job("curate-stream", EVENTS, SALT, *STREAMING)
@@ -127,23 +145,31 @@ def _curate_and_erase_stream(stores: Stores, given: Namespace) -> None:
     start_guarded_curation(events, changes, stores, given.salt, given.checkpoint, _interval(given)).awaitTermination()
 
 
-@job("dedupe-stream", EVENTS, SALT, INTO, *STREAMING)
+@job("dedupe-stream", EVENTS, SALT, *STREAMING)
 def _dedupe_stream(stores: Stores, given: Namespace) -> None:
     """Keep a table with the first delivery of every record."""
-    events, table = _feed(stores, given, "events", stream=True), first_deliveries(stores.spark, given.into)
-    start_deduplication(events, table, given.salt, given.checkpoint, _interval(given)).awaitTermination()
+    events = _feed(stores, given, "events", stream=True)
+    start_deduplication(events, stores, given.salt, given.checkpoint, _interval(given)).awaitTermination()
 
 
-@job("upsert", EVENTS, FORMAT, SALT)
+@job("upsert", EVENTS, FORMAT, SALT, exclusive=True)
 def _upsert(stores: Stores, given: Namespace) -> None:
     """Merge new and corrected events into the warehouse by record id, keeping erased subjects out."""
     readings = delivered_readings(_feed(stores, given, "events"), given.salt)
     now = utc_now()
-    allowed = erasure.without_erased(stores, lake_rows(readings, now))
-    warehouse.merge_readings(stores.warehouse, allowed, now)
+    with Scratch(stores.spark) as scratch:
+        allowed = erasure.without_erased(stores, lake_rows(readings, now), scratch)
+        warehouse.merge_readings(stores.warehouse, allowed, now)
 
 
-@job("reload")
+@job("cluster", Option("--table", "catalog name of the copy", default="patient_data.vitals_by_subject"), exclusive=True)
+def _cluster(stores: Stores, given: Namespace) -> None:
+    """Publish a copy of the warehouse that is distributed by subject and sorted by time."""
+    stores.warehouse.recover()
+    warehouse.cluster_by_subject(stores.warehouse.read(), stores.subject_slices, given.table)
+
+
+@job("reload", exclusive=True)
 def _reload(stores: Stores, _given: Namespace) -> None:
     """Load the days that reached the lake but not the warehouse."""
     stores.lake.recover()
@@ -161,12 +187,38 @@ def _catalog(stores: Stores, given: Namespace) -> None:
     catalog.register(stores.warehouse, given.warehouse_table)
 
 
-@job("merge-requests", CHANGES, FORMAT)
+@job("merge-requests", CHANGES, FORMAT, exclusive=True)
 def _merge_requests(stores: Stores, given: Namespace) -> None:
     """Apply new change records to the request table. Run it before erasing, which sets statuses itself."""
     requests.apply_changes(stores.requests, _feed(stores, given, "changes"))
 
 
+@job("deadlines", fails_if="urgency = 'overdue'")
+def _deadlines(stores: Stores, _given: Namespace) -> DataFrame:
+    """List the open requests that are near or past their one-month deadline, and fail if one is past it."""
+    return deadlines(stores.requests.read(), utc_now())
+
+
+@job(
+    "history",
+    Option("--export", "folder with an export of the request table as Parquet"),
+    Option("--exported-at", "ISO time of that export", type=datetime.fromisoformat),
+    CHANGES,
+    FORMAT,
+    exclusive=True,
+)
+def _history(stores: Stores, given: Namespace) -> None:
+    """Store every version of every request, from an export and the whole change feed since."""
+    exported = stores.spark.read.schema(schemas.REQUEST).parquet(given.export)
+    requests.write_history(stores.request_history, exported, given.exported_at, _feed(stores, given, "changes"))
+
+
+@job("restore-requests", Option("--as-of", "ISO time to go back to", type=datetime.fromisoformat), INTO)
+def _restore_requests(stores: Stores, given: Namespace) -> None:
+    """Write the request table as it was at a given time to a new folder."""
+    requests.restore(stores.request_history, given.as_of, stores.requests.moved_to(given.into))
+
+
 @job(
     "erase",
     CHANGES,
@@ -182,11 +234,28 @@ def _erase(stores: Stores, given: Namespace) -> DataFrame:
     return erasure.erase_from_feed(stores, changes, given.environment, given.include_updates)
 
 
-@job("erase-stream", CHANGES, ENVIRONMENT, *STREAMING, certifies=True)
-def _erase_stream(stores: Stores, given: Namespace) -> None:
-    """Erase subjects as their requests arrive."""
-    changes = _feed(stores, given, "changes", stream=True)
-    start_erasure(changes, stores, given.checkpoint, _interval(given), given.environment).awaitTermination()
+@job("erase-documents", CHANGES, ENVIRONMENT, fails_if=f"outcome IN {(FAILED, *FEED_FAULTS)}", certifies=True)
+def _erase_documents(stores: Stores, given: Namespace) -> DataFrame:
+    """Erase from JSON change documents and account for every record. Bad input fails only after the rest is done."""
+    return erase_from_documents(stores, given.changes, given.environment)
+
+
+@job("erase-table", CHANGES, FORMAT, ENVIRONMENT, LAKE_TABLE, fails_if=f"status != '{COMPLETED}'")
+def _erase_table(stores: Stores, given: Namespace) -> DataFrame:
+    """Erase from a lake that is known only by its catalog name, such as DATABASE.TABLE, and from the warehouse."""
+    changes = _feed(stores, given, "changes")
+    return erasure.erase_from_feed(stores, changes, given.environment, lake_table=given.lake_table)
+
+
+@job("erase-stream", CHANGES, ENVIRONMENT, *STREAMING, fails_if="true", certifies=True)
+def _erase_stream(stores: Stores, given: Namespace) -> DataFrame:
+    """Erase subjects as their requests arrive, and end by listing all input that could not be used."""
+    settings = stores, given.checkpoint, _interval(given), given.environment
+    if given.format == "json":
+        start_erasure_from_documents(given.changes, *settings).awaitTermination()
+    else:
+        start_erasure(_feed(stores, given, "changes", stream=True), *settings).awaitTermination()
+    return stores.feed_errors.read()
 
 
 @job("retry", ENVIRONMENT, fails_if=f"status != '{COMPLETED}'", certifies=True)
@@ -195,14 +264,13 @@ def _retry(stores: Stores, given: Namespace) -> DataFrame:
     return erasure.retry_unfinished(stores, utc_now(), given.environment)
 
 
-@job("sweep", SALT, certifies=True)
+@job("sweep", SALT, certifies=True, exclusive=True)
 def _sweep(stores: Stores, given: Namespace) -> DataFrame:
-    """Remove all erased subjects from archive, quarantine, rejects and the landed files."""
-    deleted = sweep.sweep(stores, erasure.erased_subjects(stores), given.salt)
-    return deleted.groupBy("store").agg(F.count("*").alias("subjects"), F.sum("rows_deleted").alias("rows_deleted"))
+    """Remove all erased subjects from quarantine, rejects, the landed files and the copies of lake and warehouse."""
+    return sweep.sweep(stores, erasure.erased_subjects(stores), given.salt)
 
 
-@job("verify", SALT, fails_if="NOT clean", certifies=True)
+@job("verify", SALT, fails_if="NOT clean", certifies=True, exclusive=True)
 def _verify(stores: Stores, given: Namespace) -> DataFrame:
     """Prove per store that no erased subject is left in it, nor a staged copy from a stopped job."""
     return sweep.verify(stores, erasure.erased_subjects(stores), given.salt)
@@ -250,31 +318,33 @@ def _flow(stores: Stores, given: Namespace) -> DataFrame:
     return flows.land_curate_erase(stores, lines, changes, given.salt, given.checkpoint, given.lake_table)
 
 
-def _to_delete(store: Store, partitions: list[Partition]) -> DataFrame:
-    folders = [(folder,) for folder in store.folders(partitions)]
-    return literal_rows(store.spark, folders, schemas.record(folder_to_delete=schemas.TEXT))
+@job("retain", DATE, KEEP_DAYS, fails_if="true")
+def _retain(stores: Stores, given: Namespace) -> DataFrame:
+    """Expire and archive old days in one logged run, list their folders, and fail until those are deleted."""
+    return maintenance.run_retention(stores, _day(given), given.keep_days)
 
 
-@job("expire", DATE, KEEP_DAYS, fails_if="true")
+@job("expire", DATE, KEEP_DAYS, fails_if="true", exclusive=True)
 def _expire(stores: Stores, given: Namespace) -> DataFrame:
-    """List the quarantine folders that are past their retention, and fail until they are deleted."""
-    return _to_delete(stores.quarantine, maintenance.expire(stores.quarantine, _day(given), given.keep_days))
+    """Retire the quarantine days that are past their retention, list their folders, and fail until they are deleted."""
+    maintenance.expire(stores.quarantine, _day(given), given.keep_days)
+    return maintenance.undeleted_folders(stores.quarantine)
 
 
-@job("archive", DATE, KEEP_DAYS, fails_if="true")
+@job("archive", DATE, KEEP_DAYS, fails_if="true", exclusive=True)
 def _archive(stores: Stores, given: Namespace) -> DataFrame:
-    """Archive old lake days, list their folders in the lake, and fail until those are deleted."""
-    archived = maintenance.move_to_archive(stores.lake, stores.archive, _day(given), given.keep_days)
-    return _to_delete(stores.lake, archived)
+    """Archive and retire old lake days, list their folders in the lake, and fail until those are deleted."""
+    maintenance.move_to_archive(stores.lake, stores.archive, _day(given), given.keep_days)
+    return maintenance.undeleted_folders(stores.lake)
 
 
-@job("dedupe")
+@job("dedupe", exclusive=True)
 def _dedupe(stores: Stores, _given: Namespace) -> None:
     """Remove the copies of readings that reruns appended to the lake."""
     maintenance.drop_copies(stores.lake)
 
 
-@job("compact", Option("--name", "the store to compact", choices=Stores.names(), default="lake"))
+@job("compact", Option("--name", "the store to compact", choices=Stores.names(), default="lake"), exclusive=True)
 def _compact(stores: Stores, given: Namespace) -> DataFrame:
     """Merge a store's small files into files of about 128 MB."""
     return maintenance.compact(getattr(stores, given.name))
@@ -285,8 +355,7 @@ def _rotate(stores: Stores, given: Namespace) -> DataFrame:
     """Write the lake under a new salt, using the raw ids in the landed files and the quarantine."""
     landed = stores.raw.read().select(line_patient_id().alias("patient_id"))
     known, lake = quality.known_patient_ids(landed, stores.quarantine.read()), stores.lake.with_stored_columns()
-    target = replace(lake, path=given.into)
-    rotated = maintenance.rotate_pseudonyms(lake.read(), target, known, given.salt, given.new_salt)
+    rotated = maintenance.rotate_pseudonyms(lake.read(), lake.moved_to(given.into), known, given.salt, given.new_salt)
     return rotated.read().groupBy("rotated").count()
 
 
@@ -314,13 +383,8 @@ def _load_test(stores: Stores, given: Namespace) -> DataFrame:
     return flows.run_load_test(stores, manifests, given.salt)
 
 
-@job(
-    "load-test-summary",
-    Option("--results", "folder of result documents"),
-    Option("--json-lines", "the files hold one document per line", action="store_true"),
-    fails_if="NOT meets_sla",
-)
+@job("load-test-summary", Option("--results", "folder of result documents"), fails_if="NOT meets_sla")
 def _load_test_summary(stores: Stores, given: Namespace) -> DataFrame:
     """Tell per scenario whether the erasures in a folder of result documents met the two-minute target."""
-    results = documents.read_documents(stores.spark, given.results, schemas.RESULT_DOCUMENT, given.json_lines)
+    results = documents.read_documents(stores.spark, given.results, schemas.RESULT_DOCUMENT)
     return load_tests.target_summary(results)

@@ -37,6 +37,8 @@ def masked(subject: ColumnOrName) -> Column:
     return F.when(non_empty(subject), F.concat(F.substring(subject, 1, MASK_KEEPS), F.lit("...")))
 
 
-def mask_pseudonyms(message: str) -> str:
-    """Mask every pseudonym inside an error message before it is logged or stored."""
+def describe_error(error: Exception) -> str:
+    """An error with all its causes but no stack frames, with pseudonyms masked so that it can be logged and stored."""
+    lines = (line for line in str(error).splitlines() if not line.startswith("\t"))
+    message = f"{type(error).__name__}: {' '.join(lines)}"
     return re.sub(r"[0-9a-fA-F]{64}", lambda found: found[0][:MASK_KEEPS] + "...", message)

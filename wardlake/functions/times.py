@@ -57,15 +57,22 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
 
 
+def one_month_later(instant: ColumnOrName) -> Column:
+    """The same UTC time of day a calendar month later, on that month's last day if it is shorter."""
+    day = utc_date(instant)
+    days = F.datediff(F.add_months(day, 1), day).cast("long")
+    return F.timestamp_micros(F.unix_micros(instant) + days * SECONDS_PER_DAY * MICROS_PER_SECOND)
+
+
 def day_columns(day: ColumnOrName) -> dict[str, Column]:
     """The zero-padded year, month and day texts of a date, ready for ``withColumns``."""
     text = as_column(day).cast("string")
     return {"year": F.substring(text, 1, 4), "month": F.substring(text, 6, 2), "day": F.substring(text, 9, 2)}
 
 
-def partition_path(partition: Column | None = None) -> Column:
+def partition_path(partition: Column | None = None, names: tuple[str, ...] = DAY) -> Column:
     """'year=Y/month=M/day=D', from the row's own columns or from the fields of a struct."""
-    values = {name: F.col(name) if partition is None else partition[name] for name in DAY}
+    values = {name: F.col(name) if partition is None else partition[name] for name in names}
     return F.concat_ws("/", *(F.concat_ws("", F.lit(f"{name}="), value) for name, value in values.items()))
 
 

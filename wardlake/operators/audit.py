@@ -26,8 +26,13 @@ def new_step(name: str, completed_at: datetime, **fields: Column) -> Column:
     return F.struct(*(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in AUDIT_STEP))
 
 
-def new_log(steps: list[Column], started_at: datetime, ended_at: datetime, succeeded: Column) -> Column:
-    """The JSON log of the row's request. Null steps are left out, and so is the end of a request that failed."""
+def new_log(
+    steps: list[Column], started_at: datetime, ended_at: datetime, succeeded: Column, pending_stores: list[str]
+) -> Column:
+    """The JSON log of the row's request. Null steps are left out, and so is the end of a request that failed.
+
+    ``pending_stores`` are those that may still hold the subject until they are swept.
+    """
     duration = round((ended_at - started_at).total_seconds(), 2)
     log = F.struct(
         "request_id",
@@ -35,6 +40,7 @@ def new_log(steps: list[Column], started_at: datetime, ended_at: datetime, succe
         F.array_compact(F.array(F.lit(None).cast(AUDIT_STEP), *steps)).alias("steps"),
         F.when(succeeded, iso_text(ended_at)).alias("completed_at"),
         F.when(succeeded, duration).alias("duration_seconds"),
+        F.lit(pending_stores or None).cast("array<string>").alias("pending_stores"),
     )
     return F.to_json(log, {"ignoreNullFields": "true"})
 

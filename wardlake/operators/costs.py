@@ -15,6 +15,7 @@ DAILY_RECORDS = 10 * MILLION
 DAYS_PER_MONTH = 30
 # Processing units assumed for a run that does not report its capacity.
 DEFAULT_CAPACITY = 10
+RUN_SUCCEEDED, RUN_FAILED = "SUCCEEDED", "FAILED"
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def with_curation_cost(totals: DataFrame, prices: CostModel) -> DataFrame:
 def successful_runs(job_runs: DataFrame) -> DataFrame:
     """The curation runs that succeeded, with their capacity, the records they added and the unit-seconds used."""
     capacity = F.coalesce("allocated_capacity", F.lit(DEFAULT_CAPACITY))
-    return job_runs.where(F.col("job_run_state") == "SUCCEEDED").withColumns(
+    return job_runs.where(F.col("job_run_state") == RUN_SUCCEEDED).withColumns(
         {
             "capacity": capacity,
             "records": F.col("rows_after") - F.col("rows_before"),
@@ -77,6 +78,15 @@ def successful_runs(job_runs: DataFrame) -> DataFrame:
     )
 
 
+def run_costs(job_runs: DataFrame, prices: CostModel = LIST_PRICES) -> DataFrame:
+    """Every curation run, with the records that it added, its throughput and its cost as far as they are known."""
+    records, seconds = F.col("rows_after") - F.col("rows_before"), F.col("execution_time").cast("long")
+    cost = prices.curation(seconds * F.coalesce("allocated_capacity", F.lit(DEFAULT_CAPACITY)), records)
+    return job_runs.withColumns(
+        {"records_loaded": records, "throughput": ratio_or_zero(records, seconds), "total_cost": cost}
+    )
+
+
 def audited_erasure_cost(prices: CostModel) -> dict[str, Column]:
     """The cost columns for a row with a parsed ``audit``."""
     return prices.erasure(audit.partitions_listed(), or_zero("audit.duration_seconds"))

@@ -91,13 +91,16 @@ def landed_volume(**zones: DataFrame) -> DataFrame:
     return by_day.agg(F.count("*").alias("n_lines"), F.sum(F.octet_length("line")).alias("n_bytes"))
 
 
-def daily_line_counts(landed: DataFrame, first: date, last: date) -> DataFrame:
-    """Non-blank and blank lines for every calendar day of a range, also for days without any."""
+def line_counts(landed: DataFrame) -> DataFrame:
+    """The non-blank and blank lines of each day partition."""
     counts = landed.groupBy(*DAY).agg(F.count("*").alias("n"), F.count_if(is_blank("line")).alias("n_blank"))
-    dated = counts.select(
-        iso_date(F.concat_ws("-", *DAY)).alias("arrival_date"), F.expr("n - n_blank").alias("n_lines"), "n_blank"
-    )
-    offsets = landed.sparkSession.range((last - first).days + 1, numPartitions=1)
+    return counts.select(*DAY, F.expr("n - n_blank").alias("n_lines"), "n_blank")
+
+
+def on_every_day(counts: DataFrame, first: date, last: date) -> DataFrame:
+    """Counts per day partition as one row for every calendar day of a range, with zeros for days without any."""
+    dated = counts.withColumn("arrival_date", iso_date(F.concat_ws("-", *DAY))).drop(*DAY)
+    offsets = counts.sparkSession.range((last - first).days + 1, numPartitions=1)
     calendar = offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("arrival_date"))
     return calendar.join(dated, "arrival_date", "left").fillna(0)
 

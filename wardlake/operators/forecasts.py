@@ -1,8 +1,10 @@
 """Planning from history: run times of curation and erasure, and when to run the erasures that take long."""
 
-import math
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from wardlake.sources.scratch import materialize
 
 HOURS_PER_DAY = 24
 
+_END_OF_QUEUE = 2**63 - 1
+
 
 def _least_squares(y: str, x: str) -> Column:
     """The intercept and slope of y over x, or null unless x takes at least two values."""
@@ -88,45 +92,77 @@ def upcoming_slots(hours: Sequence[int], now: datetime, days: int = 28) -> list[
     return [start for start in starts if start.hour in hours]
 
 
+@dataclass(frozen=True)
+class RewriteSpeed:
+    """How long an erasure takes: a fixed time to swap each partition, and the time to pass over its rows."""
+
+    rows_per_second: float = 8_500
+    seconds_per_partition: float = 5.0
+
+    @classmethod
+    def measured(cls, job_runs: DataFrame) -> Self:
+        """The throughput of the curation runs that loaded rows, or the default if there are none."""
+        runs = successful_runs(job_runs).where("records > 0 AND execution_time > 0")
+        (throughput,) = runs.agg(F.sum("records") / F.sum("execution_time")).first()
+        return cls(throughput) if throughput else cls()
+
+
 def background_batches(
     requests: DataFrame,
     lake: DataFrame,
     slots: Sequence[datetime],
-    max_partitions: int = audit.SPAN_LIMITS["month"],
-    subjects_per_batch: int = 1_000,
+    speed: RewriteSpeed,
+    slot_seconds: float = SECONDS_PER_HOUR,
+    target_seconds: float = audit.TARGET_SECONDS,
 ) -> DataFrame:
-    """Assign the requests whose subjects span too many partitions to batches, one batch per slot.
+    """Assign the requests that are estimated to miss the time target to batches, one batch per slot.
 
-    Subjects are served in order of their first request, and all requests for one subject share a batch. Batches
-    grow beyond ``subjects_per_batch`` if the slots would otherwise run out. A batch rewrites each partition
-    once however many of its subjects it holds; batch_partitions and batch_rows give that shared work.
+    Subjects are served in order of their first request, and all requests for one subject share a batch. A batch
+    rewrites each partition once however many of its subjects it holds, and takes subjects for as long as that fits
+    into a slot. ``overflow`` marks a subject who alone outlasts a slot, and those left without a batch when the slots
+    run out.
     """
-    if not slots:
-        raise ValueError("there is no slot to schedule erasures in")
-    held = materialize(footprint.subject_partitions(lake, requests).select(SUBJECT, *DAY))
-    wide = held.groupBy(SUBJECT).agg(F.count("*").alias("n_partitions")).where(F.col("n_partitions") > max_partitions)
+    seconds = speed.seconds_per_partition + F.col("partition_rows") / speed.rows_per_second
+    held = footprint.with_partition_size(footprint.subject_partitions(lake, requests), lake)
+    held = materialize(held.select(SUBJECT, *DAY, seconds.alias("seconds")))
+    costs = held.groupBy(SUBJECT).agg(F.count("*").alias("n_partitions"), F.sum("seconds").alias("estimated_seconds"))
     first_asked = requests.groupBy(SUBJECT).agg(F.min("precedence").alias("first_asked"))
-    queue = materialize(with_position(wide.join(first_asked, SUBJECT), [], ["first_asked", SUBJECT]))
-
-    size = max(subjects_per_batch, math.ceil(queue.count() / len(slots)))
-    queue = queue.select(SUBJECT, "n_partitions", F.ceil(F.col("position") / size).cast("int").alias("batch_no"))
-    touched = held.join(queue, SUBJECT).select("batch_no", *DAY).distinct()
-    batches = (
-        footprint.with_partition_size(touched, lake)
-        .groupBy("batch_no")
-        .agg(F.count("*").alias("batch_partitions"), F.sum("partition_rows").alias("batch_rows"))
-        .join(queue.groupBy("batch_no").agg(F.count("*").alias("batch_subjects")), "batch_no")
-    )
-    starts = F.lit([int(as_utc(slot).timestamp()) for slot in slots])
+    slow = costs.where(F.col("estimated_seconds") > target_seconds).join(first_asked, SUBJECT)
+    queue = materialize(with_position(slow, [], ["first_asked", SUBJECT]))
+
+    needs = materialize(held.join(queue.select(SUBJECT, "position"), SUBJECT))
+    batches = [
+        {"stop": stop, "batch_no": number, "starts": int(as_utc(slot).timestamp()), "batch_seconds": taken}
+        for number, (slot, (stop, taken)) in enumerate(zip(slots, _fill_slots(needs, slot_seconds), strict=False), 1)
+    ]
+    shape = "array<struct<stop: long, batch_no: int, starts: long, batch_seconds: double>>"
+    reaching = F.filter(F.from_json(F.lit(json.dumps(batches)), shape), lambda batch: F.col("position") < batch["stop"])
     scheduled = salted_join(requests.select("request_id", SUBJECT), queue, SUBJECT, "inner")
-    # There is at most one batch per slot.
-    return scheduled.join(F.broadcast(batches), "batch_no").select(
+    return scheduled.withColumn("batch", F.get(reaching, 0)).select(
         "request_id",
         SUBJECT,
         "n_partitions",
-        "batch_no",
-        F.timestamp_seconds(F.element_at(starts, F.col("batch_no"))).alias("scheduled_at"),
-        "batch_subjects",
-        "batch_partitions",
-        "batch_rows",
+        "estimated_seconds",
+        "batch.batch_no",
+        F.timestamp_seconds("batch.starts").alias("scheduled_at"),
+        "batch.batch_seconds",
+        F.coalesce(F.col("batch.batch_seconds") > slot_seconds, F.lit(True)).alias("overflow"),
     )
+
+
+def _fill_slots(needs: DataFrame, slot_seconds: float) -> Iterator[tuple[int, float]]:
+    """For one batch after another, the queue position before which it stops and the seconds that it takes.
+
+    A partition is charged to the first subject of the batch who needs it, so at most one row per day is collected.
+    """
+    start = 0
+    while start < _END_OF_QUEUE:
+        waiting = needs.where(F.col("position") >= start)
+        first_needs = waiting.groupBy(*DAY, "seconds").agg(F.min("position").alias("at"))
+        taken, start = 0.0, _END_OF_QUEUE
+        for position, seconds in sorted(first_needs.groupBy("at").sum("seconds").collect()):
+            if taken and taken + seconds > slot_seconds:
+                start = position
+                break
+            taken += seconds
+        yield start, taken

@@ -19,13 +19,11 @@ from wardlake.functions.times import (
 )
 from wardlake.operators import audit, costs
 from wardlake.operators.events import with_pseudonym
-from wardlake.operators.joins import salted_join, union_all
+from wardlake.operators.joins import Lookup, salted_join, union_all
 from wardlake.operators.requests import COMPLETED
-from wardlake.operators.running import with_position
 from wardlake.schemas import DAY, EVENT, INT, LONG, SUBJECT, TEXT, record
 from wardlake.sources.store import literal_rows
 
-RESULTS_PER_DOCUMENT = 10_000
 _EVENTS_PER_BLOCK = 10_000
 
 # Generated vitals: the lowest value, the number of distinct values, and how many of those make one unit.
@@ -234,31 +232,33 @@ def curation_documents(report: DataFrame, measured_at: datetime, environment: st
     return _documents(report, measured_at, environment)
 
 
-def erasure_documents(
-    report: DataFrame, measured_at: datetime, environment: str, results_per_document: int = RESULTS_PER_DOCUMENT
-) -> DataFrame:
-    """An erasure report as result documents by scenario. A very large scenario continues in further documents."""
+def erasure_documents(report: DataFrame, measured_at: datetime, environment: str) -> DataFrame:
+    """An erasure report as one result document per result, in order of scenario, each with its scenario's totals.
+
+    The shape is the same for a scenario of any size, and none has to fit into one row.
+    """
     results = report.withColumnsRenamed(
         {"expected_partitions": "partition_count", "total_seconds": "total_duration_seconds"}
     )
     result = F.struct(*(name for name in results.columns if name != "scenario_id"))
-    numbered = with_position(results, ["scenario_id"], [F.xxhash64(result)])
-    pages = numbered.groupBy("scenario_id", F.ceil(F.col("position") / results_per_document).alias("page")).agg(
-        F.size(F.collect_set(SUBJECT)).alias("tested_patients"), F.sort_array(F.collect_list(result)).alias("results")
+    totals = report.groupBy("scenario_id").agg(
+        F.count_distinct(SUBJECT).alias("tested_patients"), F.count("*").alias("total_results")
     )
-    return _documents(pages, measured_at, environment)
+    singles = results.select("scenario_id", F.array(result).alias("results"))
+    scenarios = Lookup(totals, "scenario_id").join(singles, "left").orderBy("scenario_id", F.xxhash64("results"))
+    return _documents(scenarios, measured_at, environment)
 
 
 def target_summary(documents: DataFrame, target_seconds: float = audit.TARGET_SECONDS) -> DataFrame:
     """Per scenario, whether all completed erasures in the result documents met the time target."""
     results = (
-        documents.select("document_no", F.inline("scenarios"))
+        documents.select("file_name", F.inline("scenarios"))
         .where(F.col("scenario_id").isNotNull())
-        .select("document_no", "scenario_id", F.explode("results").alias("result"))
+        .select("file_name", "scenario_id", F.explode("results").alias("result"))
     )
     seconds = F.when(F.col("result.status") == COMPLETED, or_zero("result.total_duration_seconds"))
     return results.groupBy("scenario_id").agg(
-        F.count_distinct("document_no").alias("n_files"),
+        F.count_distinct("file_name").alias("n_files"),
         F.count("*").alias("n_results"),
         F.count(seconds).alias("n_completed"),
         F.count_if(seconds <= target_seconds).alias("n_passing"),

@@ -115,20 +115,20 @@ def service_figures(points: DataFrame) -> DataFrame:
 def load_during_requests(requests: DataFrame, points: DataFrame) -> DataFrame:
     """Per completed request, the invocations and errors in the windows from its filing to its completion.
 
-    Each total is the difference between two running totals, so requests and windows are never paired up.
+    Each total is the difference between two running totals, so requests and windows are never paired up. Whole numbers
+    add up exactly. The totals are null for a request whose times are missing, unreadable or reversed.
     """
     filed, done = iso_time("requested_at"), iso_time("completed_at")
     first, last = (F.unix_seconds(window_start(moment, WINDOW_SECONDS)) for moment in (filed, done))
-    ends = F.stack(F.lit(2), first, F.lit(-1), last + WINDOW_SECONDS, F.lit(1)).alias("at", "sign")
-    marks = completed(requests).where(filed <= done).select("request_id", ends)
+    sign = F.when(filed <= done, 1)
+    ends = F.stack(F.lit(2), first, -sign, last + WINDOW_SECONDS, sign).alias("at", "sign")
+    marks = completed(requests).select("request_id", ends)
 
-    # Decimals add up exactly, so a small difference between two large totals keeps its digits.
-    figures = {name: F.col(name).try_cast("decimal(24,6)") for name in ("invocations", "errors")}
+    figures = ("invocations", "errors")
     windows = service_figures(points).select(F.unix_seconds("window_start").alias("at"), *figures)
     order = ["at", F.asc_nulls_last("request_id")]
-    totals = {f"{name}_before": value for name, value in figures.items()}
-    timeline = with_running_totals(union_all([marks, windows]), [], order, sums=totals)
-    during = (F.sum(F.col("sign") * F.col(f"{name}_before")).cast("double").alias(name) for name in figures)
+    timeline = with_running_totals(union_all([marks, windows]), [], order, {f"{name}_before": name for name in figures})
+    during = (F.sum(F.col("sign") * F.col(f"{name}_before")).alias(name) for name in figures)
     return timeline.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(*during)
 
 

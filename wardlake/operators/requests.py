@@ -1,19 +1,22 @@
 """The erasure request table and its change feed."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.basics import first_label, non_empty
 from wardlake.functions.privacy import is_pseudonym, masked
-from wardlake.functions.times import iso_time, seconds_between, time_literal, utc_month
-from wardlake.operators.running import with_position
-from wardlake.schemas import REQUEST, SUBJECT
+from wardlake.functions.times import iso_time, one_month_later, seconds_between, time_literal, utc_month
+from wardlake.operators.joins import union_all
+from wardlake.operators.running import with_position, with_running_totals
+from wardlake.schemas import EVENT_NAMES, REQUEST, REQUEST_VERSION, SUBJECT
 
 PENDING, APPROVED, PROCESSING, COMPLETED, FAILED = "PENDING", "APPROVED", "PROCESSING", "COMPLETED", "FAILED"
 ALLOWED_TRANSITIONS = ((PENDING, APPROVED), (APPROVED, PROCESSING), (PROCESSING, COMPLETED), (PROCESSING, FAILED))
 STALLED_AFTER_SECONDS = 900
+DEADLINE_WARNING = timedelta(days=7)
+UNREADABLE, UNRECOGNISED = FEED_FAULTS = ("UNREADABLE", "UNRECOGNISED")
 
 _LANES = 256
 
@@ -52,9 +55,36 @@ def _is_accepted() -> Column:
     return _is("INSERT") & (new("status") == APPROVED) & (new("request_id") != "") & (new(SUBJECT) != "")
 
 
+def _request_id() -> Column:
+    return F.when(_is("REMOVE"), old("request_id")).otherwise(new("request_id"))
+
+
 def _with_request_id(changes: DataFrame) -> DataFrame:
-    request_id = F.when(_is("REMOVE"), old("request_id")).otherwise(new("request_id"))
-    return changes.withColumn("request_id", request_id).where(non_empty("request_id"))
+    return changes.withColumn("request_id", _request_id()).where(non_empty("request_id"))
+
+
+def _is_known() -> Column:
+    return F.coalesce(F.col("eventname").isin(*EVENT_NAMES), F.lit(False))
+
+
+def record_verdicts(records: DataFrame) -> DataFrame:
+    """Each distinct delivered record with the first file that has it. Accepted ones have no ``verdict``."""
+    refusals = {
+        UNREADABLE: ~F.col("is_readable"),
+        UNRECOGNISED: ~_is_known(),
+        "REJECTED": _decision() == "missing_field",
+        "SKIPPED": _decision() != "accepted",
+    }
+    identity = (
+        "sequence_number",
+        F.col("eventname").alias("event_name"),
+        _request_id().alias("request_id"),
+        new(SUBJECT).alias(SUBJECT),
+        first_label(refusals).alias("verdict"),
+    )
+    # What has no number cannot be told to be a repeat of something in another file.
+    own_file = F.when(F.col("sequence_number").isNull(), F.col("file_name")).alias("own_file")
+    return records.groupBy(*identity, own_file).agg(F.min("file_name").alias("file_name")).drop("own_file")
 
 
 def intake_decisions(changes: DataFrame) -> DataFrame:
@@ -75,14 +105,19 @@ def accepted_changes(changes: DataFrame) -> DataFrame:
     return changes.where(_is_accepted()).select("sequence_number", *(new(name).alias(name) for name in attributes))
 
 
-def accepted_requests(changes: DataFrame) -> DataFrame:
-    """One row per accepted request and subject, as first filed. The earlier request has the lower precedence."""
+def accepted_requests(changes: DataFrame, include_updates: bool = False) -> DataFrame:
+    """One row per accepted request and subject, as first filed. The earlier request has the lower precedence.
+
+    ``include_updates`` adds the requests that were approved only after they were inserted.
+    """
+    if include_updates:
+        return union_all([accepted_requests(changes), approved_by_update(changes).where(non_empty(SUBJECT))])
     return (
         accepted_changes(changes)
         .groupBy("request_id", SUBJECT)
         .agg(
             F.min("sequence_number").alias("precedence"),
-            *(F.min_by(name, "sequence_number").alias(name) for name in ("requested_at", "requester")),
+            *(F.min_by(name, F.struct("sequence_number")).alias(name) for name in ("requested_at", "requester")),
         )
     )
 
@@ -122,11 +157,51 @@ def with_filed_month(requests: DataFrame) -> DataFrame:
 def net_changes(changes: DataFrame) -> DataFrame:
     """What a feed amounts to: per request, its last image and whether it was ``removed`` in the end."""
     attributes = [new(name).alias(name) for name in REQUEST.names if name != "request_id"]
-    last = F.max_by(F.struct(*attributes, _is("REMOVE").alias("removed")), "sequence_number").alias("last")
-    known = _with_request_id(changes).where(F.col("eventname").isin("INSERT", "MODIFY", "REMOVE"))
+    last = F.max_by(F.struct(*attributes, _is("REMOVE").alias("removed")), F.struct("sequence_number")).alias("last")
+    known = _with_request_id(changes).where(_is_known())
     return known.groupBy("request_id").agg(last).select("request_id", "last.*")
 
 
+def current_requests(exported: DataFrame, changes: DataFrame) -> DataFrame:
+    """The request table after the changes that followed its export."""
+    changed = net_changes(changes)
+    return exported.join(changed, "request_id", "left_anti").unionByName(changed.where("NOT removed").drop("removed"))
+
+
+def deadlines(requests: DataFrame, as_of: datetime, warning: timedelta = DEADLINE_WARNING) -> DataFrame:
+    """The open requests whose month to answer is 'overdue', ends within the ``warning`` period, or is 'unknown'."""
+    filed = requests.where(~F.col("status").eqNullSafe(COMPLETED))
+    filed = filed.select("request_id", "status", iso_time("requested_at").alias("requested_at"))
+    left = seconds_between(time_literal(as_of), "due_at")
+    urgency = first_label({"unknown": left.isNull(), "overdue": left < 0, "near": left <= warning.total_seconds()})
+    due = filed.withColumn("due_at", one_month_later("requested_at"))
+    return due.withColumns({"seconds_left": left, "urgency": urgency}).where("urgency IS NOT NULL")
+
+
+def versions(exported: DataFrame, exported_at: datetime, changes: DataFrame) -> DataFrame:
+    """Every version of every request with the period in which it was in force, ordered by sequence number.
+
+    The export holds the first versions. Every change ends the version in force, and all but a removal begin one.
+    A request with very many changes is numbered in slices, and each change meets the next by a join on that number.
+    """
+    attributes = [new(name).alias(name) for name in REQUEST.names if name != "request_id"]
+    later = _with_request_id(changes).where(_is_known()).withColumnRenamed("changed_at", "valid_from")
+    later = later.select("request_id", "sequence_number", "eventname", "valid_from", *attributes).distinct()
+    steps = union_all([exported.withColumn("valid_from", time_literal(exported_at)), later])
+    counts = {"step": F.lit(1), "version_no": (~_is("REMOVE")).cast("int")}
+    steps = with_running_totals(steps, ["request_id"], [F.asc_nulls_first("sequence_number")], counts)
+    ends = steps.selectExpr("request_id", "step - 1 AS step", "valid_from AS valid_to", "eventname AS ended_by")
+    return steps.where(~_is("REMOVE")).join(ends, ["request_id", "step"], "left").to(REQUEST_VERSION)
+
+
+def requests_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The request table at a moment: of each request the last version begun by then, unless it was removed by then."""
+    begun = history.where(F.col("valid_from") <= time_literal(moment))
+    removed = F.coalesce((F.col("ended_by") == "REMOVE") & (F.col("valid_to") <= time_literal(moment)), F.lit(False))
+    last = F.max_by(F.struct(*REQUEST.names, removed.alias("removed")), "version_no").alias("last")
+    return begun.groupBy("request_id").agg(last).where("NOT last.removed").select("last.*").drop("removed")
+
+
 def request_states(changes: DataFrame) -> DataFrame:
     """The state of every request, unaffected by repeated or late changes. Works on streams in update mode."""
     unwrapped = _with_request_id(changes).select(

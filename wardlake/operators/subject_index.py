@@ -1,45 +1,44 @@
 """A compact index that tells which lake partitions may hold a subject.
 
-Each partition is summarised by the sorted, truncated fingerprints of its subjects. Like a Bloom filter it has
-no false negatives and holds no pseudonym. Unlike one, it is searched by an equi-join, so the work follows the
-number of matches and not subjects times partitions.
+Each partition has one entry: a blocked Bloom filter, sized by that partition's own distinct subjects. It has no false
+negatives and holds no pseudonym. All bits of a subject lie in one 64-bit word, so the words are built by partial
+aggregation and are searched by an equi-join.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.schemas import DAY, SUBJECT
 
-MAX_ENTRY_SIZE = 1_000_000
-
-# Bits beyond those needed to count the largest partition. Each one halves the rate of false matches.
-_SPARE_BITS = 16
+# With at most two subjects per word on average, about one probe in 3,000 matches falsely.
+_SUBJECTS_PER_WORD = 2
+_BITS_PER_SUBJECT = 8
 
 
-def _fingerprint(bits: Column) -> Column:
-    return F.when(F.col(SUBJECT).isNotNull(), F.call_function("shiftrightunsigned", F.xxhash64(SUBJECT), 64 - bits))
+def _probe() -> tuple[Column, Column]:
+    """The place of the subject's word among ``n_words``, and the subject's bits in that word."""
+    positions = (f"int(shiftright(xxhash64('bits', {SUBJECT}), {6 * n}) & 63)" for n in range(_BITS_PER_SUBJECT))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {position})" for position in positions))
+    place = F.when(F.col(SUBJECT).isNotNull(), F.pmod(F.xxhash64(SUBJECT), F.col("n_words")))
+    return place.alias("place"), bits.alias("own_bits")
 
 
-def summarise(lake: DataFrame, max_entry_size: int = MAX_ENTRY_SIZE) -> DataFrame:
-    """One entry per partition, or several once partitions can hold more subjects than one entry should."""
-    largest = lake.groupBy(*DAY).count().agg(F.max("count")).first()[0] or 1
-    bits = F.lit(min(largest.bit_length() + _SPARE_BITS, 63))
-    entries_per_partition = math.ceil(largest / max_entry_size)
-    return (
-        lake.select(*DAY, _fingerprint(bits).alias("fingerprint"))
-        .groupBy(*DAY, F.coalesce(F.col("fingerprint") % entries_per_partition, F.lit(0)))
-        .agg(bits.alias("bits"), F.sort_array(F.collect_set("fingerprint")).alias("fingerprints"))
-        .select(*DAY, "bits", "fingerprints")
-    )
+def summarise(lake: DataFrame) -> DataFrame:
+    """One entry per partition: the size of its filter, a power of two, and the words that are not zero."""
+    wanted = F.greatest(F.approx_count_distinct(SUBJECT) / _SUBJECTS_PER_WORD, F.lit(1))
+    keyed = lake.select(F.struct(*DAY).alias("key"), SUBJECT)
+    sizes = keyed.groupBy("key").agg(F.pow(2, F.ceil(F.log2(wanted))).cast("long").alias("n_words"))
+    # One row per calendar day.
+    probes = keyed.join(F.broadcast(sizes), "key").select("key.*", "n_words", *_probe())
+    words = probes.groupBy(*DAY, "n_words", "place").agg(F.bit_or("own_bits").alias("bits"))
+    word = F.when(F.col("place").isNotNull(), F.struct("place", "bits"))
+    return words.groupBy(*DAY, "n_words").agg(F.sort_array(F.collect_list(word)).alias("words"))
 
 
 def candidate_partitions(index: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Every partition that holds one of the distinct subjects, and about one in 65,000 of those that do not."""
-    # Partitions that were indexed at different times may use different widths.
-    widths = index.agg(F.collect_set("bits")).scalar()
-    probes = subjects.withColumn("widths", widths).select(SUBJECT, F.explode("widths").alias("bits"))
-    stored = index.select(*DAY, "bits", F.explode("fingerprints").alias("fingerprint"))
-    matches = stored.join(probes.withColumn("fingerprint", _fingerprint(F.col("bits"))), ["bits", "fingerprint"])
-    return matches.select(SUBJECT, *DAY)
+    """Every partition that holds one of the distinct subjects, and very few of those that do not."""
+    sizes = index.agg(F.collect_set("n_words")).scalar()
+    sized = subjects.withColumn("sizes", sizes).select(SUBJECT, F.explode("sizes").alias("n_words"))
+    stored = index.select(*DAY, "n_words", F.inline("words"))
+    matches = stored.join(sized.select("*", *_probe()), ["n_words", "place"])
+    return matches.where("bits & own_bits = own_bits").select(SUBJECT, *DAY)

@@ -1,7 +1,8 @@
 """Running independent Spark actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,13 +11,22 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 _MAX_AT_ONCE = 8
+_MAX_FILE_CALLS_AT_ONCE = 32
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run actions on different folders at once, so that one's commit does not leave the executors idle.
 
     Every action is waited for, even if another has failed. The first failure is then raised.
+    The actions share the leases that the caller holds.
     """
     with ThreadPoolExecutor(max_workers=_MAX_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
+def run_file_calls(calls: Iterable[Callable[[], T]]) -> list[T]:
+    """Like ``run_together``, for calls that start no Spark job and mostly wait for the file system."""
+    with ThreadPoolExecutor(max_workers=_MAX_FILE_CALLS_AT_ONCE) as pool:
+        futures = [pool.submit(call) for call in calls]
     return [future.result() for future in futures]

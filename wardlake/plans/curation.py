@@ -1,24 +1,25 @@
 """The curation job: from landed JSON lines to lake, warehouse and quarantine."""
 
 import logging
+from collections.abc import Collection, Iterable
 from datetime import date, datetime
 from itertools import accumulate, groupby, product
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardlake.functions.privacy import require_strong_salt
+from wardlake.functions import vitals
+from wardlake.functions.privacy import describe_error, require_strong_salt
 from wardlake.functions.times import date_of, days_between, partition_of, time_literal, utc_now
 from wardlake.operators import curation, events
-from wardlake.operators.joins import Lookup
 from wardlake.operators.quality import count_by
 from wardlake.parallel import run_together
-from wardlake.plans import edits, warehouse
-from wardlake.schemas import DAY, DAY_PARTITION, EVENT, LONG, SUBJECT, record
-from wardlake.sources import files
+from wardlake.plans import edits, erasure, warehouse
+from wardlake.schemas import DAY, DAY_PARTITION, EVENT, LONG, record
 from wardlake.sources.layout import Stores
-from wardlake.sources.scratch import cached
+from wardlake.sources.scratch import Scratch, cached
 from wardlake.sources.store import FileStats, Partition, Store, as_given, literal_rows
 
 log = logging.getLogger(__name__)
@@ -37,15 +38,13 @@ def curate_day(
 ) -> DataFrame:
     """Curate the lines that landed on one day, replacing the output of any earlier run, and return its summary.
 
-    A day without lines changes nothing. Readings of the distinct ``blocked`` subjects are neither stored nor
-    counted.
+    A day without lines changes nothing. Readings of erased subjects, and of any further ``blocked`` ones, are neither
+    stored nor counted in the summary.
     """
     require_strong_salt(salt)
-    landed = stores.raw.file_stats([partition_of(run_date)])
-    if landed:
-        _curate(stores, landed, salt, processed_at or utc_now(), blocked)
-    else:
-        log.info("Nothing landed on %s", run_date)
+    with stores.curating():
+        landed = stores.raw.file_stats([partition_of(run_date)])
+        curate_landed(stores, landed, salt, processed_at or utc_now(), blocked)
     return run_summaries(stores, list(landed))
 
 
@@ -65,67 +64,103 @@ def backfill(
     brought back.
     """
     require_strong_salt(salt)
-    in_range = [day for day in stores.raw.partitions() if date_of(day) and first <= date_of(day) <= last]
-    landed = stores.raw.file_stats(in_range)
-    done = {row[:-1]: row[-1] for row in stores.curation_runs.read(landed).select(*DAY, "files_digest").collect()}
-    changed = {day for day, stats in landed.items() if done.get(day) != stats.digest}
-    due = sorted(changed - set(stores.archive.partitions()))
-    log.info("%d of %d landed days need curating", len(due), len(landed))
     bytes_per_run = bytes_per_run or _RUN_BYTES_PER_CORE * stores.spark.sparkContext.defaultParallelism
-    bytes_until = dict(zip(due, accumulate(landed[day].n_bytes for day in due), strict=True))
-    for _, days in groupby(due, key=lambda day: bytes_until[day] // bytes_per_run):
-        _curate(stores, {day: landed[day] for day in days}, salt, processed_at or utc_now(), blocked)
+    with stores.curating():
+        in_range = [day for day in stores.raw.partitions() if date_of(day) and first <= date_of(day) <= last]
+        landed = stores.raw.file_stats(in_range)
+        done = {row[:-1]: row[-1] for row in stores.curation_runs.read(landed).select(*DAY, "files_digest").collect()}
+        due = sorted(day for day, stats in landed.items() if done.get(day) != stats.digest)
+        log.info("%d of %d landed days need curating", len(due), len(landed))
+        bytes_until = dict(zip(due, accumulate(landed[day].n_bytes for day in due), strict=True))
+        for _, days in groupby(due, key=lambda day: bytes_until[day] // bytes_per_run):
+            curate_landed(stores, {day: landed[day] for day in days}, salt, processed_at or utc_now(), blocked)
     return run_summaries(stores, list(landed))
 
 
 def run_summaries(stores: Stores, days: list[Partition] | None = None) -> DataFrame:
     """The counts and validation rate of each curated day that had a non-blank line."""
-    runs = stores.curation_runs.read(days).where("total_records + malformed_lines > 0")
-    return runs.drop("files_digest", "processed_at")
+    runs = stores.curation_runs.read(days).where("total_records + malformed_lines > 0 OR blocked_records > 0")
+    return runs.drop("blocked_records", "files_digest", "processed_at", "written_at")
 
 
-def _curate(
-    stores: Stores, landed: dict[Partition, FileStats], salt: str, processed_at: datetime, blocked: DataFrame | None
+def curate_landed(
+    stores: Stores,
+    landed: dict[Partition, FileStats],
+    salt: str,
+    processed_at: datetime,
+    blocked: DataFrame | None = None,
 ) -> None:
+    """Curate the given landed days in one run, for a caller that is ``curating``.
+
+    Lines are parsed while other jobs go on. The run waits for its turn only to write, and looks up the erased subjects
+    once it has that turn, so an erasure either finds the run's rows or keeps them out.
+    """
+    if archived := sorted(set(landed) & set(stores.archive.partitions())):
+        log.warning("Not curating the archived days %s; their landed lines are left out", _listed(archived))
+        landed = {day: stats for day, stats in landed.items() if day not in archived}
     parsed = events.parse_lines(stores.raw.read(landed)).select(
         *DAY,
         "error_type",
         F.when(F.col("event").isNull(), F.col("line")).alias("line"),
         *(f"event.{name}" for name in EVENT.names),
     )
-    lines, grouped_by_day = events.to_readings(parsed, salt), _is_read_in_long_runs(landed)
-    if blocked is not None:
-        subjects = Lookup(blocked, SUBJECT)
-        lines, grouped_by_day = subjects.others(lines), grouped_by_day and subjects.is_broadcast
-    arrange = as_given if grouped_by_day else None
-
     # Five stores and the summary are fed from one pass of parsing and hashing.
-    with cached(lines):
-        readings, malformed = lines.where("error_type IS NULL"), lines.where("error_type IS NOT NULL")
+    with cached(events.to_readings(parsed, salt)) as lines:
+        has_valid = {row[:-1]: row[-1] for row in lines.groupBy(*DAY).agg(F.bool_or(vitals.is_valid())).collect()}
+        with stores.writing():
+            # A day is replaced even if all its valid lines are blocked, or are gone since an earlier run.
+            replaced = {day for day, found in has_valid.items() if found} | _filled_earlier(stores, landed)
+            if has_valid or replaced:
+                _write(stores, lines, landed, replaced, processed_at, blocked)
+            else:
+                log.info("Nothing to curate in %d landed days", len(landed))
+
+
+def _filled_earlier(stores: Stores, days: Collection[Partition]) -> set[Partition]:
+    runs = stores.curation_runs
+    return set(runs.partitions_of(runs.read(days).where("valid_records > 0"))) if runs.folders(days) else set()
+
+
+def _write(
+    stores: Stores,
+    lines: DataFrame,
+    landed: dict[Partition, FileStats],
+    replaced: set[Partition],
+    processed_at: datetime,
+    blocked: DataFrame | None,
+) -> None:
+    readable, malformed = lines.where("error_type IS NULL"), lines.where("error_type IS NOT NULL")
+    error_folders = [(kind, *day) for kind, day in product(events.ERROR_TYPES, landed)]
+    with Scratch(stores.spark) as scratch:
+        readings, grouped_by_day = readable, _is_read_in_long_runs(landed)
+        if subjects := erasure.blocklist(stores, scratch, blocked):
+            readings, grouped_by_day = subjects.others(readable), grouped_by_day and subjects.is_broadcast
+        arrange = as_given if grouped_by_day else None
         valid, invalid = curation.lake_rows(readings, processed_at), curation.quarantine_rows(readings, processed_at)
-        valid_days = stores.lake.partitions_of(valid)
-        if not valid_days and lines.isEmpty():
-            log.info("Nothing to curate in %d landed days", len(landed))
-            return
-        error_folders = [(kind, *day) for kind, day in product(events.ERROR_TYPES, landed)]
         run_together(
             stores.spark,
-            lambda: edits.replace_partitions(stores.lake, valid_days, valid, arrange),
-            lambda: warehouse.load_days(stores, valid, processed_at, valid_days, arrange),
-            lambda: edits.replace_partitions(stores.quarantine, landed, invalid),
+            lambda: stores.lake.replace_partitions(replaced, valid, arrange),
+            lambda: warehouse.load_days(stores, valid, processed_at, replaced, arrange),
+            lambda: stores.quarantine.replace_partitions(landed, invalid),
             lambda: edits.add_missing_rows(stores.errors, error_folders, malformed),
         )
         counts = count_by(
             DAY,
+            readable_lines=readable,
             total_records=readings,
             malformed_lines=malformed,
-            valid_records=stores.lake.read(valid_days),
+            valid_records=stores.lake.read(replaced),
             quarantined_records=stores.quarantine.read(landed),
-            warehouse_rows=stores.warehouse.read(valid_days),
+            warehouse_rows=stores.warehouse.read(replaced),
         )
+        counts = counts.withColumn("blocked_records", F.expr("readable_lines - total_records")).drop("readable_lines")
         _note_runs(stores.curation_runs, counts, landed, processed_at)
 
 
+def _listed(days: Iterable[Partition]) -> str:
+    return ", ".join("-".join(map(str, day)) for day in days)
+
+
 def _is_read_in_long_runs(landed: dict[Partition, FileStats]) -> bool:
     """Whether tasks can write their rows without a shuffle. Small files of many days would give as many again."""
     n_files, n_bytes = sum(day.n_files for day in landed.values()), sum(day.n_bytes for day in landed.values())
@@ -142,25 +177,28 @@ def _note_runs(runs: Store, counts: DataFrame, landed: dict[Partition, FileStats
     )
     per_day = sorted(summaries.collect())
     noted = literal_rows(runs.spark, per_day, summaries.schema)
-    runs.overwrite(noted.withColumn("processed_at", time_literal(processed_at)))
+    times = {"processed_at": time_literal(processed_at), "written_at": time_literal(utc_now())}
+    runs.overwrite(noted.withColumns(times), as_given)
     for summary in per_day:
         log.info("Curated %s", {name: value for name, value in summary.asDict().items() if name != "files_digest"})
 
 
 def count_landed_lines(raw: Store, first: date, last: date) -> DataFrame:
-    """Count the lines of each day in a range. Days that are missing or cannot be read are warned about."""
-    days = days_between(first, last)
-    if missing := sorted(set(days) - set(raw.partitions())):
-        log.warning("No files landed on %s", ", ".join("-".join(day) for day in missing))
+    """Count the lines of each day in a range. A day that is missing or not fully readable gets zeros and a warning."""
+    days, present = days_between(first, last), set(raw.partitions())
+    if missing := [day for day in days if day not in present]:
+        log.warning("No files landed on %s", _listed(missing))
 
-    def has_files(folder: str) -> bool:
+    def count(some: list[Partition]) -> list[Row]:
+        """All days are counted in one job. If that fails, they are halved until the faulty ones stand alone."""
         try:
-            return files.holds_data(raw.spark, folder)
-        except Py4JJavaError as error:
-            log.warning("Skipping %s, which cannot be listed: %s", folder, error.java_exception)
-            return False
-
-    folders = list(filter(has_files, raw.folders(days)))
-    # Spark logs a warning for each file that these options make it skip.
-    lines = raw.read_folders(folders, ignoreCorruptFiles="true", ignoreMissingFiles="true")
-    return events.daily_line_counts(lines, first, last)
+            return events.line_counts(raw.read_folders(raw.folders(some))).collect()
+        except (Py4JJavaError, PySparkException) as error:
+            if len(some) > 1:
+                return count(some[: len(some) // 2]) + count(some[len(some) // 2 :])
+            log.warning("The files of %s cannot be read: %s", _listed(some), describe_error(error))
+            return []
+
+    counts = count([day for day in days if day in present])
+    shape = record(DAY_PARTITION, n_lines=LONG, n_blank=LONG)
+    return events.on_every_day(literal_rows(raw.spark, counts, shape), first, last)

@@ -1,4 +1,4 @@
-"""Row-level changes to a store: replace, delete, upsert and insert. Only the partitions concerned are written."""
+"""Row-level changes to a store: delete, upsert and insert. Only the partitions concerned are written."""
 
 from collections.abc import Collection, Sequence
 
@@ -11,27 +11,23 @@ from wardlake.sources.scratch import Scratch
 from wardlake.sources.store import Arrangement, FileSwap, Partition, Store
 
 
-def replace_partitions(
-    store: Store, partitions: Collection[Partition], rows: DataFrame, arrange: Arrangement | None = None
-) -> None:
-    """Make rows from another source the whole content of ``partitions``. After a stop, call it again."""
-    store.recover()
-    occupied = set(partitions) & set(store.partitions())
-    store.overwrite(rows, arrange)
-    if occupied:
-        store.clear(occupied - set(store.partitions_of(rows)))
-
-
 def rewrite_without(
     store: Store, partitions: Collection[Partition], keys: Lookup, *on: ColumnOrName, count_files: bool = False
 ) -> dict[Partition, FileSwap]:
-    """Rewrite partitions without the rows in which any of ``on`` is one of the keys. Null is never a key."""
-    store = store.with_stored_columns(partitions)
-    kept = store.read(partitions)
+    """Rewrite partitions without the rows in which any of ``on`` is one of the keys. Null is never a key.
+
+    Of partitions that are divided by subject, only the parts that hold one of the subjects are written.
+    """
+    parts, stored = partitions, store.physical()
+    if stored is not store:
+        parts = stored.partitions_of(keys.matching(stored.read(store.parts_for(keys.table, partitions))))
+    stored = stored.with_stored_columns(parts)
+    kept = stored.read(parts)
     for key in on or [keys.key]:
         kept = keys.others(kept, key)
     # After a broadcast join the rows are still grouped as they were stored, so nothing needs shuffling.
-    return store.rewrite(partitions, kept if keys.is_broadcast else store.clustered(kept), count_files=count_files)
+    kept = kept if keys.is_broadcast else stored.clustered(kept)
+    return store.by_partition(stored.rewrite(parts, kept, count_files=count_files))
 
 
 def count_matches(store: Store, keys: Lookup, *on: ColumnOrName) -> DataFrame:
@@ -48,7 +44,8 @@ def count_matches(store: Store, keys: Lookup, *on: ColumnOrName) -> DataFrame:
 def delete_keys(store: Store, keys: Lookup) -> None:
     """Delete the rows that have one of the keys."""
     store.recover()
-    rewrite_without(store, store.partitions_of(keys.matching(store.read())), keys)
+    searched = store.physical().read(store.parts_for(keys.table))
+    rewrite_without(store, store.partitions_of(keys.matching(searched)), keys)
 
 
 def upsert(
@@ -57,12 +54,14 @@ def upsert(
     key: Sequence[str],
     deleted: str | None = None,
     among: Collection[Partition] | None = None,
+    in_place: bool = False,
     repack: bool = True,
 ) -> None:
     """Replace all stored rows of each changed key by its one row in ``changes``. Doing so again has no effect.
 
     A change whose ``deleted`` column is true only removes. Stored rows are looked for in all partitions, or
-    ``among`` the given ones. Without ``repack``, the rows that stay are not shuffled, at the price of more files.
+    ``among`` the given ones, or, if keys stay ``in_place``, only in those of the changes. Without ``repack``, the rows
+    that stay are not shuffled, at the price of more files.
     """
     store.recover()
     if not store.exists():
@@ -75,7 +74,8 @@ def upsert(
         changed = Lookup(changes.select(identity.alias("identity")), "identity")
         if not changed.n_keys:
             return
-        touched = store.partitions_of(incoming.unionByName(changed.matching(store.read(among), identity)))
+        affected = changes if in_place else incoming.unionByName(changed.matching(store.read(among), identity))
+        touched = store.partitions_of(affected)
         stored = store.with_stored_columns(touched)
         kept = changed.others(stored.read(touched), identity)
         if changed.is_broadcast and not repack:

@@ -1,21 +1,25 @@
 """The erasure job: remove the subjects of any number of requests from lake and warehouse in one pass.
 
+Their copies go too: the archive, retired lake days, the subject slices and the first deliveries. The other stores
+are left to the sweep, and each audit log names those of them that exist as pending.
+
 The journal gets each request's findings before any row is removed, and its outcome once everything else is
 recorded. A run that follows a stop can therefore finish the work and still report what had been there.
 """
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
-from wardlake.functions.basics import length_or_zero, non_empty, or_zero
-from wardlake.functions.privacy import mask_pseudonyms
+from wardlake.functions.basics import length_or_zero, or_zero
+from wardlake.functions.privacy import describe_error
 from wardlake.functions.times import iso_text, partition_path, time_literal, utc_month, utc_now
 from wardlake.operators import audit, metrics
 from wardlake.operators.joins import Lookup, salted_join, union_all
@@ -24,53 +28,69 @@ from wardlake.operators.requests import (
     FAILED,
     PROCESSING,
     accepted_requests,
-    approved_by_update,
     completed,
     unfinished_requests,
     with_filed_month,
 )
 from wardlake.parallel import run_together
-from wardlake.plans import edits, indexing
+from wardlake.plans import edits, indexing, sweep
 from wardlake.plans.requests import set_aside_incomplete
-from wardlake.schemas import DAY, DAY_PARTITION, REQUEST, REWRITE_DETAIL, SUBJECT, TEXT
+from wardlake.schemas import DAY, DAY_COUNT, DAY_PARTITION, REQUEST, REWRITE_DETAIL, SUBJECT, TEXT
+from wardlake.sources import catalog
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import Scratch, materialize
-from wardlake.sources.store import Partition, Store, SwapError
+from wardlake.sources.store import Partition, Store, SwapError, as_given
 
 log = logging.getLogger(__name__)
 
 DEFAULT_ENVIRONMENT = "live"
 _REQUEST_KEY = ["request_id", SUBJECT]
-_MAX_ERROR_LENGTH = 1_000
 
 
 def erase_from_feed(
-    stores: Stores, changes: DataFrame, environment: str = DEFAULT_ENVIRONMENT, include_updates: bool = False
+    stores: Stores,
+    changes: DataFrame,
+    environment: str = DEFAULT_ENVIRONMENT,
+    include_updates: bool = False,
+    lake_table: str | None = None,
 ) -> DataFrame:
     """Erase the subjects of all accepted requests in a change feed. Incomplete requests are logged and set aside.
 
     Only a request that is inserted as approved is accepted. ``include_updates`` adds those approved afterwards.
     """
-    requests = accepted_requests(changes)
-    if include_updates:
-        requests = union_all([requests, approved_by_update(changes).where(non_empty(SUBJECT))])
-    _, results = run_together(
-        stores.spark,
-        lambda: set_aside_incomplete(stores.rejected_requests, changes),
-        lambda: erase(stores, requests, environment),
-    )
+    with stores.writing():
+        _, results = run_together(
+            stores.spark,
+            lambda: set_aside_incomplete(stores.rejected_requests, changes),
+            lambda: erase(stores, accepted_requests(changes, include_updates), environment, lake_table=lake_table),
+        )
     return results
 
 
+def erase_and_reindex(stores: Stores, changes: DataFrame, environment: str = DEFAULT_ENVIRONMENT) -> DataFrame:
+    """Erase through the subject index, bring that up to date, and return how each partition's entry stood before."""
+    with stores.writing():
+        states = indexing.entry_states(stores)
+        erase_from_feed(stores, changes, environment)
+        indexing.refresh(stores)
+    return states
+
+
 def retry_unfinished(stores: Stores, as_of: datetime, environment: str = DEFAULT_ENVIRONMENT) -> DataFrame:
     """Carry the failed and stalled requests of the request table through. Outcomes gain ``previous_status``."""
-    stores.requests.recover()
-    due = materialize(unfinished_requests(stores.requests.read(), as_of))
-    return erase(stores, due, environment, reopen=True).join(due.select("request_id", "previous_status"), "request_id")
+    with stores.writing():
+        stores.requests.recover()
+        due = materialize(unfinished_requests(stores.requests.read(), as_of))
+        results = erase(stores, due, environment, reopen=True)
+    return results.join(due.select("request_id", "previous_status"), "request_id")
 
 
 def erase(
-    stores: Stores, requests: DataFrame, environment: str = DEFAULT_ENVIRONMENT, reopen: bool = False
+    stores: Stores,
+    requests: DataFrame,
+    environment: str = DEFAULT_ENVIRONMENT,
+    reopen: bool = False,
+    lake_table: str | None = None,
 ) -> DataFrame:
     """Erase subjects, record status, audit log and metrics, and return each request's outcome.
 
@@ -78,27 +98,34 @@ def erase(
     Of several open requests for one subject, the one of least precedence is credited with the rows. A request
     that was completed before is recorded anew only if rows of its subject have come back, or with ``reopen``.
     A partition that cannot be rewritten fails the requests whose subjects it holds, and no others.
+
+    With a ``lake_table`` such as 'database.table', the lake is whatever the catalog says that it is. An unknown table
+    fails the requests.
     """
-    stores.journal.recover()
-    with Scratch(stores.spark) as scratch:
+
+    def open_lake() -> Store:
+        return catalog.open_lake(stores.spark, lake_table) if lake_table else stores.lake
+
+    with stores.writing(), Scratch(stores.spark) as scratch:
+        stores.journal.recover()
         batch = scratch.table(_with_earlier_attempt(requests, stores.journal, reopen))
-        subjects = Lookup(batch.select(SUBJECT).distinct(), SUBJECT)
+        subjects = Lookup(batch.select(SUBJECT).distinct(), SUBJECT, scratch)
         if subjects.n_keys:
             log.info("Erasing %d subjects", subjects.n_keys)
-            finished = scratch.table(_carry_out(stores, batch, subjects, scratch))
+            finished = scratch.table(_carry_out(stores, open_lake, batch, subjects, scratch))
             _set_status(stores.requests, finished)
             run_together(
                 stores.spark,
                 lambda: _add_to_journal(stores.journal, finished),
                 lambda: _emit_metrics(stores.metrics, finished, environment),
             )
-    return outcomes(stores.journal).join(requests.select(*_REQUEST_KEY), _REQUEST_KEY, "left_semi")
+    return outcomes(stores.journal, requests)
 
 
-def outcomes(journal: Store) -> DataFrame:
-    """The latest outcome of every request that the job has seen. Only completed ones have counts."""
+def outcomes(journal: Store, requests: DataFrame | None = None) -> DataFrame:
+    """The latest outcome of the given requests, or of all that the job has seen. Only completed ones have counts."""
     done = F.col("status") == COMPLETED
-    return _latest_entries(journal, "error_message", "audit_log").select(
+    return _latest_entries(journal, requests, "error_message", "audit_log").select(
         *_REQUEST_KEY,
         "status",
         F.when(done, length_or_zero("partitions")).alias("partitions_affected"),
@@ -116,14 +143,39 @@ def erased_subjects(stores: Stores) -> DataFrame:
     return union_all(rows.select(SUBJECT) for rows in records).dropna().distinct()
 
 
-def without_erased(stores: Stores, rows: DataFrame) -> DataFrame:
+def blocklist(stores: Stores, scratch: Scratch, further: DataFrame | None = None) -> Lookup | None:
+    """The erased subjects and any further ones, for a job that is ``writing``. None if nothing was ever erased."""
+    records = [store for store in (stores.journal, stores.blocked, stores.requests) if store.exists()]
+    if not records and further is None:
+        return None
+    for store in records:
+        store.recover()
+    erased = erased_subjects(stores)
+    return Lookup(erased if further is None else erased.union(further.select(SUBJECT)).distinct(), SUBJECT, scratch)
+
+
+def without_erased(stores: Stores, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows that belong to no erased subject."""
-    return Lookup(erased_subjects(stores), SUBJECT).others(rows)
+    subjects = blocklist(stores, scratch)
+    return subjects.others(rows) if subjects else rows
+
 
+def erased_since(journal: Store, days: DataFrame, moment: str) -> DataFrame:
+    """For each of some distinct days, the ``n_rows`` that erasures found in the lake after the day's ``moment``."""
+    found = journal.read().select(SUBJECT, "recorded_at", F.inline("lake_rows_by_day"))
+    # One row per calendar day.
+    recent = found.join(F.broadcast(days.select(*DAY, moment)), list(DAY)).where(F.col("recorded_at") > F.col(moment))
+    # Every attempt on a subject notes what it finds, so the first one has the full number.
+    per_subject = recent.groupBy(*DAY, SUBJECT).agg(F.max("n_rows").alias("n_rows"))
+    return per_subject.groupBy(*DAY).agg(F.sum("n_rows").alias("n_rows"))
 
-def _latest_entries(journal: Store, *further: str) -> DataFrame:
+
+def _latest_entries(journal: Store, requests: DataFrame | None, *further: str) -> DataFrame:
+    entries = journal.read()
+    if requests is not None:
+        entries = entries.join(requests.select(*_REQUEST_KEY), _REQUEST_KEY, "left_semi")
     entry = F.struct("status", "partitions", "lake_rows", "warehouse_rows", *further)
-    latest = journal.read().groupBy(*_REQUEST_KEY).agg(F.max_by(entry, "recorded_at").alias("latest"))
+    latest = entries.groupBy(*_REQUEST_KEY).agg(F.max_by(entry, "recorded_at").alias("latest"))
     return latest.select(*_REQUEST_KEY, "latest.*")
 
 
@@ -132,111 +184,128 @@ def _with_earlier_attempt(requests: DataFrame, journal: Store, reopen: bool) ->
     settled = F.col("status").eqNullSafe(COMPLETED) & F.lit(not reopen)
     no_partitions = F.array().cast(ArrayType(DAY_PARTITION))
     filed = requests.select(*_REQUEST_KEY, "precedence", "requested_at", "requester")
-    return filed.join(_latest_entries(journal), _REQUEST_KEY, "left").select(
+    return filed.join(_latest_entries(journal, requests), _REQUEST_KEY, "left").select(
         *filed.columns,
         settled.alias("settled"),
         F.coalesce(F.when(~settled, F.col("partitions")), no_partitions).alias("partitions"),
         *(or_zero(F.when(~settled, F.col(name))).alias(name) for name in ("lake_rows", "warehouse_rows")),
+        F.lit(None).cast(ArrayType(DAY_COUNT)).alias("lake_rows_by_day"),
         F.lit(PROCESSING).alias("status"),
         *(F.lit(None).cast("string").alias(name) for name in ("error_message", "audit_log")),
     )
 
 
-def _carry_out(stores: Stores, batch: DataFrame, subjects: Lookup, scratch: Scratch) -> DataFrame:
+def _carry_out(
+    stores: Stores, open_lake: Callable[[], Store], batch: DataFrame, subjects: Lookup, scratch: Scratch
+) -> DataFrame:
     """Find, rewrite and delete. Returns the requests to record, each with status, error and audit log."""
     started_at = utc_now()
     unsettled = batch.where("NOT settled")
+    pending = [name for name in sweep.SWEPT_STORES if getattr(stores, name).exists()]
     try:
+        targets = _targets(stores, open_lake())
         _, work = run_together(
             stores.spark,
             lambda: _set_status(stores.requests, unsettled),
-            lambda: scratch.table(_with_findings(stores, batch, subjects)),
+            lambda: scratch.table(_with_findings(stores, targets, batch, subjects)),
         )
     except Exception as error:
-        # Without a full search of both stores, no request can be certified.
-        log.error("The search for the subjects failed: %s", _describe(error))
-        return _with_outcome(unsettled, F.lit(_describe(error)), [], started_at)
+        # Without a full search of all stores, no request can be certified.
+        log.error("The search for the subjects failed: %s", describe_error(error))
+        return _with_outcome(unsettled, F.lit(describe_error(error)), [], started_at, pending)
     found_at = utc_now()
 
     _add_to_journal(stores.journal, work)
-    lake, warehouse = run_together(
-        stores.spark,
-        lambda: _remove(stores.lake, work.select(F.inline("lake_days")), subjects, count_files=True),
-        lambda: _remove(stores.warehouse, work.select(F.inline("warehouse_days")), subjects, count_files=False),
-    )
+    removals = (partial(_remove, store, work, name, subjects) for name, store in targets.items())
+    removals = dict(zip(targets, run_together(stores.spark, *removals), strict=True))
 
-    partitions, n_partitions = F.col("partitions"), F.size("partitions")
+    lake, partitions, n_partitions = removals["lake"], F.col("partitions"), F.size("partitions")
     find = audit.new_step(audit.FIND_STEP, found_at, partitions_found=n_partitions, partitions=partitions)
     rewrite = audit.new_step(
         audit.REWRITE_STEP, lake.ended_at, partitions_rewritten=n_partitions, details=lake.details("partitions")
     )
-    both_ended_at = max(lake.ended_at, warehouse.ended_at)
-    delete = audit.new_step(audit.DELETE_STEP, both_ended_at, rows_deleted=F.col("warehouse_rows"))
+    all_ended_at = max(removal.ended_at for removal in removals.values())
+    delete = audit.new_step(audit.DELETE_STEP, all_ended_at, rows_deleted=F.col("warehouse_rows"))
     steps = [find, F.when(n_partitions > 0, rewrite), F.when(F.isnull("warehouse_error"), delete)]
-    judged = warehouse.with_error(lake.with_error(work, "lake"), "warehouse")
-    return _with_outcome(judged, F.coalesce("lake_error", "warehouse_error"), steps, started_at)
+    for name, removal in removals.items():
+        work = removal.with_error(work, name)
+    return _with_outcome(work, F.coalesce(*(f"{name}_error" for name in removals)), steps, started_at, pending)
+
+
+def _targets(stores: Stores, lake: Store) -> dict[str, Store]:
+    """Lake and warehouse, and those of their copies that have any partition."""
+    copies = {name: getattr(stores, name).with_retired() for name in sweep.COPIES}
+    for store in (lake, stores.warehouse, *copies.values()):
+        store.recover()
+    in_use = {name: store for name, store in copies.items() if store.partitions()}
+    return {"lake": lake.with_retired(), "warehouse": stores.warehouse.with_retired(), **in_use}
+
 
+def _with_findings(stores: Stores, targets: Mapping[str, Store], batch: DataFrame, subjects: Lookup) -> DataFrame:
+    """Credit each subject's rows, and the partitions in which each store holds them, to one of its requests."""
 
-def _with_findings(stores: Stores, batch: DataFrame, subjects: Lookup) -> DataFrame:
-    """Credit each subject's rows, and the days on which each store holds them, to one of its requests."""
-    stores.lake.recover()
-    stores.warehouse.recover()
-    lake = stores.lake.read(indexing.partitions_to_search(stores, batch.select(SUBJECT).distinct()))
+    def held(name: str, store: Store) -> DataFrame:
+        is_indexed = store == stores.lake.with_retired()
+        partitions = indexing.partitions_to_search(stores, subjects.table) if is_indexed else None
+        rows = store.physical().read(store.parts_for(subjects.table, partitions))
+        place = F.struct(*store.partition_by, F.col("count").alias("n_rows"))
+        return subjects.count_matching(rows, *store.partition_by).select(SUBJECT, place.alias(f"in_{name}"))
 
-    def held(name: str, rows: DataFrame) -> DataFrame:
-        counted = subjects.count_matching(rows, *DAY)
-        return counted.select(SUBJECT, F.struct(*DAY).alias(f"{name}_day"), F.col("count").alias(f"in_{name}"))
+    def total(name: str) -> Column:
+        return F.aggregate(f"in_{name}.n_rows", F.lit(0).cast("long"), lambda so_far, n_rows: so_far + n_rows)
 
+    places = [f"in_{name}" for name in targets]
     claims = batch.select(SUBJECT, F.struct("settled", "precedence", "request_id").alias("claim"))
     per_subject = (
-        union_all([claims, held("lake", lake), held("warehouse", stores.warehouse.read())])
+        union_all([claims, *(held(name, store) for name, store in targets.items())])
         .groupBy(SUBJECT)
         .agg(
             F.min("claim")["request_id"].alias("credited"),
-            F.sort_array(F.collect_list("lake_day")).alias("lake_days"),
-            F.sort_array(F.collect_list("warehouse_day")).alias("warehouse_days"),
-            F.sum("in_lake").alias("in_lake"),
-            F.sum("in_warehouse").alias("in_warehouse"),
+            *(F.sort_array(F.collect_list(name)).alias(name) for name in places),
         )
     )
-    finds = (F.col("request_id") == F.col("credited")) & F.coalesce("in_lake", "in_warehouse").isNotNull()
+    finds = (F.col("request_id") == F.col("credited")) & (F.greatest(*map(F.size, places)) > 0)
+    credited = salted_join(batch, per_subject, SUBJECT).where(finds | ~F.col("settled"))
+    credited = credited.withColumns({name: F.when(finds, F.col(name)) for name in places})
     # An earlier attempt may have removed part of the rows already, so its findings count as well.
-    all_partitions = F.sort_array(F.array_union("partitions", "lake_days"))
-    findings = {
-        "lake_days": F.when(finds, F.col("lake_days")),
-        "warehouse_days": F.when(finds, F.col("warehouse_days")),
-        "partitions": F.when(finds, all_partitions).otherwise(F.col("partitions")),
-        "lake_rows": F.greatest("lake_rows", F.when(finds, F.col("in_lake"))),
-        "warehouse_rows": F.greatest("warehouse_rows", F.when(finds, F.col("in_warehouse"))),
-    }
-    return salted_join(batch, per_subject, SUBJECT).where(finds | ~F.col("settled")).withColumns(findings)
+    days = F.transform("in_lake", lambda place: place.dropFields("n_rows"))
+    return credited.withColumns(
+        {
+            "partitions": F.coalesce(F.sort_array(F.array_union("partitions", days)), "partitions"),
+            "lake_rows": F.greatest("lake_rows", total("lake")),
+            "lake_rows_by_day": F.col("in_lake"),
+            "warehouse_rows": F.greatest("warehouse_rows", total("warehouse")),
+        }
+    )
 
 
 @dataclass(frozen=True)
 class _Removal:
     """How the rewrite of one store went, by partition path."""
 
+    partition_by: tuple[str, ...]
     by_partition: Mapping[str, dict]
     ended_at: datetime
 
-    def details(self, days: str) -> Column:
+    def details(self, partitions: str) -> Column:
         known = F.from_json(F.lit(json.dumps(self.by_partition)), MapType(TEXT, REWRITE_DETAIL))
         done_earlier = F.from_json(F.lit(json.dumps({"status": audit.REWRITE_SUCCEEDED})), REWRITE_DETAIL)
-        paths = F.transform(days, lambda day: partition_path(day))
+        paths = F.transform(partitions, lambda partition: partition_path(partition, self.partition_by))
         return F.transform(paths, lambda path: F.coalesce(known[path], done_earlier).withField("partition", path))
 
     def with_error(self, work: DataFrame, store: str) -> DataFrame:
         """Add the store's error to all requests whose subject lies in a partition that could not be rewritten."""
-        days, error = f"{store}_days", f"{store}_error"
+        places, error = f"in_{store}", f"{store}_error"
         if not any("error" in detail for detail in self.by_partition.values()):
             return work.withColumn(error, F.lit(None).cast("string"))
-        first_error = F.get(F.array_compact(self.details(days)["error"]), 0)
-        return salted_join(work, work.where(F.isnotnull(days)).select(SUBJECT, first_error.alias(error)), SUBJECT)
+        first_error = F.concat(F.lit(f"{store} "), F.get(F.array_compact(self.details(places)["error"]), 0))
+        return salted_join(work, work.where(F.isnotnull(places)).select(SUBJECT, first_error.alias(error)), SUBJECT)
 
 
-def _remove(store: Store, days: DataFrame, subjects: Lookup, count_files: bool) -> _Removal:
-    details = _rewrite(store, sorted(store.partitions_of(days), key=str), subjects, count_files)
-    return _Removal({_path(partition): detail for partition, detail in details.items()}, utc_now())
+def _remove(store: Store, work: DataFrame, name: str, subjects: Lookup) -> _Removal:
+    partitions = sorted(store.partitions_of(work.select(F.inline(f"in_{name}"))), key=str)
+    details = _rewrite(store, partitions, subjects, count_files=name == "lake")
+    return _Removal(store.partition_by, {_path(store, one): detail for one, detail in details.items()}, utc_now())
 
 
 def _rewrite(store: Store, partitions: list[Partition], subjects: Lookup, count_files: bool) -> dict[Partition, dict]:
@@ -248,30 +317,27 @@ def _rewrite(store: Store, partitions: list[Partition], subjects: Lookup, count_
         if len(partitions) > 1 and not isinstance(error, SwapError):
             earlier, later = partitions[: len(partitions) // 2], partitions[len(partitions) // 2 :]
             return _rewrite(store, earlier, subjects, count_files) | _rewrite(store, later, subjects, count_files)
-        reason = _describe(error)
+        reason = describe_error(error)
         log.error("Could not rewrite %d partitions of %s: %s", len(partitions), store.path, reason)
-        return {day: {"status": audit.REWRITE_FAILED, "error": f"{_path(day)}: {reason}"} for day in partitions}
-    details = {day: {"status": audit.REWRITE_SUCCEEDED} for day in partitions}
-    for day, swap in swaps.items():
-        details[day] |= {"original_files_deleted": swap.deleted, "new_files_created": swap.created}
+        return {one: {"status": audit.REWRITE_FAILED, "error": f"{_path(store, one)}: {reason}"} for one in partitions}
+    details = {one: {"status": audit.REWRITE_SUCCEEDED} for one in partitions}
+    for one, swap in swaps.items():
+        details[one] |= {"original_files_deleted": swap.deleted, "new_files_created": swap.created}
     return details
 
 
-def _path(partition: Partition) -> str:
-    return "/".join(f"{name}={value or ''}" for name, value in zip(DAY, partition, strict=True))
+def _path(store: Store, partition: Partition) -> str:
+    return "/".join(f"{name}={value or ''}" for name, value in zip(store.partition_by, partition, strict=True))
 
 
-def _describe(error: Exception) -> str:
-    headline = " ".join(line for line in str(error).splitlines() if not line.startswith("\t"))
-    return mask_pseudonyms(f"{type(error).__name__}: {headline}")[:_MAX_ERROR_LENGTH]
-
-
-def _with_outcome(work: DataFrame, error: Column, steps: list[Column], started_at: datetime) -> DataFrame:
+def _with_outcome(
+    work: DataFrame, error: Column, steps: list[Column], started_at: datetime, pending_stores: list[str]
+) -> DataFrame:
     succeeded = F.col("error_message").isNull()
     return work.withColumn("error_message", error).withColumns(
         {
             "status": F.when(succeeded, COMPLETED).otherwise(FAILED),
-            "audit_log": audit.new_log(steps, started_at, utc_now(), succeeded),
+            "audit_log": audit.new_log(steps, started_at, utc_now(), succeeded, pending_stores),
         }
     )
 
@@ -280,19 +346,20 @@ def _set_status(table: Store, requests: DataFrame) -> None:
     now = F.lit(iso_text(utc_now()))
     rows = requests.withColumns({"updated_at": now, "completed_at": F.when(F.col("status") == COMPLETED, now)})
     # An id that was filed again for another subject shows its later filing. The journal keeps both.
-    latest = rows.groupBy("request_id").agg(F.max_by(F.struct(*REQUEST.names), "precedence").alias("latest"))
+    # Inside a struct, a precedence that is null still counts.
+    latest = rows.groupBy("request_id").agg(F.max_by(F.struct(*REQUEST.names), F.struct("precedence")).alias("latest"))
     edits.upsert(table, with_filed_month(latest.select("latest.*")), ["request_id"])
 
 
 def _add_to_journal(journal: Store, requests: DataFrame) -> None:
     now = time_literal(utc_now())
-    journal.append(requests.withColumns({"recorded_at": now, "recorded_month": utc_month(now)}))
+    journal.append(requests.withColumns({"recorded_at": now, "recorded_month": utc_month(now)}), as_given)
 
 
 def _emit_metrics(table: Store, finished: DataFrame, environment: str) -> None:
     """Monitoring must never fail an erasure, so errors here are only logged."""
     try:
         stamped = finished.withColumns({"ts": time_literal(utc_now()), "sequence_number": F.lit(None).cast("long")})
-        table.append(metrics.outcome_points(stamped, environment).withColumn("metric_month", utc_month("ts")))
+        table.append(metrics.outcome_points(stamped, environment).withColumn("metric_month", utc_month("ts")), as_given)
     except Exception as error:
-        log.warning("Could not emit erasure metrics: %s", _describe(error))
+        log.warning("Could not emit erasure metrics: %s", describe_error(error))

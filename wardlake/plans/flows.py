@@ -1,5 +1,6 @@
 """Several jobs from one entry point: the daily flow, and a load test of it."""
 
+import time
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.privacy import pseudonym, require_strong_salt
 from wardlake.functions.times import iso_text, utc_now
-from wardlake.operators import footprint, load_tests
+from wardlake.operators import audit, costs, footprint, load_tests
 from wardlake.operators.joins import Lookup, union_all
 from wardlake.operators.quality import count_by
 from wardlake.operators.requests import accepted_subjects
@@ -24,36 +25,43 @@ def land_curate_erase(
 ) -> DataFrame:
     """Land a stream of lines, curate every day, catalog the lake, erase the requested subjects, and verify.
 
-    Each stage picks up where it was stopped, so the flow as a whole can simply be started again.
+    Each stage picks up where it was stopped, so the flow as a whole can simply be started again. Subjects that were
+    erased at any time stay out of curation, and all of them are verified, not only those of this feed.
     """
     require_strong_salt(salt)
     start_landing(lines, stores, checkpoint, interval_seconds=None).awaitTermination()
-    runs = curation.backfill(stores, date.min, date.max, salt)
+    curation.backfill(stores, date.min, date.max, salt)
     catalog.crawl(stores.spark, stores.lake.path, lake_table)
     erasure.erase_from_feed(stores, changes)
     stores.spark.catalog.refreshTable(lake_table)
-    return verify_days(runs, stores.spark.table(lake_table), stores.warehouse.read(), accepted_subjects(changes))
+    subjects = erasure.erased_subjects(stores).union(accepted_subjects(changes)).distinct()
+    return verify_days(stores, stores.spark.table(lake_table), subjects)
+
 
+def verify_days(stores: Stores, lake: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Account for the records of each curated day that is not archived. ``residual_rows`` must be 0 throughout.
 
-def verify_days(runs: DataFrame, lake: DataFrame, warehouse: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Account for each curated day's records after an erasure. ``residual_rows`` must be 0 throughout."""
-    stored = union_all(rows.select(SUBJECT, *DAY) for rows in (lake, warehouse))
-    residual = Lookup(subjects, SUBJECT).matching(stored)
+    ``erased_rows`` are those that the journal has on record, and those that curation kept out. Nothing is found by
+    subtraction, so a row that was lost in any other way makes the day's counts fail to add up.
+    """
+    warehouse = stores.warehouse.read()
+    runs = stores.curation_runs.read().where(~stores.lake.is_in(stores.archive.partitions())).drop("warehouse_rows")
+    residual = Lookup(subjects, SUBJECT).matching(union_all(rows.select(SUBJECT, *DAY) for rows in (lake, warehouse)))
     counts = count_by(DAY, lake_rows=lake, warehouse_rows=warehouse, residual_rows=residual)
     return (
-        runs.where("total_records > 0")
-        .drop("warehouse_rows")
-        .join(counts, list(DAY), "left")
+        runs.join(counts, list(DAY), "left")
+        .join(erasure.erased_since(stores.journal, runs, "written_at"), list(DAY), "left")
         .fillna(0)
         .select(
             *DAY,
-            "total_records",
+            F.expr("total_records + blocked_records").alias("total_records"),
             F.col("quarantined_records").alias("quarantined_rows"),
-            F.expr("valid_records - lake_rows").alias("erased_rows"),
+            F.expr("n_rows + blocked_records").alias("erased_rows"),
             "lake_rows",
             "warehouse_rows",
             "residual_rows",
         )
+        .where("total_records > 0")
     )
 
 
@@ -67,11 +75,16 @@ def land_declared_events(raw: Store, manifests: DataFrame) -> None:
 def run_load_test(stores: Stores, manifests: DataFrame, salt: str) -> DataFrame:
     """Generate the manifests' events, curate them, then file and carry out an erasure for every patient.
 
-    Returns per scenario what was erased and what is left. Use stores that are set apart for testing.
+    Returns per scenario what was erased and what is left, and the measured time of its erasures against the target.
+    All scenarios are curated in one run, whose time, throughput and cost every row shows.
+    Use stores that are set apart for testing.
     """
     require_strong_salt(salt)
     land_declared_events(stores.raw, manifests)
-    curation.backfill(stores, date.min, date.max, salt)
+    started = time.monotonic()
+    runs = curation.backfill(stores, date.min, date.max, salt)
+    curation_seconds = F.lit(time.monotonic() - started)
+    n_curated = F.lit(runs.agg(F.sum("total_records")).first()[0] or 0)
 
     patients = manifests.select("scenario_id", F.explode("patients.patient_id").alias("patient_id")).dropna()
     subjects = patients.select("scenario_id", pseudonym("patient_id", salt).alias(SUBJECT)).distinct()
@@ -84,6 +97,7 @@ def run_load_test(stores: Stores, manifests: DataFrame, salt: str) -> DataFrame:
         }
     )
     erased = erasure.erase(stores, requests, environment="load_test").join(requests, ["request_id", SUBJECT])
+    erased = audit.with_audit(erased).withColumn("seconds", F.col("audit.duration_seconds")).drop("audit", "audit_log")
     checked = footprint.with_rows_held(erased, in_lake=stores.lake.read(), in_warehouse=stores.warehouse.read())
     return checked.groupBy("scenario_id").agg(
         F.count("*").alias("n_requests"),
@@ -92,4 +106,9 @@ def run_load_test(stores: Stores, manifests: DataFrame, salt: str) -> DataFrame:
         F.sum("lake_rows_deleted").alias("lake_rows_deleted"),
         F.sum("warehouse_rows_deleted").alias("warehouse_rows_deleted"),
         F.expr("sum(in_lake + in_warehouse)").alias("residual_rows"),
+        curation_seconds.alias("curation_seconds"),
+        (n_curated / curation_seconds).alias("records_per_second"),
+        costs.LIST_PRICES.curation(curation_seconds * costs.DEFAULT_CAPACITY, n_curated).alias("curation_cost"),
+        F.max("seconds").alias("erasure_seconds"),
+        (F.count_if(F.col("seconds") <= audit.TARGET_SECONDS) == F.count("*")).alias("meets_sla"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators import subject_index
-from wardlake.schemas import DAY, DAY_PARTITION, LONG, record
+from wardlake.schemas import DAY, DAY_PARTITION, LONG, TEXT, record
 from wardlake.sources.layout import Stores
 from wardlake.sources.store import Partition, Store, literal_rows
 
@@ -19,14 +19,19 @@ def index_rows(index: Store, lake_rows: DataFrame) -> None:
 
 
 def refresh(stores: Stores) -> list[Partition]:
-    """Index the lake partitions that are new or have changed, and return them."""
-    stores.lake.recover()
-    outdated = _outdated(stores)
-    if outdated:
-        shape = record(DAY_PARTITION, files_digest=LONG)
-        digests = literal_rows(stores.spark, [(*day, digest) for day, digest in outdated.items()], shape)
-        # A partition that has lost all its rows gets an entry without fingerprints.
-        stores.index.overwrite(digests.join(subject_index.summarise(stores.lake.read(outdated)), list(DAY), "left"))
+    """Index the lake partitions that are new or have changed, and return them. Entries of vanished ones go."""
+    lake = stores.lake.with_retired()
+    with stores.writing():
+        lake.recover()
+        stored, indexed = _digests(stores)
+        if outdated := {day: digest for day, digest in stored.items() if indexed.get(day) != digest}:
+            shape = record(DAY_PARTITION, files_digest=LONG)
+            digests = literal_rows(stores.spark, [(*day, digest) for day, digest in outdated.items()], shape)
+            filters = subject_index.summarise(lake.read(outdated)).withColumn("key", F.struct(*DAY)).drop(*DAY)
+            # A partition that has files but no rows gets an entry that matches nobody.
+            entries = digests.join(filters, F.struct(*DAY) == F.col("key"), "left").fillna(1, "n_words")
+            stores.index.overwrite(entries)
+        stores.index.clear(set(indexed) - set(stored))
     return sorted(outdated, key=str)
 
 
@@ -34,10 +39,24 @@ def partitions_to_search(stores: Stores, subjects: DataFrame) -> set[Partition]
     """The lake partitions that may hold one of the distinct subjects, or None if there is no index to tell."""
     if not stores.index.exists():
         return None
+    stored, indexed = _digests(stores)
     candidates = subject_index.candidate_partitions(stores.index.read(), subjects)
-    return {*stores.lake.partitions_of(candidates), *_outdated(stores)}
+    return {*stores.lake.partitions_of(candidates), *(day for day in stored if indexed.get(day) != stored[day])}
+
+
+def entry_states(stores: Stores) -> DataFrame:
+    """The ``index_state`` of each lake partition: its entry is 'current', 'outgrown' or 'missing'."""
+    stores.lake.recover()
+    stored, indexed = _digests(stores)
+
+    def state(day: Partition) -> str:
+        return "missing" if day not in indexed else "current" if indexed[day] == stored[day] else "outgrown"
+
+    return literal_rows(stores.spark, [(*day, state(day)) for day in stored], record(DAY_PARTITION, index_state=TEXT))
 
 
-def _outdated(stores: Stores) -> dict[Partition, int]:
-    indexed = {row[:-1]: row[-1] for row in stores.index.read().select(*DAY, "files_digest").distinct().collect()}
-    return {day: stats.digest for day, stats in stores.lake.file_stats().items() if indexed.get(day) != stats.digest}
+def _digests(stores: Stores) -> tuple[dict[Partition, int], dict[Partition, int]]:
+    """The digests of each partition's files, as they are now and as they were when it was indexed."""
+    stored = {day: stats.digest for day, stats in stores.lake.with_retired().file_stats().items()}
+    entries = stores.index.read().where("n_words IS NOT NULL").select(*DAY, "files_digest")
+    return stored, {row[:-1]: row[-1] for row in entries.collect()}

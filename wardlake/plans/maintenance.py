@@ -18,6 +18,7 @@ from wardlake.operators.objects import RETENTION_DAYS
 from wardlake.operators.quality import partition_profile
 from wardlake.plans import edits
 from wardlake.schemas import BOOLEAN, DAY, INT, LONG, SUBJECT, TEXT, record
+from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import Scratch, materialize
 from wardlake.sources.store import FileStats, Partition, Store, as_given, literal_rows
 
@@ -34,8 +35,33 @@ def partitions_older_than(store: Store, as_of: date, days: int) -> list[Partitio
     return [partition for partition in store.partitions() if (date_of(partition[-3:]) or cutoff) < cutoff]
 
 
+def run_retention(stores: Stores, as_of: date, retention_days: int = RETENTION_DAYS) -> DataFrame:
+    """Expire old quarantine days and archive old lake days, and note them in the retention log.
+
+    Returns the folders of this and earlier runs that could not be deleted. No reader of the stores sees those.
+    """
+    ageing = {"quarantine": stores.quarantine, "lake": stores.lake}
+    with stores.writing():
+        for store in (*ageing.values(), stores.retention_log):
+            store.recover()
+        # The log comes first, so that a run which is stopped and repeated is still on record.
+        logged = set(stores.retention_log.read().drop("as_of").collect())
+        old = [(name, *day) for name in ageing for day in partitions_older_than(ageing[name], as_of, retention_days)]
+        if entries := [(*entry, as_of.isoformat()) for entry in old if entry not in logged]:
+            stores.retention_log.append(literal_rows(stores.spark, entries, stores.retention_log.schema))
+        expire(stores.quarantine, as_of, retention_days)
+        move_to_archive(stores.lake, stores.archive, as_of, retention_days)
+    return undeleted_folders(*ageing.values())
+
+
+def undeleted_folders(*stores: Store) -> DataFrame:
+    """The folders of retired partitions, which only the owner of a store may delete."""
+    folders = [(folder,) for store in stores for folder in store.with_retired().folders(store.retired())]
+    return literal_rows(stores[0].spark, folders, record(folder_to_delete=TEXT))
+
+
 def expire(store: Store, as_of: date, retention_days: int = RETENTION_DAYS) -> list[Partition]:
-    """Drop the partitions that are past their retention, as far as ``Store.drop`` may, and return them."""
+    """Drop the partitions that are past their retention, and return them."""
     store.recover()
     expired = partitions_older_than(store, as_of, retention_days)
     store.drop(expired)
@@ -46,18 +72,20 @@ def expire(store: Store, as_of: date, retention_days: int = RETENTION_DAYS) -> l
 def move_to_archive(lake: Store, archive: Store, as_of: date, hot_days: int = RETENTION_DAYS) -> list[Partition]:
     """Move old lake partitions to the archive, and return them.
 
-    They are dropped from the lake, as far as ``Store.drop`` may, only once archived. Rows are added to the archive
-    and never replace any, so a restart is safe wherever the stop came.
+    They are dropped from the lake only once archived. Rows are added to the archive and never replace any, so a
+    restart is safe wherever the stop came. A retired day is looked at again only if its files have changed.
     """
     if lake.path == archive.path:
         raise ValueError("the archive needs a location of its own")
     lake.recover()
-    old = partitions_older_than(lake, as_of, hot_days)
+    noted, stored = lake.retired(), lake.with_retired()
+    changed = [day for day, stats in stored.file_stats(noted).items() if stats.digest != noted[day]]
+    old = partitions_older_than(lake, as_of, hot_days) + changed
     if old:
-        lake = lake.with_stored_columns(old)
-        all_columns = {field.name: field.dataType for field in lake.schema}
-        edits.add_missing_rows(archive.with_columns(**all_columns), old, lake.read(old), as_given)
-        lake.drop(old)
+        stored = stored.with_stored_columns(old)
+        all_columns = {field.name: field.dataType for field in stored.schema}
+        edits.add_missing_rows(archive.with_columns(**all_columns), old, stored.read(old), as_given)
+    lake.drop(old)
     log.info("Archived %d partitions of %s", len(old), lake.path)
     return old
 
@@ -78,7 +106,9 @@ def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge the files of partitions that have more than their size calls for. Returns the counts before and after.
 
     Small files shrink when merged, so this repeats until the result is stable and a second call has no work.
+    A store that is divided by subject is compacted bucket by bucket, which keeps each subject's rows together.
     """
+    store = store.physical()
     store.recover()
     before = after = store.file_stats()
     due = _fewer_files_wanted(before, target_bytes)
@@ -138,7 +168,7 @@ def rotate_pseudonyms(lake: DataFrame, target: Store, patient_ids: DataFrame, ol
         pseudonym("patient_id", old_salt).alias(SUBJECT), pseudonym("patient_id", new_salt).alias("new_hash")
     )
     with Scratch(target.spark) as scratch:
-        joined = Lookup(scratch.table(pairs), SUBJECT).join(lake, "left")
+        joined = Lookup(pairs, SUBJECT, scratch).join(lake, "left")
         rekeyed = {SUBJECT: F.coalesce("new_hash", SUBJECT), "rotated": F.isnotnull("new_hash")}
         target.overwrite(joined.withColumns(rekeyed))
     return target

@@ -1,13 +1,14 @@
 """Keeping the request table, its rejects and its metrics in step with the change feed."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import utc_month
 from wardlake.operators import metrics
-from wardlake.operators.requests import intake_decisions, net_changes, with_filed_month
+from wardlake.operators.requests import intake_decisions, net_changes, requests_as_of, versions, with_filed_month
 from wardlake.plans import edits
 from wardlake.sources.store import Store
 
@@ -29,6 +30,19 @@ def apply_changes(table: Store, changes: DataFrame) -> None:
     edits.upsert(table, with_filed_month(net_changes(changes)), ["request_id"], deleted="removed")
 
 
+def write_history(history: Store, exported: DataFrame, exported_at: datetime, changes: DataFrame) -> None:
+    """Store every version that an export of the request table and the whole feed since then amount to."""
+    rows = versions(exported, exported_at, changes).withColumn("begun_month", utc_month("valid_from"))
+    history.replace_partitions(history.partitions(), rows)
+
+
+def restore(history: Store, moment: datetime, target: Store) -> None:
+    """Write the request table as it was at a moment to a new store."""
+    if target.partitions():
+        raise ValueError(f"{target.path} is in use; the restored table needs an empty location")
+    target.overwrite(with_filed_month(requests_as_of(history.read(), moment)))
+
+
 def emit_outcome_metrics(table: Store, changes: DataFrame, environment: str) -> None:
     """Append the metric points of the requests that a feed shows finishing, each only once."""
     points = metrics.points_from_changes(changes, environment).withColumn("metric_month", utc_month("ts"))

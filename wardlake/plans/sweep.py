@@ -6,20 +6,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.basics import ColumnOrName, or_zero
+from wardlake.functions.basics import ColumnOrName
 from wardlake.functions.privacy import pseudonym
-from wardlake.operators.events import line_patient_id
-from wardlake.operators.joins import Lookup, union_all
+from wardlake.operators.events import ids_in_unreadable_lines, line_patient_id, with_pseudonym
+from wardlake.operators.joins import Lookup
 from wardlake.parallel import run_together
 from wardlake.plans import edits
-from wardlake.schemas import SUBJECT
+from wardlake.schemas import LONG, SUBJECT, TEXT, record
 from wardlake.sources.layout import Stores
-from wardlake.sources.scratch import materialize
-from wardlake.sources.store import Store
+from wardlake.sources.scratch import Scratch
+from wardlake.sources.store import Partition, Store, literal_rows
 
 log = logging.getLogger(__name__)
 
-COLD_STORES = ("archive", "quarantine", "rejects", "raw", "errors")
+# Copies of lake and warehouse, which the erasure job covers too, and the stores that only a sweep does.
+COPIES = ("archive", "subject_slices", "first_deliveries")
+SWEPT_STORES = ("quarantine", "rejects", "raw", "errors")
+COLD_STORES = (*COPIES, *SWEPT_STORES)
 ALL_STORES = ("lake", "warehouse", *COLD_STORES)
 
 
@@ -34,50 +37,68 @@ def subject_keys(store: Store, salt: str | None) -> list[ColumnOrName]:
     return keys
 
 
-def erase_from(store: Store, subjects: DataFrame, salt: str | None = None) -> DataFrame:
-    """Remove distinct subjects from one store and return ``rows_deleted`` per subject found.
+def erase_from(store: Store, subjects: DataFrame, salt: str | None = None) -> int:
+    """Remove distinct subjects from one store, its retired partitions included, and return how many rows went.
 
-    All other rows stay exactly as they were, landed lines byte for byte.
+    All other rows stay exactly as they were, landed lines byte for byte. So do lines that are no JSON object.
     """
-    store.recover()
-    lookup, keys = Lookup(subjects, SUBJECT), subject_keys(store, salt)
-    found = materialize(edits.count_matches(store, lookup, *keys))
-    affected = {row[:-1]: row[-1] for row in found.groupBy(*store.partition_by).sum("count").collect()}
-    edits.rewrite_without(store, affected, lookup, *keys, count_files=True)
-    log.info("Deleted %d rows from %d partitions of %s", sum(affected.values()), len(affected), store.path)
-    return found.groupBy(SUBJECT).agg(F.sum("count").alias("rows_deleted"))
+    with Scratch(store.spark) as scratch:
+        return _erase_from(store, Lookup(subjects, SUBJECT, scratch), salt)
 
 
 def sweep(stores: Stores, subjects: DataFrame, salt: str, names: tuple[str, ...] = COLD_STORES) -> DataFrame:
-    """Remove distinct subjects from several stores and return ``rows_deleted`` per store and subject found."""
-
-    def erase_one(name: str) -> DataFrame:
-        return erase_from(getattr(stores, name), subjects, salt).select(F.lit(name).alias("store"), "*")
-
-    return union_all(run_together(stores.spark, *(partial(erase_one, name) for name in names)))
+    """Remove distinct subjects from several stores and return ``rows_deleted`` per store."""
+    with stores.writing(), Scratch(stores.spark) as scratch:
+        lookup = Lookup(subjects, SUBJECT, scratch)
+        erasures = (partial(_erase_from, getattr(stores, name), lookup, salt) for name in names)
+        deleted = zip(names, run_together(stores.spark, *erasures), strict=True)
+    return literal_rows(stores.spark, deleted, record(store=TEXT, rows_deleted=LONG))
 
 
 def verify(stores: Stores, subjects: DataFrame, salt: str) -> DataFrame:
-    """Per store of personal data, the rows that distinct subjects still have there, and its leftover staged copies."""
-    lookup = Lookup(subjects, SUBJECT)
+    """Per store of personal data, what is left of distinct subjects. It is ``clean`` only if all three counts are 0.
+
+    ``residual_rows`` are rows that a sweep would remove, also in retired partitions. ``unreadable_mentions`` are ids
+    that can still be made out in cut or garbled lines, which a sweep keeps. ``staged_copies`` are folders that stopped
+    jobs have left behind, whatever they hold.
+    """
 
-    def check(name: str) -> DataFrame:
-        store = getattr(stores, name)
+    def check(name: str, lookup: Lookup) -> tuple[str, int, int, int]:
+        store = getattr(stores, name).with_retired()
         leftovers = store.leftovers()
         for folder in leftovers:
             log.warning("A stopped job has left %s behind; run that job again, then delete the folder", folder)
-        return edits.count_matches(store, lookup, *subject_keys(store, salt)).agg(
-            F.lit(name).alias("store"),
-            or_zero(F.sum("count")).alias("residual_rows"),
-            F.lit(len(leftovers)).alias("staged_copies"),
-        )
+        n_mentions = 0
+        if "line" in store.schema.names:
+            n_mentions = lookup.matching(with_pseudonym(ids_in_unreadable_lines(store.read()), salt)).count()
+        return name, sum(_rows_held(store, lookup, salt).values()), n_mentions, len(leftovers)
 
-    checked = union_all(check(name) for name in ALL_STORES)
-    return checked.withColumn("clean", F.expr("residual_rows = 0 AND staged_copies = 0"))
+    # With the turn to write, no live job's staging can be mistaken for a leftover, and no swap can hide a row.
+    with stores.writing(), Scratch(stores.spark) as scratch:
+        lookup = Lookup(subjects, SUBJECT, scratch)
+        found = run_together(stores.spark, *(partial(check, name, lookup) for name in ALL_STORES))
+    shape = record(store=TEXT, residual_rows=LONG, unreadable_mentions=LONG, staged_copies=LONG)
+    checked = literal_rows(stores.spark, found, shape)
+    return checked.withColumn("clean", F.expr("residual_rows + unreadable_mentions + staged_copies = 0"))
 
 
 def erase_everywhere(stores: Stores, subjects: DataFrame, salt: str) -> DataFrame:
     """Remove distinct subjects from every store of personal data, and return per store what went and what is left."""
-    deleted = sweep(stores, subjects, salt, ALL_STORES)
-    totals = (or_zero(F.sum(name)).alias(name) for name in ("rows_deleted", "residual_rows"))
-    return union_all([deleted, verify(stores, subjects, salt)]).groupBy("store").agg(*totals)
+    return sweep(stores, subjects, salt, ALL_STORES).join(verify(stores, subjects, salt), "store")
+
+
+def _rows_held(store: Store, subjects: Lookup, salt: str | None) -> dict[Partition, int]:
+    keys = subject_keys(store, salt)
+    if not store.exists():
+        return {}
+    found = edits.count_matches(store, subjects, *keys).groupBy(*store.partition_by).sum("count")
+    return {row[:-1]: row[-1] for row in found.collect()}
+
+
+def _erase_from(store: Store, subjects: Lookup, salt: str | None) -> int:
+    store = store.with_retired()
+    store.recover()
+    affected = _rows_held(store, subjects, salt)
+    edits.rewrite_without(store, affected, subjects, *subject_keys(store, salt), count_files=True)
+    log.info("Deleted %d rows from %d partitions of %s", sum(affected.values()), len(affected), store.path)
+    return sum(affected.values())

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from wardlake.operators import curation
 from wardlake.parallel import run_together
 from wardlake.plans import edits
-from wardlake.schemas import SUBJECT, TEXT, WAREHOUSE, record
+from wardlake.schemas import SUBJECT
 from wardlake.sources import catalog
 from wardlake.sources.layout import Stores
+from wardlake.sources.scratch import cached
 from wardlake.sources.store import Arrangement, Partition, Store
 
 log = logging.getLogger(__name__)
@@ -27,15 +29,16 @@ def load_days(
 ) -> None:
     """Replace each day that has lake rows by those that fit, and set the others aside with their reason.
 
-    Pass ``days`` if the days of the rows are known already. ``arrange`` is as for ``Store.overwrite``.
+    The rows are computed once. Pass ``days`` if they are cached and their days are known already; a day among those
+    without rows is emptied. ``arrange`` is as for ``Store.overwrite``.
     """
-    days = stores.lake.partitions_of(lake_rows) if days is None else days
-    fitting = curation.warehouse_rows(lake_rows, loaded_at)
-    run_together(
-        stores.spark,
-        lambda: edits.replace_partitions(stores.warehouse, days, fitting, arrange),
-        lambda: edits.replace_partitions(stores.rejects, days, curation.rejected_rows(lake_rows)),
-    )
+    with stores.writing(), cached(lake_rows) if days is None else nullcontext():
+        days = stores.lake.partitions_of(lake_rows) if days is None else days
+        run_together(
+            stores.spark,
+            lambda: stores.warehouse.replace_partitions(days, curation.warehouse_rows(lake_rows, loaded_at), arrange),
+            lambda: stores.rejects.replace_partitions(days, curation.rejected_rows(lake_rows)),
+        )
 
 
 def load_table(stores: Stores, lake_rows: DataFrame, loaded_at: datetime, table: str) -> DataFrame:
@@ -56,29 +59,28 @@ def reload_missing_days(stores: Stores, lake: DataFrame, loaded_at: datetime) ->
     stores.warehouse.recover()
     missing = set(stores.lake.partitions_of(lake)) - set(stores.warehouse.partitions_of(stores.warehouse.read()))
     rows = lake.where(stores.lake.is_in(missing))
-    edits.replace_partitions(stores.rejects, missing, curation.rejected_rows(rows))
+    stores.rejects.replace_partitions(missing, curation.rejected_rows(rows))
     # A half-written day would no longer count as missing, so this load is staged and can be finished.
     stores.warehouse.rewrite(missing, curation.warehouse_rows(rows, loaded_at))
     log.info("Loaded %d missing days into %s", len(missing), stores.warehouse.path)
     return missing
 
 
-def cluster_by_subject(rows: DataFrame, path: str, table: str, slices: int | None = None) -> None:
+def cluster_by_subject(rows: DataFrame, target: Store, table: str, slices: int | None = None) -> None:
     """Publish warehouse rows as a catalog table in which each subject lies in one slice, in time order.
 
     Unlike a bucket, a slice is written by as many tasks as its size calls for: each takes a range of time, and
     the files are numbered in that order. A very busy subject therefore does not hold up the job. By default
-    there are two slices per core.
+    there are two slices per core. ``target`` is the store ``subject_slices``, which erasure covers.
     """
-    spark, order = rows.sparkSession, ("timestamp", SUBJECT)
+    spark = rows.sparkSession
     slices = slices or 2 * spark.sparkContext.defaultParallelism
-    target = Store(spark, path, record(WAREHOUSE, slice=TEXT), partition_by=("slice",), sort_by=order)
 
     def in_ranges(unordered: DataFrame) -> DataFrame:
-        return unordered.withColumn("tie", F.spark_partition_id()).repartitionByRange("slice", *order, "tie")
+        return unordered.withColumn("tie", F.spark_partition_id()).repartitionByRange("slice", *target.sort_by, "tie")
 
     sliced = rows.withColumn("slice", _slice_of(F.col(SUBJECT), slices))
-    edits.replace_partitions(target, target.partitions(), sliced, in_ranges)
+    target.replace_partitions(target.partitions(), sliced, in_ranges)
     catalog.register(target, table)
     spark.sql(f"ALTER TABLE IDENTIFIER(?) SET TBLPROPERTIES ('slices' = '{slices:d}')", args=[table])
 

@@ -5,17 +5,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators import curation, events
+from wardlake.functions.basics import is_blank
+from wardlake.functions.times import date_of
+from wardlake.operators import costs, curation, events
 from wardlake.operators.joins import Lookup, union_all
 from wardlake.operators.quality import partition_profile
 from wardlake.operators.requests import blocked_subjects
 from wardlake.plans import curation as job
 from wardlake.plans.maintenance import clear_corrected
+from wardlake.plans.run_log import curate_days
 from wardlake.queries.defaults import NOW, SALT
 from wardlake.queries.rehearsal import Rehearsal
 from wardlake.schemas import DAY, SUBJECT
 from wardlake.sources.snapshot import read_table, stream_table
-from wardlake.streaming.curation import first_deliveries, start_curation, start_deduplication
+from wardlake.streaming.curation import start_curation, start_deduplication
 
 
 def curate_day(
@@ -33,6 +36,16 @@ def curate_backfill(spark: SparkSession, snapshot: str, *, salt: str = SALT) ->
     return job.backfill(stores, date.min, date.max, salt)
 
 
+def curation_run_log(
+    spark: SparkSession, snapshot: str, *, salt: str = SALT, capacity: int = costs.DEFAULT_CAPACITY
+) -> DataFrame:
+    """Curate each landed day as a measured run, and return the run log with each run's throughput and cost."""
+    stores = Rehearsal(spark, snapshot, "raw", "warehouse").stores
+    days = stores.raw.partitions_of(stores.raw.read().where(~is_blank("line")))
+    runs = costs.run_costs(curate_days(stores, sorted(map(date_of, days)), salt, capacity))
+    return runs.select("run_date", *runs.drop("run_date", "scenario_id", "error_message").columns)
+
+
 def pseudonymize_events(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> DataFrame:
     """Replace the patient id of every event with its salted pseudonym."""
     pseudonymised = events.with_pseudonym(read_table(spark, snapshot, "vital_events"), salt)
@@ -80,7 +93,6 @@ def stream_curate(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> Da
 def stream_dedupe_events(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> DataFrame:
     """Keep the first delivery of each record from the event stream, so that record_id stays a key."""
     run = Rehearsal(spark, snapshot)
-    table = first_deliveries(spark, run.path("first_deliveries"))
     delivered = stream_table(spark, snapshot, "vital_events")
-    start_deduplication(delivered, table, salt, run.path("checkpoint"), interval_seconds=None).awaitTermination()
-    return table.read().drop(*DAY)
+    start_deduplication(delivered, run.stores, salt, run.path("checkpoint"), interval_seconds=None).awaitTermination()
+    return run.stores.first_deliveries.read().drop(*DAY)

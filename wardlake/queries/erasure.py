@@ -1,21 +1,21 @@
 """Erasing the subjects of accepted requests."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.basics import is_blank, non_empty
 from wardlake.operators import audit
-from wardlake.operators.joins import labelled
+from wardlake.operators.joins import Lookup, labelled
 from wardlake.operators.quality import partition_profile
-from wardlake.operators.requests import accepted_subjects, approved_by_update, blocked_subjects
-from wardlake.plans import erasure, flows, sweep
+from wardlake.operators.requests import accepted_subjects, approved_by_update
+from wardlake.parallel import run_together
+from wardlake.plans import curation, erasure, flows, sweep
 from wardlake.queries.defaults import REQUESTS_AS_OF, SALT
 from wardlake.queries.rehearsal import Rehearsal
 from wardlake.schemas import DAY, LONG, SUBJECT
-from wardlake.sources.scratch import materialize
 from wardlake.sources.snapshot import read_table, stream_table
 from wardlake.streaming.erasure import start_erasure, start_guarded_curation
 
@@ -56,11 +56,20 @@ def erase_missed_approvals(spark: SparkSession, snapshot: str) -> DataFrame:
     return erasure.erase(stores, missed).select("request_id", SUBJECT, *_OUTCOME)
 
 
-def erase_from_all_stores(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> DataFrame:
-    """Remove every subject who was or is to be erased from all stores at once, and prove that none is left."""
-    stores = Rehearsal(spark, snapshot, "lake", "warehouse", "quarantine", "raw").stores
-    requests, changes = (read_table(spark, snapshot, name) for name in ("erasure_requests", "request_changes"))
-    return sweep.erase_everywhere(stores, materialize(blocked_subjects(requests, changes)), salt)
+def concurrent_curate_erase(spark: SparkSession, snapshot: str, *, salt: str = SALT) -> DataFrame:
+    """Start curation and erasure together on the same stores, and count what each store then holds per day."""
+    stores = Rehearsal(spark, snapshot, "raw", "lake", "warehouse").stores
+    changes = read_table(spark, snapshot, "request_changes")
+    run_together(
+        spark,
+        lambda: curation.backfill(stores, date.min, date.max, salt),
+        lambda: erasure.erase_from_feed(stores, changes),
+    )
+    both = {"lake": stores.lake.read(), "warehouse": stores.warehouse.read()}
+    requested = Lookup(accepted_subjects(changes).withColumn("requested", F.lit(True)), SUBJECT)
+    left = requested.join(labelled("store", both, "record_id", SUBJECT, *DAY), "left")
+    measures = {"n_record_ids": F.count_distinct("record_id"), "residual_rows": F.count("requested")}
+    return partition_profile(left, "store", **measures).select("store", *DAY, "n_rows", "n_subjects", *measures)
 
 
 def stream_erasure(spark: SparkSession, snapshot: str) -> DataFrame:

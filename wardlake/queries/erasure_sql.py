@@ -45,20 +45,16 @@ FROM last_changes r ANTI JOIN accepted USING (request_id)
 WHERE eventname = 'MODIFY' AND new_status = 'APPROVED' AND patient_id_hash <> ''
 """
 
-DELETIONS_PER_STORE = f"""
-WITH {LINES}, {CHANGES}, blocked AS (
-    SELECT patient_id_hash FROM accepted UNION SELECT patient_id_hash FROM erasure_requests WHERE status = 'COMPLETED'
-), held AS (
-    SELECT 'lake' AS store, patient_id_hash AS stored_hash, NULL AS patient_id FROM curated_vitals
-    UNION ALL SELECT 'warehouse', patient_id_hash, NULL FROM patient_vitals
-    UNION ALL SELECT 'quarantine', patient_id_hash, patient_id FROM quarantined_vitals
-    UNION ALL SELECT 'raw', NULL, j->>'patient_id' FROM lines
-    UNION ALL SELECT unnest(['lake', 'warehouse', 'archive', 'quarantine', 'rejects', 'raw', 'errors']), NULL, NULL
+CURATED_THEN_ERASED = f"""
+WITH {LINES}, {CHANGES}, curated AS (FROM line_readings WHERE {VALID}), held AS (
+    SELECT 'lake' AS store, record_id, patient_id_hash, {DAY} FROM curated_vitals ANTI JOIN curated USING ({DAY})
+    UNION ALL SELECT 'lake', record_id, patient_id_hash, {DAY} FROM curated
+    UNION ALL SELECT 'warehouse', record_id, patient_id_hash, {DAY} FROM patient_vitals ANTI JOIN curated USING ({DAY})
+    UNION ALL SELECT 'warehouse', record_id, patient_id_hash, {DAY} FROM curated WHERE {FITS}
 )
-SELECT store,
-    count(*) FILTER (stored_hash IN (FROM blocked) OR {pseudonym("patient_id")} IN (FROM blocked)) AS rows_deleted,
-    0::BIGINT AS residual_rows
-FROM held GROUP BY store
+SELECT store, {DAY}, count(*) AS n_rows, count(DISTINCT patient_id_hash) AS n_subjects,
+    count(DISTINCT record_id) AS n_record_ids, 0::BIGINT AS residual_rows
+FROM held WHERE NOT {is_requested()} GROUP BY store, {DAY}
 """
 
 REMAINING_PER_DAY = f"""

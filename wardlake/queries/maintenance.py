@@ -3,11 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.operators import objects, quality
 from wardlake.operators.joins import labelled
-from wardlake.plans import maintenance
-from wardlake.queries.defaults import NEXT_SALT, NOW, SALT
+from wardlake.plans import erasure, maintenance
+from wardlake.queries.defaults import NEXT_SALT, NOW, REQUESTS_AS_OF, SALT
 from wardlake.queries.rehearsal import Rehearsal
 from wardlake.schemas import DAY, SUBJECT
 from wardlake.sources.snapshot import read_table
@@ -34,6 +35,27 @@ def archive_split(
     return quality.partition_profile(tiers, "tier")
 
 
+def retention_run(
+    spark: SparkSession,
+    snapshot: str,
+    *,
+    earlier: datetime = REQUESTS_AS_OF,
+    now: datetime = NOW,
+    retention_days: int = objects.RETENTION_DAYS,
+) -> DataFrame:
+    """Run retention before and after the feed's erasures, and show where each day is and when it was archived."""
+    stores = Rehearsal(spark, snapshot, "lake", "quarantine").stores
+    maintenance.run_retention(stores, earlier.date(), retention_days)
+    erasure.erase_from_feed(stores, read_table(spark, snapshot, "request_changes"))
+    maintenance.run_retention(stores, now.date(), retention_days)
+
+    held = {name: getattr(stores, name).read() for name in ("lake", "archive", "quarantine")}
+    moved = stores.retention_log.read().where("store = 'lake'").withColumn("store", F.lit("archive"))
+    days = quality.partition_profile(labelled("store", held, SUBJECT, *DAY), "store")
+    archived_as_of = F.col("as_of").cast("date").alias("archived_as_of")
+    return days.join(moved, ["store", *DAY], "left").select("store", *DAY, "n_rows", "n_subjects", archived_as_of)
+
+
 def curated_dedupe(spark: SparkSession, snapshot: str) -> DataFrame:
     """Repair the lake after reruns appended the same readings again, and return it."""
     lake = Rehearsal(spark, snapshot, "lake").stores.lake

@@ -1,7 +1,18 @@
 """The results of the maintenance queries in DuckDB SQL."""
 
 from wardlake.queries.defaults import NEXT_SALT
-from wardlake.queries.shared_sql import DAY, LOGGED, NOW, PARTITION_PATH, iso_date, iso_time, pseudonym, seconds_between
+from wardlake.queries.shared_sql import (
+    CHANGES,
+    DAY,
+    LOGGED,
+    NOW,
+    PARTITION_PATH,
+    is_requested,
+    iso_date,
+    iso_time,
+    pseudonym,
+    seconds_between,
+)
 
 _IS_OLD = f"""coalesce({iso_date(f"concat_ws('-', {DAY})")} < DATE '2025-10-10', false)"""
 
@@ -24,6 +35,18 @@ SELECT {DAY}, if({_IS_OLD}, 'archive', 'hot') AS tier, count(*) AS n_rows, count
 FROM curated_vitals GROUP BY ALL
 """
 
+DAYS_AFTER_RETENTION = f"""
+WITH {CHANGES}, held AS (
+    SELECT if({_IS_OLD}, 'archive', 'lake') AS store, patient_id_hash, {DAY}
+    FROM curated_vitals WHERE NOT {is_requested()}
+    UNION ALL SELECT 'quarantine', patient_id_hash, {DAY} FROM quarantined_vitals WHERE NOT {_IS_OLD}
+)
+SELECT store, {DAY}, count(*) AS n_rows, count(DISTINCT patient_id_hash) AS n_subjects,
+    CASE WHEN store <> 'archive' THEN NULL WHEN concat_ws('-', {DAY}) < '2025-09-29' THEN DATE '2025-12-28'
+        ELSE DATE '2026-01-08' END AS archived_as_of
+FROM held GROUP BY store, {DAY}
+"""
+
 LAKE_WITHOUT_COPIES = f"""
 SELECT * EXCLUDE (processed_at, {DAY}), max(processed_at) AS processed_at, {DAY} FROM curated_vitals GROUP BY ALL
 """

@@ -29,9 +29,10 @@ def metric_alarms(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def erasure_service_load(spark: SparkSession, snapshot: str, *, environment: str = DEFAULT_ENVIRONMENT) -> DataFrame:
-    """Show how busy the service was, and how often it failed, while each completed request was open."""
+    """Show how busy one environment's service was, and how often it failed, while each completed request was open."""
     points = read_table(spark, snapshot, "metric_points").where(F.col("environment") == environment)
-    return metrics.load_during_requests(read_table(spark, snapshot, "erasure_requests"), points)
+    load = metrics.load_during_requests(read_table(spark, snapshot, "erasure_requests"), points)
+    return load.withColumn("environment", F.lit(environment))
 
 
 def approx_duration_percentiles(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -50,11 +50,12 @@ FROM windows WHERE name IN ('Invocations', 'Errors', 'Duration') GROUP BY ALL
 
 SERVICE_LOAD = f"""
 WITH {_WINDOWS}
-SELECT request_id, coalesce(sum(sum_value) FILTER (name = 'Invocations'), 0) AS invocations,
-    coalesce(sum(sum_value) FILTER (name = 'Errors'), 0) AS errors
+SELECT request_id,
+    coalesce(sum(sum_value) FILTER (name = 'Invocations'), 0) * if(filed <= done, 1, NULL) AS invocations,
+    coalesce(sum(sum_value) FILTER (name = 'Errors'), 0) * if(filed <= done, 1, NULL) AS errors, 'live' AS environment
 FROM (SELECT *, {iso_time("requested_at")} AS filed, {iso_time("completed_at")} AS done FROM erasure_requests)
 LEFT JOIN (FROM windows WHERE environment = 'live') ON window_start + INTERVAL 5 MINUTE > filed AND window_start <= done
-WHERE status = 'COMPLETED' AND filed <= done GROUP BY ALL
+WHERE status = 'COMPLETED' GROUP BY request_id, filed, done
 """
 
 ALARM_EPISODES = f"""

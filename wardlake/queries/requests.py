@@ -1,14 +1,14 @@
 """The erasure request table and its change feed."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators import footprint, requests
-from wardlake.plans.requests import apply_changes, set_aside_incomplete
-from wardlake.queries.defaults import REQUESTS_AS_OF
+from wardlake.plans.requests import apply_changes, set_aside_incomplete, write_history
+from wardlake.queries.defaults import NOW, REQUESTS_AS_OF
 from wardlake.queries.rehearsal import Rehearsal
-from wardlake.schemas import REQUEST, SUBJECT
+from wardlake.schemas import REQUEST, REQUEST_VERSION, SUBJECT
 from wardlake.sources.snapshot import read_table, stream_table
 from wardlake.streaming import views
 
@@ -32,6 +32,22 @@ def requests_by_status(spark: SparkSession, snapshot: str, *, now: datetime = RE
     return requests.work_queues(read_table(spark, snapshot, "erasure_requests"), now)
 
 
+def request_deadlines(
+    spark: SparkSession, snapshot: str, *, now: datetime = NOW, warning: timedelta = requests.DEADLINE_WARNING
+) -> DataFrame:
+    """List the open requests that are near or past the one-month legal deadline, or whose deadline cannot be told."""
+    exported, changes = (read_table(spark, snapshot, name) for name in ("erasure_requests", "request_changes"))
+    return requests.deadlines(requests.current_requests(exported, changes), now, warning)
+
+
+def request_history(spark: SparkSession, snapshot: str, *, exported_at: datetime = REQUESTS_AS_OF) -> DataFrame:
+    """Store every version of every request with the period in which it was in force, and return that history."""
+    history = Rehearsal(spark, snapshot).stores.request_history
+    exported, changes = (read_table(spark, snapshot, name) for name in ("erasure_requests", "request_changes"))
+    write_history(history, exported, exported_at, changes)
+    return history.read().select(*REQUEST_VERSION.names)
+
+
 def request_transitions(spark: SparkSession, snapshot: str) -> DataFrame:
     """Check every change of status against the state machine, and measure the wait before it."""
     return requests.status_transitions(read_table(spark, snapshot, "request_changes"))

@@ -1,6 +1,6 @@
 """The results of the request queries in DuckDB SQL."""
 
-from wardlake.queries.shared_sql import CHANGES, REQUESTS_AS_OF, iso_time, rows_of, seconds_between
+from wardlake.queries.shared_sql import CHANGES, NOW, REQUESTS_AS_OF, iso_time, rows_of, seconds_between
 from wardlake.schemas import REQUEST
 
 _IS_LAST = "sequence_number = max(sequence_number) OVER (PARTITION BY request_id)"
@@ -25,6 +25,30 @@ SELECT * FROM erasure_requests ANTI JOIN latest USING (request_id)
 UNION ALL SELECT {", ".join(f"image.{name}.s" for name in REQUEST.names)} FROM latest WHERE eventname <> 'REMOVE'
 """
 
+DEADLINES = f"""
+SELECT request_id, status, filed AS requested_at,
+    timezone('UTC', timezone('UTC', filed) + INTERVAL 1 MONTH) AS due_at,
+    {seconds_between(NOW, "due_at")} AS seconds_left,
+    CASE WHEN filed IS NULL THEN 'unknown' WHEN seconds_left < 0 THEN 'overdue'
+        WHEN seconds_left <= 7 * 86400 THEN 'near' END AS urgency
+FROM (SELECT request_id, status, {iso_time("requested_at")} AS filed FROM ({MERGED_REQUESTS}))
+WHERE status IS DISTINCT FROM 'COMPLETED' AND urgency IS NOT NULL
+"""
+
+REQUEST_VERSIONS = f"""
+WITH {CHANGES}, steps AS (
+    SELECT *, NULL::BIGINT AS sequence_number, 'EXPORT' AS eventname, {REQUESTS_AS_OF} AS valid_from
+    FROM erasure_requests
+    UNION ALL SELECT request_id, {", ".join(f"image.{name}.s" for name in REQUEST.names[1:])},
+        sequence_number, eventname, changed_at
+    FROM changes WHERE request_id <> '' AND eventname IN ('INSERT', 'MODIFY', 'REMOVE')
+)
+SELECT request_id, (count_if(eventname <> 'REMOVE') OVER life)::INT AS version_no, sequence_number, valid_from,
+    lead(valid_from) OVER life AS valid_to, lead(eventname) OVER life AS ended_by, {", ".join(REQUEST.names[1:])}
+FROM steps WINDOW life AS (PARTITION BY request_id ORDER BY sequence_number NULLS FIRST)
+QUALIFY eventname <> 'REMOVE'
+"""
+
 WORK_QUEUES = f"""
 SELECT request_id, status, requested_at,
     row_number() OVER (PARTITION BY status ORDER BY requested_at, request_id) AS "position",

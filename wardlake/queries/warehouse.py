@@ -49,7 +49,7 @@ def warehouse_cluster_by_subject(spark: SparkSession, snapshot: str) -> DataFram
     """Publish the warehouse distributed by subject and sorted by time, and show where each subject lies."""
     run = Rehearsal(spark, snapshot)
     table = run.table_name("patient_vitals")
-    warehouse.cluster_by_subject(read_table(spark, snapshot, "patient_vitals"), run.path("by_subject"), table)
+    warehouse.cluster_by_subject(read_table(spark, snapshot, "patient_vitals"), run.stores.subject_slices, table)
     return (
         spark.table(table)
         .groupBy(SUBJECT, F.col("slice").cast("int").alias("slice"))

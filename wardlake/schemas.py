@@ -104,10 +104,13 @@ CURATION_RUN = record(
     quarantined_records=LONG,
     warehouse_rows=LONG,
     validation_rate=DOUBLE,
+    blocked_records=LONG,
     files_digest=LONG,
     processed_at=TIME,
+    written_at=TIME,
 )
-INDEX_ENTRY = record(**_DAY, bits=INT, fingerprints=ArrayType(LONG), files_digest=LONG)
+INDEX_ENTRY = record(**_DAY, n_words=LONG, words=ArrayType(record(place=LONG, bits=LONG)), files_digest=LONG)
+RETENTION_ENTRY = record(store=TEXT, **_DAY, as_of=TEXT)
 
 # Erasure requests, their change feed and their audit trail.
 
@@ -129,6 +132,23 @@ REQUEST_CHANGE = record(
     changed_at=TIME,
     dynamodb=record(newimage=_IMAGE, oldimage=_IMAGE),
 )
+EVENT_NAMES = ("INSERT", "MODIFY", "REMOVE")
+_DELIVERED_IMAGE = record(**dict.fromkeys(REQUEST.names, record(S=TEXT)))
+DELIVERED_CHANGE = record(
+    eventName=TEXT,
+    dynamodb=record(
+        SequenceNumber=TEXT, ApproximateCreationDateTime=TEXT, NewImage=_DELIVERED_IMAGE, OldImage=_DELIVERED_IMAGE
+    ),
+)
+REQUEST_VERSION = record(
+    request_id=TEXT,
+    version_no=INT,
+    sequence_number=LONG,
+    valid_from=TIME,
+    valid_to=TIME,
+    ended_by=TEXT,
+    **dict.fromkeys(REQUEST.names[1:], TEXT),
+)
 
 REWRITE_DETAIL = record(partition=TEXT, original_files_deleted=LONG, new_files_created=LONG, status=TEXT, error=TEXT)
 AUDIT_STEP = record(
@@ -147,12 +167,14 @@ AUDIT_LOG = record(
     completed_at=TEXT,
     duration_seconds=DOUBLE,
 )
+DAY_COUNT = record(**_DAY, n_rows=LONG)
 JOURNAL_ENTRY = record(
     request_id=TEXT,
     patient_id_hash=TEXT,
     status=TEXT,
     partitions=ArrayType(DAY_PARTITION),
     lake_rows=LONG,
+    lake_rows_by_day=ArrayType(DAY_COUNT),
     warehouse_rows=LONG,
     error_message=TEXT,
     audit_log=TEXT,

@@ -1,14 +1,20 @@
 """Catalog tables over partition folders, so that SQL users and jobs can find a store by name."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
+from functools import partial
+from typing import Self
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardlake.schemas import DAY_PARTITION, LAKE
+from wardlake.parallel import run_together
+from wardlake.schemas import DAY, DAY_PARTITION, LAKE, SUBJECT, TEXT, record
 from wardlake.sources import files
-from wardlake.sources.store import Partition, Store, parse_partition
+from wardlake.sources.buckets import as_laid_out
+from wardlake.sources.store import FileStats, Partition, Store, parse_partition
 
 log = logging.getLogger(__name__)
 
@@ -23,13 +29,13 @@ class CatalogChanges:
 
 def discover(spark: SparkSession, path: str) -> Store | None:
     """Describe Parquet day folders from their files alone, with the union of their columns. None if there are none."""
-    found = Store(spark, path, DAY_PARTITION, evolves=True).with_stored_columns()
+    found = as_laid_out(Store(spark, path, DAY_PARTITION, evolves=True)).with_stored_columns()
     return None if found.schema == DAY_PARTITION else found
 
 
 def crawl(spark: SparkSession, path: str, table: str) -> CatalogChanges:
     """Bring a catalog table up to date with the lake under ``path``. An empty lake gets the declared columns."""
-    return register(discover(spark, path) or Store(spark, path, LAKE), table)
+    return register(discover(spark, path) or as_laid_out(Store(spark, path, LAKE)), table)
 
 
 def create_schema(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -43,29 +49,100 @@ def create_schema(spark: SparkSession, name: str, location: str | None = None) -
 def register(store: Store, table: str) -> CatalogChanges:
     """Create an external table for the store if absent, then add new columns and partitions.
 
-    Partitions whose folders have vanished are logged and stay registered; they read as empty.
+    Partitions whose folders have vanished are logged and stay registered; they read as empty. Retired partitions
+    are taken out of the table.
     """
-    spark = store.spark
+    spark, store = store.spark, store.physical()
     created = not spark.catalog.tableExists(table)
     if created:
         _create_table(store, table)
-    elif _table_location(spark, table) != _qualified(spark, store.path):
+    elif _qualified(spark, _details(spark, table)["Location"]) != _qualified(spark, store.path):
         raise ValueError(f"table {table} already describes another location than {store.path}")
 
     known = spark.table(table).columns
-    new_columns = StructType([field for field in store.schema if field.name not in known])
+    new_columns = StructType([column for column in store.schema if column.name not in known])
     if new_columns:
         spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD COLUMNS ({new_columns.toDDL()})", args=[table])
 
     stored, registered = set(store.partitions()), _registered_partitions(spark, table)
     if stored - registered:
         spark.catalog.recoverPartitions(table)
+    if retired := set(store.only_retired().partitions()):
+        _unregister(spark, table, store.partition_by, retired & _registered_partitions(spark, table))
+        registered -= retired
     for partition in sorted(registered - stored, key=str):
         log.warning("Partition %s of %s has no folder any more", partition, table)
     spark.catalog.refreshTable(table)
     return CatalogChanges(created, new_columns.names, stored - registered, registered - stored)
 
 
+def add_partitions(table: str, elsewhere: Store) -> None:
+    """Make the partitions of a store outside the table's folder part of the table."""
+    if partitions := elsewhere.partitions():
+        placed = zip(partitions, elsewhere.folders(partitions), strict=True)
+        clauses = (f"{_clause(elsewhere.partition_by, one)} LOCATION {_literal(folder)}" for one, folder in placed)
+        elsewhere.spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD {' '.join(clauses)}", args=[table])
+
+
+def open_lake(spark: SparkSession, table: str) -> Store:
+    """A lake as the catalog describes it: its columns, its day partitions, and where each of those lies."""
+    details, columns = _details(spark, table), spark.catalog.listColumns(table)
+    schema = record(**{own.name: TEXT if own.name in DAY else own.dataType for own in spark.table(table).schema})
+    path = _qualified(spark, details["Location"])
+    if details.get("Provider", "").lower() != "parquet" or tuple(c.name for c in columns if c.isPartition) != DAY:
+        raise ValueError(f"{table} is no Parquet table that is partitioned by {', '.join(DAY)}")
+
+    def locate(partition: Partition) -> tuple[Partition, str]:
+        return partition, _qualified(spark, _details(spark, table, _clause(DAY, partition))["Location"])
+
+    located = run_together(spark, *(partial(locate, partition) for partition in _registered_partitions(spark, table)))
+    return CatalogStore(spark, path, schema, sort_by=(SUBJECT,), table=table, locations=dict(located))
+
+
+@dataclass(frozen=True)
+class CatalogStore(Store):
+    """A store whose partitions are those of a catalog table, wherever they lie. The table follows each rewrite."""
+
+    table: str = ""
+    locations: Mapping[Partition, str] = field(default_factory=dict)
+
+    def with_stored_columns(self, partitions: Collection[Partition] | None = None) -> Self:
+        """The table's columns are all that can be read, so files with further ones must not be rewritten."""
+        folders = self.folders(self.locations if partitions is None else partitions)
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        if folders and (unknown := set(reader.parquet(*folders).columns) - set(self.schema.names)):
+            raise ValueError(f"{self.table} lacks the stored columns {', '.join(sorted(unknown))}; add them first")
+        return self
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        self.spark.catalog.refreshTable(self.table)
+        return self._only(partitions, self.spark.table(self.table).to(self.schema))
+
+    def file_stats(self, partitions: Collection[Partition] | None = None) -> dict[Partition, FileStats]:
+        chosen = set(self.locations if partitions is None else partitions) & set(self.locations)
+        return {one: FileStats(len(files.matching(self.spark, self.locations[one], "[!_.]*"))) for one in chosen}
+
+    def _folders(self) -> dict[Partition, str]:
+        return {} if self.shows == "retired" else dict(self.locations)
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        def write(partition: Partition) -> None:
+            own = rows.where(self.is_in([partition])).drop(*DAY).sortWithinPartitions(*self.sort_by)
+            own.write.parquet(self.locations[partition], "overwrite", compression="snappy")
+
+        below_root = Store._folders(self.with_retired())
+        elsewhere = [one for one in self.partitions_of(rows) if below_root.get(one) != self.locations[one]]
+        in_place = partial(Store._overwrite, self, rows.where(~self.is_in(elsewhere)))
+        run_together(self.spark, in_place, *(partial(write, partition) for partition in elsewhere))
+
+    def _clear(self, partitions: Collection[Partition]) -> None:
+        Store._clear(self, partitions)
+        known = set(partitions) & set(self.locations)
+        gone = [partition for partition in known if not files.exists(self.spark, self.locations[partition])]
+        _unregister(self.spark, self.table, DAY, gone)
+        self.spark.catalog.refreshTable(self.table)
+
+
 def _create_table(store: Store, table: str) -> None:
     schema_name, _, _ = table.rpartition(".")
     if schema_name:
@@ -82,9 +159,28 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def _table_location(spark: SparkSession, table: str) -> str:
-    description = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", args=[table])
-    return _qualified(spark, description.where("col_name = 'Location'").first().data_type)
+def _details(spark: SparkSession, table: str, partition_clause: str = "") -> dict[str, str]:
+    """What the catalog says of a table or one of its partitions. A partition's own location comes first and counts."""
+    rows = spark.sql(f"DESCRIBE EXTENDED IDENTIFIER(?) {partition_clause}", args=[table]).collect()
+    start = next(number for number, row in enumerate(rows) if row.col_name.startswith("# Detailed"))
+    details = {row.col_name: row.data_type for row in reversed(rows[start:])}
+    return details | {"Location": unquote(details.get("Location", ""))}
+
+
+def _literal(value: str | None) -> str:
+    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _clause(columns: Collection[str], partition: Partition) -> str:
+    pairs = (f"{name} = {_literal(value)}" for name, value in zip(columns, partition, strict=True))
+    return f"PARTITION ({', '.join(pairs)})"
+
+
+def _unregister(spark: SparkSession, table: str, columns: Collection[str], partitions: Collection[Partition]) -> None:
+    """Take partitions out of an external table. A managed one keeps them, as the catalog would delete their files."""
+    if partitions and _details(spark, table)["Type"] == "EXTERNAL":
+        clauses = ", ".join(_clause(columns, partition) for partition in partitions)
+        spark.sql(f"ALTER TABLE IDENTIFIER(?) DROP IF EXISTS {clauses}", args=[table])
 
 
 def _registered_partitions(spark: SparkSession, table: str) -> set[Partition]:

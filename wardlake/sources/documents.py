@@ -1,23 +1,27 @@
-"""Folders of JSON documents: load-test manifests and result files.
+"""Folders of JSON documents: load-test manifests, result files and batches of change records.
 
-A file holds one document on any number of lines, or several with the ASCII record separator between them, as in
-the JSON text sequences of RFC 7464. Bundling spares the file system millions of tiny files.
+A file holds one document on any number of lines, or one document on each line. Files are read whole.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from wardlake.functions.strict_json import with_json_object
+from wardlake.functions.basics import is_blank
+from wardlake.functions.strict_json import is_json_object, with_json_object
+
+log = logging.getLogger(__name__)
 
-# Valid JSON cannot contain this character.
-_SEPARATOR = "\x1e"
+_LINES_PER_FILE = 100_000
 
 
 def write_texts(rows: DataFrame, column: str, path: str) -> None:
-    """Add a column's texts to a folder, bundled. One that holds the separator is no JSON and is left out."""
-    texts = rows.select(column).where(~F.col(column).contains(_SEPARATOR))
-    texts.write.mode("append").text(path, lineSep=_SEPARATOR)
+    """Add each of a column's texts to a folder as a file of its own."""
+    rows.select(column).write.mode("append").option("maxRecordsPerFile", 1).text(path)
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
@@ -27,12 +31,23 @@ def write_documents(documents: DataFrame, path: str) -> None:
 
 def write_json_lines(documents: DataFrame, path: str) -> None:
     """Add each row to a folder as one line of JSON."""
-    documents.write.mode("append").json(path, ignoreNullFields=False)
-
-
-def read_documents(spark: SparkSession, path: str, schema: StructType, json_lines: bool = False) -> DataFrame:
-    """One row per document that is a JSON object of the given shape, with a ``document_no`` to tell them apart."""
-    texts = spark.read.text(path, lineSep="\n" if json_lines else _SEPARATOR)
-    numbered = texts.select(F.monotonically_increasing_id().alias("document_no"), "value")
-    readable = with_json_object(numbered, "document", "value", schema).where(F.col("document").isNotNull())
-    return readable.select("document_no", *(f"document.{name}" for name in schema.names))
+    documents.write.mode("append").option("maxRecordsPerFile", _LINES_PER_FILE).json(path, ignoreNullFields=False)
+
+
+def parse_files(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
+    """One row per document: its ``file_name``, and the ``document`` unless it is no JSON object of the given shape."""
+    texts = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    # The first line of a document that spans several is never an object by itself.
+    has_lines = F.col("value").rlike(r"\}\s*\n\s*\{") & is_json_object(F.substring_index("value", "\n", 1))
+    lines = F.filter(F.split("value", "\n"), lambda line: ~is_blank(line))
+    split = texts.select("file_name", F.explode(F.when(has_lines, lines).otherwise(F.array("value"))).alias("text"))
+    return with_json_object(split.where(~is_blank("text")), "document", "text", schema).drop("text")
+
+
+def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The fields and ``file_name`` of every document of the given shape. The others are skipped with a warning."""
+    parsed = parse_files(spark.read, path, schema)
+    n_skipped, example = parsed.where("document IS NULL").agg(F.count("*"), F.min("file_name")).first()
+    if n_skipped:
+        log.warning("Skipping %d unreadable documents, such as one in %s", n_skipped, example)
+    return parsed.where("document IS NOT NULL").select("file_name", *(f"document.{name}" for name in schema.names))

@@ -1,6 +1,5 @@
 """The few file-system calls that DataFrame readers and writers do not offer, on any Hadoop file system."""
 
-import posixpath
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -18,29 +17,38 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match a glob pattern, relative to it and sorted."""
+def _statuses(spark: SparkSession, folder: str, pattern: str) -> dict[str, JavaObject]:
     system, location = resolve(spark, f"{folder}/{pattern}")
     depth = pattern.count("/") + 1
     found = system.globStatus(location) or []
-    return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+    return {"/".join(status.getPath().toString().split("/")[-depth:]): status for status in found}
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern, relative to it and sorted."""
+    return sorted(_statuses(spark, folder, pattern))
+
+
+def modification_times(spark: SparkSession, folder: str, pattern: str) -> dict[str, float]:
+    """When each of the ``matching`` paths was last written, in seconds."""
+    return {name: status.getModificationTime() / 1000 for name, status in _statuses(spark, folder, pattern).items()}
 
 
-def holds_data(spark: SparkSession, folder: str) -> bool:
-    """True if the folder has an entry that Spark's readers do not skip as hidden."""
+def some_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of any one entry of the folder that Spark's readers do not skip as hidden."""
     system, visible = resolve(spark, f"{folder}/[!_.]*")
-    return bool(system.globStatus(visible))
+    found = system.globStatus(visible)
+    return f"{folder}/{found[0].getPath().getName()}" if found else None
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
+def make_folder(spark: SparkSession, path: str) -> None:
     system, location = resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. The folder that is to hold the target must exist."""
     system, origin = resolve(spark, source)
-    _, parent = resolve(spark, posixpath.dirname(target))
-    system.mkdirs(parent)
     if not system.rename(origin, resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 

@@ -1,5 +1,7 @@
 """Where the stores of one deployment live, and how each is partitioned and sorted."""
 
+import posixpath
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, fields
 from typing import Self
 
@@ -8,10 +10,14 @@ from pyspark.sql.types import StructType
 
 from wardlake import schemas
 from wardlake.schemas import DAY, LONG, SUBJECT, TEXT, record
+from wardlake.sources.buckets import as_laid_out
+from wardlake.sources.leases import lease
 from wardlake.sources.store import Store
 
 # Files sorted by subject have tight min/max statistics, so a search for a few subjects skips most pages.
 BY_SUBJECT = (SUBJECT, "timestamp")
+# The stores whose days may be divided into buckets of subjects.
+DIVISIBLE = ("lake", "archive", "warehouse")
 
 
 @dataclass(frozen=True)
@@ -21,14 +27,20 @@ class Stores:
     raw:               landed JSON lines, by arrival day
     errors:            lines that are not events, by kind of error and arrival day
     lake:              valid readings under their pseudonyms
-    index:             fingerprints of the subjects in each lake day; optional
+    index:             a Bloom filter of the subjects in each lake day; optional
     archive:           lake days past the hot period
     quarantine:        invalid readings, still with the raw patient id
     warehouse:         valid readings in the analytics types
     rejects:           valid readings that do not fit the warehouse
+    subject_slices:    a copy of the warehouse, distributed by subject and sorted by time; optional
+    first_deliveries:  the first delivery of each record in the event stream; optional
     curation_runs:     the summary of each curated day
+    job_runs:          the times and outcome of each daily curation run
+    retention_log:     the partitions that each retention run expired or archived
     requests:          the latest state of each erasure request
+    request_history:   every version of every request; optional
     rejected_requests: approved requests that lack an id or a subject
+    feed_errors:       documents and records of the change feed that could not be used
     journal:           every erasure attempt with its findings; only ever appended to
     blocked:           subjects erased by the stream that curates and erases at once
     metrics:           monitoring points of the erasure job
@@ -42,9 +54,15 @@ class Stores:
     quarantine: Store
     warehouse: Store
     rejects: Store
+    subject_slices: Store
+    first_deliveries: Store
     curation_runs: Store
+    job_runs: Store
+    retention_log: Store
     requests: Store
+    request_history: Store
     rejected_requests: Store
+    feed_errors: Store
     journal: Store
     blocked: Store
     metrics: Store
@@ -53,6 +71,18 @@ class Stores:
     def spark(self) -> SparkSession:
         return self.lake.spark
 
+    def writing(self) -> AbstractContextManager[None]:
+        """Wait for the turn to change the stores. Whoever has it may take any staged work for interrupted work."""
+        return self._lease("writing")
+
+    def curating(self) -> AbstractContextManager[None]:
+        """Wait until no other curation run is active. Take this before ``writing``, never after."""
+        return self._lease("curating")
+
+    def _lease(self, name: str) -> AbstractContextManager[None]:
+        # Beside the lake, so that all jobs which share the lake share the leases, whatever their roots are.
+        return lease(self.spark, posixpath.join(posixpath.dirname(self.lake.path), "_leases", name))
+
     @classmethod
     def names(cls) -> list[str]:
         return [field.name for field in fields(cls)]
@@ -65,12 +95,15 @@ class Stores:
 
         def store(name: str, schema: StructType, **layout: object) -> tuple[str, Store]:
             path = locations.get(name, f"{root.rstrip('/')}/{name}")
-            return name, Store(spark, path.rstrip("/"), schema, **layout)
+            plain = Store(spark, path.rstrip("/"), schema, **layout)
+            return name, as_laid_out(plain) if name in DIVISIBLE else plain
 
         def monthly(name: str, schema: StructType, month: str, sort_by: str) -> tuple[str, Store]:
             return store(name, record(schema, **{month: TEXT}), partition_by=(month,), sort_by=(sort_by,))
 
         rejected = record(sequence_number=LONG, request_id=TEXT, masked_hash=TEXT)
+        unusable = record(file_name=TEXT, sequence_number=LONG, event_name=TEXT, verdict=TEXT)
+        sliced = record(schemas.WAREHOUSE, slice=TEXT)
         stores = [
             store("raw", schemas.LANDED_LINE, format="text"),
             store("errors", schemas.DEAD_LETTER, format="text", partition_by=("error_type", *DAY)),
@@ -80,9 +113,15 @@ class Stores:
             store("quarantine", schemas.QUARANTINE, sort_by=BY_SUBJECT, evolves=True),
             store("warehouse", schemas.WAREHOUSE, sort_by=BY_SUBJECT, evolves=True),
             store("rejects", schemas.WAREHOUSE_REJECT),
+            store("subject_slices", sliced, partition_by=("slice",), sort_by=("timestamp", SUBJECT)),
+            store("first_deliveries", schemas.FIRST_DELIVERY, sort_by=("record_id",)),
             store("curation_runs", schemas.CURATION_RUN),
+            monthly("job_runs", schemas.JOB_RUN, "run_month", "started_on"),
+            store("retention_log", schemas.RETENTION_ENTRY, partition_by=("as_of",)),
             monthly("requests", schemas.REQUEST, "filed_month", "request_id"),
             monthly("rejected_requests", rejected, "changed_month", "sequence_number"),
+            monthly("request_history", schemas.REQUEST_VERSION, "begun_month", "request_id"),
+            monthly("feed_errors", unusable, "seen_month", "file_name"),
             monthly("journal", schemas.JOURNAL_ENTRY, "recorded_month", "request_id"),
             monthly("blocked", record(patient_id_hash=TEXT), "blocked_month", SUBJECT),
             monthly("metrics", record(schemas.METRIC_POINT, sequence_number=LONG), "metric_month", "ts"),

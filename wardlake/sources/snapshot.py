@@ -32,6 +32,7 @@ STORE_OF = {
     "quarantined_vitals": "quarantine",
     "erasure_requests": "requests",
     "metric_points": "metrics",
+    "job_runs": "job_runs",
 }
 
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
@@ -52,11 +53,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
-    store = _live_store(spark, folder, name)
-    return files.total_bytes(spark, store.path if store else f"{folder}/{name}.parquet")
-
-
 def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader that works a backlog off in micro-batches sized to the cluster, so that a stop loses little work."""
     return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)

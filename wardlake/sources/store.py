@@ -2,17 +2,19 @@
 
 import json
 import logging
-from collections.abc import Callable, Collection, Iterable, Sequence
+import posixpath
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple, Self
+from itertools import groupby
+from typing import Literal, NamedTuple, Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StructType
 
-from wardlake.parallel import run_together
+from wardlake.parallel import run_file_calls, run_together
 from wardlake.schemas import DAY, LONG, TEXT, TIME, record
 from wardlake.sources import files
 from wardlake.sources.scratch import NAME_PREFIX, Scratch, remove_if_own
@@ -24,6 +26,7 @@ Arrangement = Callable[[DataFrame], DataFrame]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _OWN_STAGING = f"_staged/{NAME_PREFIX}*"
+_RETIRED = "_retired"
 _SPARK_STAGING = (".spark-staging-*", "_temporary")
 _FORMAT_OPTIONS = {
     "parquet": {"compression": "snappy"},
@@ -84,6 +87,7 @@ class Store:
     Partitions follow the calendar, so lists of them are small and are handled in Python; rows never are.
     Stored rows are replaced by Spark's own partition overwrite. A store takes one writer at a time.
     If it ``evolves``, other writers may have given its files more columns than ``schema`` declares.
+    It ``shows`` its live partitions, those that are retired but not yet deleted, or all.
     """
 
     spark: SparkSession
@@ -93,6 +97,36 @@ class Store:
     sort_by: tuple[str, ...] = ()
     format: str = "parquet"
     evolves: bool = False
+    shows: Literal["live", "retired", "all"] = "live"
+
+    def with_retired(self) -> Self:
+        """The same store with the retired partitions whose files are still there. Erasure must not miss those."""
+        return replace(self, shows="all")
+
+    def only_retired(self) -> Self:
+        return replace(self, shows="retired")
+
+    def moved_to(self, path: str) -> "Store":
+        """A store of the same layout in another place."""
+        return replace(self, path=path)
+
+    def physical(self) -> "Store":
+        """The store as its folders are laid out, which may be in finer parts than its partitions."""
+        return self
+
+    def parts_for(
+        self, subjects: DataFrame, partitions: Collection[Partition] | None = None
+    ) -> Collection[Partition] | None:
+        """Of the given partitions, or all, the ``physical`` parts that the layout allows to hold the subjects."""
+        return partitions
+
+    def by_partition(self, swaps: Mapping[Partition, FileSwap]) -> dict[Partition, FileSwap]:
+        """Add up the swaps of ``physical`` parts."""
+        totals: dict[Partition, FileSwap] = {}
+        for part, swap in swaps.items():
+            so_far = totals.get(partition := part[: len(self.partition_by)], FileSwap(0, 0))
+            totals[partition] = FileSwap(so_far.deleted + swap.deleted, so_far.created + swap.created)
+        return totals
 
     def with_columns(self, **columns: DataType) -> Self:
         """The same store with further columns. Files that lack them read as null."""
@@ -116,7 +150,14 @@ class Store:
 
     def folders(self, partitions: Collection[Partition]) -> list[str]:
         """The folders of those partitions that have one."""
-        return [folder for partition, folder in self._folders().items() if partition in partitions]
+        chosen = set(partitions)
+        return [folder for partition, folder in self._folders().items() if partition in chosen]
+
+    def retired(self) -> dict[Partition, int]:
+        """The partitions that were retired without being deleted, each with the digest of its files at that time."""
+        notes = files.matching(self.spark, self.path, f"{_RETIRED}/*.json")
+        listed = json.loads(files.read_note(self.spark, f"{self.path}/{notes[-1]}")) if notes else []
+        return {tuple(partition): digest for partition, digest in listed}
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that the given rows belong to."""
@@ -131,9 +172,9 @@ class Store:
         """All rows, or those of some partitions. A store that does not exist yet is empty."""
         return self._only(partitions, self.read_folders(self._paths(partitions)))
 
-    def read_folders(self, folders: list[str], **options: str) -> DataFrame:
+    def read_folders(self, folders: list[str]) -> DataFrame:
         """The rows in some of the store's folders. No other folder is even listed."""
-        reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format], **options)
+        reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format])
         return self._load(reader, self.schema, folders)
 
     def file_stats(self, partitions: Collection[Partition] | None = None) -> dict[Partition, FileStats]:
@@ -148,7 +189,11 @@ class Store:
 
     def _folders(self) -> dict[Partition, str]:
         folders = files.matching(self.spark, self.path, self._folder_pattern())
-        return {parse_partition(folder): f"{self.path}/{folder}" for folder in folders}
+        found = {parse_partition(folder): f"{self.path}/{folder}" for folder in folders}
+        if self.shows == "all":
+            return found
+        retired, wanted = self.retired(), self.shows == "retired"
+        return {part: folder for part, folder in found.items() if (part in retired or part[:-1] in retired) == wanted}
 
     def _folder_pattern(self) -> str:
         return "/".join(f"{name}=*" for name in self.partition_by)
@@ -160,10 +205,11 @@ class Store:
         folders = self._folders()
         chosen = set(folders if partitions is None else partitions)
         wanted = [folder for partition, folder in folders.items() if partition in chosen]
-        if not any(files.holds_data(self.spark, folder) for folder in wanted):
+        if not any(files.some_data_file(self.spark, folder) for folder in wanted):
             return []
         # Listing a store from its root is quicker than naming most of its folders one by one.
-        return [self.path] if 2 * len(wanted) > len(folders) else wanted
+        hides_none = self.shows == "all" or not self.retired()
+        return [self.path] if hides_none and 2 * len(wanted) > len(folders) else wanted
 
     def _load(self, reader: DataFrameReader, schema: StructType, paths: list[str]) -> DataFrame:
         if not paths:
@@ -179,10 +225,6 @@ class Store:
         """Bring each partition's rows together. Spark splits large partitions and merges small ones by size."""
         return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
 
-    def across_cores(self, rows: DataFrame) -> DataFrame:
-        """The arrangement for rows known to be few, whose cost lies in creating the files of many partitions."""
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-
     def append(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         """Add rows. Spark's own append is avoided, as it would also commit what a killed job had left behind."""
         writer = self._writer((arrange or self.clustered)(rows))
@@ -200,11 +242,34 @@ class Store:
         self.recover()
         self._overwrite((arrange or self.clustered)(rows))
 
+    def replace_partitions(
+        self, partitions: Collection[Partition], rows: DataFrame, arrange: Arrangement | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of ``partitions``, in one pass over them."""
+        self.recover()
+        chosen = set(partitions)
+        occupied = {partition: folder for partition, folder in self._folders().items() if partition in chosen}
+        witnesses = {partition: files.some_data_file(self.spark, folder) for partition, folder in occupied.items()}
+        self.overwrite(rows, arrange)
+        # New files have new names, so a partition that still has an old file got no rows.
+        self._clear([partition for partition, file in witnesses.items() if file and files.exists(self.spark, file)])
+
     def drop(self, partitions: Collection[Partition]) -> None:
-        """Remove the folders of partitions if this run has made the store. Otherwise they are only reported."""
+        """Take partitions out of the store. Their folders are removed if this run has made the store.
+
+        Otherwise they are retired and reported: readers of the store skip them from then on.
+        """
         self.recover()
-        for folder in self._drop(partitions):
+        stored = self.with_retired()
+        for folder in stored._drop(partitions):
             log.warning("%s is due for removal; please delete it", folder)
+        noted, present = self.retired(), set(stored.partitions())
+        retired = {partition: digest for partition, digest in noted.items() if partition in present}
+        retired |= {partition: stats.digest for partition, stats in stored.file_stats(present & {*partitions}).items()}
+        if retired != noted:
+            name = f"{self.path}/{_RETIRED}/{len(self._entries(f'{_RETIRED}/*.json')):08d}"
+            files.write_note(self.spark, f"{name}.draft", json.dumps(list(retired.items())))
+            files.move(self.spark, f"{name}.draft", f"{name}.json")
 
     def clear(self, partitions: Collection[Partition]) -> None:
         """Complete an overwrite for the partitions that got no rows, which Spark leaves as they were.
@@ -226,7 +291,8 @@ class Store:
             no_rows.write.save(folder, self.format, "overwrite", **_FORMAT_OPTIONS[self.format])
 
         if partitions:
-            run_together(self.spark, *(partial(write_empty, folder) for folder in self._drop(partitions)))
+            remaining = self.with_retired()._drop(partitions)
+            run_together(self.spark, *(partial(write_empty, folder) for folder in remaining))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         ordered = rows.to(self.schema).sortWithinPartitions(*self.partition_by, *self.sort_by)
@@ -359,7 +425,11 @@ class Store:
         return swaps
 
     def _publish_append(self, folder: str, batch: Batch | None) -> None:
-        for name in files.matching(self.spark, f"{folder}/rows", f"{self._folder_pattern()}/part-*"):
-            files.move(self.spark, f"{folder}/rows/{name}", f"{self.path}/{name}")
+        staged = files.matching(self.spark, f"{folder}/rows", f"{self._folder_pattern()}/part-*")
+        for target, _ in groupby(staged, posixpath.dirname):
+            files.make_folder(self.spark, f"{self.path}/{target}")
+        # On an object store every move is a copy, so many are under way at once.
+        moves = (partial(files.move, self.spark, f"{folder}/rows/{name}", f"{self.path}/{name}") for name in staged)
+        run_file_calls(moves)
         if batch:
             files.write_note(self.spark, self._receipt(batch), str(batch.number))

@@ -1,6 +1,6 @@
 """Curating and de-duplicating decoded events as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,10 +12,10 @@ from wardlake.operators.events import delivered_readings, with_arrival_day, with
 from wardlake.parallel import run_together
 from wardlake.plans import edits
 from wardlake.plans.erasure import without_erased
-from wardlake.schemas import FIRST_DELIVERY, SUBJECT
+from wardlake.schemas import SUBJECT
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import Scratch
-from wardlake.sources.store import Batch, Store
+from wardlake.sources.store import Batch
 from wardlake.streaming import runner
 
 
@@ -33,38 +33,36 @@ def start_curation(
     require_strong_salt(salt)
 
     def curate(delivered: DataFrame, batch: Batch) -> None:
-        readings, now = without_erased(stores, delivered_readings(delivered, salt)), utc_now()
-        run_together(
-            stores.spark,
-            lambda: stores.lake.append_once(curation.lake_rows(readings, now), batch),
-            lambda: stores.quarantine.append_once(curation.quarantine_rows(readings, now), batch),
-        )
+        with stores.writing(), Scratch(stores.spark) as scratch:
+            now = utc_now()
+            with cached(without_erased(stores, delivered_readings(delivered, salt), scratch)) as readings:
+                run_together(
+                    stores.spark,
+                    lambda: stores.lake.append_once(curation.lake_rows(readings, now), batch),
+                    lambda: stores.quarantine.append_once(curation.quarantine_rows(readings, now), batch),
+                )
 
     return runner.start(events, curate, checkpoint, interval_seconds)
 
 
-def first_deliveries(spark: SparkSession, path: str) -> Store:
-    """The store that ``start_deduplication`` keeps."""
-    return Store(spark, path, FIRST_DELIVERY, sort_by=("record_id",))
-
-
 def start_deduplication(
     events: DataFrame,
-    table: Store,
+    stores: Stores,
     salt: str,
     checkpoint: str,
     interval_seconds: int | None = runner.DEFAULT_INTERVAL_SECONDS,
 ) -> StreamingQuery:
-    """Keep the first delivery of every record in a table, however late or out of order it comes.
+    """Keep the first delivery of every record in ``first_deliveries``, however late or out of order it comes.
 
     New records are appended and repeats end in the stream's state. Only an earlier delivery that turns up late
-    causes a rewrite, and only of the days on which its record has arrived.
+    causes a rewrite, and only of the days on which its record has arrived. Erased subjects are left out.
     """
     require_strong_salt(salt)
+    table = stores.first_deliveries
 
     def store(changed: DataFrame, batch: Batch) -> None:
-        with Scratch(table.spark) as scratch:
-            winners = with_arrival_day(scratch.table(changed))
+        with stores.writing(), Scratch(table.spark) as scratch:
+            winners = without_erased(stores, with_arrival_day(scratch.table(changed)), scratch)
             table.append_once(winners.where("NOT supersedes"), batch)
             late = winners.where("supersedes")
             first, last = late.agg(F.min("first_day"), F.max("last_day")).first()

@@ -11,10 +11,13 @@ from wardlake.operators.events import delivered_readings
 from wardlake.operators.joins import Lookup, union_all
 from wardlake.operators.requests import accepted_changes
 from wardlake.plans import edits
+from wardlake.plans.change_feed import handle_records
 from wardlake.plans.erasure import DEFAULT_ENVIRONMENT, erase_from_feed, without_erased
 from wardlake.schemas import SUBJECT
+from wardlake.sources.change_feed import read_records
 from wardlake.sources.layout import Stores
-from wardlake.sources.scratch import cached
+from wardlake.sources.scratch import Scratch, cached
+from wardlake.sources.snapshot import stream_reader
 from wardlake.sources.store import Batch
 from wardlake.streaming import runner
 
@@ -39,6 +42,25 @@ def start_erasure(
     return runner.start(changes, erase, checkpoint, interval_seconds)
 
 
+def start_erasure_from_documents(
+    folder: str,
+    stores: Stores,
+    checkpoint: str,
+    interval_seconds: int | None = runner.DEFAULT_INTERVAL_SECONDS,
+    environment: str = DEFAULT_ENVIRONMENT,
+) -> StreamingQuery:
+    """Like ``start_erasure``, on change documents as they appear in a folder.
+
+    What cannot be used is logged as an error and kept in ``feed_errors``, so that it holds up no later request.
+    """
+
+    def erase(records: DataFrame, _batch: Batch) -> None:
+        with cached(records):
+            handle_records(stores, records, environment)
+
+    return runner.start(read_records(stream_reader(stores.spark), folder), erase, checkpoint, interval_seconds)
+
+
 def start_guarded_curation(
     events: DataFrame,
     changes: DataFrame,
@@ -56,14 +78,14 @@ def start_guarded_curation(
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
         now = utc_now()
-        with cached(arrived):
+        with cached(arrived), stores.writing(), Scratch(stores.spark) as scratch:
             requested = arrived.select(F.col("erase").alias(SUBJECT)).dropna().distinct()
-            subjects = Lookup(requested, SUBJECT)
+            subjects = Lookup(requested, SUBJECT, scratch)
             if subjects.n_keys:
                 stores.blocked.append_once(requested.withColumn("blocked_month", F.lit(f"{now:%Y-%m}")), batch)
                 edits.delete_keys(stores.lake, subjects)
             readings = delivered_readings(arrived.where(F.col("erase").isNull()), salt)
-            stores.lake.append_once(without_erased(stores, curation.lake_rows(readings, now)), batch)
+            stores.lake.append_once(without_erased(stores, curation.lake_rows(readings, now), scratch), batch)
 
     both = union_all([events, accepted_changes(changes).select(F.col(SUBJECT).alias("erase"))])
     return runner.start(both, apply, checkpoint, interval_seconds)

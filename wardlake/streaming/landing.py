@@ -36,10 +36,11 @@ def start_landing(
             if line_bytes is None:
                 return
             per_file = max(1, int(flush_bytes / line_bytes))
-            run_together(
-                stores.spark,
-                lambda: stores.raw.append_once(classified.where("error_type IS NULL"), batch, per_file),
-                lambda: stores.errors.append_once(classified.where("error_type IS NOT NULL"), batch, per_file),
-            )
+            with stores.writing():
+                run_together(
+                    stores.spark,
+                    lambda: stores.raw.append_once(classified.where("error_type IS NULL"), batch, per_file),
+                    lambda: stores.errors.append_once(classified.where("error_type IS NOT NULL"), batch, per_file),
+                )
 
     return runner.start(lines, land, checkpoint, interval_seconds)

@@ -51,7 +51,9 @@ class LiveTable:
         return cls(store, key, dated_by)
 
     def update(self, changed: DataFrame, _batch: Batch) -> None:
-        edits.upsert(self.store, changed.withColumn("period", utc_month(self.dated_by)), self.key)
+        """Upsert the changed rows. If the key fixes the month, no other month is read."""
+        dated = changed.withColumn("period", utc_month(self.dated_by))
+        edits.upsert(self.store, dated, self.key, in_place=self.dated_by in self.key)
 
     def read(self) -> DataFrame:
         return self.store.read().drop("period")
@@ -102,4 +104,4 @@ class AlarmHistory:
         self.windows.update(changed, batch)
         # A late point can split, join or cancel episodes of any age, so they are derived anew from the windows.
         with cached(metrics.alarm_episodes(metrics.breaches(self.windows.read(), self.alarms))) as episodes:
-            edits.replace_partitions(self.episodes, self.episodes.partitions(), episodes)
+            self.episodes.replace_partitions(self.episodes.partitions(), episodes)
