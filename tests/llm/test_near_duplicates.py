@@ -87,7 +87,7 @@ def test_components_are_found_across_partitions_for_chains_and_stars(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         with Scratch(spark) as scratch:
-            found = ordered(components.lowest_reachable(table, scratch).collect())
+            found = ordered(components.lowest_reachable(table, scratch, links_at_once=50).table.collect())
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert found == ordered((node, root) for node, root in lowest_reachable(links).items() if node != root)

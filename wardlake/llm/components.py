@@ -1,6 +1,7 @@
 """Connected components of a graph whose links are spread over the cluster."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,6 @@ from wardlake.sources.scratch import Scratch
 
 LINK = "node long, root long"
 
-_LINKS_AT_ONCE = 1_000_000
-
 
 def merge(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Given each index's lowest reachable index, return the same after linking ``left`` to ``right``."""
@@ -33,15 +32,20 @@ def stars(left: np.ndarray, right: np.ndarray) -> Columns:
     return {"node": nodes[nodes != roots], "root": roots[nodes != roots]}
 
 
-def lowest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
+def lowest_reachable(links: DataFrame, scratch: Scratch, links_at_once: int = 1_000_000) -> Lookup:
     """One row per ``node`` that reaches a lower one, with the lowest as its ``root``.
 
     Each pass contracts the links within every partition, and then points the children of inner nodes at their
     grandparents, which halves the length of chains. Links are dealt out by their higher end, so the many links
-    to the root of a large component never meet in one task. Their number never grows.
+    to the root of a large component never meet in one task. Their number never grows. No task holds more than about
+    ``links_at_once``, and once the links are counted to be that few, one last contraction settles them.
     """
-    while True:
-        links = scratch.table(map_partitions(links.repartition("node"), _contract, LINK))
+    contract = partial(_contract, links_at_once)
+    counted = Lookup(links, "node", scratch)
+    links = counted.table
+    while counted.n_keys > links_at_once:
+        counted = Lookup(map_partitions(links.repartition("node"), contract, LINK), "node", scratch, hot_keys=False)
+        links = counted.table
         ends = links.withColumn("is_root", F.lit(False)).union(links.select("root", F.lit(None), F.lit(True)))
         roles = ends.groupBy("node").agg(
             F.min("root").alias("above"), F.count("root").alias("n_above"), F.bool_or("is_root").alias("is_root")
@@ -49,14 +53,20 @@ def lowest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
         unsettled = roles.where("n_above > 1 OR n_above = 1 AND is_root").selectExpr("node AS root", "above")
         inner = Lookup(unsettled, "root", scratch)
         if not inner.n_keys:
-            return links
+            return counted
         links = inner.join(links, "left").select("node", F.coalesce("above", "root").alias("root"))
+    return Lookup(map_partitions(links.coalesce(1), contract, LINK), "node", scratch, hot_keys=False)
+
+
+def with_root(rows: DataFrame, roots: Lookup) -> DataFrame:
+    """Add the ``root`` of each row's ``node``, which is the node itself if it reaches no lower one."""
+    return roots.join(rows, "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _contract(links_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     while True:
         held, n_held = [], 0
-        while n_held < _LINKS_AT_ONCE and (batch := next(batches, None)) is not None:
+        while n_held < links_at_once and (batch := next(batches, None)) is not None:
             held.append(batch)
             n_held += len(batch)
         if not n_held:

@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.basics import or_zero
 from wardlake.llm import components
 from wardlake.llm.tasks import Columns, map_groups
 from wardlake.operators.joins import Lookup
@@ -58,14 +57,9 @@ def group_embeddings(embeddings: DataFrame, min_cosine: float = 0.93, block_size
         counted = scratch.table(totals.join(rows.select("node", "digest"), "left").drop("digest"))
 
         links = found.select("node", "root").union(counted.select("node", "root")).where("node != root")
-        roots = Lookup(components.lowest_reachable(links, scratch), "node", hot_keys=False)
-        grouped = roots.join(counted.drop("root"), "left").select(
-            F.col("node").alias("vec_id"),
-            or_zero("n_links").alias("n_links"),
-            F.coalesce("root", "node").alias("component_id"),
-            F.isnull("root").alias("kept"),
-        )
-        return materialize(grouped)
+        grouped = components.with_root(counted.drop("root"), components.lowest_reachable(links, scratch))
+        columns = "node AS vec_id", "coalesce(n_links, 0) AS n_links", "root AS component_id", "node <=> root AS kept"
+        return materialize(grouped.selectExpr(*columns))
 
 
 class Quantized(NamedTuple):

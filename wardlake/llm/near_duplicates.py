@@ -13,23 +13,27 @@ No step lists the pairs of a bucket, so buckets may be of any size:
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm import arrays, components, sketching
+from wardlake.llm.components import with_root
 from wardlake.llm.documents import boxed, doc_id, whole_text
 from wardlake.llm.tasks import Columns, map_chunks, map_partitions
 from wardlake.operators.joins import Lookup, join_groups
 from wardlake.sources.scratch import Scratch, materialize
 
-_MAX_SETS_PER_BLOCK = 512
-_TILES_PER_BATCH = 1024
+_SETS_FACING_A_FIRST = 64
+_MAX_TILES_PER_FIRST = 4**7
+_MAX_SETS_PER_BLOCK = 128
+
+_Labelled = tuple[int, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         schema = "node long, n_shingles long, digest binary, buckets array<long>"
         sketches = scratch.table(map_chunks(texts, partial(_sketch, similarity), schema))
         roots = _find_roots(texts, sketches.where("node IS NOT NULL AND n_shingles > 0"), similarity, scratch)
-        grouped = _with_root(sketches.select("node", "n_shingles"), roots)
+        grouped = with_root(sketches.select("node", "n_shingles"), roots)
         columns = "node AS doc_id", "n_shingles", "root AS component_id", "node <=> root AS kept"
         return materialize(grouped.selectExpr(*columns))
 
@@ -80,103 +84,96 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*")
 
 
-def _find_roots(texts: DataFrame, sketches: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _find_roots(texts: DataFrame, sketches: DataFrame, similarity: Similarity, scratch: Scratch) -> Lookup:
     copied = Lookup(_shared(sketches, "digest").drop("size"), "digest", scratch).join(sketches, "left")
     copy_links = copied.where("node != first").select("node", F.col("first").alias("root"))
 
-    originals = copied.where("first IS NULL OR node = first")
-    entries = originals.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    entries = copied.where("first IS NULL OR node = first").select("node", F.explode("buckets").alias("bucket"))
     members = scratch.table(join_groups(entries, scratch.table(_shared(entries, "bucket")), "bucket", "size"))
 
-    places = _places(_tiles_with_first(members, similarity), scratch)
-    candidates = places.matching(texts).distinct()
+    firsts = Lookup(_firsts(members), "node", scratch, hot_keys=False)
+    candidates = firsts.matching(texts).distinct()
     sets = scratch.table(map_chunks(candidates, partial(_shingle, similarity), "node long, shingles array<long>"))
-    roots = components.lowest_reachable(_verify(sets, places, similarity).union(copy_links), scratch)
+    links = _verify(_facing_firsts(firsts.join(sets, "inner")), similarity)
+    roots = components.lowest_reachable(links.union(copy_links), scratch)
 
-    unsettled = _unsettled(_with_root(members.where("size > 2"), roots), sets, similarity, scratch)
-    if unsettled is None:
+    members = with_root(members.where("size > 2"), roots)
+    if not (open_buckets := _spanning(members, "bucket", scratch)).n_keys:
+        return roots
+    members = open_buckets.matching(members)
+    if (contenders := _contenders(members, sets, similarity, scratch)).n_keys < 2:
         return roots
-    places = _places(_tiles_of_neighbourhoods(unsettled, similarity, scratch), scratch)
-    further = scratch.table(_verify(_with_root(sets, roots), places, similarity, label="root"))
-    return roots if further.isEmpty() else components.lowest_reachable(roots.union(further), scratch)
+    places = Lookup(_places_in_neighbourhoods(members, contenders, scratch), "node", scratch, hot_keys=False)
+    tiles = places.join(sets, "inner").selectExpr("inline(places) AS (tile, is_left)", "root AS label", "shingles")
+    return components.lowest_reachable(roots.table.union(_verify(tiles, similarity)), scratch)
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.min("node").alias("first"), F.count("*").alias("size")).where("size > 1")
 
 
-def _with_root(rows: DataFrame, roots: DataFrame, name: str = "root") -> DataFrame:
-    joined = Lookup(roots.withColumnRenamed("root", name), "node", hot_keys=False).join(rows, "left")
-    return joined.withColumn(name, F.coalesce(name, "node"))
+def _spanning(rows: DataFrame, key: str, scratch: Scratch) -> Lookup:
+    """The keys that occur in more than one component."""
+    spans = rows.groupBy(key).agg((F.min("root") != F.max("root")).alias("spans"))
+    return Lookup(spans.where("spans").select(key), key, scratch)
 
 
-def _block_share(similarity: Similarity) -> Column:
-    """The part of a block that a document's set takes up."""
-    share = F.col("n_shingles") / similarity.block_shingles
-    return F.least(F.greatest(share, F.lit(1 / _MAX_SETS_PER_BLOCK)), F.lit(1.0))
+def _firsts(members: DataFrame) -> DataFrame:
+    """Per document, the first members of its buckets, each with the number of tiles that share that one's work.
 
+    The number is a power of four, so that a pair which shares many buckets mostly meets in a single tile.
+    """
+    wanted = F.least(F.ceil(F.col("size") / _SETS_FACING_A_FIRST), F.lit(_MAX_TILES_PER_FIRST))
+    first = F.struct("first", F.pow(4, F.ceil(F.log(4.0, wanted))).cast("long").alias("n_tiles"))
+    return members.groupBy("node").agg(F.collect_set(first).alias("firsts"))
 
-def _tiles_with_first(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles that have the first member of a bucket on the left, and a block of its other members on the right."""
-    n_blocks = F.max(F.ceil(F.col("size") * _block_share(similarity)))
-    pairs = members.where("node != first").groupBy("node", "first").agg(n_blocks.alias("n_blocks"))
-    tiled = pairs.withColumn("tile", F.xxhash64("first", F.pmod(F.xxhash64("node"), F.col("n_blocks"))))
-    return tiled.selectExpr("stack(2, tile, first, true, tile, node, false) AS (tile, node, is_left)")
 
+def _facing_firsts(sets: DataFrame) -> DataFrame:
+    """Put the first member of a bucket on the left of all its tiles, and every other member on the right of one."""
+    numbers = "if(node = first, sequence(0, n_tiles - 1), array(pmod(xxhash64(node), n_tiles)))"
+    tile = f"explode(transform({numbers}, number -> xxhash64(first, n_tiles, number))) AS tile"
+    facing = sets.select("node", "shingles", F.inline("firsts"))
+    return facing.selectExpr(tile, "node = first AS is_left", "node AS label", "shingles")
 
-def _unsettled(members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame | None:
-    """The members of open buckets that could yet be linked to another component, or None if there are none."""
 
-    def spanning(rows: DataFrame, key: str) -> Lookup:
-        spans = rows.groupBy(key).agg((F.min("root") != F.max("root")).alias("spans"))
-        return Lookup(spans.where("spans").select(key), key, scratch)
+def _contenders(members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch) -> Lookup:
+    """The members that could yet be linked outside their ``component``, with the ``share`` of a block that they fill.
 
-    if not (open_buckets := spanning(members, "bucket")).n_keys:
-        return None
-    members = open_buckets.matching(members)
-    contenders = Lookup(members.select("node", "root").distinct(), "node", scratch, hot_keys=False).join(sets, "inner")
-    sized = contenders.withColumn("n", F.size("shingles").cast("long"))
+    A link needs an intersection of at least ``min_percent`` of the union, and hence of either set.
+    """
+    own_sets = Lookup(members.select("node", "root").distinct(), "node", scratch, hot_keys=False).join(sets, "inner")
+    sized = own_sets.withColumn("n", F.size("shingles").cast("long"))
     shingles = sized.select("node", "root", "n", F.explode("shingles").alias("shingle"))
-    # A link needs an intersection of at least min_percent of the union, and hence of either set.
-    shared = spanning(shingles, "shingle").matching(shingles).groupBy("node", "n").count()
-    able = shared.where(100 * F.col("count") >= similarity.min_percent * F.col("n")).select("node")
-    survivors = Lookup(able, "node", scratch, hot_keys=False)
-    return survivors.matching(members) if survivors.n_keys > 1 else None
-
-
-def _tiles_of_neighbourhoods(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Tiles in which any two members of a bucket meet, unless both are in the neighbourhood's largest component."""
-    members = scratch.table(members.select("node", "root", "n_shingles", "first"))
-    hoods = components.lowest_reachable(members.select("node", F.col("first").alias("root")), scratch)
-    nodes = members.groupBy("node", "root").agg(F.max(_block_share(similarity)).alias("share"))
-    nodes = _with_root(nodes, hoods, "hood")
-
-    shares = nodes.groupBy("hood", "root").agg(F.sum("share").alias("share"))
+    share = F.least(F.greatest(F.max("n") / similarity.block_shingles, F.lit(1 / _MAX_SETS_PER_BLOCK)), F.lit(1.0))
+    is_able = 100 * F.count("*") >= similarity.min_percent * F.min("n")
+    shared = _spanning(shingles, "shingle", scratch).matching(shingles)
+    judged = shared.groupBy("node", F.col("root").alias("component")).agg(share.alias("share"), is_able.alias("able"))
+    return Lookup(judged.where("able").drop("able"), "node", scratch, hot_keys=False)
+
+
+def _places_in_neighbourhoods(members: DataFrame, contenders: Lookup, scratch: Scratch) -> DataFrame:
+    """Tiles in which any two contenders of a bucket meet, unless both are in the neighbourhood's largest component."""
+    hoods = components.lowest_reachable(contenders.matching(members).selectExpr("node", "first AS root"), scratch)
+    nodes = with_root(contenders.table, hoods).withColumnRenamed("root", "hood")
+    shares = nodes.groupBy("hood", "component").agg(F.sum("share").alias("share"))
     layouts = shares.groupBy("hood").agg(
-        F.max_by("root", F.struct("share", "root")).alias("largest"),
+        F.max_by("component", F.struct("share", "component")).alias("largest"),
         F.ceil(F.max("share")).alias("n_inner"),
         F.ceil(F.sum("share") - F.max("share")).alias("n_outer"),
     )
     # The blocks of the largest component are numbered after the outer ones and are never on the left.
-    block = "if(root = largest, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer))"
+    block = "if(component = largest, n_outer + pmod(xxhash64(node), n_inner), pmod(xxhash64(node), n_outer))"
     on_the_left = "transform(sequence(block, n_outer + n_inner - 1), b -> (xxhash64(hood, block, b), true))"
     on_the_right = "transform(sequence(0L, least(block, n_outer - 1)), b -> (xxhash64(hood, b, block), false))"
-    meetings = f"inline(concat(if(block < n_outer, {on_the_left}, array()), {on_the_right})) AS (tile, is_left)"
+    places = f"concat(if(block < n_outer, {on_the_left}, array()), {on_the_right}) AS places"
     laid_out = Lookup(layouts.where("n_outer > 0"), "hood", scratch).join(nodes, "inner")
-    return laid_out.withColumn("block", F.expr(block)).selectExpr("node", meetings)
-
+    return laid_out.withColumn("block", F.expr(block)).selectExpr("node", "component AS root", places)
 
-def _places(tiles: DataFrame, scratch: Scratch) -> Lookup:
-    """The tiles of each document, and its side in each."""
-    places = tiles.groupBy("node").agg(F.collect_set(F.struct("tile", "is_left")).alias("places"))
-    return Lookup(places, "node", scratch, hot_keys=False)
 
-
-def _verify(sets: DataFrame, places: Lookup, similarity: Similarity, label: str = "node") -> DataFrame:
+def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect the labels of all similar sets that face each other in a tile."""
-    placed = places.join(sets, "inner").select(F.inline("places"), F.col(label).alias("label"), "shingles")
-    tiled = placed.repartition("tile").sortWithinPartitions("tile")
-    return map_partitions(tiled, partial(_link_tiles, similarity.min_percent), components.LINK)
+    ordered = tiles.repartition("tile").sortWithinPartitions("tile", F.desc("is_left"))
+    return map_partitions(ordered, partial(_link_tiles, similarity.min_percent), components.LINK)
 
 
 def _sketch(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
@@ -195,25 +192,28 @@ def _shingle(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
 
 
 def _link_tiles(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    tiles = groupby(_placed_sets(batches), key=itemgetter(0))
-    for links in batched((_link_tile(list(placed), min_percent) for _, placed in tiles), _TILES_PER_BATCH):
-        yield components.stars(*np.concatenate(links, axis=1))
-
-
-def _placed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, int, np.ndarray]]:
+    """Only the left side of a tile is held. The right side passes by, a batch at a time."""
+    current, left = None, []
     for batch in batches:
         shingles, bounds = arrays.from_lists(batch["shingles"])
         columns = (batch[name].to_pylist() for name in ("tile", "is_left", "label"))
-        yield from zip(*columns, np.split(shingles, bounds[1:-1]), strict=True)
-
-
-def _link_tile(placed: list[tuple[int, bool, int, np.ndarray]], min_percent: int) -> np.ndarray:
-    _, is_left, labels, sets = zip(*placed, strict=True)
-    if all(is_left) or not any(is_left):
-        return np.zeros((2, 0), np.int64)
-    left, right = np.flatnonzero(is_left), np.flatnonzero(np.logical_not(is_left))
-    sizes, labels = np.array([len(members) for members in sets]), np.array(labels)
-    common = sketching.overlaps([sets[row] for row in left], [sets[row] for row in right])
-    rows, columns = np.nonzero(100 * common >= min_percent * (sizes[left, None] + sizes[right] - common))
-    links = components.stars(labels[left[rows]], labels[right[columns]])
+        placed, links = zip(*columns, np.split(shingles, bounds[1:-1]), strict=True), []
+        for (tile, is_left), side in groupby(placed, key=itemgetter(0, 1)):
+            if tile != current:
+                current, left = tile, []
+            labelled = [(label, members) for _, _, label, members in side]
+            if is_left:
+                left += labelled
+            elif left:
+                links.append(_links_between(left, labelled, min_percent))
+        if links:
+            yield components.stars(*np.concatenate(links, axis=1))
+
+
+def _links_between(left: list[_Labelled], right: list[_Labelled], min_percent: int) -> np.ndarray:
+    (left_labels, left_sets), (right_labels, right_sets) = zip(*left, strict=True), zip(*right, strict=True)
+    common = sketching.overlaps(left_sets, right_sets)
+    unions = np.add.outer([len(members) for members in left_sets], [len(members) for members in right_sets]) - common
+    rows, columns = np.nonzero(100 * common >= min_percent * unions)
+    links = components.stars(np.take(left_labels, rows), np.take(right_labels, columns))
     return np.stack([links["node"], links["root"]])
