@@ -64,6 +64,7 @@ def test_odd_rows_decode_exactly_and_their_draws_depend_on_the_key_alone(spark,
     samples = sample_segmentations(docs.coalesce(1), model).withColumn("text", decoded(spark, "ids", model)).collect()
     expected = [(doc_id, text or "") for doc_id, text in rows for _ in range(1 if text in (None, "", "1234") else 2)]
     assert ordered((row.doc_id, row.text) for row in samples) == ordered(expected)
+    assert all(row.round_trip for row in samples)
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     assert {(row.doc_id, library.decode(row.ids)) for row in samples} == set(expected)
 

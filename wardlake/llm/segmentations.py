@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from wardlake.llm.piece_lattice import Lattice, Pieces
 from wardlake.llm.tasks import Columns, chunks, map_partitions, ship_library
 
 _SCHEMA = """doc_id long, sample int, ids array<int>, log_prob double, perturbed double, log_inclusion double,
-    text_crc32 long"""
+    round_trip boolean"""
 
 # A lattice takes about fifty times the room of its texts.
 _LATTICE_TEXT_BYTES = 1024 * 1024
@@ -39,16 +40,16 @@ def sample_segmentations(docs: DataFrame, model: str, k: int = 2, power: float =
 
     A segmentation is as likely as the product of its pieces' probabilities to the given ``power``. Each gives a row:
     ``doc_id``, ``sample`` (its rank from 0), the piece ``ids``, its natural ``log_prob``, that value ``perturbed`` by
-    the noise, and ``text_crc32`` to check a decoding against. ``log_inclusion`` is the log probability of being drawn,
-    given the best value that was not; weighting by ``exp(log_prob - log_inclusion)`` makes sums over samples unbiased.
+    the noise, and ``round_trip``, which tells that the ids decode to the text. ``log_inclusion`` is the log probability
+    of being drawn, given the best value that was not; weighting by ``exp(log_prob - log_inclusion)`` makes sums over
+    samples unbiased.
 
     The draws depend only on ``seed``, ``doc_id`` and the text, so retries and repeated rows give the same ones, and a
     null id is a key like any other. A null or empty text has one sample without ids. Other columns are ignored, and
     an empty table gives an empty result.
     """
     pieces = docs.sparkSession.sparkContext.broadcast(Pieces(model))
-    row_seed, checksum = F.xxhash64(F.lit(seed), doc_id()), F.crc32(whole_text().cast("binary"))
-    texts = docs.select(doc_id(), row_seed.alias("seed"), checksum.alias("text_crc32"), whole_text())
+    texts = docs.select(doc_id(), F.xxhash64(F.lit(seed), doc_id()).alias("seed"), whole_text())
     return map_partitions(texts, partial(_sample_partition, pieces, k, power), _SCHEMA)
 
 
@@ -133,11 +134,11 @@ class _Search:
 
 def _sample_partition(pieces: Broadcast, k: int, power: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for chunk in chunks(batches, "text", _LATTICE_TEXT_BYTES):
-        yield _sample_chunk(Lattice(pieces.value, chunk["text"], power), chunk, k)
+        yield _sample_chunk(pieces.value, k, power, chunk)
 
 
-def _sample_chunk(lattice: Lattice, chunk: pa.RecordBatch, k: int) -> Columns:
-    seeds = chunk["seed"].to_numpy().view(np.uint64)
+def _sample_chunk(pieces: Pieces, k: int, power: float, chunk: pa.RecordBatch) -> Columns:
+    lattice, seeds = Lattice(pieces, chunk["text"], power), chunk["seed"].to_numpy().view(np.uint64)
     searches, samples = [_Search(lattice, seed) for seed in seeds.tolist()], []
     for rank in range(k):
         beginnings = {row: path for row, search in enumerate(searches) if (path := search.best_beginning()) is not None}
@@ -148,13 +149,16 @@ def _sample_chunk(lattice: Lattice, chunk: pa.RecordBatch, k: int) -> Columns:
     margins = np.array(log_probs) - np.array([search.best_value() for search in searches])[list(rows)]
     # log(1 - exp(-exp(x))) equals x far below zero and 0 far above it, to double precision.
     log_inclusion = np.where(margins < -40, margins, np.log(-np.expm1(-np.exp(margins.clip(-40, 40)))))
+    ids = arrays.to_lists(lattice.piece[np.concatenate(paths)], arrays.bounds_of([len(path) for path in paths]))
+    sources = chunk.take(list(rows))
     return {
-        **{name: chunk[name].take(list(rows)) for name in ("doc_id", "text_crc32")},
+        "doc_id": sources["doc_id"],
         "sample": ranks,
-        "ids": arrays.to_lists(lattice.piece[np.concatenate(paths)], arrays.bounds_of([len(path) for path in paths])),
+        "ids": ids,
         "log_prob": log_probs,
         "perturbed": values,
         "log_inclusion": log_inclusion,
+        "round_trip": pc.equal(_decode(pieces, ids), sources["text"]),
     }
 
 
