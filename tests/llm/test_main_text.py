@@ -24,6 +24,8 @@ LAYOUTS = {
         <div class="c">{TITLE}{BODY}<div>{LINKS}</div></div><div class="d">All rights reserved.</div>""",
     "article in parts": f"""<div>{LINKS}</div><div>{TITLE}<div class="x">{P0}<img>{P1}</div>
         <div class="y">Try our <a href="/">offer</a> today</div><div class="x">{P2}<img>{P3}</div></div>""",
+    "lead before a section": f"""<div>{LINKS}</div><div>{TITLE}{P0}<section>{P1}{P2}{P3}</section></div>
+        <ol class="commentlist">{CHATTER}</ol>""",
     "layout table": f"<table><tr><td>{LINKS}<td>{TITLE}{'<br><br>'.join(BLOCKS)}<tr><td><a href=/>Home</a></table>",
     "form around the page": f"<form><div>{LINKS}</div><div>{TITLE}{BODY}</div></form>",
     "missing end tags": f"<nav>{LINKS}</nav><article>{TITLE}<P><b>{'<br><p>'.join(BLOCKS)}</i></article><footer>End",
@@ -43,6 +45,12 @@ def test_text_is_decoded_and_spaced_but_never_dropped():
     assert main_text(source) == "A & B <p> 🙂\nunbroken 1 < 2 linked\nOk.\none\ntwo\nLoose"
 
 
+def test_divisions_that_serve_as_paragraphs_all_stay_although_they_hold_links():
+    paragraphs = [f"{block} <a href=/>more</a> <i>{block}</i>" for block in BLOCKS] + ["See <a href=/>it</a>."]
+    source = f"<div>{LINKS}</div><div>{''.join(f'<div>{text}</div>' for text in paragraphs)}</div>"
+    assert main_text(source).split("\n") == [*(f"{block} more {block}" for block in BLOCKS), "See it."]
+
+
 def test_links_lower_the_density():
     plain, some, only = (composite_density(400, 8, n_chars, n, 0.1) for n_chars, n in ((0, 0), (80, 2), (400, 8)))
     assert plain > some > only == 0

@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.html_tree import HEADINGS, Element, Page
+from wardlake.llm.html_tree import BLOCKS, HEADINGS, Element, Page
 from wardlake.llm.tasks import Columns, map_chunks
 
 # Elements that can hold an article, and elements that can be a list of links.
 _CONTAINERS = frozenset("body main article section div center td form".split())
 _GROUPS = frozenset("body section div ul ol dl table".split())
+_TEXT_BLOCKS = BLOCKS - _CONTAINERS
+_BREAKS = BLOCKS | {"br"}
 
 # The tags, ARIA roles, and words in classes and ids by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("nav menu header footer aside dialog form button select label template svg video".split())
@@ -26,12 +28,13 @@ _FURNITURE_ROLES = frozenset(
     "navigation menu menubar banner contentinfo complementary search form dialog alertdialog alert comment".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header masthead footer
-    copyright sidebar side aside rail widget widgets related recommended trending share sharing social
-    ad ads adv advert adverts advertisement advertising adsbygoogle banner promo promotion sponsor sponsored
-    notice notification alert cookie cookies consent gdpr disclaimer popup modal overlay paywall
-    newsletter subscribe subscription signup login comment comments reply replies respond responses discussion
-    disqus""".split()
+    """pagination pager toolbar topbar masthead foot copyright side aside rail related recommended trending share
+    sharing social ad ads adv adbox adsbygoogle promo promotion notification alert consent gdpr disclaimer popup modal
+    overlay paywall subscribe subscription signup login reply replies respond responses discussion disqus""".split()
+)
+_FURNITURE_STEM = re.compile(
+    "nav(?:bar|igation|$)|menu|breadcrumb|footer|sidebar|widget|advert|banner|sponsor|notice|cookie|newsletter"
+    "|comment(?!ary)|header"
 )
 # Classes such as "has-sidebar" and "tag-social" describe an element without naming it.
 _DESCRIPTIVE_PREFIXES = frozenset("has with without no tag category".split())
@@ -93,8 +96,10 @@ class _Densities:
             self.link_chars[index] += length * elements[index].in_link
         self.holds_title = [element.tag == "h1" for element in elements]
         self.holds_main = [element.tag == "main" or element.attributes.get("role") == "main" for element in elements]
+        self.holds_blocks = [element.tag in ("body", "main", "article") for element in elements]
         for index in range(len(elements) - 1, 0, -1):
             parent = elements[index].parent
+            self.holds_blocks[parent] |= self.holds_blocks[index] or elements[index].tag in _BREAKS
             self.chars[parent] += self.chars[index]
             self.link_chars[parent] += self.link_chars[index]
             tags[parent] += tags[index] + 1
@@ -135,7 +140,7 @@ class _Densities:
             if is_reached[index] and densest[index]:
                 parts.add(densest[index])
         regions = {self.article[part] or part for part in {best, *parts} if self._is_built_like(part, best)}
-        regions.update(self._headings_of(regions))
+        regions.update(self._companions(regions))
 
         is_content = [0 in regions and not self._is_link_list(0)]
         for index, element in enumerate(elements[1:], start=1):
@@ -144,8 +149,15 @@ class _Densities:
         return is_content
 
     def _densest_containers(self) -> list[int]:
-        """The container with the greatest density sum in each subtree, or 0. A marked-up article narrows the field."""
-        containers = [i for i, own in enumerate(self.elements) if own.tag in _CONTAINERS and not self.is_furniture[i]]
+        """The container with the greatest density sum in each subtree, or 0.
+
+        One without blocks of its own is a mere paragraph. If the page marks up an article, only its containers count.
+        """
+        containers = [
+            index
+            for index, element in enumerate(self.elements)
+            if element.tag in _CONTAINERS and self.holds_blocks[index] and not self.is_furniture[index]
+        ]
         substantial = max(self.density_sum[index] for index in containers) / 4
         titled = {self.article[i] for i in containers if self.holds_title[i]} - {0}
         articles = titled or {self.article[i] for i in containers if self.density_sum[i] >= substantial} - {0}
@@ -168,18 +180,19 @@ class _Densities:
             index, other = this.parent, that.parent
         return True
 
-    def _headings_of(self, regions: set[int]) -> list[int]:
-        """What is too short to be dense but belongs to the regions: their title, and headings and text between them."""
+    def _companions(self, regions: set[int]) -> list[int]:
+        """What belongs to the regions whatever its density: their title, and the blocks from there to the last one."""
         first, last = min(regions), max(regions)
+        if not first:
+            return []
         parent = self.elements[first].parent
-        found = [
-            index
-            for index, element in enumerate(self.elements[first:last], start=first)
-            if element.parent == parent and (element.tag in HEADINGS or element.tag == "p")
-        ]
-        if first and not self.holds_title[first]:
-            found += [index for index in range(parent, first) if self.elements[index].tag == "h1"][-1:]
-        return [index for index in found if not self.is_furniture[index] and self.link_chars[index] < self.chars[index]]
+        before = [] if self.holds_title[first] else range(parent, first)
+        titles = [index for index in before if self.elements[index].tag == "h1" and not self.is_furniture[index]][-1:]
+        siblings = [index for index in range(min([first, *titles]), last) if self.elements[index].parent == parent]
+        blocks = [index for index in siblings if self.elements[index].tag in _TEXT_BLOCKS]
+        parts = [index for index in siblings if index > first and self._is_built_like(index, first)]
+        plain = (index for index in titles + blocks + parts if 2 * self.link_chars[index] < self.chars[index])
+        return [index for index in plain if not self.is_furniture[index]]
 
     def _is_link_list(self, index: int) -> bool:
         mostly_links = 3 * self.link_chars[index] > 2 * self.chars[index]
@@ -215,5 +228,6 @@ def _furniture_words(names: str) -> frozenset[str]:
     for name in names.split():
         words = [part.lower() for part in _NAME_PART.findall(name)]
         if words and words[0] not in _DESCRIPTIVE_PREFIXES:
-            found |= _FURNITURE_WORDS.intersection(words) - ({"header"} if words[0] in _ARTICLE_WORDS else set())
+            marks = {word for word in words if word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word)}
+            found |= marks - ({"header"} if words[0] in _ARTICLE_WORDS else set())
     return frozenset(found)
