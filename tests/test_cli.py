@@ -121,8 +121,9 @@ def test_the_streams_and_a_query_run_on_one_deployment(spark, tmp_path, stores,
         assert run(command, *arguments, "--once", "--checkpoint", tmp_path / command) == 0
 
     assert bag(stores.raw.read(), "line") == {"{}": 1}
-    tables = ("stores/first_deliveries", "states", "figures", "alarms/episodes")
-    assert [spark.read.parquet(str(tmp_path / table)).count() for table in tables] == [2, 1, 1, 1]
+    assert bag(stores.first_deliveries.read(), "record_id") == {"b": 1}
+    tables = ("states", "figures", "alarms/episodes")
+    assert [spark.read.parquet(str(tmp_path / table)).count() for table in tables] == [1, 1, 1]
     widest = subjects.widest_subjects(spark, str(Path(stores.lake.path).parent))
     assert bag(widest, "patient_id_hash", "n_rows") == {(subject("b"), 2): 1}
 

@@ -166,6 +166,6 @@ def test_wide_requests_are_scheduled_into_the_quiet_hours(spark, tmp_path):
 
     wide = 40 * 5 + (40 + 18 + 17 + 40) / 2
     estimates = bag(found, "request_id", "n_partitions", "estimated_seconds")
-    assert estimates == Counter([("a", 40, wide), ("c", 18, 18 * (5 + 4 / 2)), ("d", 40, wide)])
+    assert estimates == Counter([("a", 40, wide), ("c", 18, 18 * 5 + (17 * 4 + 3) / 2), ("d", 40, wide)])
     batch = found.withColumn("scheduled_at", F.unix_seconds("scheduled_at")).drop(*found.columns[:4])
     assert set(bag(batch)) == {(1, may(21, 1).timestamp(), wide, False)}

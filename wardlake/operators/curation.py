@@ -18,7 +18,8 @@ def lake_rows(readings: DataFrame, processed_at: datetime) -> DataFrame:
 
 def quarantine_rows(readings: DataFrame, quarantined_at: datetime) -> DataFrame:
     """All other readings, each with its reason. They keep the raw id so that the sender can be asked."""
-    return readings.where(~vitals.is_valid()).withColumns(
+    # The minimum and maximum by which Spark skips cached batches leave NaN out, so it has to be asked for by name.
+    return readings.where(~vitals.is_valid() | F.isnan("heart_rate")).withColumns(
         {"quarantine_reason": vitals.quarantine_reason(), "quarantined_at": F.lit(iso_text(quarantined_at))}
     )
 
