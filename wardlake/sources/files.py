@@ -1,15 +1,25 @@
 """The few file-system calls that DataFrame readers and writers do not offer, on any Hadoop file system."""
 
+from collections.abc import Sequence
 from contextlib import closing
+from functools import lru_cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    """Hadoop's path class and configuration. Looking them up takes seven calls to the JVM."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves a path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+    make_path, configuration = _hadoop(spark.sparkContext)
+    location = make_path(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,10 +44,18 @@ def modification_times(spark: SparkSession, folder: str, pattern: str) -> dict[s
     return {name: status.getModificationTime() / 1000 for name, status in _statuses(spark, folder, pattern).items()}
 
 
-def some_data_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of any one entry of the folder that Spark's readers do not skip as hidden."""
+def _data_files(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
+    """The entries of a folder that Spark's readers do not skip as hidden."""
     system, visible = resolve(spark, f"{folder}/[!_.]*")
-    found = system.globStatus(visible)
+    return system.globStatus(visible) or []
+
+
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    return len(_data_files(spark, folder))
+
+
+def some_data_file(spark: SparkSession, folder: str) -> str | None:
+    found = _data_files(spark, folder)
     return f"{folder}/{found[0].getPath().getName()}" if found else None
 
 

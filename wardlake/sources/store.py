@@ -195,6 +195,12 @@ class Store:
         retired, wanted = self.retired(), self.shows == "retired"
         return {part: folder for part, folder in found.items() if (part in retired or part[:-1] in retired) == wanted}
 
+    def _count_files(self, partitions: Collection[Partition]) -> dict[Partition, int]:
+        """The data files of those partitions that have a folder, by one listing each and without a Spark job."""
+        folders = {partition: folder for partition, folder in self._folders().items() if partition in partitions}
+        counts = run_file_calls(partial(files.count_data_files, self.spark, folder) for folder in folders.values())
+        return dict(zip(folders, counts, strict=True))
+
     def _folder_pattern(self) -> str:
         return "/".join(f"{name}=*" for name in self.partition_by)
 
@@ -381,7 +387,7 @@ class Store:
         folder.remove()
 
     def _stage(self, folder: str, partitions: set[Partition], rows: DataFrame, count_files: bool) -> dict:
-        replaced = self.file_stats(partitions) if count_files else {}
+        replaced = self._count_files(partitions) if count_files else {}
         rows.to(self.schema).write.parquet(f"{folder}/rows")
         counts = {row[:-1]: row[-1] for row in self._staged(folder).groupBy(*self.partition_by).count().collect()}
         if stray := set(counts) - partitions:
@@ -394,7 +400,7 @@ class Store:
             "schema": self.schema.jsonValue(),
             "rows": sum(counts.values()),
             "emptied": list(emptied),
-            "files": [(partition, stats.n_files) for partition, stats in replaced.items()],
+            "files": list(replaced.items()),
         }
 
     def _staged(self, folder: str) -> DataFrame:
@@ -418,7 +424,7 @@ class Store:
         except Exception as error:
             raise SwapError(f"could not swap in {folder}: {error}") from error
         deleted = {tuple(partition): n_files for partition, n_files in plan["files"]}
-        created = {partition: stats.n_files for partition, stats in self.file_stats(deleted).items()}
+        created = self._count_files(deleted) if deleted else {}
         swaps = {partition: FileSwap(deleted[partition], created.get(partition, 0)) for partition in deleted}
         for partition, swap in swaps.items():
             log.info("Rewrote %s of %s: %d files deleted, %d created", partition, self.path, *swap)
