@@ -60,7 +60,7 @@ def score_documents(docs: DataFrame, held_out: Column, training: Training = Trai
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and the
     log10 probability of the text under an add-one unigram model (``base_score``) and under this one (``score``).
-    Tokens are told apart by a 64-bit key.
+    Tokens are told apart by their ending and a 52-bit hash.
 
     There is one row per input row, so repeated rows are learned from as often as they come, and a null id is passed
     on. A null text is just the end token, and a long text is one sequence. Without training documents every token

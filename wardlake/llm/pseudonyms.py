@@ -19,6 +19,7 @@ MIN_KEY_LENGTH = 32
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 
 # Layouts of dates with their patterns. The first that matches counts, so 03/04 is the fourth of March.
+# A date with slashes is read day first only if it must be; its pseudonym may then read either way.
 _DATE_LAYOUTS = {
     "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
     "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
@@ -68,7 +69,7 @@ def pseudonymized(text: ColumnOrName, key: str) -> Column:
 
 
 def _email(value: Column, secret: Column) -> Column:
-    """The mailbox changes and the domain stays."""
+    """The digits and ASCII letters of the mailbox change, and the domain stays."""
     domain = F.substring_index(value, "@", -1)
     mailbox = _permute_characters(F.substring_index(value, "@", 1), F.concat(secret, F.lower(domain)))
     return F.concat(mailbox, F.lit("@"), domain)
