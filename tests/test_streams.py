@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -48,6 +49,13 @@ def point(name: str, minute: int, value: float) -> dict:
     return {"ts": may(1, 0, minute), "name": name, "value": value}
 
 
+def add_unreadable_april(table: views.LiveTable) -> None:
+    """Add a month that fails whoever reads it. Its file, which is no Parquet, is made up for the tests."""
+    month = Path(table.store.path, "period=2025-04")
+    month.mkdir(parents=True)
+    (month / "part-unreadable.parquet").write_text("garbage")
+
+
 def test_landing_survives_a_failure_between_its_two_zones(spark, tmp_path, stores, checkpoint):
     lines = Feed(spark, tmp_path / "lines", schemas.DELIVERED_LINE)
     good = json.dumps(event("r", "ann"))
@@ -152,9 +160,7 @@ def test_late_points_count_once_in_their_own_window(spark, tmp_path, points, che
 
 def test_an_update_of_a_live_table_reads_no_unchanged_month(spark, tmp_path):
     view = views.service_windows(spark, str(tmp_path))
-    # Not a Parquet file; made up for this test, so that reading its month would fail.
-    (tmp_path / "period=2025-04").mkdir()
-    (tmp_path / "period=2025-04" / "part-unreadable.parquet").write_text("garbage")
+    add_unreadable_april(view)
     for errors in (1.0, 2.0):
         view.update(frame(spark, views.SERVICE_WINDOW, [{"window_start": may(9), "errors": errors}]), None)
     assert bag(view.store.read([("2025-05",)]), "errors") == {2.0: 1}
@@ -162,6 +168,7 @@ def test_an_update_of_a_live_table_reads_no_unchanged_month(spark, tmp_path):
 
 def test_late_points_join_split_and_cancel_alarm_episodes(spark, tmp_path, points, checkpoint):
     history = views.AlarmHistory(spark, str(tmp_path / "alarms"))
+    add_unreadable_april(history.windows)
 
     def episodes_after(*arrived: dict) -> set[tuple]:
         points.deliver(*arrived)
@@ -180,3 +187,5 @@ def test_late_points_join_split_and_cancel_alarm_episodes(spark, tmp_path, point
         ("errors", 0, 15),
     }
     assert episodes_after(point("Duration", 1, 10), point("Duration", 11, 10)) == {("errors", 0, 15)}
+    assert episodes_after(point("Errors", 15, 1)) == {("errors", 0, 20)}
+    assert episodes_after(point("Errors", 25, 1)) == {("errors", 0, 20), ("errors", 25, 30)}

@@ -41,10 +41,10 @@ def count_matches(store: Store, keys: Lookup, *on: ColumnOrName) -> DataFrame:
     return keys.count_matching(union_all(candidates), *store.partition_by)
 
 
-def delete_keys(store: Store, keys: Lookup) -> None:
-    """Delete the rows that have one of the keys."""
+def delete_keys(store: Store, keys: Lookup, among: Collection[Partition] | None = None) -> None:
+    """Delete the rows that have one of the keys, looking in all partitions or ``among`` the given ones."""
     store.recover()
-    searched = store.physical().read(store.parts_for(keys.table))
+    searched = store.physical().read(store.parts_for(keys.table, among))
     rewrite_without(store, store.partitions_of(keys.matching(searched)), keys)
 
 

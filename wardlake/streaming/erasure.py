@@ -13,6 +13,7 @@ from wardlake.operators.requests import accepted_changes
 from wardlake.plans import edits
 from wardlake.plans.change_feed import handle_records
 from wardlake.plans.erasure import DEFAULT_ENVIRONMENT, erase_from_feed, without_erased
+from wardlake.plans.indexing import partitions_to_search
 from wardlake.schemas import SUBJECT
 from wardlake.sources.change_feed import read_records
 from wardlake.sources.layout import Stores
@@ -83,7 +84,8 @@ def start_guarded_curation(
             subjects = Lookup(requested, SUBJECT, scratch)
             if subjects.n_keys:
                 stores.blocked.append_once(requested.withColumn("blocked_month", F.lit(f"{now:%Y-%m}")), batch)
-                edits.delete_keys(stores.lake, subjects)
+                stores.lake.recover()
+                edits.delete_keys(stores.lake.with_retired(), subjects, partitions_to_search(stores, subjects.table))
             readings = delivered_readings(arrived.where(F.col("erase").isNull()), salt)
             stores.lake.append_once(without_erased(stores, curation.lake_rows(readings, now), scratch), batch)
 

@@ -101,7 +101,18 @@ class AlarmHistory:
         return self.episodes.read()
 
     def _update(self, changed: DataFrame, batch: Batch) -> None:
-        self.windows.update(changed, batch)
-        # A late point can split, join or cancel episodes of any age, so they are derived anew from the windows.
-        with cached(metrics.alarm_episodes(metrics.breaches(self.windows.read(), self.alarms))) as episodes:
-            self.episodes.replace_partitions(self.episodes.partitions(), episodes)
+        """Derive anew the episodes that had not cleared before the first changed window. Older months stay unread."""
+        with cached(changed):
+            self.windows.update(changed, batch)
+            (earliest,) = changed.agg(F.min(F.unix_seconds("window_start"))).first()
+        if earliest is None:
+            return
+        self.episodes.recover()
+        since, known = F.timestamp_seconds(F.lit(earliest)), self.episodes.read()
+        may_change = F.col("cleared_at") >= since
+        (first_month,) = known.where(may_change).agg(utc_month(F.least(F.min("fired_at"), since))).first()
+        months = [(month,) for (month,) in self.windows.store.partitions() if month >= first_month]
+        breached = metrics.breaches(self.windows.store.read(months), self.alarms)
+        derived = metrics.alarm_episodes(breached).where(may_change)
+        names = {*self.episodes.partitions(), *((alarm.name,) for alarm in self.alarms)}
+        self.episodes.rewrite(names, known.where(~may_change).unionByName(derived), self.episodes.clustered)
