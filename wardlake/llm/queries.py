@@ -13,7 +13,7 @@ from wardlake.llm.near_duplicates import group_near_duplicates
 from wardlake.llm.ordered_packing import pack_in_order
 from wardlake.llm.pseudonyms import pseudonymize_documents
 from wardlake.llm.repeated_spans import remove_repeated_spans
-from wardlake.llm.segmentations import decoded, sample_segmentations
+from wardlake.llm.segmentations import sample_segmentations
 from wardlake.llm.token_matrices import pack_best_fit, write_matrices
 from wardlake.llm.tokenizing import vocabulary_path
 from wardlake.sources.scratch import Scratch
@@ -72,9 +72,7 @@ def near_duplicate_groups(spark: SparkSession, corpus: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, corpus: str, *, vocabularies: str | None = None) -> DataFrame:
     """Two distinct segmentations of every document, and whether each decodes to the text that it came from."""
-    model = vocabulary_path(PIECE_MODEL, vocabularies)
-    samples = sample_segmentations(read_table(spark, corpus), model)
-    return samples.withColumn("round_trip", F.crc32(decoded(spark, "ids", model).cast("binary")) == F.col("text_crc32"))
+    return sample_segmentations(read_table(spark, corpus), vocabulary_path(PIECE_MODEL, vocabularies))
 
 
 def texts_without_repeats(spark: SparkSession, corpus: str) -> DataFrame:
