@@ -12,6 +12,7 @@ TITLE, (P0, P1, P2, P3) = "<h1>The title</h1>", (f"<p>{block}</p>" for block in
 BODY = P0 + P1 + P2 + P3
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8)) + "</ul>"
 CHATTER = "".join(f"<p>{prose(('chatter', number), 5)}</p>" for number in range(9))
+POSTS = "".join(f"<div><b>Reader {number}</b> wrote:{CHATTER}</div>" for number in range(3))
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header>
@@ -30,6 +31,10 @@ LAYOUTS = {
     "form around the page": f"<form><div>{LINKS}</div><div>{TITLE}{BODY}</div></form>",
     "missing end tags": f"<nav>{LINKS}</nav><article>{TITLE}<P><b>{'<br><p>'.join(BLOCKS)}</i></article><footer>End",
     "teasers beside it": f"<div>{TITLE}{BODY}</div><article><a href=/1>Next</a> story</article>",
+    "nameless thread": f"<div>{TITLE}{BODY}</div><div><h3>Your say</h3>{POSTS}</div>",
+    "nameless posts beside it": f"<div><div>{TITLE}{BODY}</div>{POSTS}</div>",
+    "counted comments in the article": f"<article>{TITLE}{BODY}<h2>9 Responses to “The title”</h2>{CHATTER}</article>",
+    "headed thread in the article": f"<article>{TITLE}{BODY}<section><h2>Kommentare</h2>{POSTS}</section></article>",
 }
 
 
@@ -51,6 +56,21 @@ def test_divisions_that_serve_as_paragraphs_all_stay_although_they_hold_links():
     assert main_text(source).split("\n") == [*(f"{block} more {block}" for block in BLOCKS), "See it."]
 
 
+@pytest.mark.parametrize(
+    "source",
+    [
+        f"<div>{TITLE}{P0}<h2>Comments</h2>{P1}{P2}{P3}</div>",
+        f"<div>{TITLE}<h4>3 comments</h4>{BODY}</div>",
+        f"<div>{TITLE}{P0}<div><b>Step 1</b>{P1}</div><div><b>Step 2</b>{P2}</div>{P3}</div>",
+        f"<div>{TITLE}{P0}</div><div><section><h2>One</h2>{P1}{P2}</section><section><h2>Two</h2>{P3}</section></div>",
+        f"<div>{TITLE}{P0}</div><div>{P1}<ul><li><b>One</b>{P2}<li><b>Two</b>{P3}</ul>{P1}</div>",
+    ],
+    ids=["section on comments", "count above the text", "steps", "headed sections", "list amid text"],
+)
+def test_parts_of_an_article_are_not_taken_for_comments(source):
+    assert set(BLOCKS) <= set(main_text(source).split("\n"))
+
+
 def test_links_lower_the_density():
     plain, some, only = (composite_density(400, 8, n_chars, n, 0.1) for n_chars, n in ((0, 0), (80, 2), (400, 8)))
     assert plain > some > only == 0

@@ -2,7 +2,7 @@
 
 The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). Density cannot tell
 an article from other running text, such as comments and notices, so elements that a page itself marks as such
-furniture add nothing to a density sum and give no text.
+furniture add nothing to a density sum and give no text. Neither do unmarked threads of comments after the article.
 """
 
 import math
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.html_tree import BLOCKS, HEADINGS, Element, Page
+from wardlake.llm.reader_comments import find_comments
 from wardlake.llm.tasks import Columns, map_chunks
 
 # Elements that can hold an article, and elements that can be a list of links.
@@ -115,6 +116,9 @@ class _Densities:
         for index, element in enumerate(elements[1:], start=1):
             self.article.append(self.article[element.parent] or (index if element.tag == "article" else 0))
             self.is_furniture.append(self.is_furniture[element.parent] or self._is_marked(index))
+        comments = find_comments(page, self.chars, self.is_furniture)
+        for index, element in enumerate(elements[1:], start=1):
+            self.is_furniture[index] |= self.is_furniture[element.parent] or index in comments
             if not self.is_furniture[index]:
                 self.density_sum[element.parent] += self.density[index]
         for index, length in runs:
@@ -181,16 +185,21 @@ class _Densities:
         return True
 
     def _companions(self, regions: set[int]) -> list[int]:
-        """What belongs to the regions whatever its density: their title, and the blocks from there to the last one."""
+        """What belongs to the regions whatever its density: title, lead, the blocks amid them, and like sections."""
         first, last = min(regions), max(regions)
         if not first:
             return []
         parent = self.elements[first].parent
-        before = [] if self.holds_title[first] else range(parent, first)
+        # The parent of a section is itself the body of the article, so the title may stand beside that.
+        is_section = self.elements[first].tag == "section" and not self.holds_title[first]
+        scope = self.elements[parent].parent if is_section and parent else parent
+        before = [] if self.holds_title[first] else range(scope, first)
         titles = [index for index in before if self.elements[index].tag == "h1" and not self.is_furniture[index]][-1:]
-        siblings = [index for index in range(min([first, *titles]), last) if self.elements[index].parent == parent]
-        blocks = [index for index in siblings if self.elements[index].tag in _TEXT_BLOCKS]
-        parts = [index for index in siblings if index > first and self._is_built_like(index, first)]
+        start, parents = min([first, *titles]), {parent, *(self.elements[title].parent for title in titles)}
+        siblings = [index for index in range(start, len(self.elements)) if self.elements[index].parent in parents]
+        blocks = [index for index in siblings if index < last and self.elements[index].tag in _TEXT_BLOCKS]
+        # Any two divisions without a name look alike, so they count only between regions.
+        parts = [i for i in siblings if (is_section or first < i < last) and self._is_built_like(i, first)]
         plain = (index for index in titles + blocks + parts if 2 * self.link_chars[index] < self.chars[index])
         return [index for index in plain if not self.is_furniture[index]]
 
