@@ -48,6 +48,26 @@ def test_plain_spans_of_three_sentences_match_brute_force_although_one_is_in_mos
     assert ordered(drop_repeated_spans(docs, plain).collect()) == ordered(expected)
 
 
+def test_fifty_words_without_a_stop_share_a_span_wherever_they_are_pasted():
+    def spans(seed: tuple, passage: list[str]) -> dict[int, list[str]]:
+        before, after = (made_up_words((seed, side), Random(f"{seed}{side}").randrange(30)) for side in "ab")
+        text = " \t".join(["", *before, *passage, *after])
+        return {span: text[start:stop].split() for span, start, stop in find_spans(text, SpanLength())}
+
+    for number in range(500):
+        one, other = (spans((number, copy), made_up_words(number, 50)) for copy in range(2))
+        shared = one.keys() & other.keys()
+        assert shared and all(one[span] == other[span] for span in shared)
+
+
+def test_a_passage_is_cut_out_of_a_text_without_stops_and_the_rest_stays(spark):
+    passage, *own = (" ".join(made_up_words(("run-on", number), 200)) for number in range(5))
+    texts = [f"{own[0]} {passage}", f"{own[1]} {passage} {own[2]}", own[3], "again " * 5_000]
+    found = dict(drop_repeated_spans(documents(spark, enumerate(texts))).select("doc_id", "text").collect())
+    assert (found[0], found[2]) == (texts[0], texts[2]) and len(found[3].split()) < 50
+    assert found[1].startswith(own[1]) and found[1].endswith(own[2]) and len(found[1].split()) <= 400 + 2 * 12
+
+
 def test_sentences_end_at_stops_and_lines_but_not_inside_numbers():
     text = '  Pi is 3.14 or so. "Really?!" Yes\n\n好。好吗？Done'
     spans = find_spans(text, SpanLength(sentences=1, min_words=1))

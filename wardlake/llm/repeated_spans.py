@@ -2,6 +2,7 @@
 
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
@@ -9,6 +10,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from wardlake.sources.scratch import Scratch, materialize
 
 # A sentence ends with a line, or with a stop and any closing marks. The white space that follows belongs to it.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=\n)\s*|(?<=[。！？])[」』”）]*\s*|["'”’»)\]]*\s+)""")
+_WORD_AND_SPACE = re.compile(r"\s*\S+\s*", re.ASCII)
 
 _LAST_ID = 2**63 - 1
 
@@ -30,11 +33,17 @@ class SpanLength:
 
     It takes in more sentences until it has ``min_words``, since short phrases recur by chance. It makes do with
     fewer once it has ``enough_words``, so that a passage of one or two long sentences is found too.
+
+    A run of more than ``run_on_words`` without a stop, as in transcripts and lists, counts as several sentences of at
+    most ``clause_words``. They are cut where the words themselves say, so with the defaults every repeated passage
+    of 50 words without a stop is found, wherever in such a run it begins.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    run_on_words: int = 49
+    clause_words: int = 12
 
 
 def remove_repeated_spans(docs: DataFrame, length: SpanLength = SpanLength()) -> DataFrame:
@@ -60,10 +69,10 @@ def drop_repeated_spans(docs: DataFrame, length: SpanLength = SpanLength()) -> D
 
 def find_spans(text: str, length: SpanLength) -> list[tuple[int, int, int]]:
     """The hash, start and stop of the shortest span that begins, and of the shortest that ends, at each sentence."""
-    edges = [0, *(found.end() for found in _SENTENCE_END.finditer(text, len(text) - len(text.lstrip())))]
-    if edges[-1] < len(text):
-        edges.append(len(text))
-    sentences = [text[start:stop].encode().split() for start, stop in pairwise(edges)]
+    edges, sentences = [0], []
+    for stop, words in _sentences(text, length):
+        edges.append(stop)
+        sentences.append(words)
     words_before = [0, *accumulate(map(len, sentences))]
 
     runs = set()
@@ -79,6 +88,28 @@ def find_spans(text: str, length: SpanLength) -> list[tuple[int, int, int]]:
     return [(xxhash.xxh3_64_intdigest(b" ".join(plain[a:b])), edges[a], edges[b]) for a, b in sorted(runs)]
 
 
+def _sentences(text: str, length: SpanLength) -> Iterator[tuple[int, list[bytes]]]:
+    """Where each sentence stops, and its words."""
+    edges = [0, *(found.end() for found in _SENTENCE_END.finditer(text, len(text) - len(text.lstrip())))]
+    if edges[-1] < len(text):
+        edges.append(len(text))
+    for start, stop in pairwise(edges):
+        words = text[start:stop].encode().split()
+        if len(words) <= length.run_on_words:
+            yield stop, words
+            continue
+        word_stops = list(accumulate(map(len, _WORD_AND_SPACE.findall(text, start, stop)), initial=start))
+        for first, last in pairwise(_clause_edges(words, length.clause_words)):
+            yield word_stops[last], words[first:last]
+
+
+def _clause_edges(words: list[bytes], width: int) -> list[int]:
+    """Both ends, and the word of least hash in each window: winnowing, by Schleimer, Wilkerson and Aiken (2003)."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    least = sliding_window_view(hashes, min(width, len(words))).argmin(axis=1)
+    return sorted({0, *(least + np.arange(len(least))).tolist(), len(words)})
+
+
 def _shortened(docs: DataFrame, length: SpanLength) -> DataFrame:
     """Each ``row``, and if it has repeated spans, its ``shorter`` text."""
     with Scratch(docs.sparkSession) as scratch:
