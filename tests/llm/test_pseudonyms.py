@@ -1,6 +1,7 @@
 """All personal data and secrets in this file are made up for the tests."""
 
 import re
+import unicodedata
 from datetime import date, datetime, timedelta
 from ipaddress import ip_address
 from itertools import product
@@ -21,6 +22,8 @@ DATES = {"1987-03-25": "%Y-%m-%d", "25.03.1987": "%d.%m.%Y", "03/25/1987": "%m/%
 DAYS = [str(date(1900, 1, 1) + timedelta(days)) for days in (*range(0, 73_049, 97), 73_048)]
 IBANS = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]
 OTHERS = ["Ann.Lee7@mail.example.com", "ann.lee7@MAIL.example.com", "éa.3@example.org", "203.0.113.45", "667-01-0001"]
+MAILBOXES = ["Иван.Петров", "иван.петров", "Σοφία", "אברהםכהן", "فاطمةعلي", "Żółć.éñü"]
+INTERNATIONAL = [f"{mailbox}@example.org" for mailbox in MAILBOXES]
 TOKEN = "0123456789abcdef0123456789ABCDEF01234567"
 HARMLESS = [
     "version 4.0. and 1.2.3.4.5, 256.1.1.1, 3.1415926535897932, 1700000000001",
@@ -32,7 +35,7 @@ SENTENCE = f'Call {PHONES[0]}!! Pay {CARDS[0]} {CARDS[3]}, on 1987-03-25T10:00 f
 
 @pytest.fixture(scope="module")
 def new(spark) -> dict[str, str]:
-    texts = [*CARDS, *PHONES, *DATES, *DAYS, *IBANS, *OTHERS, *HARMLESS, SENTENCE]
+    texts = [*CARDS, *PHONES, *DATES, *DAYS, *IBANS, *OTHERS, *INTERNATIONAL, *HARMLESS, SENTENCE]
     return dict(spark.createDataFrame(pa.table({"text": texts})).select("text", pseudonymized("text", KEY)).collect())
 
 
@@ -41,7 +44,9 @@ def digits(text: str) -> str:
 
 
 def shape(text: str) -> str:
-    return re.sub(r"\d", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text)))
+    for members, example in {"[A-Z]": "A", "[a-z]": "a", r"\d": "0", "[à-öø-ț]": "é"}.items():
+        text = re.sub(members, example, text)
+    return text
 
 
 def luhn_remainder(number: str) -> int:
@@ -75,6 +80,16 @@ def test_equal_values_stay_linked_across_layouts_and_texts(new):
     assert re.fullmatch(re.escape(expected) + f'(?!{TOKEN})[0-9a-fA-F]{{40}}"', new[SENTENCE])
 
 
+def test_names_in_other_alphabets_change_within_their_script_and_case(new):
+    def scripts(text: str) -> list[tuple[str, str]]:
+        return [(unicodedata.name(character).split()[0], unicodedata.category(character)) for character in text]
+
+    for mailbox, address in zip(MAILBOXES, INTERNATIONAL):
+        assert scripts(new[address]) == scripts(address)
+        assert 2 * sum(old == changed for old, changed in zip(mailbox, new[address])) < len(mailbox)
+    assert new[INTERNATIONAL[0]].lower() == new[INTERNATIONAL[1]]
+
+
 def test_what_fails_validation_is_left_alone(new):
     assert [new[text] for text in HARMLESS] == HARMLESS
 

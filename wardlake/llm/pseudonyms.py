@@ -6,6 +6,7 @@ get equal pseudonyms in all documents, however they are spaced or laid out, and
 
 import hashlib
 from collections.abc import Callable
+from string import ascii_lowercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,18 @@ from wardlake.llm.feistel import bind, permute, replace_matches
 
 MIN_KEY_LENGTH = 32
 
+# A character is replaced by one of its own alphabet. Beyond ASCII: accented Latin, Greek, Cyrillic, Hebrew and Arabic.
+_ALPHANUMERIC = ("0123456789", ascii_lowercase)
+_HEXADECIMAL = ("0123456789", "abcdef")
+_INTERNATIONAL = (
+    *_ALPHANUMERIC,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿāăąćčďđēėęěğģīįķĺļľłńņňōőœŕřśşšţťūůűųźżžșț",
+    "άέήίαβγδεζηθικλμνξοπρστυφχψωόύώ",
+    "абвгдежзийклмнопрстуфхцчшщъыьэюяёђєіїјљњћўџґ",
+    "".join(map(chr, range(0x05D0, 0x05EB))),
+    "".join(map(chr, [*range(0x0621, 0x063B), *range(0x0641, 0x064B)])),
+)
+
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 
 # Layouts of dates with their patterns. The first that matches counts, so 03/04 is the fourth of March.
@@ -69,14 +82,14 @@ def pseudonymized(text: ColumnOrName, key: str) -> Column:
 
 
 def _email(value: Column, secret: Column) -> Column:
-    """The digits and ASCII letters of the mailbox change, and the domain stays."""
+    """The digits and letters of the mailbox change, as far as they are of a known alphabet. The domain stays."""
     domain = F.substring_index(value, "@", -1)
-    mailbox = _permute_characters(F.substring_index(value, "@", 1), F.concat(secret, F.lower(domain)))
+    mailbox = _permute_characters(F.substring_index(value, "@", 1), F.concat(secret, F.lower(domain)), _INTERNATIONAL)
     return F.concat(mailbox, F.lit("@"), domain)
 
 
 def _access_token(value: Column, secret: Column) -> Column:
-    return _permute_characters(value, secret, n_letters=6)
+    return _permute_characters(value, secret, _HEXADECIMAL)
 
 
 def _iban(value: Column, secret: Column) -> Column:
@@ -160,22 +173,25 @@ def _phone(value: Column, secret: Column) -> Column:
     return replace_matches(value, r"\d", replaced)
 
 
-def _permute_characters(value: Column, secret: Column, n_letters: int = 26) -> Column:
-    """Digits become digits, and ASCII letters become letters of the same case. Case does not affect the choice."""
+def _permute_characters(value: Column, secret: Column, alphabets: tuple[str, ...] = _ALPHANUMERIC) -> Column:
+    """Each character of an alphabet becomes one of that alphabet and the same case. Case does not affect the choice."""
 
-    def replaced(characters: Column) -> Column:
-        def least(character: Column) -> Column:
-            return F.when(character > "9", 10).otherwise(0)
+    def located(character: Column) -> Column:
+        lower = F.lower(character)
+        alphabet = first_label({letters: F.lit(letters).contains(lower) for letters in alphabets})
+        return F.struct(lower.alias("lower"), alphabet.alias("alphabet"), (lower != character).alias("is_upper"))
 
-        def printed(digit: Column, old: Column) -> Column:
-            new = F.conv((digit + least(old)).cast("string"), 10, 36)
-            return F.when(old >= "a", F.lower(new)).otherwise(new)
+    def printed(digit: Column, old: Column) -> Column:
+        new = F.substring(old["alphabet"], (digit + 1).cast("int"), 1)
+        return F.when(old["is_upper"], F.upper(new)).otherwise(new)
 
-        digits = F.transform(characters, lambda character: _number_of(character) - least(character))
-        radices = F.transform(characters, lambda character: F.when(character > "9", n_letters).otherwise(10))
+    def replaced(characters: Column) -> Column:
+        digits = F.transform(characters, lambda old: F.position(old["lower"], old["alphabet"]) - 1)
+        radices = F.transform(characters, lambda old: F.length(old["alphabet"]))
         return F.zip_with(permute(digits, radices, secret), characters, printed)
 
-    return replace_matches(value, "[A-Za-z0-9]", replaced)
+    known = "".join(letters + letters.upper() for letters in alphabets)
+    return replace_matches(value, f"[{known}]", lambda found: bind(F.transform(found, located), replaced))
 
 
 def _characters(value: Column) -> Column:
