@@ -141,6 +141,25 @@ def test_a_late_change_never_overwrites_a_newer_one(spark, tmp_path, changes, ch
     assert found == Counter([("kept", "COMPLETED", False, 9, 2), ("gone", None, True, 3, 2)])
 
 
+def test_a_request_moves_to_the_month_of_its_first_change_and_no_earlier_month_is_read(
+    spark, tmp_path, changes, checkpoint
+):
+    view = views.request_view(spark, str(tmp_path / "view"))
+
+    def run(*arrived: dict) -> None:
+        changes.deliver(*arrived)
+        views.start_request_view(changes.stream(), view, checkpoint, None).awaitTermination()
+
+    june = may(1).replace(month=6)
+    run(change(8, "late", "s") | {"changed_at": june}, change(9, "undated", "s") | {"changed_at": None})
+    add_unreadable_april(view)
+    run(*(change(number, name, "s") | {"changed_at": may(2)} for number, name in enumerate(["late", "undated"])))
+
+    readable = view.store.read_folders(view.store.folders([("2025-05",), ("2025-06",), (None,)]))
+    expected = [("late", "2025-05", 2), ("undated", "2025-05", 2)]
+    assert bag(readable, "request_id", "period", "n_changes") == Counter(expected)
+
+
 def test_late_points_count_once_in_their_own_window(spark, tmp_path, points, checkpoint):
     view = views.service_windows(spark, str(tmp_path / "view"))
 

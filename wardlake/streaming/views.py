@@ -39,7 +39,10 @@ ALARM_EPISODE = record(environment=TEXT, alarm=TEXT, fired_at=TIME, cleared_at=T
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The stored result of a streaming aggregation, partitioned by the month of one of its time columns."""
+    """The stored result of a streaming aggregation, partitioned by the month of one of its time columns.
+
+    That column is either part of the key or a minimum, so a row never moves to a later month.
+    """
 
     store: Store
     key: tuple[str, ...]
@@ -51,9 +54,16 @@ class LiveTable:
         return cls(store, key, dated_by)
 
     def update(self, changed: DataFrame, _batch: Batch) -> None:
-        """Upsert the changed rows. If the key fixes the month, no other month is read."""
+        """Upsert the changed rows. No earlier month is read, nor any other if the key fixes the month."""
         dated = changed.withColumn("period", utc_month(self.dated_by))
-        edits.upsert(self.store, dated, self.key, in_place=self.dated_by in self.key)
+        if self.dated_by in self.key or not self.store.exists():
+            edits.upsert(self.store, dated, self.key, in_place=True)
+            return
+        self.store.recover()
+        with cached(dated):
+            (first,) = dated.agg(F.min("period")).first()
+            months = [(month,) for (month,) in self.store.partitions() if month is None or first and month >= first]
+            edits.upsert(self.store, dated, self.key, among=months)
 
     def read(self) -> DataFrame:
         return self.store.read().drop("period")
