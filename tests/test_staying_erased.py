@@ -30,7 +30,7 @@ from tests.builders import (
     subject,
 )
 from tests.test_erasure_job import erase
-from wardlake import Store, Stores, schemas
+from wardlake import Store, Stores, cli, schemas
 from wardlake.parallel import run_together
 from wardlake.plans import curation, edits, flows, maintenance, sweep
 from wardlake.sources import buckets, catalog, leases, scratch
@@ -180,6 +180,27 @@ def test_a_divided_lake_rewrites_only_the_bucket_of_the_subject_even_after_a_sto
         buckets.divide(stores.lake, 4)
 
 
+def test_stores_in_use_are_copied_into_buckets_with_all_their_rows_and_columns(spark, tmp_path, stores):
+    rows = [reading(str(number), subject(str(number)), 1, ward="east") for number in range(40)]
+    fill(stores.lake.with_columns(ward=schemas.TEXT), [*rows, rows[1], reading("nobody's", None, 2)])
+    original, root = data_files(stores.lake), str(Path(stores.lake.path).parent)
+    assert cli.main(["copy-divided", "--root", root, "--into", str(tmp_path / "new"), "--buckets", "4"]) == 0
+
+    lake = Stores.under(spark, str(tmp_path / "new")).lake
+    columns = (*schemas.LAKE.names, "ward")
+    assert bag(lake.with_stored_columns().read(), *columns) == bag(stores.lake.with_stored_columns().read(), *columns)
+    before = set(Path(lake.path).rglob("part-*"))
+    sweep.erase_from(lake, frame(spark, "patient_id_hash string", [(subject("0"),)]))
+    assert (len(before), len(before - set(Path(lake.path).rglob("part-*"))), lake.read().count()) == (5, 1, 41)
+    assert data_files(stores.lake) == original
+
+    with pytest.raises(ValueError, match="in use"):
+        maintenance.copy_divided(stores.lake, lake.path, 4)
+    stores.lake.drop([partition(2)])
+    with pytest.raises(ValueError, match="retired"):
+        maintenance.copy_divided(stores.lake, str(tmp_path / "other"), 4)
+
+
 def test_a_lake_is_erased_by_its_catalog_name_wherever_its_partitions_lie(spark, tmp_path, stores):
     lake, elsewhere = (stores.lake.moved_to(str(tmp_path / name)) for name in ("the table", "older layout"))
     fill(lake, [reading("a", ANN, 1), reading("b", BOB, 1), reading("alone", ANN, 2), reading("e", EVE, 3)])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from wardlake import schemas
 from wardlake.cli.options import (
+    BUCKETS,
     CHANGES,
     CHECKPOINT,
     DATE,
@@ -94,13 +95,20 @@ def _day(given: Namespace) -> date:
     return given.date or utc_now().date()
 
 
-@job("divide", Option("--buckets", "the number of parts per day", type=int), exclusive=True)
+@job("divide", BUCKETS, exclusive=True)
 def _divide(stores: Stores, given: Namespace) -> None:
     """Lay out a new lake, archive and warehouse in buckets of subjects, so that an erasure rewrites only its own."""
     for name in DIVISIBLE:
         buckets.divide(getattr(stores, name), given.buckets)
 
 
+@job("copy-divided", BUCKETS, INTO, exclusive=True)
+def _copy_divided(stores: Stores, given: Namespace) -> None:
+    """Copy a lake, archive and warehouse that are in use to a new folder, laid out in buckets of subjects."""
+    for name in DIVISIBLE:
+        maintenance.copy_divided(getattr(stores, name), f"{given.into.rstrip('/')}/{name}", given.buckets)
+
+
 @job("land", LINES, *STREAMING)
 def _land(stores: Stores, given: Namespace) -> None:
     """Land delivered lines as files by arrival day."""

@@ -43,6 +43,7 @@ OUTPUT = Option("--output", "new folder for the whole result as Parquet", defaul
 ROOT = Option("--root", "folder that holds the stores")
 STORE = Option("--store", "a store kept elsewhere", type=_location, metavar="NAME=PATH", action="append", default=[])
 SNAPSHOT = Option("--snapshot", "folder with one exported table per NAME.parquet")
+BUCKETS = Option("--buckets", "the number of parts per day", type=int)
 INTO = Option("--into", "folder of the table to write")
 
 SALT = Option("--salt-file", "file that holds the salt", dest="salt", metavar="FILE", type=_salt_from_file)

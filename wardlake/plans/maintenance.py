@@ -3,6 +3,7 @@
 import logging
 import math
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 from itertools import accumulate
@@ -18,6 +19,7 @@ from wardlake.operators.objects import RETENTION_DAYS
 from wardlake.operators.quality import partition_profile
 from wardlake.plans import edits
 from wardlake.schemas import BOOLEAN, DAY, INT, LONG, SUBJECT, TEXT, record
+from wardlake.sources import buckets
 from wardlake.sources.layout import Stores
 from wardlake.sources.scratch import Scratch, materialize
 from wardlake.sources.store import FileStats, Partition, Store, as_given, literal_rows
@@ -155,6 +157,21 @@ def clear_corrected(quarantine: Store, events: DataFrame) -> DataFrame:
     return states
 
 
+def copy_divided(store: Store, path: str, n_buckets: int) -> Store:
+    """Copy a store to an empty location, divided into buckets of subjects and with every column that its files have.
+
+    The store itself stays as it is. Retired days are refused, since no erasure would find them from the copy.
+    """
+    store.recover()
+    if store.only_retired().partitions():
+        raise ValueError(f"{store.path} has retired days; delete their folders first")
+    copy = buckets.divide(replace(store.with_stored_columns(), path=path), n_buckets)
+    if store.partitions():
+        copy.append(replace(store, schema=copy.schema).read())
+        log.warning("%s still holds personal data; please delete it once the jobs use %s", store.path, path)
+    return copy
+
+
 def rotate_pseudonyms(lake: DataFrame, target: Store, patient_ids: DataFrame, old_salt: str, new_salt: str) -> Store:
     """Write the lake under a new salt to a new store, whose ``rotated`` column tells which rows could be re-keyed.
 
