@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, permutations
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import bag, frame, may, on_day, reading, subject
 from wardlake import schemas
 from wardlake.operators import forecasts, linkage, load_tests, objects, subject_index
-from wardlake.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, join_groups, salted_join
+from wardlake.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, broadcast_limit, join_groups, salted_join
 from wardlake.operators.running import with_running_totals
 
 KEYS = ["hot"] * 300 + [None] * 20 + [str(number) for number in range(200)]
@@ -37,6 +38,22 @@ def test_a_table_beyond_the_limit_gives_the_same_rows(spark):
     assert not check_lookup(session, KNOWN).is_broadcast
 
 
+@pytest.mark.parametrize(
+    ("master", "settings", "megabytes"),
+    [
+        ("local[8]", {}, 16),
+        ("local[8]", {"spark.driver.memory": "32g"}, 128),
+        ("yarn", {"spark.driver.memory": "32g"}, 16),
+        ("yarn", {"spark.driver.memory": "32g", "spark.executor.memory": "4GB"}, 64),
+        ("yarn", {"spark.driver.memory": "640", "spark.executor.memory": "1800m"}, 10),
+        ("yarn", {BROADCAST_LIMIT_SETTING: str(500 << 20)}, 500),
+    ],
+)
+def test_the_broadcast_limit_follows_the_smallest_heap_unless_it_is_set(master, settings, megabytes):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "10m"} | settings
+    assert broadcast_limit(mock.Mock(conf=conf, **{"sparkContext.master": master})) == megabytes << 20
+
+
 def test_a_hot_key_is_joined_by_several_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when one key owns a large share of the rows."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, reduce
 
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.basics import ColumnOrName, as_column, or_zero
 from wardlake.schemas import TEXT
-from wardlake.sources.scratch import Scratch
+from wardlake.sources.scratch import Scratch, is_single_machine
 
 BROADCAST_LIMIT_SETTING = "spark.wardlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
+# A broadcast table takes several times its measured size while it is built, and a job may hold a few at once.
+_HEAP_PER_BROADCAST_BYTE = 64
 _SALTS = 8
 _HOT_KEY_SHARE = 0.002
 _HOT_KEY_SALTS = 512
@@ -59,9 +62,21 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return spread.drop("_salts").join(copies.drop("_salts").hint("shuffle_hash"), [key, "_salt"]).drop("_salt")
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return -1 if turned_off else int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes to broadcast. Unless the session sets a limit, it is lowered to suit the smallest heap."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    if configured := spark.conf.get(BROADCAST_LIMIT_SETTING, None):
+        return int(configured)
+    roles = ["driver"] if is_single_machine(spark) else ["driver", "executor"]
+    heap = min(_heap_bytes(spark.conf.get(f"spark.{role}.memory", "1g")) for role in roles)
+    return min(DEFAULT_BROADCAST_LIMIT, heap // _HEAP_PER_BROADCAST_BYTE)
+
+
+def _heap_bytes(setting: str) -> int:
+    """A size such as '750m' or '8GB'. A bare number counts megabytes."""
+    number, unit = re.match(r"\s*(\d+)([bkmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "m")
 
 
 class Lookup:
@@ -84,7 +99,7 @@ class Lookup:
         else:
             measured = table.agg(*measures).first()
         self.table, self.key, self.n_keys = table, key, measured["n_keys"]
-        self.is_broadcast = measured["n_bytes"] <= _broadcast_limit(table.sparkSession)
+        self.is_broadcast = measured["n_bytes"] <= broadcast_limit(table.sparkSession)
         self._table, self._hot_keys = table.withColumnRenamed(key, "_key"), hot_keys
 
     def join(self, rows: DataFrame, how: str, on: ColumnOrName | None = None) -> DataFrame:

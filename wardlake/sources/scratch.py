@@ -17,12 +17,16 @@ NAME_PREFIX = "wardlake_"
 _made_in_this_run: dict[str, str] = {}
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data. Only a single machine may go without one."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if is_single_machine(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
