@@ -51,6 +51,7 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = CHUN
             stop = max(start + 1, int(np.searchsorted(ends, taken + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def map_partitions(
@@ -62,6 +63,8 @@ def map_partitions(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(iter(batches)):
             yield pa.RecordBatch.from_pydict(columns, fields)
+        # Workers outlive their tasks, and Arrow would hold on to the most memory that any of those has needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
