@@ -83,6 +83,25 @@ def test_a_rewrite_drops_emptied_partitions_of_a_working_store_and_leaves_others
     assert set(Path(lake.path).rglob("*.parquet")) == data_files(lake)
 
 
+def test_a_rewrite_takes_one_job_to_stage_and_one_to_publish(lake):
+    context, kept = lake.spark.sparkContext, lake.read([partition(1)]).where("patient_id_hash != 'ann'")
+    context.setLocalProperty("spark.jobGroup.id", "rewrite")
+    try:
+        lake.rewrite([partition(1)], kept)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert bag(lake.read(), "record_id") == Counter("bcd")
+    assert len(context.statusTracker().getJobIdsForGroup("rewrite")) == 2
+
+
+def test_a_rewrite_keeps_a_null_partition_and_may_leave_no_row_at_all(lake):
+    fill(lake, [reading("n", "eve", 1) | {"day": None}])
+    lake.rewrite(lake.partitions(), lake.read().where("patient_id_hash = 'eve'"))
+    assert bag(lake.read(), "record_id", "day") == {("n", None): 1}
+    lake.rewrite(lake.partitions(), lake.clustered(lake.read([])))
+    assert bag(lake.read()) == {}
+
+
 def test_a_rewrite_that_cannot_be_staged_changes_nothing(lake):
     before = data_files(lake)
     with pytest.raises(ValueError, match="not being rewritten"):

@@ -87,10 +87,14 @@ class Lookup:
     over that side, which ``hot_keys=False`` saves where the key is a row's own id.
 
     With a ``scratch`` folder, the table is computed only once: it is written there and measured on the way.
+    With ``keys_only``, its other columns stay in ``table`` but are neither measured nor joined.
     """
 
-    def __init__(self, table: DataFrame, key: str, scratch: Scratch | None = None, hot_keys: bool = True):
-        size = or_zero(F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+    def __init__(
+        self, table: DataFrame, key: str, scratch: Scratch | None = None, hot_keys: bool = True, keys_only: bool = False
+    ):
+        joined = [key] if keys_only else table.columns
+        size = or_zero(F.sum(F.octet_length(F.to_json(F.struct(*joined)))))
         measures = F.count("*").alias("n_keys"), size.alias("n_bytes")
         if scratch:
             seen = Observation()
@@ -100,7 +104,7 @@ class Lookup:
             measured = table.agg(*measures).first()
         self.table, self.key, self.n_keys = table, key, measured["n_keys"]
         self.is_broadcast = measured["n_bytes"] <= broadcast_limit(table.sparkSession)
-        self._table, self._hot_keys = table.withColumnRenamed(key, "_key"), hot_keys
+        self._table, self._hot_keys = table.select(*joined).withColumnRenamed(key, "_key"), hot_keys
 
     def join(self, rows: DataFrame, how: str, on: ColumnOrName | None = None) -> DataFrame:
         """Join on ``on``, by default the column named like the key. The table's key is not added to the rows."""

@@ -69,11 +69,11 @@ def upsert(
         return
     identity = F.struct(*key)
     with Scratch(store.spark) as scratch:
-        changes = scratch.table(changes)
-        incoming = (changes.where(~F.col(deleted)) if deleted else changes).select(*store.schema.names)
-        changed = Lookup(changes.select(identity.alias("identity")), "identity")
+        changed = Lookup(changes.withColumn("_identity", identity), "_identity", scratch, keys_only=True)
         if not changed.n_keys:
             return
+        changes = changed.table
+        incoming = (changes.where(~F.col(deleted)) if deleted else changes).select(*store.schema.names)
         affected = changes if in_place else incoming.unionByName(changed.matching(store.read(among), identity))
         touched = store.partitions_of(affected)
         stored = store.with_stored_columns(touched)

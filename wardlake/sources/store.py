@@ -10,7 +10,7 @@ from itertools import groupby
 from typing import Literal, NamedTuple, Self
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StructType
 
@@ -388,20 +388,23 @@ class Store:
 
     def _stage(self, folder: str, partitions: set[Partition], rows: DataFrame, count_files: bool) -> dict:
         replaced = self._count_files(partitions) if count_files else {}
-        rows.to(self.schema).write.parquet(f"{folder}/rows")
-        counts = {row[:-1]: row[-1] for row in self._staged(folder).groupBy(*self.partition_by).count().collect()}
-        if stray := set(counts) - partitions:
+        # The writing tasks tally their own rows, each once however often it is tried, so nothing is read back.
+        seen = Observation()
+        tallies = F.count("*").alias("rows"), F.to_json(F.collect_set(F.array(*self.partition_by))).alias("filled")
+        rows.to(self.schema).observe(seen, *tallies).write.parquet(f"{folder}/rows")
+        filled = set(map(tuple, json.loads(seen.get["filled"])))
+        if stray := filled - partitions:
             raise ValueError(f"rows for partitions that are not being rewritten: {stray}")
-        emptied = partitions - set(counts)
-        # Clearing cannot be undone, so it does not rest on the staged files alone.
-        if emptied and not rows.where(self.is_in(emptied)).isEmpty():
-            raise OSError(f"rows are missing from {folder}")
-        return {
+        plan = {
             "schema": self.schema.jsonValue(),
-            "rows": sum(counts.values()),
-            "emptied": list(emptied),
+            "rows": seen.get["rows"],
+            "emptied": list(partitions - filled),
             "files": list(replaced.items()),
         }
+        # Clearing cannot be undone, so it does not rest on the tallies alone.
+        if plan["emptied"] and not self._is_intact(folder, plan):
+            raise OSError(f"rows are missing from {folder}")
+        return plan
 
     def _staged(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
