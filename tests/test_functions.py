@@ -64,7 +64,13 @@ def test_a_short_salt_is_refused_without_being_shown():
 
 
 def test_pseudonyms_are_masked_in_messages():
-    assert privacy.mask_pseudonyms(f"no row {subject('ann')}!") == f"no row {subject('ann')[:16]}...!"
+    error = OSError(f"no row {subject('ann')}!")
+    assert privacy.describe_error(error) == f"OSError: no row {subject('ann')[:16]}...!"
+
+
+def test_a_long_error_keeps_its_root_cause_and_loses_its_stack_frames():
+    error = OSError("x" * 5000 + "\n\tat a frame\nCaused by: a full disk")
+    assert privacy.describe_error(error) == f"OSError: {'x' * 5000} Caused by: a full disk"
 
 
 def test_every_reading_is_either_valid_or_has_a_reason(spark):
