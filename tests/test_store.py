@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import Stop, bag, data_files, failing, fill, frame, landed, partition, reading
 from wardlake import Store, Stores
-from wardlake.operators.joins import Lookup
+from wardlake.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from wardlake.plans import edits
 from wardlake.schemas import LAKE, TEXT
 from wardlake.sources import files, scratch
@@ -177,6 +177,52 @@ def test_a_column_that_only_some_files_have_survives_an_interrupted_rewrite(lake
     assert bag(lake.with_stored_columns().read(), "record_id", "ward") == expected
 
 
+@pytest.mark.parametrize(
+    ("limit", "n_others", "shuffles"),
+    [(1000, 60, False), (1000, 300, True), (100, 60, True)],
+    ids=["the filter fits", "too many pass the filter", "no filter fits"],
+)
+def test_deleting_more_keys_than_can_be_broadcast_shuffles_rows_only_as_a_last_resort(
+    spark, tmp_path, limit, n_others, shuffles
+):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, str(limit))
+    lake = Stores.under(session, str(tmp_path)).lake
+    # So many keys crowd the filter, and about a quarter of the others pass it.
+    going, staying = [f"gone{n}" for n in range(480)], [None, "", *(f"kept{n}" for n in range(n_others))]
+    fill(lake, [reading("r", who, day) for who in going + staying for day in (1, 1, 2)])
+    keys = Lookup(frame(session, "patient_id_hash string", [(who,) for who in [None, *going]]), "patient_id_hash")
+    assert not keys.is_broadcast
+    assert bag(keys.count_matching(lake.read())) == Counter((who, 3) for who in going)
+
+    with mock.patch.object(Store, "clustered", autospec=True, side_effect=Store.clustered) as clustered:
+        edits.delete_keys(lake, keys)
+
+    assert bag(lake.read(), "patient_id_hash") == Counter(3 * staying)
+    assert clustered.called == shuffles
+
+
+def test_a_lookup_for_many_joins_gives_the_same_rows_and_frees_its_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "1000")
+    rows = session.range(300, numPartitions=2).selectExpr("string(id) AS key")
+    with scratch.Scratch(session, str(tmp_path)) as folder:
+        with Lookup(rows.where("int(key) < 200"), "key", folder).for_many_joins() as keys:
+            assert keys._table.is_cached
+            assert bag(keys.count_matching(rows), "key") == Counter(map(str, range(200)))
+            assert bag(keys.others_in_place(rows, "key", folder)) == Counter((str(n),) for n in range(200, 300))
+    assert not keys._table.is_cached
+
+
+@pytest.mark.parametrize(("n_rows", "n_files"), [(0, 0), (40, 1), (8000, 4)])
+def test_rows_are_shuffled_on_their_way_in_only_to_avoid_small_files(stores, n_rows, n_files):
+    lines = stores.spark.range(n_rows, numPartitions=4).selectExpr("string(id) AS line")
+    day = {name: F.lit(value) for name, value in zip(stores.raw.partition_by, partition(1), strict=True)}
+    stores.raw.append(lines.withColumns(day), stores.raw.clustered_if_scattered)
+    assert bag(stores.raw.read(), "line") == Counter(map(str, range(n_rows)))
+    assert len(data_files(stores.raw)) == n_files
+
+
 def test_replacing_partitions_also_empties_those_without_new_rows(lake):
     lake.replace_partitions(ANNS_DAYS, frame(lake.spark, LAKE, [reading("e", "eve", 1)]))
     assert bag(lake.read(), "record_id") == Counter("de")

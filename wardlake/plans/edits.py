@@ -22,12 +22,15 @@ def rewrite_without(
     if stored is not store:
         parts = stored.partitions_of(keys.matching(stored.read(store.parts_for(keys.table, partitions))))
     stored = stored.with_stored_columns(parts)
-    kept = stored.read(parts)
-    for key in on or [keys.key]:
-        kept = keys.others(kept, key)
-    # After a broadcast join the rows are still grouped as they were stored, so nothing needs shuffling.
-    kept = kept if keys.is_broadcast else stored.clustered(kept)
-    return store.by_partition(stored.rewrite(parts, kept, count_files=count_files))
+    kept, shuffled = stored.read(parts), False
+    with Scratch(store.spark) as scratch:
+        for key in on or [keys.key]:
+            in_place = None if shuffled else keys.others_in_place(kept, key, scratch)
+            shuffled = in_place is None
+            kept = keys.others(kept, key) if shuffled else in_place
+        # Rows that stayed in their tasks are still grouped as they were stored.
+        kept = stored.clustered(kept) if shuffled else kept
+        return store.by_partition(stored.rewrite(parts, kept, count_files=count_files))
 
 
 def count_matches(store: Store, keys: Lookup, *on: ColumnOrName) -> DataFrame:

@@ -1,6 +1,8 @@
 """Erasure beyond lake and warehouse: from every other store that keeps a copy of a subject's data."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -48,8 +50,7 @@ def erase_from(store: Store, subjects: DataFrame, salt: str | None = None) -> in
 
 def sweep(stores: Stores, subjects: DataFrame, salt: str, names: tuple[str, ...] = COLD_STORES) -> DataFrame:
     """Remove distinct subjects from several stores and return ``rows_deleted`` per store."""
-    with stores.writing(), Scratch(stores.spark) as scratch:
-        lookup = Lookup(subjects, SUBJECT, scratch)
+    with stores.writing(), _looking_up(stores, subjects) as lookup:
         erasures = (partial(_erase_from, getattr(stores, name), lookup, salt) for name in names)
         deleted = zip(names, run_together(stores.spark, *erasures), strict=True)
     return literal_rows(stores.spark, deleted, record(store=TEXT, rows_deleted=LONG))
@@ -74,8 +75,7 @@ def verify(stores: Stores, subjects: DataFrame, salt: str) -> DataFrame:
         return name, sum(_rows_held(store, lookup, salt).values()), n_mentions, len(leftovers)
 
     # With the turn to write, no live job's staging can be mistaken for a leftover, and no swap can hide a row.
-    with stores.writing(), Scratch(stores.spark) as scratch:
-        lookup = Lookup(subjects, SUBJECT, scratch)
+    with stores.writing(), _looking_up(stores, subjects) as lookup:
         found = run_together(stores.spark, *(partial(check, name, lookup) for name in ALL_STORES))
     shape = record(store=TEXT, residual_rows=LONG, unreadable_mentions=LONG, staged_copies=LONG)
     checked = literal_rows(stores.spark, found, shape)
@@ -87,6 +87,12 @@ def erase_everywhere(stores: Stores, subjects: DataFrame, salt: str) -> DataFram
     return sweep(stores, subjects, salt, ALL_STORES).join(verify(stores, subjects, salt), "store")
 
 
+@contextmanager
+def _looking_up(stores: Stores, subjects: DataFrame) -> Iterator[Lookup]:
+    with Scratch(stores.spark) as scratch, Lookup(subjects, SUBJECT, scratch).for_many_joins() as lookup:
+        yield lookup
+
+
 def _rows_held(store: Store, subjects: Lookup, salt: str | None) -> dict[Partition, int]:
     keys = subject_keys(store, salt)
     if not store.exists():

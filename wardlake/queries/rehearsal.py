@@ -16,18 +16,22 @@ _TABLE_OF = {store: table for table, store in STORE_OF.items()} | {"raw": "raw_l
 _ADD_PARTITION = {"raw": with_arrival_day, "requests": with_filed_month}
 
 
-def _restore(stores: Stores, snapshot: str, name: str) -> None:
-    rows = read_table(stores.spark, snapshot, _TABLE_OF[name])
-    getattr(stores, name).append(_ADD_PARTITION[name](rows) if name in _ADD_PARTITION else rows)
+def _restore(stores: Stores, snapshot: str, name: str, repack: bool) -> None:
+    store, rows = getattr(stores, name), read_table(stores.spark, snapshot, _TABLE_OF[name])
+    arrange = store.clustered if repack else store.clustered_if_scattered
+    store.append(_ADD_PARTITION[name](rows) if name in _ADD_PARTITION else rows, arrange)
 
 
 class Rehearsal:
-    """Stores in a folder of their own that lasts as long as the application. Those not ``restored`` start empty."""
+    """Stores in a folder of their own that lasts as long as the application. Those not ``restored`` start empty.
 
-    def __init__(self, spark: SparkSession, snapshot: str, *restored: str):
+    Without ``repack``, a large table is restored without a shuffle, at the price of several files per partition.
+    """
+
+    def __init__(self, spark: SparkSession, snapshot: str, *restored: str, repack: bool = True):
         self._folder = Scratch.for_session(spark)
         self.stores = Stores.under(spark, self._folder.path)
-        run_together(spark, *(partial(_restore, self.stores, snapshot, name) for name in restored))
+        run_together(spark, *(partial(_restore, self.stores, snapshot, name, repack) for name in restored))
 
     def path(self, name: str) -> str:
         """A place for a checkpoint or an output that is none of the stores."""
