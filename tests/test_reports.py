@@ -144,6 +144,31 @@ def test_result_documents_are_read_from_whole_files_and_from_lines(spark, tmp_pa
     assert load_tests.passing_scenarios(summary) == (0, 1)
 
 
+@pytest.mark.parametrize(("n_documents", "mounted"), [(0, True), (60, True), (60, False)])
+def test_many_documents_are_spread_over_folders_in_a_file_each(spark, tmp_path, monkeypatch, n_documents, mounted):
+    monkeypatch.setattr(documents, "_FILES_PER_FOLDER", 5)
+    if not mounted:
+        monkeypatch.setattr("wardlake.sources.files.mounted_path", lambda *_: None)
+    bodies = [json.dumps({"environment": str(number // 2)}, indent=2) for number in range(n_documents)]
+    rows = frame(spark, "body string", [(body,) for body in bodies]).coalesce(1)
+
+    pattern = documents.write_many_texts(rows, "body", str(tmp_path / "results"))
+
+    written = list(tmp_path.glob("results/*/part-*"))
+    assert Counter(file.read_text() for file in written) == Counter(f"{body}\n" for body in bodies)
+    assert all(n_files <= 5 for n_files in Counter(file.parent for file in written).values())
+    found = documents.read_documents(spark, pattern, schemas.RESULT_DOCUMENT)
+    assert bag(found, "environment") == Counter(str(number // 2) for number in range(n_documents))
+    assert len(bag(found, "file_name")) == n_documents
+
+
+def test_the_files_of_documents_are_read_only_once(spark, tmp_path):
+    (tmp_path / "run.json").write_text(json.dumps({"environment": "first"}, indent=2))
+    found = documents.read_documents(spark, str(tmp_path), schemas.RESULT_DOCUMENT)
+    (tmp_path / "run.json").write_text(json.dumps({"environment": "later"}, indent=2))
+    assert bag(found, "environment") == {"first": 1}
+
+
 def test_manifests_survive_being_written_one_per_file(spark, tmp_path):
     labelled = [("A", "bob", 1), ("A", "ann", 1), ("A", "ann", 3), ("B", None, 2), ("", "eve", 1)]
     rows = [delivered(0, day, event("r", who, metadata={"scenario": label})) for label, who, day in labelled]

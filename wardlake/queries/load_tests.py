@@ -63,8 +63,8 @@ def erasure_benchmark_report(
 def result_file_sla_summary(spark: SparkSession, snapshot: str) -> DataFrame:
     """Scan the folder of result documents, and tell per scenario whether the two-minute target was met."""
     folder = Rehearsal(spark, snapshot).path("results")
-    documents.write_texts(read_table(spark, snapshot, "result_files"), "body", folder)
-    summary = materialize(load_tests.target_summary(documents.read_documents(spark, folder, RESULT_DOCUMENT)))
+    written = documents.write_many_texts(read_table(spark, snapshot, "result_files"), "body", folder)
+    summary = materialize(load_tests.target_summary(documents.read_documents(spark, written, RESULT_DOCUMENT)))
     log.info("%d of %d scenarios met the time target", *load_tests.passing_scenarios(summary))
     return summary
 

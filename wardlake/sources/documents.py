@@ -4,8 +4,12 @@ A file holds one document on any number of lines, or one document on each line.
 """
 
 import logging
+from collections.abc import Iterable
+from itertools import groupby
+from pathlib import Path
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -13,10 +17,14 @@ from pyspark.sql.types import StructType
 
 from wardlake.functions.basics import is_blank
 from wardlake.functions.strict_json import is_json_object, with_json_object
+from wardlake.sources import files
+from wardlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _LINES_PER_FILE = 100_000
+_FILES_PER_FOLDER = 1000
+_READERS_PER_CORE = 4
 
 
 def write_texts(rows: DataFrame, column: str, path: str) -> None:
@@ -24,6 +32,25 @@ def write_texts(rows: DataFrame, column: str, path: str) -> None:
     rows.select(column).write.mode("append").option("maxRecordsPerFile", 1).text(path)
 
 
+def write_many_texts(rows: DataFrame, column: str, path: str) -> str:
+    """Write each of a column's texts as a file of its own below a new folder, and return the pattern to read them by.
+
+    All cores write, into subfolders of about a thousand files. Those are committed whole and listed by the executors,
+    whereas the files of a single folder are moved and listed one after another.
+    """
+    n_texts = rows.count()
+    n_folders = max(rows.sparkSession.sparkContext.defaultParallelism, n_texts // _FILES_PER_FOLDER)
+    dealt = rows.select(F.col(column).alias("text")).repartition(n_folders).withColumn("lot", F.spark_partition_id())
+    if files.exists(rows.sparkSession, path):
+        raise FileExistsError(path)
+    if n_texts and (mounted := files.mounted_path(rows.sparkSession, path)):
+        _write_to_mount(dealt, mounted)
+    else:
+        dealt.write.partitionBy("lot").option("maxRecordsPerFile", 1).text(path)
+    # A pattern that matches nothing is an error to a reader.
+    return f"{path}/lot=*" if n_texts else path
+
+
 def write_documents(documents: DataFrame, path: str) -> None:
     """Add each row to a folder as a JSON file of its own."""
     documents.write.mode("append").option("maxRecordsPerFile", 1).json(path, ignoreNullFields=False)
@@ -45,9 +72,30 @@ def parse_files(reader: DataFrameReader | DataStreamReader, path: str, schema: S
 
 
 def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The fields and ``file_name`` of every document of the given shape. The others are skipped with a warning."""
-    parsed = parse_files(spark.read, path, schema)
+    """The fields and ``file_name`` of every document of the given shape. The others are skipped with a warning.
+
+    The files are opened and parsed once, here, however often the result is used.
+    """
+    # Left to itself, Spark would start a task for every few dozen small files.
+    n_readers = _READERS_PER_CORE * spark.sparkContext.defaultParallelism
+    parsed = materialize(parse_files(spark.read, path, schema).coalesce(n_readers))
     n_skipped, example = parsed.where("document IS NULL").agg(F.count("*"), F.min("file_name")).first()
     if n_skipped:
         log.warning("Skipping %d unreadable documents, such as one in %s", n_skipped, example)
     return parsed.where("document IS NOT NULL").select("file_name", *(f"document.{name}" for name in schema.names))
+
+
+def _write_to_mount(dealt: DataFrame, folder: str) -> None:
+    """Let the tasks create the files themselves. Hadoop, without its native library, starts two processes for each."""
+
+    def write(rows: Iterable[Row]) -> None:
+        for lot, own in groupby(rows, lambda row: row.lot):
+            # Readers see a subfolder only once it is whole, and only one however often its task is tried.
+            draft, target = Path(folder, f"_{uuid4().hex}"), Path(folder, f"lot={lot}")
+            draft.mkdir(parents=True)
+            for number, row in enumerate(own):
+                (draft / f"part-{number:05d}.txt").write_bytes((row.content or b"") + b"\n")
+            if not target.exists():
+                draft.rename(target)
+
+    dealt.select("lot", F.col("text").cast("binary").alias("content")).foreachPartition(write)
