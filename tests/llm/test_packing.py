@@ -3,6 +3,7 @@ from collections.abc import Callable
 from functools import cache
 from itertools import combinations, pairwise
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,21 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(vocabulary, texts):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [[*plain_encoder(vocabulary)(t), 7] for t in texts]
 
 
+def test_plain_words_skip_the_stages_before_the_model_and_keep_their_ids(monkeypatch):
+    signs = [chr(code) for code in (10, *range(32, 127), *range(0xC0, 0x100)) if chr(code) not in "×÷"]
+    texts = [f"{one}{other} Ab{one}'S{other}12{one}" for one in signs for other in signs]
+    expected = [[*plain_encoder(WORD_VOCABULARY)(text), 7] for text in texts]
+    fresh = Encoder(vocabulary_path(WORD_VOCABULARY))
+    real = Tokenizer.from_file(vocabulary_path(WORD_VOCABULARY))
+    watched = mock.Mock(wraps=real, model=real.model)
+    monkeypatch.setattr("tokenizers.Tokenizer", mock.Mock(from_buffer=lambda _: watched))
+
+    ids, bounds, _ = fresh.encode(pa.array(texts), end_id=7)
+
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
+    assert not watched.encode.called and not watched.encode_batch_fast.called
+
+
 def test_a_vocabulary_that_may_look_across_words_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
@@ -71,6 +87,17 @@ def test_the_chosen_cuts_are_the_cheapest_of_all(steps):
     assert cost(choose_cuts(positions, penalties, 10)) == min(map(cost, choices))
 
 
+@given(st.lists(st.tuples(st.integers(1, 10), st.sampled_from([0, 1, 3, 20, 50])), max_size=200))
+@settings(deadline=None, database=None)
+def test_planning_by_blocks_chooses_the_cuts_of_a_plain_search_also_in_ties(steps):
+    positions, penalties = [0, *np.cumsum([gap for gap, _ in steps]).tolist()], [0, *(cost for _, cost in steps)]
+    best = {0: (0, [0])}
+    for at, penalty in zip(positions[1:], penalties[1:]):
+        ways = [(cost + 10 - (at - a) + penalty, [*cuts, at]) for a, (cost, cuts) in best.items() if at - a <= 10]
+        best[at] = min(reversed(ways), key=lambda way: way[0])
+    assert choose_cuts(positions, penalties, 10) == best[positions[-1]][1]
+
+
 def test_ordered_packing_keeps_every_id_in_order_and_cuts_between_sentences(spark):
     windows, vocabulary = Windows(512, 16, 100, shard_tokens=9_000), vocabulary_path(WORD_VOCABULARY)
     docs = with_clashing_columns(documents(spark, ROWS))

@@ -1,6 +1,5 @@
 """Packing documents into training sequences in their given order, cutting only where it does least harm."""
 
-from collections import deque
 from dataclasses import dataclass
 from functools import partial
 
@@ -62,29 +61,29 @@ def pack_in_order(docs: DataFrame, vocabulary: str, end_id: int, windows: Window
     return map_chunks(planned, partial(_cut_documents, encoder.dtype), schema, sized_by="ids")
 
 
-def choose_cuts(positions: list[int], penalties: list[int], size: int) -> list[int]:
+def choose_cuts(positions: np.ndarray | list[int], penalties: np.ndarray | list[int], size: int) -> list[int]:
     """The cheapest choice among ascending positions, from the first to the last, with at most ``size`` between two.
 
     A window from i to j costs its padding, ``size - (positions[j] - positions[i])``, plus the penalty of j. So the
     best start for j is the one within reach that has the least ``cost + position``, the latest if several tie.
-    A queue that ascends in this value has it at the front, which makes the search linear.
+    These values are found for all positions within ``size`` of the last known one at once. Each starts either at a
+    known position, or at an earlier one of the same block that does: a third window in a block only adds cost.
     """
-    previous = [0] * len(positions)
-    queue = deque([(positions[0], positions[0], 0)])
-    for index in range(1, len(positions)):
-        position = positions[index]
-        while queue[0][1] < position - size:
-            queue.popleft()
-        value, _, previous[index] = queue[0]
-        value += size + penalties[index]
-        while queue[-1][0] >= value:
-            queue.pop()
-        queue.append((value, position, index))
+    positions, steps = np.asarray(positions, np.int64), size + np.asarray(penalties, np.int64)
+    if (np.diff(positions) > size).any():
+        raise ValueError(f"neighbouring positions must be at most {size} apart")
+    reach = np.searchsorted(positions, positions - size)
+    values, known = np.zeros(len(positions), np.int64), 1
+    while known < len(positions):
+        block = slice(known, positions.searchsorted(positions[known - 1] + size, side="right"))
+        from_known = np.minimum.accumulate(values[reach[known] : known][::-1])[known - 1 - reach[block]]
+        from_block = np.minimum.accumulate(from_known + steps[block])
+        values[block], known = np.minimum(from_known, from_block) + steps[block], block.stop
 
     chosen = [len(positions) - 1]
-    while chosen[-1]:
-        chosen.append(previous[chosen[-1]])
-    return [positions[index] for index in reversed(chosen)]
+    while last := chosen[-1]:
+        chosen.append(last - 1 - values[reach[last] : last][::-1].argmin())
+    return positions[chosen[::-1]].tolist()
 
 
 def _tokenize(encoder: Broadcast, end_id: int, chunk: pa.RecordBatch) -> Columns:
@@ -111,7 +110,7 @@ def _plan_shard(windows: Windows, shard: pa.Table) -> Columns:
     penalties = np.full(len(positions), windows.mid_sentence_penalty)
     penalties[np.searchsorted(positions, sentence_edges)] = windows.between_sentences_penalty
     penalties[np.searchsorted(positions, doc_edges)] = 0
-    cuts = np.array(choose_cuts(positions.tolist(), penalties.tolist(), windows.size))
+    cuts = np.array(choose_cuts(positions, penalties, windows.size))
 
     edges = np.union1d(doc_edges, cuts)
     starts, bounds = edges[:-1], np.searchsorted(edges, doc_edges)

@@ -3,6 +3,7 @@
 import base64
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from itertools import batched, chain
@@ -22,6 +23,9 @@ from wardlake.llm.words import cut_texts
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# Letters that are composed already and that every Unicode version classes and lower-cases alike.
+_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+
 _CACHE_SLOTS = 1 << 22
 _CACHE_IDS = 1 << 24
 _FRAGMENTS_PER_CALL = 1024
@@ -59,7 +63,9 @@ class Encoder:
             self.n_ids, self._by_word = len(self._content.splitlines()), True
         else:
             self.n_ids = tokenizers.Tokenizer.from_buffer(self._content).get_vocab_size()
-            self._by_word = _treats_words_independently(json.loads(self._content))
+            definition = json.loads(self._content)
+            self._by_word = _treats_words_independently(definition)
+            self._is_word_end = self._by_word and len(definition["pre_tokenizer"].get("pretokenizers", [])) > 1
         # The first id after the vocabulary has to fit too, since a rank file has no end token of its own.
         self.dtype = np.dtype("<u2" if self.n_ids < 1 << 16 else "<u4")
 
@@ -91,6 +97,8 @@ class Encoder:
         tokenizer = tokenizers.Tokenizer.from_buffer(self._content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if self._is_word_end and not any(token.normalized for token in tokenizer.get_added_tokens_decoder().values()):
+            return _Cache(_word_end_encoder(tokenizer), self.dtype)
         return _Cache(
             lambda texts: (found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)),
             self.dtype,
@@ -129,6 +137,28 @@ class _Cache:
         return np.column_stack([bounds[:-1], np.diff(bounds)])
 
 
+def _word_end_encoder(tokenizer: tokenizers.Tokenizer) -> Callable[[list[str]], Iterable[list[int]]]:
+    """Hand the words of plain fragments straight to the tokenizer's model, and other fragments to all its stages.
+
+    On a single word, the stages before the model take several times as long as the merging itself.
+    """
+    is_plain = re.compile(f"[\n -~{_PLAIN_LETTERS}]*").fullmatch
+    added = (re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    has_added_token = re.compile("|".join(added) or "(?!)").search
+    split = re.compile(WORD_END_SPLIT.replace(r"\p{L}", _PLAIN_LETTERS).replace(r"\p{N}", "0-9")).findall
+    lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+    as_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    merge = tokenizer.model.tokenize
+
+    def encode(text: str) -> list[int]:
+        if not is_plain(text) or has_added_token(text):
+            return tokenizer.encode(text, add_special_tokens=False).ids
+        words = split(text.lower() if lowers else text)
+        return [token.id for word in words for token in merge(word if word.isascii() else as_bytes(word)[0][0])]
+
+    return lambda texts: map(encode, texts)
+
+
 def _word_ends(content: np.ndarray) -> np.ndarray:
     """Flags for the bytes after which both split patterns always end a token, whatever comes before and after."""
     byte, following = content[:-1], content[1:]
